@@ -1,0 +1,70 @@
+"""Good centres for very many baskets from a sample of fixed size.
+
+Several k-means++ starts (Arthur and Vassilvitskii, 2007) are refined side by side, one per task, and the
+cheapest result wins. The cost does not grow with the table beyond the scan that draws the sample.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trug.arguments import check_at_least
+from trug.functions.arrays import to_matrix, unpack
+from trug.operators.clustering.baskets import WeightedVectors, group_totals, nearest_of
+from trug.operators.clustering.lloyd import Means, last_pass
+from trug.operators.summaries import fetch
+
+SAMPLE_SIZE = 10_000
+STARTS = 8
+SAMPLE_PASSES = 30
+# Coordinates are multiples of 1 / GRID. Distances to such centres are exact even in floating point.
+GRID = 1 << 16
+
+
+def on_grid(coordinates: np.ndarray) -> Means:
+    """Centres at the grid points nearest to the given coordinates."""
+    return Means(np.rint(coordinates * GRID).astype(np.int64), np.full(len(coordinates), GRID))
+
+
+def _spread_out(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> Means:
+    """Up to ``k`` different vectors, each drawn in proportion to its squared distance from those before."""
+    chosen, gaps = [], np.full(len(vectors), vectors.shape[1] + 1.0)
+    while len(chosen) < k and gaps.any():
+        chosen.append(random.choice(len(vectors), p=weights * gaps / (weights @ gaps)))
+        gaps = np.minimum(gaps, (vectors != vectors[chosen[-1]]).sum(axis=1))
+    return Means.at(vectors[chosen].astype(np.int64))
+
+
+def sampled_centres(
+    baskets: DataFrame, listed: Sequence, k: int, seed: int = 0, sample_size: int = SAMPLE_SIZE
+) -> Means:
+    """``k`` centres for the baskets' vectors; fewer if the sample has fewer distinct vectors."""
+    check_at_least("k", k, 1)
+    width = len(listed)
+
+    def refine(start: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
+        words = to_matrix(sample["bits"].combine_chunks())
+        order = np.lexsort(words.T)
+        vectors, weights = unpack(words[order], width).astype(float), sample["weight"].to_numpy()[order]
+
+        def tally(centres: Means) -> Means:
+            clusters = nearest_of(centres)(vectors)
+            return group_totals(vectors, weights, clusters[:, None] == np.arange(len(centres.counts)))
+
+        random = np.random.default_rng([abs(seed), start[0].as_py()])
+        fit = last_pass(_spread_out(vectors, weights, k, random), tally, SAMPLE_PASSES)
+        cost, centres = sum(fit.members.costs(fit.centres)), fit.centres.coordinates.tolist()
+        return pa.table({"start": pa.array([start[0]]), "cost": [cost], "centres": [centres]})
+
+    sample = baskets.sample(fraction=min(1.0, sample_size / max(baskets.count(), 1)), seed=seed)
+    copies = WeightedVectors.of(sample, listed).merged().rows.withColumn(
+        "start", F.explode(F.sequence(F.lit(1), F.lit(STARTS)))
+    )
+    fits = copies.repartition(STARTS, "start").groupBy("start").applyInArrow(
+        refine, "start int, cost double, centres array<array<double>>"
+    )
+    best = min(fetch(fits, STARTS, "starts").to_pylist(), key=lambda fit: (fit["cost"], fit["start"]), default=None)
+    return on_grid(np.array(best["centres"]) if best else np.empty((0, width)))
