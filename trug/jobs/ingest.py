@@ -29,12 +29,14 @@ def load_baskets(spark: SparkSession, path: str, output: str, encoding: str = "u
     return ensure_table(spark, output, lambda: read_numbered_baskets(spark, path, encoding))
 
 
-def load_validated(lines: DataFrame, known_items: Sequence[str], output: str) -> Intake:
+def load_validated(
+    lines: DataFrame, known_items: Sequence[str], output: str, nouns: tuple[str, str] = ("name", "item")
+) -> Intake:
     """Store sound lines (``file_name``, ``byte_offset``, ``line_text``) as ``output/baskets``.
 
-    The others go unchanged, with their ``verdict``, to ``output/quarantine``.
+    The others go unchanged, with their ``verdict``, to ``output/quarantine``; see ``judge_lines``.
     """
-    spark, judged = lines.sparkSession, judge_lines(lines, "line_text", known_items)
+    spark, judged = lines.sparkSession, judge_lines(lines, "line_text", known_items, nouns)
     sound = judged.where(F.col("verdict") == "ok").select("file_name", "byte_offset", "name", "items")
     faulty = judged.where(F.col("verdict") != "ok").select("file_name", "byte_offset", "line_text", "verdict")
     return Intake(

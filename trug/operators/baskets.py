@@ -53,20 +53,25 @@ def number_names(baskets: DataFrame, order: Sequence[str]) -> DataFrame:
     return numbered.select("name", "position", "baskets")
 
 
-def judge_lines(lines: DataFrame, line: str, known_items: Sequence[str]) -> DataFrame:
+def judge_lines(
+    lines: DataFrame, line: str, known_items: Sequence[str], nouns: tuple[str, str] = ("name", "item")
+) -> DataFrame:
     """Add each line's ``name``, ``items`` and ``verdict``: its first fault, or ``ok``.
 
     The faults, in order, are ``blank``, ``no_name``, ``no_items``, ``unknown_item`` and ``repeated_item``.
+    ``nouns`` puts the words of the data's own field in place of "name" and "item".
     """
+    name, item = nouns
     verdict = (
         F.when(F.col(line) == "", "blank")
-        .when(F.trim("name") == "", "no_name")
-        .when(F.size("items") == 0, "no_items")
-        .when(F.exists("items", lambda item: ~item.isin(list(known_items))), "unknown_item")
-        .when(F.size(F.array_distinct("items")) < F.size("items"), "repeated_item")
+        .when(F.trim("name") == "", f"no_{name}")
+        .when(F.size("items") == 0, f"no_{item}s")
+        .when(F.exists("items", lambda field: ~field.isin(list(known_items))), f"unknown_{item}")
+        .when(F.size(F.array_distinct("items")) < F.size("items"), f"repeated_{item}")
         .otherwise("ok")
     )
-    return lines.withColumns({"name": line_name(line), "items": line_items(line)}).withColumn("verdict", verdict)
+    parsed = lines.withColumns({"name": line_name(line), "items": line_items(line)})
+    return parsed.withColumn("verdict", verdict)
 
 
 def compile_lines(records: DataFrame, name: str, item: str) -> tuple[DataFrame, DataFrame]:

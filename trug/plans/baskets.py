@@ -22,8 +22,9 @@ def basket_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def basket_load_validated(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the sound basket lines, quarantine the others, and give every line's verdict as stored."""
-    known = [*flora.states(spark, sf_dir), *flora.state_zones(spark, sf_dir)]
-    stored = ingest.load_validated(read_table(spark, sf_dir, "plant_lines"), known, new_folder(spark, "load"))
+    lines = read_table(spark, sf_dir, "plant_lines")
+    known = sorted({*flora.states(spark, sf_dir), *flora.state_zones(spark, sf_dir)})
+    stored = ingest.load_validated(lines, known, new_folder(spark, "load"), nouns=("plant", "state"))
     loaded = stored.accepted.select("file_name", "byte_offset", "name", F.lit("ok").alias("verdict"))
     refused = stored.quarantine.select("file_name", "byte_offset", line_name("line_text"), "verdict")
     return in_flora_terms(loaded.union(refused))
