@@ -35,7 +35,7 @@ def itemsets(baskets: list, least: int | Fraction) -> dict[tuple, int]:
 
 def rules(counts: dict[tuple, int], confidence: str) -> list[tuple]:
     """Antecedent, consequent, joint count and confidence of the rules within the counted sets."""
-    splits = [(items[:at] + items[at + 1 :], items[at], count) for items, count in counts.items() for at in range(len(items))]
+    splits = [(tuple(sorted({*items} - {item})), item, count) for items, count in counts.items() for item in items]
     return [
         (antecedent, consequent, count, count / counts[antecedent])
         for antecedent, consequent, count in splits

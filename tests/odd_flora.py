@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 LISTED = "vel hri gav bar ple mur hul ysk mar fel dor kes pel wex nul daz".split()
 REGIONS = [["vel", "dor", "kes", "pel", "jes"], ["hri", "ysk", "nul", "mur"], ["gav", "mar", "fel", "ple", "hul"]]
 STRAY_CODES = ["wex", "daz", "VEL", " vel", "", "é", "\U0001f331", "\uff5a"]
-ODD_NAMES = ["", " ", "Rosa", "rosa ", "o'hara's \"weed\"", "e\u0301rica", "érica", "\uff5aea", "\U0001f331", "x" * 1100]
+ODD_NAMES = ["", " ", "Rosa", "rosa ", "o's \"weed\"", "e\u0301rica", "érica", "\uff5aea", "\U0001f331", "x" * 1100]
 START = datetime(2022, 1, 31, 20, tzinfo=UTC)
 STRINGS, INSTANT = pa.list_(pa.string()), pa.timestamp("us", "UTC")
 
@@ -140,6 +140,7 @@ def tables(seed: int = 7) -> dict[str, pa.Table]:
     text, number = pa.string(), pa.int64()
     memberships = [(key, make.sometimes([None], make.name()), make.code()) for key in make.ids(80)]
     pairs = [(key, make.code(), make.sometimes(["bar"], make.code())) for key in make.ids(60)]
+    listed = [(code, 3 * place - 4) for place, code in enumerate(LISTED)]
     uploads = [(key, *upload) for key, upload in enumerate(UPLOADS)]
     return make.warehouse() | {
         "plant_lines": make.lines(),
@@ -151,7 +152,7 @@ def tables(seed: int = 7) -> dict[str, pa.Table]:
         "membership_probes": _table(memberships, probe_id=number, plant=text, state_code=text),
         "distance_probes": _table(pairs, probe_id=number, state_a=text, state_b=text),
         "range_probes": _table([(key, make.states()) for key in make.ids(50)], probe_id=number, states=STRINGS),
-        "state_list": _table([(code, 3 * place - 4) for place, code in enumerate(LISTED)], state_code=text, list_pos=number),
+        "state_list": _table(listed, state_code=text, list_pos=number),
         "state_names": _table(zones, state_code=text, state_name=text, zone_name=text),
         "embeddings": make.embeddings(),
     }

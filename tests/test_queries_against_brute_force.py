@@ -54,7 +54,8 @@ def site_points(folder: str) -> tuple[list[int], np.ndarray]:
 
 
 def members(folder: str, labels: list[int]) -> dict[int, list[str]]:
-    return {cluster: sorted(code for code, own in zip(listed(folder), labels) if own == cluster) for cluster in set(labels)}
+    labelled = sorted(zip(listed(folder), labels))
+    return {cluster: [code for code, own in labelled if own == cluster] for cluster in set(labels)}
 
 
 def assert_equal_vectors_share_a_label(points: np.ndarray, labels: list) -> None:
@@ -146,7 +147,8 @@ def test_class_indicator_plants(spark, tables):
 
 
 def test_class_drift(spark, tables):
-    old, new = (brute_force.kmeans(state_points(tables, edition(tables))[0], 14, 28447, 100).labels for edition in (older, newer))
+    editions = [state_points(tables, edition(tables))[0] for edition in (older, newer)]
+    old, new = (brute_force.kmeans(points, 14, 28447, 100).labels for points in editions)
     old_members, new_members = members(tables, old), members(tables, new)
     expected = [
         (code, a, b, len({*old_members[a]} & {*new_members[b]}) / len({*old_members[a], *new_members[b]}))
@@ -199,7 +201,8 @@ def test_kmeans_sites(spark, tables):
 
 
 def test_kmeans_embeddings(spark, tables):
-    finite = [row for row in read(tables, "embeddings", "vec_id", "embedding") if row[1] and np.isfinite(np.array(row[1], float)).all()]
+    rows = read(tables, "embeddings", "vec_id", "embedding")
+    finite = [(key, vector) for key, vector in rows if vector and np.isfinite(np.array(vector, float)).all()]
     length = Counter(len(vector) for _, vector in finite).most_common(1)[0][0]
     ids, points = zip(*sorted(row for row in finite if len(row[1]) == length))
     run = brute_force.kmeans(np.array(points), 10, 123, 20)
@@ -297,7 +300,8 @@ def test_approx_state_distances(spark, tables):
 
 
 def test_stream_online_kmeans(spark, tables):
-    brought = {key: states for key, gone, states in read(tables, "basket_revisions", "revision_id", "withdrawn", "states") if not gone}
+    feed = read(tables, "basket_revisions", "revision_id", "withdrawn", "states")
+    brought = {key: states for key, withdrawn, states in feed if not withdrawn}
     points = matrix(list(brought.values()), listed(tables))
     model = streams.stream_online_kmeans(spark, tables).toArrow().to_pydict()
     cost = np.min([((points - centre) ** 2).sum(axis=1) for centre in np.array(model["centre"])], axis=0).sum()

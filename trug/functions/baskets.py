@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEPARATOR = ","
+# A slice length that no array reaches. Asking for the real size would make a filter compute the array twice.
+TO_THE_END = 1 << 30
 
 
 def line_name(line: Column | str) -> Column:
@@ -13,8 +15,7 @@ def line_name(line: Column | str) -> Column:
 
 def line_items(line: Column | str) -> Column:
     """The fields of a basket line after the first, in order, with repeats and empty fields."""
-    fields = F.split(line, SEPARATOR)
-    return F.slice(fields, 2, F.size(fields))
+    return F.slice(F.split(line, SEPARATOR), 2, TO_THE_END)
 
 
 def basket_line(name: Column | str, items: Column | str) -> Column:
@@ -29,9 +30,19 @@ def fits_in_line(field: str) -> Column:
     return text.isNotNull() & (text != "") & ~breaks_line
 
 
+def distinct_items(items: Column | str) -> Column:
+    """The distinct non-null items of a list. A null list has none."""
+    return F.coalesce(F.array_except(items, F.array(F.lit(None))), F.array())
+
+
 def item_set(items: Column | str) -> Column:
-    """The distinct non-null items of a list, ascending. A null list is an empty set."""
-    return F.coalesce(F.sort_array(F.array_compact(F.array_distinct(items))), F.array())
+    """:func:`distinct_items` in ascending order, so that equal sets are equal values."""
+    return F.sort_array(distinct_items(items))
+
+
+def smallest_subsets(items: Column | str) -> Column:
+    """The empty set and each one-item subset: the join keys on which any subset finds a set by its first item."""
+    return F.concat(F.array(F.array()), F.transform(items, lambda item: F.array(item)))
 
 
 def holds_all(items: Column | str, wanted: Column | str) -> Column:
@@ -41,4 +52,4 @@ def holds_all(items: Column | str, wanted: Column | str) -> Column:
 
 def items_after(items: str, place: str) -> Column:
     """The elements of ``items`` behind the zero-based ``place``."""
-    return F.slice(items, F.col(place) + 2, F.size(items))
+    return F.slice(items, F.col(place) + 2, TO_THE_END)

@@ -15,7 +15,7 @@ from trug.operators.clustering.seeding import draw_positions
 from trug.operators.summaries import local_frame
 from trug.operators.vectors import ItemVectors, Overlaps
 from trug.sources.basket_files import write_lines
-from trug.sources.store import VersionedTable, ensure_record, ensure_table, pin_settings, write_table
+from trug.sources.store import VersionedTable, check_unused, ensure_record, ensure_table, pin_settings, write_table
 
 # Centres and members are, for each cluster, the list positions of points.
 PASS_SCHEMA = "pass_no int, moved bigint, cost double, centres array<array<int>>, members array<array<int>>"
@@ -50,6 +50,7 @@ def kmeans_classes(
     With ``output``, also writes a report of two lines per class: ``* Class i``, then the members.
     """
     check_cluster_count(k, len(points))
+    check_unused(spark, output)
     classes = listed.kmeans(file_vectors(spark, path, points, encoding).overlaps(), k, seed)
     members = listed.class_members(classes.assignment(spark))
     if output is not None:
@@ -65,7 +66,9 @@ def select_starts(vectors: ItemVectors, ks: Sequence[int], seeds: Sequence[int],
     """
     for k in ks:
         check_cluster_count(k, len(vectors.points))
-    spark, overlaps = vectors.columns.sparkSession, vectors.overlaps()
+    spark = vectors.columns.sparkSession
+    check_unused(spark, output)
+    overlaps = vectors.overlaps()
     summary, winners = [], []
     for k in ks:
         runs = {seed: listed.kmeans(overlaps, k, seed) for seed in seeds}
@@ -93,10 +96,10 @@ def resumable_kmeans(vectors: ItemVectors, k: int, seed: int, output: str, stop_
         moved = np.count_nonzero(new.labels != classes.labels) if classes else len(new.labels)
         done, classes = new.last, new
         row = (done.number, moved, new.cost(done.assigned_to), _groups(done.centres), _groups(done.members))
-        saved.commit(local_frame(spark, [row], PASS_SCHEMA), done.number)
+        saved.commit(local_frame(spark, [row], PASS_SCHEMA))
     if classes and (classes.last.converged or classes.last.number == listed.MAX_PASSES):
         ensure_table(spark, f"{output}/assignments", lambda: classes.assignment(spark).coalesce(1))
-    return saved.read(saved.versions()).select("pass_no", "moved", "cost")
+    return saved.read().select("pass_no", "moved", "cost")
 
 
 def _groups(means: Means) -> list[list[int]]:
@@ -113,7 +116,7 @@ def _saved_overlaps(vectors: ItemVectors, path: str) -> Overlaps:
 
 
 def _saved_classes(saved: VersionedTable, overlaps: Overlaps) -> listed.Classes | None:
-    if not saved.versions():
+    if not saved.has(0):
         return None
     row = saved.latest().first()
     centres, members = (listed.means_of(groups, len(overlaps.points)) for groups in (row.centres, row.members))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trug.functions.rendering import report_line
-from trug.operators.baskets import compile_lines, judge_lines
+from trug.operators.baskets import compile_lines, validate_lines
 from trug.sources.basket_files import read_numbered_baskets, write_basket_lines, write_lines
-from trug.sources.store import ensure_table, write_table
+from trug.sources.store import ensure_table, exists
 from trug.sources.uploads import decode_uploads, undecodable_uploads
 
 
@@ -34,11 +34,11 @@ def load_validated(
 ) -> Intake:
     """Store sound lines (``file_name``, ``byte_offset``, ``line_text``) as ``output/baskets``.
 
-    The others go unchanged, with their ``verdict``, to ``output/quarantine``; see ``judge_lines``.
+    The others go unchanged, with their ``verdict``, to ``output/quarantine``; see ``validate_lines``.
     """
-    spark, judged = lines.sparkSession, judge_lines(lines, "line_text", known_items, nouns)
-    sound = judged.where(F.col("verdict") == "ok").select("file_name", "byte_offset", "name", "items")
-    faulty = judged.where(F.col("verdict") != "ok").select("file_name", "byte_offset", "line_text", "verdict")
+    spark, checked = lines.sparkSession, validate_lines(lines, "line_text", known_items, nouns)
+    sound = checked.where(F.col("verdict") == "ok").select("file_name", "byte_offset", "name", "items")
+    faulty = checked.where(F.col("verdict") != "ok").select("file_name", "byte_offset", "line_text", "verdict")
     return Intake(
         ensure_table(spark, f"{output}/baskets", lambda: sound),
         ensure_table(spark, f"{output}/quarantine", lambda: faulty),
@@ -60,8 +60,10 @@ def compile_basket_files(records: DataFrame, name: str, item: str, output: str)
     Records that the line format cannot carry go to ``output/quarantine``.
     """
     lines, left_out = compile_lines(records, name, item)
-    write_basket_lines(lines.select("line"), f"{output}/files")
-    return Intake(lines, write_table(left_out, f"{output}/quarantine"))
+    spark = records.sparkSession
+    if not exists(spark, f"{output}/files"):
+        write_basket_lines(lines, f"{output}/files")
+    return Intake(lines, ensure_table(spark, f"{output}/quarantine", lambda: left_out))
 
 
 def export_lines(table: DataFrame, output: str) -> DataFrame:

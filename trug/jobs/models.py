@@ -1,14 +1,13 @@
 """Learning, saving and applying models of points that are described by single records."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trug.operators.baskets import attach_items, gather_baskets
 from trug.operators.clustering import baskets as basket_clustering
 from trug.operators.clustering.sampled import sampled_centres
 from trug.operators.clustering.sparse import SparseVectors, distances_to_own_mean
-from trug.operators.mining.classifier import classify, learn_class_rules
+from trug.operators.gathering import attach_items, gather_baskets
+from trug.operators.mining.classifier import MIN_EXAMPLES, classify, learn_class_rules
 from trug.operators.summaries import fetch
 from trug.sources.models import CentreModel
 from trug.sources.store import write_table
@@ -33,7 +32,7 @@ def fit_cluster_model(
     commonest = fetch(holders.orderBy(F.desc("count"), "item").limit(dimensions), dimensions, "dimensions")
     items = sorted(commonest["item"].to_pylist())
     means = sampled_centres(_projected(vectors, items), items, k, seed)
-    model = CentreModel(np.arange(len(means.counts)).tolist(), items, means)
+    model = CentreModel(range(len(means.counts)), items, means)
     model.save(vectors.points.sparkSession, output)
     return model
 
@@ -51,6 +50,6 @@ def learn_and_classify(points: DataFrame, records: DataFrame, label: str, output
     A point holds the items of its ``records`` (``id``, ``item``). The rules are stored at ``output``. Returns
     ``id``, the ``predicted`` label, and the ``antecedent`` and ``confidence`` of the rule behind it.
     """
-    baskets = gather_baskets(points.select("id", label), records, CLASS_SUPPORT, by=[label], floor=2)
+    baskets = gather_baskets(points, records, CLASS_SUPPORT, label, MIN_EXAMPLES, across_groups=True)
     rules = write_table(learn_class_rules(baskets, label, CLASS_SUPPORT), output)
     return classify(baskets.select("id", "items"), rules)

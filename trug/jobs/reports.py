@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trug.arguments import check_at_least, check_share
 from trug.functions.rendering import report_line
-from trug.operators.mining.itemsets import Itemsets, frequent_itemsets
-from trug.operators.mining.rules import association_rules, longest_first
+from trug.operators.mining.itemsets import frequent_itemsets
+from trug.operators.mining.rules import longest_first, mine_rules
 from trug.sources.basket_files import read_baskets, read_first_baskets, write_lines
+from trug.sources.store import check_unused
 from trug.workspace import checkpointed
 
 
@@ -18,6 +19,7 @@ def first_baskets(
     spark: SparkSession, path: str, n: int, output: str | None = None, encoding: str = "utf-8"
 ) -> DataFrame:
     """The first ``n`` baskets: ``id`` (the line number from 0), ``name`` and ``items`` as in the file."""
+    check_unused(spark, output)
     rows = read_first_baskets(spark, path, n, encoding)
     return _reported(rows, "id", rows.columns, output)
 
@@ -35,7 +37,8 @@ def top_itemsets(
 
     ``confidence`` has no effect on itemsets; it is taken so that all mining reports are called alike.
     """
-    itemsets = _mine(spark, path, n, support, confidence, encoding).table
+    _check(spark, n, support, confidence, output)
+    itemsets = frequent_itemsets(read_baskets(spark, path, encoding), support).table
     return _reported(longest_first(itemsets, ["items"], "freq", n), "rank", itemsets.columns, output)
 
 
@@ -49,7 +52,8 @@ def top_rules(
     encoding: str = "utf-8",
 ) -> DataFrame:
     """The ``n`` longest, then most confident rules: ``rank``, ``antecedent``, ``consequent``, ``confidence``."""
-    rules = association_rules(_mine(spark, path, n, support, confidence, encoding), confidence)
+    _check(spark, n, support, confidence, output)
+    rules = mine_rules(read_baskets(spark, path, encoding), support, confidence)
     shown = rules.select("antecedent", "consequent", "confidence")
     ranked = longest_first(shown, ["antecedent", "consequent"], "confidence", n)
     return _reported(ranked, "rank", shown.columns, output)
@@ -68,7 +72,8 @@ def top_interests(
 
     The columns of :func:`top_rules` are followed by the consequent's ``items`` and ``freq``, and ``interest``.
     """
-    rules = association_rules(_mine(spark, path, n, support, confidence, encoding), confidence)
+    _check(spark, n, support, confidence, output)
+    rules = mine_rules(read_baskets(spark, path, encoding), support, confidence)
     shown = rules.selectExpr(
         "antecedent", "consequent", "confidence", "consequent AS items", "freq_consequent AS freq", "interest"
     )
@@ -76,11 +81,11 @@ def top_interests(
     return _reported(ranked, "rank", shown.columns, output)
 
 
-def _mine(spark: SparkSession, path: str, n: int, support: float, confidence: float, encoding: str) -> Itemsets:
+def _check(spark: SparkSession, n: int, support: float, confidence: float, output: str | None) -> None:
     check_at_least("n", n, 0)
     check_share("support", support)
     check_share("confidence", confidence)
-    return frequent_itemsets(read_baskets(spark, path, encoding), support)
+    check_unused(spark, output)
 
 
 def _reported(rows: DataFrame, order: str, shown: list[str], output: str | None) -> DataFrame:

@@ -21,7 +21,7 @@ def store_itemsets(baskets: DataFrame, support: float, folder: str) -> None:
     """Mine ``baskets`` and store the itemsets as the first version, unless ``folder`` has one."""
     pin_settings(baskets.sparkSession, folder, support=support)
     table = stored_itemsets(baskets.sparkSession, folder)
-    if not table.versions():
+    if not table.has(0):
         table.commit(frequent_itemsets(baskets, support).table)
 
 

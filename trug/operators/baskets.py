@@ -1,21 +1,12 @@
-"""Making, checking and describing basket tables: rows with a ``name`` and an ``items`` array."""
+"""Describing, checking and compiling basket tables: rows with a ``name`` and an ``items`` array."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from trug.functions.baskets import basket_line, fits_in_line, line_items, line_name
-from trug.functions.bits import bits_of_items, has_bit
-from trug.operators.mining.strata import min_count, min_count_column
+from trug.functions.baskets import basket_line, distinct_items, fits_in_line, line_items, line_name
 from trug.operators.ordering import with_position
-from trug.operators.skew import spread_join
-from trug.operators.summaries import fetch_if_small
-from trug.workspace import checkpointed
-
-# The most items that are sent to every task, and so the widest basket that is gathered unchecked.
-MAX_CODES = 10_000
 
 
 def profile(baskets: DataFrame) -> DataFrame:
@@ -23,7 +14,7 @@ def profile(baskets: DataFrame) -> DataFrame:
 
     ``cells`` is the sum and ``largest`` the greatest of the baskets' numbers of distinct items.
     """
-    places = baskets.select(F.posexplode_outer(F.array_compact(F.array_distinct("items"))).alias("at", "item"))
+    places = baskets.select(F.posexplode_outer(distinct_items("items")).alias("at", "item"))
     per_item = places.groupBy("item").agg(
         F.count_if(F.col("at").isNull()).alias("empty"),
         F.count("at").alias("cells"),
@@ -53,7 +44,7 @@ def number_names(baskets: DataFrame, order: Sequence[str]) -> DataFrame:
     return numbered.select("name", "position", "baskets")
 
 
-def judge_lines(
+def validate_lines(
     lines: DataFrame, line: str, known_items: Sequence[str], nouns: tuple[str, str] = ("name", "item")
 ) -> DataFrame:
     """Add each line's ``name``, ``items`` and ``verdict``: its first fault, or ``ok``.
@@ -65,7 +56,7 @@ def judge_lines(
     verdict = (
         F.when(F.col(line) == "", "blank")
         .when(F.trim("name") == "", f"no_{name}")
-        .when(F.size("items") == 0, f"no_{item}s")
+        .when(F.col("name") == F.col(line), f"no_{item}s")
         .when(F.exists("items", lambda field: ~field.isin(list(known_items))), f"unknown_{item}")
         .when(F.size(F.array_distinct("items")) < F.size("items"), f"repeated_{item}")
         .otherwise("ok")
@@ -83,70 +74,3 @@ def compile_lines(records: DataFrame, name: str, item: str) -> tuple[DataFrame,
     baskets = records.where(fits).groupBy(F.col(name).alias("name")).agg(F.collect_set(item).alias("items"))
     lines = baskets.select("name", basket_line("name", F.sort_array("items")).alias("line"))
     return with_position(lines, ["name"], "id")[0], records.where(~fits)
-
-
-def gather_baskets(
-    register: DataFrame,
-    records: DataFrame,
-    support: float,
-    by: Sequence[str] = (),
-    floor: int = 1,
-) -> DataFrame:
-    """Add to every row of ``register`` (unique ``id``) the ``items`` of its ``records`` (``id``, ``item``).
-
-    Items too rare for mining at ``support`` and ``floor``, within the groups ``by``, are left out first. That
-    changes no frequent itemset, and keeps a basket narrow even if it has most of the records.
-    """
-    records = records.select("id", "item").dropna()
-    sizes = register.groupBy(*by).agg(F.count("*").alias("baskets"))
-    least = min_count(support, sizes.agg(F.min("baskets")).first()[0] or 0, floor)
-    mentioned = records.groupBy("item").count().where(F.col("count") >= least).select("item")
-    few = fetch_if_small(mentioned, MAX_CODES)
-    if few is not None:
-        kept = records.join(F.broadcast(records.sparkSession.createDataFrame(few)), "item", "left_semi")
-        return attach_items(register, kept)
-    cells = checkpointed(records.distinct())
-    cells = checkpointed(spread_join(cells, register.select("id", *by), ["id"]))
-    holders = cells.groupBy(*by, "item").count().where(F.col("count") >= least)
-    if by:
-        enough = F.col("count") >= min_count_column(support, F.col("baskets"), floor)
-        holders = holders.join(sizes, list(by)).where(enough)
-    return attach_items(register, spread_join(cells, holders, [*by, "item"], "left_semi"))
-
-
-def attach_items(register: DataFrame, records: DataFrame) -> DataFrame:
-    """Add to every row of ``register`` the ``items`` of its ``records``, which must name few distinct items."""
-    baskets = records.groupBy("id").agg(F.collect_set("item").alias("items"))
-    return checkpointed(register.join(baskets, "id", "left").withColumn("items", F.coalesce("items", F.array())))
-
-
-def group_records(records: DataFrame, catalogue: DataFrame, support: float) -> DataFrame:
-    """One basket (``id``, ``items``) per ``id`` in ``records``, even if its ``item`` values are all null.
-
-    ``catalogue`` holds every possible ``item``. If they are few, one shuffle does it; otherwise rare items
-    are left out as in :func:`gather_baskets`.
-    """
-    if fetch_if_small(catalogue.select("item").distinct(), MAX_CODES) is not None:
-        return checkpointed(records.groupBy("id").agg(F.collect_set("item").alias("items")))
-    cells = checkpointed(records.select("id", "item").distinct())
-    return gather_baskets(checkpointed(cells.select("id").distinct()), cells, support)
-
-
-def roll_up(baskets: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """Replace each item by its ``parent`` in ``hierarchy`` (unique ``item``); other items drop out.
-
-    Baskets that become equal are merged: the result has ``items`` and their ``weight``.
-    """
-    hierarchy = hierarchy.select("item", "parent").dropna()
-    few = fetch_if_small(hierarchy, MAX_CODES)
-    if few is None:
-        numbered = checkpointed(baskets.select("items", F.monotonically_increasing_id().alias("id")))
-        cells = spread_join(numbered.select("id", F.explode_outer("items").alias("item")), hierarchy, ["item"], "left")
-        raised = cells.groupBy("id").agg(F.sort_array(F.collect_set("parent")).alias("items"))
-        return checkpointed(raised.groupBy("items").agg(F.count("*").alias("weight")))
-    parents = few["parent"].combine_chunks().dictionary_encode()
-    bits = bits_of_items("items", few["item"].to_pylist(), parents.indices.to_pylist())
-    names = F.lit(parents.dictionary.to_pylist()).cast(ArrayType(hierarchy.schema["parent"].dataType))
-    merged = baskets.select(bits.alias("bits")).groupBy("bits").agg(F.count("*").alias("weight"))
-    items = F.sort_array(F.filter(names, lambda _, position: has_bit("bits", position)))
-    return checkpointed(merged.select(items.alias("items"), "weight"))

@@ -56,8 +56,9 @@ def sampled_centres(
 
         random = np.random.default_rng([abs(seed), start[0].as_py()])
         fit = last_pass(_spread_out(vectors, weights, k, random), tally, SAMPLE_PASSES)
-        cost, centres = sum(fit.members.costs(fit.centres)), fit.centres.coordinates.tolist()
-        return pa.table({"start": pa.array([start[0]]), "cost": [cost], "centres": [centres]})
+        centres = pa.array([fit.centres.coordinates.tolist()], pa.list_(pa.list_(pa.float64())))
+        cost = sum(fit.members.costs(fit.centres))
+        return pa.table({"start": pa.array(start), "cost": [cost], "centres": centres})
 
     sample = baskets.sample(fraction=min(1.0, sample_size / max(baskets.count(), 1)), seed=seed)
     copies = WeightedVectors.of(sample, listed).merged().rows.withColumn(

@@ -4,7 +4,8 @@ Points and means both stay tables with a row per non-zero entry, and meet in joi
 crowded points and common dimensions. Only a few numbers per cluster ever leave Spark.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,8 +15,8 @@ from pyspark.sql.types import ArrayType
 
 from trug.operators.clustering.lloyd import Ruler
 from trug.operators.skew import Spread
-from trug.operators.summaries import fetch
-from trug.workspace import checkpointed
+from trug.operators.summaries import cached, fetch
+from trug.workspace import checkpointed, written
 
 # A point carries one number per cluster.
 MAX_CLUSTERS = 2048
@@ -82,36 +83,54 @@ class SparseMeans:
 
 
 @dataclass(frozen=True)
-class SparseVectors:
-    """A vector for each row of ``points`` (unique ``id``), with a 1 for each ``item`` among its ``records``.
-
-    Repeated records, null items and records of unknown points have no effect. Without records a point is
-    all zeros.
-    """
+class CellJoin:
+    """Joins ``cells`` to tables that have one row per value of the ``key``."""
 
-    points: DataFrame
-    records: DataFrame
+    cells: DataFrame
+    key: str
+    known_spread: Spread | None = None
 
     @cached_property
-    def cells(self) -> DataFrame:
-        """The distinct ``id`` and ``item`` of the records, checkpointed."""
-        return checkpointed(self.records.select("id", "item").dropna().distinct())
+    def spread(self) -> Spread:
+        """The hot keys, measured on first use."""
+        return self.known_spread or Spread.of(self.cells, [self.key])
 
-    @cached_property
-    def _by_point(self) -> Spread:
-        return Spread.of(self.cells, ["id"])
+    def __call__(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        return self.spread.join(self.cells, lookup, how)
 
-    @cached_property
-    def _by_item(self) -> Spread:
-        return Spread.of(self.cells, ["item"])
+    @contextmanager
+    def kept(self) -> Iterator["CellJoin"]:
+        """Keep the cells partitioned by the key, so that repeated joins move only the other side."""
+        with cached(self.spread.arranged(self.cells)) as cells:
+            cells.count()
+            yield CellJoin(cells, self.key, self.spread)
 
-    def cells_with_points(self, points: DataFrame) -> DataFrame:
-        """Join the cells to a table with one row per ``id``."""
-        return self._by_point.join(self.cells, points)
 
-    def cells_with_items(self, items: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the cells to a table with one row per ``item``."""
-        return self._by_item.join(self.cells, items, how)
+@dataclass(frozen=True)
+class SparseVectors:
+    """A vector for each row of ``points`` (unique ``id``), with a 1 for each of its ``cells`` (``id``, ``item``)."""
+
+    points: DataFrame
+    cells: DataFrame
+    cells_with_points: CellJoin
+    cells_with_items: CellJoin
+
+    @classmethod
+    def from_cells(cls, points: DataFrame, cells: DataFrame) -> "SparseVectors":
+        """Checkpoint distinct, non-null cells. Those of unknown points have no effect."""
+        cells = checkpointed(cells)
+        return cls(points, cells, CellJoin(cells, "id"), CellJoin(cells, "item"))
+
+    @classmethod
+    def from_records(cls, points: DataFrame, records: DataFrame) -> "SparseVectors":
+        """Build the vectors from records that may repeat or hold nulls. A point without any is all zeros."""
+        return cls.from_cells(points, records.select("id", "item").dropna().distinct())
+
+    @contextmanager
+    def kept(self) -> Iterator["SparseVectors"]:
+        """Keep the cells on the executors, partitioned once by point and once by item, for many passes."""
+        with self.cells_with_points.kept() as with_points, self.cells_with_items.kept() as with_items:
+            yield SparseVectors(self.points, self.cells, with_points, with_items)
 
     def means(self, labels: DataFrame, counts: list[int]) -> SparseMeans:
         """The means of the clusters, with so many members each, that ``labels`` (``id``, ``cluster``) gives."""
@@ -145,7 +164,7 @@ def group_means(vectors: SparseVectors, group: str) -> DataFrame:
     """
     labels = vectors.points.select("id", group).dropna()
     holders = vectors.cells_with_points(labels).groupBy(group, "item").agg(F.count("*").alias("holders"))
-    sizes = labels.groupBy(group).agg(F.count("*").alias("members"))
+    sizes = written(labels.groupBy(group).agg(F.count("*").alias("members")))
     return Spread.of(labels, [group]).join(holders, sizes).select(
         group, "item", "members", "holders", (F.col("holders") / F.col("members")).alias("coordinate")
     )
@@ -155,7 +174,8 @@ def _numbered_groups(vectors: SparseVectors, group: str) -> tuple[Column, DataFr
     """The groups' names as an array, the points with their group's number as ``cluster``, and the means."""
     sizes = fetch(vectors.points.dropna(subset=[group]).groupBy(group).count(), MAX_CLUSTERS, "clusters")
     names = F.lit(sizes[group].to_pylist()).cast(ArrayType(vectors.points.schema[group].dataType))
-    labels = vectors.points.select("id", group, (F.array_position(names, F.col(group)) - 1).cast("int").alias("cluster"))
+    number = F.array_position(names, F.col(group)) - 1
+    labels = vectors.points.select("id", group, number.cast("int").alias("cluster"))
     return names, labels, vectors.means(labels.dropna(), sizes["count"].to_pylist())
 
 

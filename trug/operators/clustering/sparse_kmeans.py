@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trug.functions.arrays import list_sizes, to_matrix
-from trug.operators.baskets import attach_items
 from trug.operators.clustering.lloyd import Means, Ruler, last_pass
 from trug.operators.clustering.seeding import draw_rows
 from trug.operators.clustering.sparse import SparseMeans, SparseVectors, cluster_sizes
+from trug.operators.gathering import attach_items
 from trug.operators.ordering import with_position
 from trug.operators.summaries import cached, fetch, sum_over_batches
 from trug.workspace import checkpointed
@@ -36,11 +36,14 @@ class Clustering:
 
 def kmeans(vectors: SparseVectors, k: int, seed: int, max_passes: int = MAX_PASSES) -> Clustering:
     """Run k-means from ``k`` points drawn in ``id`` order, until no point moves or for ``max_passes``."""
-    seeds = draw_rows(vectors.points.select("id"), "id", k, seed)
-    items = checkpointed(vectors.cells.select("item").distinct())
-    if k * items.count() > MAX_COORDINATES:
-        return _with_joined_centres(vectors, seeds, k, max_passes)
-    return _with_sent_centres(vectors, items, seeds, k, max_passes)
+    points = vectors.points.select("id")
+    seeds = draw_rows(points, "id", k, seed)
+    dimensions, width = with_position(checkpointed(vectors.cells.select("item").distinct()), ["item"], "number")
+    cells = vectors.cells_with_items(dimensions).select("id", F.col("number").alias("item"))
+    if k * width <= MAX_COORDINATES:
+        return _with_sent_centres(attach_items(points, cells), width, seeds, k, max_passes)
+    with SparseVectors.from_cells(points, cells).kept() as numbered:
+        return _with_joined_centres(numbered, seeds, k, max_passes)
 
 
 def _with_joined_centres(vectors: SparseVectors, seeds: DataFrame, k: int, max_passes: int) -> Clustering:
@@ -60,7 +63,7 @@ def _with_joined_centres(vectors: SparseVectors, seeds: DataFrame, k: int, max_p
 
     fit = last_pass(vectors.means(seeds, [1] * k), tally, max_passes)
     distance = fit.members.distance(F.col("cluster")).alias("dist2")
-    assignment = vectors.measured(labels, fit.members).select("id", "cluster", distance)
+    assignment = checkpointed(vectors.measured(labels, fit.members).select("id", "cluster", distance))
     return Clustering(assignment, fit.number, fit.converged)
 
 
@@ -84,12 +87,8 @@ class _SentCentres:
         return dots
 
 
-def _with_sent_centres(
-    vectors: SparseVectors, items: DataFrame, seeds: DataFrame, k: int, max_passes: int
-) -> Clustering:
-    numbered, width = with_position(items, ["item"], "dimension")
-    cells = vectors.cells_with_items(numbered).select("id", F.col("dimension").cast("int").alias("item"))
-    points = attach_items(vectors.points.select("id"), cells)
+def _with_sent_centres(points: DataFrame, width: int, seeds: DataFrame, k: int, max_passes: int) -> Clustering:
+    """Each point is one row whose ``items`` are dimension numbers, so no row is longer than a centre."""
 
     def tally(centres: Means) -> Means:
         sent = _SentCentres.of(centres)

@@ -1,6 +1,6 @@
 """Connected components in a logarithmic number of steps, however long the chains are.
 
-Each step contracts every partition's edges to stars, then hangs each node under its parent's lowest
+Each step collapses every partition's edges to stars, then hangs each node under its parent's lowest
 neighbour: the star operations of Kiveris et al. (2014), made partition-aware as by Park et al. (2016).
 """
 
@@ -29,7 +29,7 @@ def _stars(edges: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[below], "parent": nodes[lowest[below]]})
 
 
-def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if edges := list(batches):
         yield _stars(pa.Table.from_batches(edges))
 
@@ -38,9 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of integer ids: each ``node`` with an edge to another, and its lowest ``component`` id."""
     edges = edges.select(*[F.col(name).cast("bigint") for name in edges.columns]).toDF("node", "parent")
     while True:
-        # Contracting each batch before the shuffle leaves a hub with one edge per batch.
+        # Collapsing each batch before the shuffle leaves a hub with one edge per batch.
         thinned = edges.mapInArrow(lambda batches: map(_stars, batches), EDGE_SCHEMA)
-        forest = checkpointed(thinned.repartition("node").mapInArrow(_contract_partition, EDGE_SCHEMA))
+        forest = checkpointed(thinned.repartition("node").mapInArrow(_collapse_partition, EDGE_SCHEMA))
         labels = checkpointed(
             forest.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
             .groupBy("node")

@@ -8,6 +8,8 @@ from trug.operators.mining.counting import look_up_support
 from trug.operators.mining.itemsets import frequent_itemsets_by
 from trug.operators.mining.matching import rule_matcher
 
+# A set that only one basket holds is no evidence, however rare its label.
+MIN_EXAMPLES = 2
 # The standard normal quantile for a two-sided 95% interval.
 NORMAL_QUANTILE = 1.96
 
@@ -29,7 +31,7 @@ def learn_class_rules(
     in a list), ``freq_both``, ``freq_antecedent``, ``confidence`` and the ``score`` by which rules compete.
     """
     labelled = baskets.where(F.col(label).isNotNull())
-    typical = frequent_itemsets_by(labelled, label, support, floor=2, max_size=max_antecedent)
+    typical = frequent_itemsets_by(labelled, label, support, MIN_EXAMPLES, max_antecedent)
     defaults = labelled.groupBy(label).count().select(label, F.array(), "count")
     candidates = typical.select(label, "items", F.col("freq").alias("freq_both")).union(defaults)
     counted = look_up_support(labelled, candidates.withColumn("antecedent", F.col("items")))

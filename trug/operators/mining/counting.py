@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trug.functions.arrays import intersect, item_bitmaps, list_sizes, locate, slices, to_lists
-from trug.functions.baskets import item_set
+from trug.functions.baskets import item_set, smallest_subsets
 from trug.functions.measures import share
 from trug.operators.mining.strata import Strata
 from trug.operators.skew import spread_join
@@ -152,17 +152,14 @@ def count_itemsets(strata: Strata, itemsets: DataFrame) -> DataFrame:
 
 def _count_by_join(strata: Strata, itemsets: DataFrame) -> DataFrame:
     """The same bitmap intersection with Spark's own bitmaps and a join on the item; nothing is broadcast."""
-    # Keys are one-item lists, plus an empty list that every basket has and that the empty set asks for.
-    singles = F.transform(item_set("items"), lambda item: F.array(item))
-    anything = F.array(F.array())
     numbered = checkpointed(strata.rows.withColumn("basket", F.monotonically_increasing_id() + 1))
     bitmaps = (
-        numbered.select("stratum", "weight", "basket", F.explode(F.concat(singles, anything)).alias("key"))
+        numbered.select("stratum", "weight", "basket", F.explode(smallest_subsets(item_set("items"))).alias("key"))
         .groupBy("key", "stratum", "weight", F.bitmap_bucket_number("basket").alias("block"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("basket")).alias("bitmap"))
     )
-    keys = F.when(F.size("items") > 0, singles).otherwise(anything)
-    members = checkpointed(itemsets.select("items", F.explode(keys).alias("key")))
+    keyed = itemsets.select("items", F.explode(smallest_subsets("items")).alias("key"))
+    members = checkpointed(keyed.where((F.size("key") > 0) | (F.size("items") == 0)))
     in_blocks = (
         spread_join(members, bitmaps, ["key"])
         .groupBy("items", "stratum", "weight", "block")

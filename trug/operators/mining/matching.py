@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from trug.arguments import check_at_least
 from trug.functions.arrays import intersect, item_bitmaps, list_sizes, locate, slices, to_lists, unpack
-from trug.functions.baskets import holds_all, item_set
+from trug.functions.baskets import holds_all, item_set, smallest_subsets
 from trug.operators.skew import spread_join
 from trug.operators.summaries import fetch_if_small
 from trug.workspace import checkpointed
@@ -27,8 +27,8 @@ MATRIX_CELLS = 1 << 24
 class RuleMatcher(Protocol):
     """A fixed set of rules, ready to be applied to any number of basket tables."""
 
-    def predict(self, baskets: DataFrame) -> DataFrame:
-        """Add ``predicted``, the sorted distinct consequents of the applying rules, and ``rules_applied``."""
+    def predict(self, baskets: DataFrame, count_rules: bool = False) -> DataFrame:
+        """Add ``predicted``, the applying rules' distinct consequents, sorted; on request ``rules_applied`` too."""
 
     def recommend(self, baskets: DataFrame, n: int) -> DataFrame:
         """Replace ``items`` by up to ``n`` rows of ``rank`` and the columns of a rule.
@@ -40,10 +40,11 @@ class RuleMatcher(Protocol):
 
 def rule_matcher(rules: DataFrame, score: str = "confidence", only_new: bool = True) -> RuleMatcher:
     """Prepare ``rules``. With ``only_new``, a rule does not apply to a basket that has its consequent."""
-    ranked = fetch_if_small(rules.orderBy(*_precedence(score)), MAX_RULES)
-    if ranked is None or ranked.num_rows == 0:
+    few = fetch_if_small(rules, MAX_RULES)
+    if few is None or few.num_rows == 0:
         return _JoinedRules(rules, score, only_new)
-    return _BitmapRules(ranked, rules.schema, only_new)
+    local = rules.sparkSession.createDataFrame(few, rules.schema)
+    return _BitmapRules(local.coalesce(1).sortWithinPartitions(*_precedence(score)).toArrow(), rules.schema, only_new)
 
 
 def _precedence(score: str) -> list[Column]:
@@ -79,16 +80,19 @@ class _BitmapRules:
             applying = intersect(bitmaps, self.antecedents)
             yield batch, applying if self.unless is None else applying & ~bitmaps[self.unless]
 
-    def predict(self, baskets: DataFrame) -> DataFrame:
+    def predict(self, baskets: DataFrame, count_rules: bool = False) -> DataFrame:
         def predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, applying in self._applying(batches):
                 chosen = unpack(np.bitwise_or.reduceat(applying, self.bounds[:-1]), batch.num_rows).T
                 predicted = to_lists(self.consequents.take(np.nonzero(chosen)[1]), chosen.sum(axis=1))
-                applied = unpack(applying, batch.num_rows).sum(axis=0, dtype=np.int32).astype(np.int64)
-                yield batch.append_column("predicted", predicted).append_column("rules_applied", applied)
+                answers = batch.append_column("predicted", predicted)
+                if count_rules:
+                    applied = unpack(applying, batch.num_rows).sum(axis=0, dtype=np.int64)
+                    answers = answers.append_column("rules_applied", applied)
+                yield answers
 
         schema = StructType(list(baskets.schema)).add("predicted", self.schema["consequent"].dataType)
-        return baskets.mapInArrow(predictions, schema.add("rules_applied", "long"))
+        return baskets.mapInArrow(predictions, schema.add("rules_applied", "long") if count_rules else schema)
 
     def recommend(self, baskets: DataFrame, n: int) -> DataFrame:
         check_at_least("n", n, 1)
@@ -114,42 +118,39 @@ class _BitmapRules:
 
 @dataclass(frozen=True)
 class _JoinedRules:
-    """Any number of rules: a basket meets those whose first item it holds, and is tested against the rest."""
+    """Any number of rules: each distinct basket is tested against the rules whose first item it holds."""
 
     rules: DataFrame
     score: str
     only_new: bool
 
     def _applying(self, baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The baskets with a number ``_basket``, and that number with each applying rule."""
-        numbered = checkpointed(baskets.withColumn("_basket", F.monotonically_increasing_id()))
-        anchors = F.concat(F.transform("_held", lambda item: F.array(item)), F.array(F.array()))
-        offers = numbered.select("_basket", item_set("items").alias("_held"))
+        """The baskets with their item set ``_held``, and each distinct set with the rules that apply to it."""
+        keyed = checkpointed(baskets.withColumn("_held", item_set("items")))
+        offers = keyed.select("_held").distinct().withColumn("_anchor", F.explode(smallest_subsets("_held")))
         anchored = self.rules.withColumn("_anchor", F.slice("antecedent", 1, 1))
-        met = spread_join(offers.withColumn("_anchor", F.explode(anchors)), anchored, ["_anchor"])
-        applying = met.where(holds_all("_held", "antecedent"))
+        applying = spread_join(checkpointed(offers), anchored, ["_anchor"]).where(holds_all("_held", "antecedent"))
         if self.only_new:
             applying = applying.where(~holds_all("_held", "consequent"))
-        return numbered, applying.select("_basket", *self.rules.columns)
+        return keyed, applying.select("_held", *self.rules.columns)
 
-    def predict(self, baskets: DataFrame) -> DataFrame:
-        numbered, applying = self._applying(baskets)
-        outcomes = applying.groupBy("_basket").agg(
+    def predict(self, baskets: DataFrame, count_rules: bool = False) -> DataFrame:
+        keyed, applying = self._applying(baskets)
+        outcomes = applying.groupBy("_held").agg(
             F.collect_set(F.col("consequent")[0]).alias("predicted"), F.count("*").alias("rules_applied")
         )
-        return numbered.join(outcomes, "_basket", "left").select(
-            *baskets.columns,
-            item_set("predicted").alias("predicted"),
-            F.coalesce("rules_applied", F.lit(0)).alias("rules_applied"),
-        )
+        added = [item_set("predicted").alias("predicted")]
+        if count_rules:
+            added.append(F.coalesce("rules_applied", F.lit(0)).alias("rules_applied"))
+        return spread_join(keyed, outcomes, ["_held"], "left").select(*baskets.columns, *added)
 
     def recommend(self, baskets: DataFrame, n: int) -> DataFrame:
         check_at_least("n", n, 1)
-        numbered, applying = self._applying(baskets)
+        keyed, applying = self._applying(baskets)
 
         def place_within(*keys: str) -> Column:
             return F.row_number().over(Window.partitionBy(*keys).orderBy(*_precedence(self.score)))
 
-        best = applying.withColumn("rank", place_within("_basket", "consequent")).where(F.col("rank") == 1)
-        top = best.withColumn("rank", place_within("_basket")).where(F.col("rank") <= n)
-        return numbered.join(top, "_basket").select(*baskets.drop("items").columns, "rank", *self.rules.columns)
+        best = applying.withColumn("rank", place_within("_held", "consequent")).where(F.col("rank") == 1)
+        top = best.withColumn("rank", place_within("_held")).where(F.col("rank") <= n)
+        return spread_join(keyed, top, ["_held"]).select(*baskets.drop("items").columns, "rank", *self.rules.columns)

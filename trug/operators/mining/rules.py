@@ -3,7 +3,7 @@
 Both sides are sorted arrays; the consequent has one element.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trug.arguments import check_share
@@ -12,6 +12,8 @@ from trug.operators.mining.itemsets import Itemsets, frequent_itemsets, mine_str
 from trug.operators.mining.strata import Strata, Threshold
 from trug.operators.ordering import first_rows
 
+LONG_ITEMSET = 8
+
 
 def rule_counts(itemsets: DataFrame) -> DataFrame:
     """Every way to split an itemset into a rule, with ``freq_both``, ``freq_antecedent``, ``freq_consequent``.
@@ -102,22 +104,32 @@ def productive_rules(itemsets: Itemsets, confidence: float) -> DataFrame:
         .union(unconditional)
         .toDF("subset", "consequent", "simpler_both", "simpler_antecedent")
     )
-    choices = F.expr("sequence(0L, shiftleft(1L, size(antecedent)) - 2)")
-    subset = F.filter("antecedent", lambda _, place: F.bit_get("choice", place) == 1)
+    rules = association_rules(itemsets, confidence)
+    if not itemsets.table.where(F.size("items") > LONG_ITEMSET).isEmpty():
+        # Most long rules lose to a rule with one item fewer, so try those few subsets before all the others.
+        one_fewer = F.transform("antecedent", lambda item: F.array_remove("antecedent", item))
+        rules = _unbeaten(rules, one_fewer, simpler).drop("best_simpler")
+    proper_subsets = F.transform(
+        F.expr("sequence(0, shiftleft(1, size(antecedent)) - 2)"),
+        lambda choice: F.filter("antecedent", lambda _, place: F.bit_get(choice, place) == 1),
+    )
+    return _unbeaten(rules, proper_subsets, simpler).select("antecedent", "consequent", "confidence", "best_simpler")
+
+
+def _unbeaten(rules: DataFrame, subsets: Column, simpler: DataFrame) -> DataFrame:
+    """The rules that are more confident than the ``simpler`` rule of each of their ``subsets``."""
     ours = measures.exact_product(F.col("freq_both"), F.col("simpler_antecedent"))
     theirs = measures.exact_product(F.col("simpler_both"), F.col("freq_antecedent"))
     return (
-        association_rules(itemsets, confidence)
-        .withColumn("choice", F.explode(choices))
-        .withColumn("subset", subset)
+        rules.withColumn("subset", F.explode(subsets))
         .join(simpler, ["subset", "consequent"])
-        .groupBy("antecedent", "consequent", "confidence")
+        .groupBy(*rules.columns)
         .agg(
             F.max(F.col("simpler_both") / F.col("simpler_antecedent")).alias("best_simpler"),
-            F.bool_and(ours > theirs).alias("productive"),
+            F.bool_and(ours > theirs).alias("unbeaten"),
         )
-        .where("productive")
-        .drop("productive")
+        .where("unbeaten")
+        .drop("unbeaten")
     )
 
 

@@ -9,12 +9,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trug.functions.baskets import item_set, items_after
+from trug.functions.baskets import distinct_items, items_after
 from trug.operators.mining import counting
 from trug.operators.mining.counting import BitmapIndex, Positions
 from trug.operators.mining.strata import FrequencyTest
 from trug.operators.skew import spread_join
-from trug.workspace import checkpointed
+from trug.workspace import checkpointed, shuffle_partitions
 
 # A pass also counts larger sets on speculation while it stays under this many; that is cheaper than a pass.
 LOOKAHEAD = 12_000
@@ -59,11 +59,8 @@ def search_by_counting(index: BitmapIndex, test: FrequencyTest, max_size: int |
 def search_by_fp_growth(baskets: DataFrame, least: int, total: int) -> DataFrame:
     """MLlib's parallel FP-Growth for the sets in ``least`` of ``total`` baskets; best for very many items."""
     # MLlib takes the ceiling of support * total, so aim half a basket low to land exactly on the count.
-    miner = FPGrowth(
-        minSupport=(least - 0.5) / total,
-        numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    )
-    found = miner.fit(baskets.select(item_set("items").alias("items"))).freqItemsets
+    miner = FPGrowth(minSupport=(least - 0.5) / total, numPartitions=shuffle_partitions(baskets))
+    found = miner.fit(baskets.select(distinct_items("items").alias("items"))).freqItemsets
     return checkpointed(found.select(F.sort_array("items").alias("items"), F.array("freq").alias("freq")))
 
 
@@ -77,7 +74,7 @@ def search_by_joins(
     """
     carried = ["basket", *(name for name in baskets.columns if name != "items")]
     numbered = baskets.withColumn("basket", F.monotonically_increasing_id())
-    singles = numbered.select(*carried, F.explode(item_set("items")).alias("item"))
+    singles = numbered.select(*carried, F.explode(distinct_items("items")).alias("item"))
     occurrences = checkpointed(singles.select(*carried, F.array("item").alias("items")))
     levels = []
     while True:

@@ -20,8 +20,8 @@ from trug.functions.measures import exact_product
 
 
 def exact_share(share: float) -> Fraction:
-    """The fraction that a share stands for: 7/100 for 0.07, whose nearest double is a little more."""
-    return Fraction(share).limit_denominator(10**15)
+    """The fraction that a share stands for: 1/3 for 1 / 3, and 7/100 for 0.07, whose double is a little more."""
+    return Fraction(str(share)).limit_denominator(10**15)
 
 
 def min_count(share: float, baskets: int, floor: int = 1) -> int:

@@ -46,23 +46,26 @@ def _count(index: BitmapIndex, itemsets: set[Positions]) -> dict[Positions, int]
     return dict(zip(ordered, index.count(ordered)[:, 0].tolist()))
 
 
+def _extensions(itemset: Positions, items: int) -> list[Positions]:
+    """The set with each item added in turn; for an item that it has, the set itself."""
+    return [tuple(sorted({*itemset, item})) for item in range(items)]
+
+
 def _find_closed(index: BitmapIndex, ranking: _Ranking) -> bool:
     """Extend the most frequent sets by every item until none at the floor is left; false if they are too many."""
     extended: set[Positions] = set()
     frontier: list[Positions] = [()]
     while frontier and len(ranking.freq) <= counting.MAX_ITEMSETS:
-        larger = {
-            itemset: [tuple(sorted({*itemset, item})) for item in range(len(index.vocabulary))]
-            for itemset in frontier
-        }
+        larger = {itemset: _extensions(itemset, len(index.vocabulary)) for itemset in frontier}
         counted = _count(index, set(frontier).union(*larger.values()))
+        learned = {}
         for itemset, extensions in larger.items():
+            # A set and its closure are held by the same baskets, so their extensions have the same counts.
             counts = [counted[extension] for extension in extensions]
             closure = tuple(item for item, freq in enumerate(counts) if freq == counted[itemset])
-            if closure != itemset:
-                counted.update((tuple(sorted({*closure, item})), freq) for item, freq in enumerate(counts))
+            learned.update(zip(extensions if closure == itemset else _extensions(closure, len(counts)), counts))
             extended.update([itemset, closure])
-        ranking.learn(counted)
+        ranking.learn(learned)
         waiting = ranking.freq.keys() - extended
         frontier = heapq.nlargest(SETS_PER_PASS, waiting, key=ranking.freq.__getitem__)
     return not frontier

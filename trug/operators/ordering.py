@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trug.arguments import check_at_least
 from trug.operators.summaries import local_frame
-from trug.workspace import checkpointed
+from trug.workspace import checkpointed, shuffle_partitions
 
 # Output files carry a five-digit partition number, so up to here their names sort in partition order.
 MAX_RANGES = 100_000
@@ -17,15 +17,16 @@ MAX_RANGES = 100_000
 def first_rows(frame: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows in ``order``, led by their ``rank`` from 1. Each task passes on only ``n``."""
     check_at_least("n", n, 0)
-    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
-    return frame.orderBy(*order).limit(n).select(rank.alias("rank"), *frame.columns)
+    first = frame.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return first.select((F.monotonically_increasing_id() + 1).cast("int").alias("rank"), *frame.columns)
 
 
 def _in_ranges(frame: DataFrame, order: Sequence[str], weight: Column) -> tuple[DataFrame, int]:
     """Sort into ranges. Rows get the weight of all earlier ranges and their step within their own."""
-    partitions = min(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
+    # Without a stated number of partitions, Spark merges small neighbouring ranges.
+    limit = [MAX_RANGES] if shuffle_partitions(frame) > MAX_RANGES else []
     ranged = checkpointed(
-        frame.repartitionByRange(partitions, *order)
+        frame.repartitionByRange(*limit, *order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_step": F.monotonically_increasing_id()})
     )

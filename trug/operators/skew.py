@@ -7,9 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trug.workspace import shuffle_partitions
+
 BUCKETS = 4096
+PARTS_PER_TASK = 16
 # A bucket with fewer rows than this is no burden on a task, whatever its share.
 MIN_HOT_ROWS = 20_000
+SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -27,21 +31,32 @@ class Spread:
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Spread":
         """Measure ``rows``, which should be cheap to scan: a stored or checkpointed table."""
         sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
-        total = sum(sizes.values())
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        part = total / min(16 * tasks, BUCKETS)
+        part = sum(sizes.values()) / min(PARTS_PER_TASK * shuffle_partitions(rows), BUCKETS)
         hot = {bucket: size for bucket, size in sizes.items() if size > max(4 * part, MIN_HOT_ROWS)}
         return cls(tuple(keys), {bucket: math.ceil(size / part) for bucket, size in hot.items()})
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left (outer, semi, anti) join of ``rows`` to ``lookup``."""
-        if not self.parts:
-            return rows.join(lookup, list(self.keys), how)
-        parts_of = F.create_map(*[F.lit(number) for entry in self.parts.items() for number in entry])
-        parts = F.coalesce(F.try_element_at(parts_of, _bucket(self.keys)), F.lit(1))
-        salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts))
-        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        if self.parts:
+            lookup = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._part_count() - 1)))
+        return self._salted(rows).join(lookup, self._join_keys(), how).drop(SALT)
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` laid out as :meth:`join` needs them. Once cached, they are never shuffled or sorted again."""
+        keys = self._join_keys()
+        return self._salted(rows).repartition(shuffle_partitions(rows), *keys).sortWithinPartitions(*keys)
+
+    def _join_keys(self) -> list[str]:
+        return [*self.keys, SALT] if self.parts else list(self.keys)
+
+    def _part_count(self) -> Column:
+        parts = F.create_map(*[F.lit(number) for entry in self.parts.items() for number in entry])
+        return F.coalesce(F.try_element_at(parts, _bucket(self.keys)), F.lit(1))
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        if not self.parts or SALT in rows.columns:
+            return rows
+        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._part_count()))
 
 
 def _bucket(keys: Sequence[str]) -> Column:

@@ -44,7 +44,8 @@ def basket_lines_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def basket_file_from_sightings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compile field records into basket files sorted by plant, and give each line with its number."""
-    compiled = ingest.compile_basket_files(flora.sightings(spark, sf_dir), "name", "item", new_folder(spark, "compiled"))
+    sightings = flora.sightings(spark, sf_dir)
+    compiled = ingest.compile_basket_files(sightings, "name", "item", new_folder(spark, "compiled"))
     return in_flora_terms(compiled.accepted, line="line_text")
 
 

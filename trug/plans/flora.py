@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trug.functions.baskets import line_items, line_name
 from trug.operators.clustering.sparse import SparseVectors
 from trug.operators.summaries import fetch
 from trug.operators.vectors import MAX_POINTS, ItemVectors, listed_points
-from trug.functions.baskets import line_items, line_name
 from trug.sources.basket_files import restore_files
 from trug.sources.tables import read_table
 from trug.workspace import new_folder
@@ -79,7 +79,7 @@ def site_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def site_vectors(spark: SparkSession, sf_dir: str) -> SparseVectors:
     """The sites as 0/1 vectors over plants."""
-    return SparseVectors(sites(spark, sf_dir), site_records(spark, sf_dir))
+    return SparseVectors.from_records(sites(spark, sf_dir), site_records(spark, sf_dir))
 
 
 def states(spark: SparkSession, sf_dir: str) -> list[str]:
@@ -96,7 +96,8 @@ def state_zones(spark: SparkSession, sf_dir: str) -> dict[str, str | None]:
 def zones(spark: SparkSession, sf_dir: str) -> dict[str, list[str]]:
     """The zones, ascending, with their states."""
     zone_of = state_zones(spark, sf_dir)
-    return {zone: [state for state in zone_of if zone_of[state] == zone] for zone in sorted({*zone_of.values()} - {None})}
+    names = sorted({*zone_of.values()} - {None})
+    return {zone: [state for state in zone_of if zone_of[state] == zone] for zone in names}
 
 
 def vectors(spark: SparkSession, sf_dir: str) -> ItemVectors:

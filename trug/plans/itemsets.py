@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trug.jobs.revisions import store_itemsets, update_itemsets
-from trug.operators.baskets import gather_baskets
+from trug.operators.gathering import gather_baskets
 from trug.operators.mining import evaluation, itemsets
 from trug.operators.mining.counting import look_up_support
 from trug.operators.mining.top_itemsets import top_itemsets
@@ -45,7 +45,7 @@ def itemset_support_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def habitat_itemsets(spark: SparkSession, sf_dir: str, support: float = 0.2, min_sites: int = 5) -> DataFrame:
     """The sets of plants that occur together within each habitat."""
     sites = flora.sites(spark, sf_dir).dropna()
-    baskets = gather_baskets(sites, flora.site_records(spark, sf_dir), support, ["habitat"], min_sites)
+    baskets = gather_baskets(sites, flora.site_records(spark, sf_dir), support, "habitat", min_sites)
     return itemsets.frequent_itemsets_by(baskets, "habitat", support, min_sites).withColumnRenamed("baskets", "sites")
 
 

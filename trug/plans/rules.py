@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trug.jobs.models import learn_and_classify
-from trug.operators.baskets import gather_baskets, roll_up
 from trug.operators.clustering import listed
+from trug.operators.gathering import gather_baskets, roll_up
 from trug.operators.mining import evaluation, rules
 from trug.operators.mining.communities import communities
 from trug.operators.mining.itemsets import frequent_itemsets
@@ -36,7 +36,7 @@ def rule_interest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rule_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every rule judged by support, confidence, lift, conviction and chi-square."""
+    """Every rule with its support, confidence, lift, conviction and chi-square."""
     itemsets = frequent_itemsets(flora.baskets(spark, sf_dir), SUPPORT)
     measured = rules.with_measures(rules.association_rules(itemsets, CONFIDENCE), itemsets.baskets)
     return measured.select(*SIDES, "support", "confidence", "lift", "conviction", "chi_square")

@@ -6,7 +6,8 @@ _STATE_RULES = rules(NEWER_BASKETS, 0.1, 0.3)
 
 ASSOCIATION_RULES = f"{_STATE_RULES} SELECT antecedent, consequent, confidence FROM rules"
 
-RULE_INTEREST = f"{_STATE_RULES} SELECT antecedent, consequent, confidence, freq_consequent AS freq, interest FROM rules"
+RULE_INTEREST = f"""{_STATE_RULES}
+    SELECT antecedent, consequent, confidence, freq_consequent AS freq, interest FROM rules"""
 
 RULE_MEASURES = f"""{_STATE_RULES}
     SELECT antecedent, consequent, b / n AS support, confidence, n * b / (a * c) AS lift,

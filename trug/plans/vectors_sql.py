@@ -31,7 +31,7 @@ RANGE_NEIGHBOURS = """
     kinds AS (SELECT bits, count(*) AS copies FROM ranges GROUP BY bits),
     near AS (SELECT own.bits, bit_count(xor(own.bits, other.bits)) AS gap, other.copies
              FROM kinds AS own JOIN kinds AS other ON bit_count(xor(own.bits, other.bits)) <= 2),
-    counts AS (SELECT bits, sum(if(gap = 0, copies - 1, 0))::BIGINT AS at_0, sum(if(gap = 1, copies, 0))::BIGINT AS at_1,
-                      sum(if(gap = 2, copies, 0))::BIGINT AS at_2
+    counts AS (SELECT bits, sum(if(gap = 0, copies - 1, 0))::BIGINT AS at_0,
+                      sum(if(gap = 1, copies, 0))::BIGINT AS at_1, sum(if(gap = 2, copies, 0))::BIGINT AS at_2
                FROM near GROUP BY bits)
     SELECT basket_id, at_0, at_1, at_2 FROM ranges JOIN counts USING (bits)"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trug.operators.baskets import group_records
+from trug.operators.gathering import group_records
 from trug.operators.mining.rules import longest_first, mine_rules
 from trug.operators.skew import spread_join
 from trug.sources.tables import read_table

@@ -1,20 +1,14 @@
 """The Spark session of the command line. Library functions take whatever session the caller has."""
 
-from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+SETTINGS = {
+    "spark.ui.enabled": "false",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
-def build_session(name: str = "trug") -> SparkSession:
-    """Return the active session, or start one. Settings given to ``spark-submit`` win over ``DEFAULTS``."""
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        return active
-    context = SparkContext.getOrCreate(SparkConf().setAppName(name).set("spark.ui.enabled", "false"))
-    unset = {key: value for key, value in DEFAULTS.items() if not context.getConf().contains(key)}
-    return SparkSession.builder.config(map=unset).getOrCreate()
+def build_session() -> SparkSession:
+    """The active session, or a new one. Master, resources and the checkpoint folder come from ``spark-submit``."""
+    return SparkSession.getActiveSession() or SparkSession.builder.appName("trug").config(map=SETTINGS).getOrCreate()

@@ -3,7 +3,7 @@
 Several files count as one sequence of lines, in the code point order of their paths.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trug.functions.baskets import line_items, line_name
@@ -12,9 +12,11 @@ from trug.sources.store import publish
 from trug.workspace import checkpointed
 
 BYTE_ORDER_MARK = "\ufeff"
-SEGMENT_BYTES = 32 * 1024 * 1024
+SEGMENT_BYTES = 4 * 1024 * 1024
 # The low bits of a monotonically increasing id, which count the rows within a partition.
 PARTITION_ROW_BITS = 33
+# At three numbers per split and 128 MB of text per split, this covers about 250 TB.
+MAX_BROADCAST_SPLITS = 2_000_000
 
 
 def _scan(spark: SparkSession, path: str, encoding: str) -> DataFrame:
@@ -53,10 +55,15 @@ def read_numbered_baskets(spark: SparkSession, path: str, encoding: str = "utf-8
     The lines are not sorted. Only a table with one row per file split is, to find where each split starts.
     """
     lines = checkpointed(_scan(spark, path, encoding))
-    splits = lines.groupBy("file", "split").agg(F.min("step").alias("first"), F.count("*").alias("lines"))
-    starts = with_offset(_with_plain_path(splits), ["path", "split"], "lines")
-    shifts = starts.select("file", "split", (F.col("offset") - F.col("first")).alias("shift"))
-    numbered = lines.join(shifts, ["file", "split"]).withColumn("id", F.col("step") + F.col("shift"))
+    splits = lines.groupBy("file", "split").agg(F.min("step").alias("step"), F.count("*").alias("lines"))
+    splits = checkpointed(_with_plain_path(splits))
+    # A task reads only a few splits, so within it a hash of the address is enough to tell them apart.
+    key = {"task": F.shiftright("step", PARTITION_ROW_BITS), "piece": F.xxhash64("file", "split")}
+    starts = with_offset(splits, ["path", "split"], "lines").withColumns(key)
+    shifts = starts.select(*key, (F.col("offset") - F.col("step")).alias("shift"))
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+    numbered = lines.withColumns(key).join(shifts, list(key)).withColumn("id", F.col("step") + F.col("shift"))
     return _parsed(numbered, "id")
 
 
@@ -77,26 +84,30 @@ def write_lines(lines: DataFrame, path: str, *folders: str) -> None:
 
 def write_basket_lines(lines: DataFrame, path: str) -> None:
     """Publish a column ``line`` so that :func:`read_numbered_baskets` reads it back in partition order."""
-    opens_partition = F.monotonically_increasing_id() % (1 << PARTITION_ROW_BITS) == 0
-    write_lines(lines.withColumn("first", opens_partition).select(_protected("line", F.col("first"))), path)
-
-
-def _protected(line: str, is_first: Column) -> Column:
-    """Readers drop a byte order mark at the start of a file, so a first line that has one gets a second."""
-    marked = is_first & F.col(line).startswith(BYTE_ORDER_MARK)
-    return F.when(marked, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(F.col(line))
+    write_lines(_guard_first_lines(lines.select("line"), F.lit(False)), path)
 
 
 def restore_files(lines: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
-    """Turn archived lines (``file_name``, ``byte_offset``, ``line_text``) back into one file per name.
+    """Turn archived lines (``file_name``, ``byte_offset``, ``line_text``) back into one text file per name.
 
-    A file longer than ``segment_bytes`` continues in further segments, so that no task has to write a huge
-    file alone. Names are spelled in hexadecimal, which any file system accepts and which keeps their order.
+    So that no task has to write a huge file alone, one that is longer than ``segment_bytes`` may come in
+    consecutive parts. Names are spelled in hexadecimal, which keeps their order and suits any file system.
     """
-    segment = F.floor(F.greatest("byte_offset", F.lit(0)) / segment_bytes)
-    placed = lines.withColumn(
-        "file", F.concat(F.hex("file_name"), F.lit("-"), F.lpad(segment.cast("string"), 19, "0"))
+    segments = lines.withColumn("segment", F.floor(F.col("byte_offset") / segment_bytes))
+    part = F.lpad(F.spark_partition_id().cast("string"), 10, "0")
+    placed = segments.repartitionByRange("file_name", "segment").select(
+        F.concat_ws("-", F.hex("file_name"), part).alias("file"), "byte_offset", F.col("line_text").alias("line")
     )
-    is_first = F.row_number().over(Window.partitionBy("file").orderBy("byte_offset")) == 1
-    protected = placed.withColumn("line", _protected("line_text", is_first))
-    write_lines(protected.sortWithinPartitions("file", "byte_offset").select("file", "line"), path, "file")
+    guarded = _guard_first_lines(placed.sortWithinPartitions("file", "byte_offset"), F.col("byte_offset") == 0)
+    write_lines(guarded.select("file", "line"), path, "file")
+
+
+def _guard_first_lines(lines: DataFrame, opens_file: Column) -> DataFrame:
+    """Readers drop a byte order mark at the start of a file, so a first ``line`` that has one gets a second.
+
+    A file starts with each partition, and wherever ``opens_file`` holds.
+    """
+    counted = lines.withColumn("row", F.monotonically_increasing_id() % (1 << PARTITION_ROW_BITS))
+    marked = (opens_file | (F.col("row") == 0)) & F.col("line").startswith(BYTE_ORDER_MARK)
+    guarded = F.when(marked, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    return counted.withColumn("line", guarded).drop("row")

@@ -13,6 +13,7 @@ from trug.operators.mining.rules import mine_rules
 from trug.operators.revisions import apply_revisions, winning_revisions
 from trug.operators.vectors import ItemVectors
 from trug.sources.store import MergedTable, ensure_table, pin_settings, read_record, read_settings, write_record
+from trug.workspace import checkpointed
 
 
 def save_rules(baskets: DataFrame, folder: str, support: float, confidence: float) -> None:
@@ -69,25 +70,26 @@ class VectorStore:
         """The stored vectors."""
         return ItemVectors(self.points, self._columns.read())
 
-    def news(self, vectors: ItemVectors, before: int | None = None) -> DataFrame:
-        """What ``vectors`` would add: each new or changed ``name``, its new ``bits`` and those ``stored``."""
+    def news(self, vectors: ItemVectors, version: int) -> DataFrame:
+        """What ``vectors`` would add as ``version``: each such ``name``, its new ``bits`` and those ``stored``."""
         if list(vectors.points) != self.points:
             raise ValueError("the vectors are over other points than the store")
-        if not self._columns.log.versions(before):
+        if version == 0:
             return vectors.columns.withColumn("stored", F.lit(None).cast("array<bigint>"))
         width = len(self.points)
-        stored = self._columns.read(before).withColumnRenamed("bits", "stored")
+        stored = self._columns.read(version - 1).withColumnRenamed("bits", "stored")
         compared = vectors.columns.join(stored, "name", "left")
         changes = compared.withColumn("bits", bits_without("bits", "stored", width))
         return changes.where(F.col("stored").isNull() | (bit_total("bits", width) > 0))
 
-    def append(self, news: DataFrame, version: int | None = None) -> None:
-        """Store rows of :meth:`news` as ``version``, by default the next."""
+    def append(self, news: DataFrame, version: int) -> None:
+        """Store the :meth:`news` of ``version``."""
         self._columns.merge(news.select("name", "bits"), version)
 
     def add(self, vectors: ItemVectors) -> None:
         """Set the coordinates that are 1 in ``vectors``. Unknown names become new dimensions."""
-        self.append(self.news(vectors))
+        version = self._columns.log.version_count()
+        self.append(self.news(vectors, version), version)
 
 
 class BasketStore:
@@ -109,15 +111,15 @@ class BasketStore:
 
     def read(self) -> DataFrame:
         """The current baskets, with the ``revision_id`` behind each."""
-        return self._revised(self.original, None, None)
+        return self._revised(self.original, self._winners.log.version_count() - 1)
 
     def changes(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The baskets that a merged batch names, as they were before it and after it."""
-        keys = self._winners.log.read([version]).select("basket_id")
-        named = self.original.join(keys, "basket_id", "left_semi")
-        return self._revised(named, version, keys), self._revised(named, version + 1, keys)
+        """The baskets that a merged batch may have changed, as they were before it and after it."""
+        keys = self._winners.changes(version).select("basket_id")
+        named = checkpointed(self.original.join(keys, "basket_id", "left_semi"))
+        return self._revised(named, version - 1, keys), self._revised(named, version, keys)
 
-    def _revised(self, baskets: DataFrame, before: int | None, keys: DataFrame | None) -> DataFrame:
-        if not self._winners.log.versions(before):
+    def _revised(self, baskets: DataFrame, version: int, keys: DataFrame | None = None) -> DataFrame:
+        if version < 0:
             return baskets.withColumn("revision_id", F.lit(None).cast("bigint"))
-        return apply_revisions(baskets, self._winners.read(before, keys))
+        return apply_revisions(baskets, self._winners.read(version, keys))

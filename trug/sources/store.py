@@ -7,7 +7,7 @@ checkpoints, this needs a file system that renames atomically, and one writer pe
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +29,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def check_unused(spark: SparkSession, path: str | None) -> None:
+    """Refuse an output path that exists. Jobs ask first, so as not to fail after all their work."""
+    if path is not None and exists(spark, path):
+        raise FileExistsError(f"{path} exists already and is not overwritten")
+
+
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Have ``write`` fill a hidden path, then move that to ``path``, which must not exist."""
+    check_unused(spark, path)
     files, target = _locate(spark, path)
-    if files.exists(target):
-        raise FileExistsError(f"{path} exists already and is not overwritten")
     pending = f"{target.getParent().toString() or '.'}/_pending-{uuid.uuid4().hex}"
     write(pending)
     if not files.rename(_locate(spark, pending)[1], target):
@@ -96,22 +101,17 @@ def pin_settings(spark: SparkSession, folder: str, **settings) -> None:
 
 
 class VersionedTable:
-    """Numbered Parquet folders under one path: the successive states of a table, or batches added to it."""
+    """Parquet folders numbered from 0: the successive states of a table, or the batches added to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._schema: StructType | None = None
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The finished versions, ascending; with ``before``, only the lower ones."""
+    def version_count(self) -> int:
+        """The number of finished versions, which is also the number of the next."""
         files, pattern = _locate(self.spark, f"{self.path}/v[0-9]*")
-        numbers = sorted(int(status.getPath().getName()[1:]) for status in files.globStatus(pattern) or [])
-        return [number for number in numbers if before is None or number < before]
-
-    def next_version(self) -> int:
-        """The number after the highest finished version."""
-        return max(self.versions(), default=-1) + 1
+        return len(files.globStatus(pattern) or [])
 
     def has(self, version: int) -> bool:
         """Whether ``version`` is finished."""
@@ -119,30 +119,32 @@ class VersionedTable:
 
     def commit(self, frame: DataFrame, version: int | None = None) -> None:
         """Store ``frame`` as ``version``, by default the next. A finished version stays as it is."""
-        version = self.next_version() if version is None else version
+        version = self.version_count() if version is None else version
+        if version > 0 and not self.has(version - 1):
+            raise FileNotFoundError(f"{self.path} lacks the version before {version}")
         if not self.has(version):
-            publish(self.spark, self._folder(version), frame.write.parquet)
-            self._schema = frame.schema
+            self._schema = write_table(frame, self._folder(version)).schema
 
-    def read(self, versions: list[int]) -> DataFrame:
-        """The rows of the given versions together."""
-        if not versions:
+    def read(self, versions: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given versions together; by default of all."""
+        folders = [self._folder(version) for version in versions or range(self.version_count())]
+        if not folders:
             raise FileNotFoundError(f"{self.path} has no finished version")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*map(self._folder, versions))
+        rows = reader.parquet(*folders)
         self._schema = rows.schema
         return rows
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the highest version; with ``before``, of the highest below it."""
-        return self.read(self.versions(before)[-1:])
+    def latest(self) -> DataFrame:
+        """The rows of the last finished version."""
+        return self.read(range(self.version_count())[-1:])
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"
 
 
 class MergedTable:
-    """A keyed table that is changed by appending to a log, so a merge costs only as much as its changes.
+    """A keyed table that is changed by appending to a ``log``, so a merge costs only as much as its changes.
 
     ``fold`` reduces log rows to one row per key with the same columns, among them the ``version`` that
     brought the row. Every ``SNAPSHOT_EVERY``-th version holds the whole folded table; readers start there.
@@ -154,21 +156,31 @@ class MergedTable:
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Append ``changes``, one row per key, as ``version`` or the next. A finished version stays as it is."""
-        version = self.log.next_version() if version is None else version
+        version = self.log.version_count() if version is None else version
         rows = changes.withColumn("version", F.lit(version).cast("bigint"))
-        if version % SNAPSHOT_EVERY == 0 and (earlier := self._since_snapshot(version)):
-            rows = self._fold(self.log.read(earlier).unionByName(rows))
+        if version > 0 and version % SNAPSHOT_EVERY == 0:
+            rows = self._fold(self.log.read(range(version - SNAPSHOT_EVERY, version)).unionByName(rows))
         self.log.commit(rows, version)
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those as of just ``before`` a version; with ``keys``, only the matching."""
-        versions = self._since_snapshot(before)
+    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of ``version``, by default the last; with ``keys``, only the rows that match them."""
+        version = self.log.version_count() - 1 if version is None else version
+        versions = range(max(version - version % SNAPSHOT_EVERY, 0), version + 1)
         rows = self.log.read(versions)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
         return (self._fold(rows) if len(versions) > 1 else rows).drop("version")
 
-    def _since_snapshot(self, before: int | None) -> list[int]:
-        versions = self.log.versions(before)
-        snapshot = max((version for version in versions if version % SNAPSHOT_EVERY == 0), default=0)
-        return [version for version in versions if version >= snapshot]
+    def changes(self, version: int) -> DataFrame:
+        """The rows that ``version`` brought."""
+        return self.log.read([version]).where(F.col("version") == version).drop("version")
+
+
+def upsert_table(spark: SparkSession, path: str, *keys: str) -> MergedTable:
+    """A merged table in which a key's newest row replaces the others."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        content = F.struct(*[name for name in rows.columns if name not in keys])
+        return rows.groupBy(*keys).agg(F.max_by(content, "version").alias("row")).select(*keys, "row.*")
+
+    return MergedTable(spark, path, newest)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trug.functions.baskets import line_items, line_name
-from trug.sources.store import MergedTable
-from trug.streaming.job import StreamJob, drop_redelivered, latest_rows
+from trug.sources.store import upsert_table
+from trug.streaming.job import StreamJob, drop_redelivered
 
 
 class BasketIngest(StreamJob):
@@ -37,7 +37,7 @@ class BasketAssembly(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._baskets = MergedTable(spark, f"{folder}/baskets", lambda rows: latest_rows(rows, "name"))
+        self._baskets = upsert_table(spark, f"{folder}/baskets", "name")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         named = stream.where(F.col("name").isNotNull()).select("record_id", "name", "item", "seen_at")

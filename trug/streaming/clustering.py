@@ -1,16 +1,16 @@
 """Streams that assign baskets to centres, or let the centres follow the baskets."""
 
 from collections.abc import Sequence
+from dataclasses import astuple
 from datetime import timedelta
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trug.arguments import check_at_least
-from trug.operators.clustering.baskets import WeightedVectors, label
-from trug.operators.clustering.sampled import on_grid, sampled_centres
+from trug.operators.clustering.baskets import label
+from trug.operators.clustering.online import Cluster, follow
 from trug.operators.summaries import fetch, local_frame
 from trug.sources.models import CentreModel
 from trug.sources.store import VersionedTable, pin_settings
@@ -54,18 +54,14 @@ class NearestCentre(StreamJob):
 
 
 class OnlineKMeans(StreamJob):
-    """Lets ``k`` centres follow the baskets of a revision stream, forgetting old baskets gradually.
+    """Lets ``k`` centres follow the baskets of a revision stream; see :mod:`trug.operators.clustering.online`.
 
-    Each batch pulls every centre towards its nearest baskets, against the ``weight`` of those seen before,
-    which halves with every ``half_life`` of ``received_at``. A cluster that is new or has faded away starts
-    at a centre learned from the batch. The model is stored after every batch: ``cluster``, ``centre`` over
-    the ``listed`` items, ``weight``, the ``baskets`` assigned since it started, and the time ``as_of``.
+    The weight of earlier baskets halves with every ``half_life`` of ``received_at``. The model is stored after
+    every batch: ``cluster``, ``centre`` over the ``listed`` items, ``weight``, ``baskets`` and the time ``as_of``.
     """
 
     large_state = True
     SCHEMA = "cluster int, centre array<double>, weight double, baskets bigint, as_of bigint"
-    # A cluster with less than this share of all weight has faded away.
-    FADED = 1e-6
 
     def __init__(self, spark: SparkSession, folder: str, listed: Sequence, k: int, half_life: timedelta):
         check_at_least("k", k, 1)
@@ -80,28 +76,13 @@ class OnlineKMeans(StreamJob):
 
     def _learn(self, baskets: DataFrame, batch: int) -> None:
         baskets = checkpointed(baskets)
-        centres, weights, assigned = np.zeros((self.k, len(self.listed))), np.zeros(self.k), np.zeros(self.k, int)
-        now = baskets.agg(F.max(F.unix_seconds("received_at"))).first()[0]
-        if self._models.versions(batch):
-            for row in fetch(self._models.latest(batch), self.k, "clusters").to_pylist():
-                now = row["as_of"] if now is None else max(now, row["as_of"])
-                fading = 0.5 ** ((now - row["as_of"]) / self.half_life.total_seconds())
-                cluster = row["cluster"]
-                centres[cluster], weights[cluster], assigned[cluster] = row["centre"], row["weight"] * fading, row["baskets"]
-
-        live = weights > self.FADED * weights.sum()
-        if not live.all():
-            fresh = sampled_centres(baskets, self.listed, np.count_nonzero(~live), seed=batch).coordinates
-            slots = np.flatnonzero(~live)[: len(fresh)]
-            centres[slots], weights[slots], assigned[slots], live[slots] = fresh, 0, 0, True
-
-        clusters = np.flatnonzero(live)
-        members = WeightedVectors.of(baskets, self.listed).around(on_grid(centres[clusters]))
-        rows = [
-            (cluster, (centres[cluster] * weights[cluster] + sums) / weight, weight, assigned[cluster] + count, now)
-            for cluster, sums, count in zip(clusters, members.sums, members.counts)
-            if (weight := weights[cluster] + count) > 0
-        ]
+        stored = fetch(self._models.read([batch - 1]), self.k, "clusters").to_pylist() if batch > 0 else []
+        times = [row.pop("as_of") for row in stored]
+        newest = baskets.agg(F.max(F.unix_seconds("received_at"))).first()[0]
+        now = max(times if newest is None else [newest, *times], default=0)
+        fading = 0.5 ** ((now - min(times, default=now)) / self.half_life.total_seconds())
+        model = follow([Cluster(**row) for row in stored], baskets, self.listed, self.k, fading, seed=batch)
+        rows = [(*astuple(cluster), now) for cluster in model]
         self._models.commit(local_frame(self.spark, rows, self.SCHEMA).coalesce(1), batch)
 
     def result(self) -> DataFrame:

@@ -39,8 +39,8 @@ class PointDistances(StreamJob):
             )
             change = Overlaps.of(news.select(F.inline(swap)).dropna(), points, sign="sign")
         entries = change.table(self.spark).where("point_a < point_b").select("point_a", "point_b", "shared", "dist2")
-        if self._distances.versions(batch):
-            entries = entries.union(self._distances.latest(batch))
+        if batch > 0:
+            entries = entries.union(self._distances.read([batch - 1]))
         totals = [F.sum(name).alias(name) for name in ("shared", "dist2")]
         self._distances.commit(entries.groupBy("point_a", "point_b").agg(*totals), batch)
 

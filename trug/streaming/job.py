@@ -11,7 +11,6 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -71,9 +70,3 @@ def drop_redelivered(stream: DataFrame, key: str) -> DataFrame:
             yield batch.take(np.unique(batch[key], return_index=True)[1])
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
-
-
-def latest_rows(rows: DataFrame, *keys: str) -> DataFrame:
-    """A fold for :class:`trug.sources.store.MergedTable` in which a key's newest row replaces the others."""
-    content = F.struct(*[name for name in rows.columns if name not in keys])
-    return rows.groupBy(*keys).agg(F.max_by(content, "version").alias("row")).select(*keys, "row.*")

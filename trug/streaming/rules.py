@@ -80,7 +80,7 @@ class RuleScoring(StreamJob):
         return stream.writeStream.foreachBatch(self._answer)
 
     def _answer(self, baskets: DataFrame, batch: int) -> None:
-        self._answers.commit(self._matcher.predict(baskets).drop("items"), batch)
+        self._answers.commit(self._matcher.predict(baskets, count_rules=True).drop("items"), batch)
 
     def result(self) -> DataFrame:
-        return self._answers.read(self._answers.versions())
+        return self._answers.read()

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from trug.functions.baskets import item_set
+from trug.functions.baskets import distinct_items
 from trug.functions.measures import share
 from trug.operators.summaries import cached
 from trug.sources.models import BasketStore
-from trug.sources.store import MergedTable, VersionedTable
-from trug.streaming.job import StreamJob, latest_rows
+from trug.sources.store import VersionedTable, upsert_table
+from trug.streaming.job import StreamJob
 
 SECONDS_PER_DAY = 86_400
 
@@ -38,12 +38,12 @@ class RevisedSupport(StreamJob):
 
     def _revise(self, revisions: DataFrame, batch: int) -> None:
         def counted(baskets: DataFrame, sign: int) -> DataFrame:
-            items = F.explode(_and_basket(item_set("items"))).alias("item")
+            items = F.explode(_and_basket(distinct_items("items"))).alias("item")
             return baskets.select(items, F.lit(sign).cast("bigint").alias("freq"))
 
         self._baskets.merge(revisions, batch)
         outgoing, incoming = self._baskets.changes(batch)
-        earlier = self._counts.latest(batch) if self._counts.versions(batch) else counted(self._baskets.original, 1)
+        earlier = self._counts.read([batch - 1]) if batch > 0 else counted(self._baskets.original, 1)
         entries = earlier.union(counted(outgoing, -1)).union(counted(incoming, 1))
         self._counts.commit(entries.groupBy("item").agg(F.sum("freq").alias("freq")).where("freq > 0"), batch)
 
@@ -64,7 +64,7 @@ class MonthlySupport(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta):
         super().__init__(spark, folder)
         self.max_delay = max_delay
-        self._baskets = MergedTable(spark, f"{folder}/baskets", lambda rows: latest_rows(rows, "month", "name"))
+        self._baskets = upsert_table(spark, f"{folder}/baskets", "month", "name")
         self._figures = VersionedTable(spark, f"{folder}/figures")
         self._late = VersionedTable(spark, f"{folder}/too_late")
 
@@ -83,10 +83,10 @@ class MonthlySupport(StreamJob):
 
     def _changed_baskets(self, seen: DataFrame, batch: int) -> DataFrame:
         """The baskets that grew, with all their ``items`` and those ``gained``; only their months are read."""
-        if not self._baskets.log.versions(batch):
+        if batch == 0:
             return seen.withColumn("gained", _and_basket(F.col("items")))
         first, last = seen.agg(F.min("month"), F.max("month")).first()
-        stored = self._baskets.read(batch).where(F.col("month").between(first, last))
+        stored = self._baskets.read(batch - 1).where(F.col("month").between(first, last))
         both = seen.join(stored.select("month", "name", F.col("items").alias("stored")), ["month", "name"], "left")
         grown = both.select(
             "month",
@@ -97,10 +97,10 @@ class MonthlySupport(StreamJob):
         return grown.where(F.size("gained") > 0)
 
     def _updated_figures(self, batch: int) -> DataFrame:
-        gains = self._baskets.log.read([batch]).select("month", F.explode("gained").alias("item"))
+        gains = self._baskets.changes(batch).select("month", F.explode("gained").alias("item"))
         entries = gains.withColumn("freq", F.lit(1))
-        if self._figures.versions(batch):
-            entries = entries.union(self._figures.latest(batch).select("month", "item", "freq"))
+        if batch > 0:
+            entries = entries.union(self._figures.read([batch - 1]).select("month", "item", "freq"))
         counts = entries.groupBy("month", "item").agg(F.sum("freq").alias("freq"))
         sized = counts.withColumn("baskets", F.max("freq").over(Window.partitionBy("month")))
         return sized.withColumn("support", F.col("freq") / F.col("baskets"))
@@ -110,4 +110,4 @@ class MonthlySupport(StreamJob):
 
     def too_late(self) -> DataFrame:
         """The records that were set aside."""
-        return self._late.read(self._late.versions())
+        return self._late.read()

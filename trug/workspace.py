@@ -33,3 +33,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives the loss of any executor."""
     shared_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as a Parquet table, whose true size Spark checks when it plans a join."""
+    folder = new_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
