@@ -12,24 +12,24 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, basket_frame, tuples
 from trug.jobs.models import apply_cluster_model, fit_cluster_model
 from trug.operators import skew
-from trug.operators.clustering import baskets, dense, listed, sparse, sparse_kmeans
+from trug.operators.clustering import baskets, dense, groups, listed, sparse, sparse_kmeans
 from trug.operators.clustering.bisecting import bisecting_kmeans
 from trug.operators.clustering.lloyd import Means, Ruler
 from trug.operators.clustering.online import Cluster, follow
 from trug.operators.clustering.sampled import sampled_centres
 from trug.operators.clustering.seeding import draw_positions, draw_rows
+from trug.operators.overlaps import Overlaps
 from trug.operators.summaries import local_frame
-from trug.operators.vectors import Overlaps
 
 HAND_MADE = brute_force.matrix([[*items] for items in ["ab", "bac", "abc", "cb", "cde", "de", "edz", ""]], "abcde").T
 
 
 def overlaps_of(points: np.ndarray) -> Overlaps:
-    return Overlaps([str(number) for number in range(len(points))], points @ points.T, points.shape[1])
+    return Overlaps([str(number) for number in range(len(points))], points @ points.T)
 
 
-def sparse_vectors(spark, sets: list, groups: list | None = None) -> sparse.SparseVectors:
-    points = local_frame(spark, enumerate(groups or [None] * len(sets)), "id bigint, kind string")
+def sparse_vectors(spark, sets: list, kinds: list | None = None) -> sparse.SparseVectors:
+    points = local_frame(spark, enumerate(kinds or [None] * len(sets)), "id bigint, kind string")
     records = basket_frame(spark, [*sets, ["unregistered"]]).select("id", F.explode("items").alias("item"))
     return sparse.SparseVectors.from_records(points, records)
 
@@ -114,11 +114,13 @@ def test_a_saved_model_labels_other_points(spark, tmp_path):
     assert a == b != x and (a_gap, x_gap, b_gap) == (0.75, 0.0, 0.75)
 
 
-def test_silhouettes_of_a_single_cluster_and_of_lone_points(spark):
+@pytest.mark.parametrize("block", [64, 1])
+def test_silhouettes_of_a_single_cluster_and_of_lone_points(spark, monkeypatch, block):
+    monkeypatch.setattr(groups, "GROUPS_PER_BLOCK", block)
     sets = [["a"], ["a"], ["b"]]
-    one_cluster = sparse.silhouette(sparse_vectors(spark, sets, ["x", "x", None]), "kind")
+    one_cluster = groups.silhouette(sparse_vectors(spark, sets, ["x", "x", None]), "kind")
     assert_same_rows(one_cluster, [(0, "x", None), (1, "x", None)])
-    two_clusters = sparse.silhouette(sparse_vectors(spark, sets, ["x", "y", "y"]), "kind")
+    two_clusters = groups.silhouette(sparse_vectors(spark, sets, ["x", "y", "y"]), "kind")
     assert_same_rows(two_clusters, [(0, "x", 0.0), (1, "y", -1.0), (2, "y", 0.0)])
 
 

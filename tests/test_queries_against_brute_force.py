@@ -132,6 +132,18 @@ def test_kmedoids_states(spark, tables):
     assert_same_rows(clustering.kmedoids_states(spark, tables), expected)
 
 
+def test_class_centroids(spark, tables):
+    points, plants = state_points(tables, newer(tables))
+    run = brute_force.kmeans(points, 10, 123, 100)
+    expected = [
+        (cluster, plant, size, holders, holders / size)
+        for cluster, size in Counter(run.labels).items()
+        for plant, holders in zip(plants, run.centres[cluster].sum(axis=0).tolist())
+        if holders
+    ]
+    assert_same_rows(clustering.class_centroids(spark, tables), expected)
+
+
 def test_class_indicator_plants(spark, tables):
     points, plants = state_points(tables, newer(tables))
     labels, expected = np.array(brute_force.kmeans(points, 10, 123, 100).labels), []
@@ -307,3 +319,39 @@ def test_stream_online_kmeans(spark, tables):
     cost = np.min([((points - centre) ** 2).sum(axis=1) for centre in np.array(model["centre"])], axis=0).sum()
     assert sum(model["weight"]) < sum(model["baskets"]) == len(points)
     assert cost <= 1.5 * plain_cost(points)
+
+
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        (baskets.upload_decode, 0),
+        (clustering.approx_kmeans_baskets, 0),
+        (clustering.bisecting_kmeans_baskets, 0),
+        (clustering.class_drift, 16),
+        (clustering.class_indicator_plants, 0),
+        (clustering.kmeans_given_centres, 5),
+        (clustering.kmeans_resume, 2),
+        (clustering.kmedoids_states, 16),
+        (clustering.site_cluster_model, 0),
+        (itemsets.approx_common_plants, 0),
+        (itemsets.approx_frequent_itemsets, 0),
+        (itemsets.top_k_itemsets, 0),
+        (reports.kmeans_states, 1),
+        (rules.class_rules, 0),
+        (rules.habitat_rule_classifier, 0),
+        (streams.stream_nearest_centroid, 0),
+        (streams.stream_online_kmeans, 0),
+        (vectors.approx_state_distances, 120),
+    ],
+)
+def test_empty_tables_give_only_the_rows_of_the_code_lists(spark, empty_tables, query, rows):
+    assert len(tuples(query(spark, empty_tables))) == rows
+
+
+@pytest.mark.parametrize(
+    "query",
+    [clustering.nearest_centroid, clustering.kmeans_baskets, clustering.kmeans_sites, clustering.kmeans_embeddings],
+)
+def test_no_centres_can_be_drawn_from_an_empty_table(spark, empty_tables, query):
+    with pytest.raises(ValueError, match="k must lie between"):
+        query(spark, empty_tables)

@@ -23,7 +23,7 @@ from trug.sources.tables import read_table
 from trug.streaming.baskets import BasketAssembly, BasketIngest
 from trug.streaming.clustering import NearestCentre, OnlineKMeans
 from trug.streaming.distances import PointDistances
-from trug.streaming.job import STATE_STORE_SETTING, StreamJob
+from trug.streaming.job import ON_DISK_STATE, StreamJob
 from trug.streaming.replay import replay
 from trug.streaming.rules import PairRules, RuleScoring
 from trug.streaming.support import MonthlySupport, RevisedSupport
@@ -75,7 +75,7 @@ def test_batches_restarts_and_repeated_batches_change_nothing(spark, odd_tables,
     result = run_with_crash(lambda: job(spark, str(tmp_path / "in-parts"), *arguments), deliveries, tmp_path / "inbox")
     assert not at_once.result().isEmpty()
     assert_same_rows(result, tuples(at_once.result()))
-    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+    assert all(spark.conf.get(key, None) is None for key in ON_DISK_STATE)
 
 
 @pytest.mark.parametrize(

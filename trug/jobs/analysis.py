@@ -13,7 +13,6 @@ from trug.operators.mining.rules import association_rules
 from trug.operators.vectors import ItemVectors
 from trug.sources.basket_files import read_baskets, read_numbered_baskets
 from trug.sources.store import ensure_table, pin_settings
-from trug.workspace import checkpointed
 
 
 def run_analysis(
@@ -42,7 +41,7 @@ def run_analysis(
 
     @cache
     def vectors() -> ItemVectors:
-        return ItemVectors(points, checkpointed(ItemVectors.from_baskets(tables["baskets"], points).columns))
+        return ItemVectors.from_baskets(tables["baskets"], points).checkpointed()
 
     steps = {
         "baskets": lambda: read_numbered_baskets(spark, path, encoding),
@@ -57,4 +56,4 @@ def run_analysis(
         table.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
         for name, table in tables.items()
     ]
-    return reduce(lambda upper, lower: upper.union(lower), counts)
+    return reduce(DataFrame.union, counts)

@@ -7,13 +7,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trug.arguments import check_cluster_count
+from trug.arguments import check_at_least, check_cluster_count
 from trug.jobs.vectors import file_vectors
 from trug.operators.clustering import listed
 from trug.operators.clustering.lloyd import Means, Pass
 from trug.operators.clustering.seeding import draw_positions
+from trug.operators.overlaps import Overlaps
 from trug.operators.summaries import local_frame
-from trug.operators.vectors import ItemVectors, Overlaps
+from trug.operators.vectors import ItemVectors
 from trug.sources.basket_files import write_lines
 from trug.sources.store import VersionedTable, check_unused, ensure_record, ensure_table, pin_settings, write_table
 
@@ -79,45 +80,45 @@ def select_starts(vectors: ItemVectors, ks: Sequence[int], seeds: Sequence[int],
     return local_frame(spark, summary, "k int, seed int, passes int, cost double, best boolean")
 
 
-def resumable_kmeans(vectors: ItemVectors, k: int, seed: int, output: str, stop_after: int | None = None) -> DataFrame:
+def resumable_kmeans(
+    vectors: ItemVectors, k: int, seed: int, output: str, stop_after: int = listed.MAX_PASSES
+) -> DataFrame:
     """K-means that saves every pass in ``output`` and, when called again, goes on from the last one saved.
 
     Returns the log so far: ``pass_no``, the points ``moved``, and the ``cost`` before the centres moved.
     ``stop_after`` limits the passes of this call. A finished run stores ``output/assignments``.
     """
     check_cluster_count(k, len(vectors.points))
+    check_at_least("stop_after", stop_after, 1)
     spark = vectors.columns.sparkSession
     pin_settings(spark, output, k=k, seed=seed, points=list(vectors.points))
-    overlaps = _saved_overlaps(vectors, f"{output}/overlaps.json")
-    saved = VersionedTable(spark, f"{output}/passes")
-    classes = _saved_classes(saved, overlaps)
-    start = classes.last if classes else listed.seeded_centres(overlaps, k, seed)
-    for new in islice(listed.kmeans_passes(overlaps, start), stop_after):
-        moved = np.count_nonzero(new.labels != classes.labels) if classes else len(new.labels)
-        done, classes = new.last, new
-        row = (done.number, moved, new.cost(done.assigned_to), _groups(done.centres), _groups(done.members))
-        saved.commit(local_frame(spark, [row], PASS_SCHEMA))
-    if classes and (classes.last.converged or classes.last.number == listed.MAX_PASSES):
-        ensure_table(spark, f"{output}/assignments", lambda: classes.assignment(spark).coalesce(1))
-    return saved.read().select("pass_no", "moved", "cost")
-
+    record = ensure_record(spark, f"{output}/overlaps.json", lambda: {"shared": vectors.overlaps().shared.tolist()})
+    overlaps = Overlaps(vectors.points, np.array(record["shared"], np.int64))
+    passes = VersionedTable(spark, f"{output}/passes")
 
-def _groups(means: Means) -> list[list[int]]:
-    return [np.flatnonzero(marks).tolist() for marks in means.sums]
+    latest = _last_saved_pass(passes, overlaps)
+    start = latest.last if latest else listed.seeded_centres(overlaps, k, seed)
+    for classes in islice(listed.kmeans_passes(overlaps, start), stop_after):
+        _save_pass(passes, classes, latest)
+        latest = classes
+    if latest.last.converged or latest.last.number == listed.MAX_PASSES:
+        ensure_table(spark, f"{output}/assignments", lambda: latest.assignment(spark).coalesce(1))
+    return passes.read().select("pass_no", "moved", "cost")
 
 
-def _saved_overlaps(vectors: ItemVectors, path: str) -> Overlaps:
-    def count() -> dict:
-        counted = vectors.overlaps()
-        return {"shared": counted.shared.tolist(), "dimensions": counted.dimensions}
+def _save_pass(passes: VersionedTable, classes: listed.Classes, earlier: listed.Classes | None) -> None:
+    def positions(means: Means) -> list[list[int]]:
+        return [np.flatnonzero(marks).tolist() for marks in means.sums]
 
-    record = ensure_record(vectors.columns.sparkSession, path, count)
-    return Overlaps(vectors.points, np.array(record["shared"], np.int64), record["dimensions"])
+    done = classes.last
+    moved = np.count_nonzero(classes.labels != earlier.labels) if earlier else len(classes.labels)
+    row = (done.number, moved, classes.cost(done.assigned_to), positions(done.centres), positions(done.members))
+    passes.commit(local_frame(passes.spark, [row], PASS_SCHEMA))
 
 
-def _saved_classes(saved: VersionedTable, overlaps: Overlaps) -> listed.Classes | None:
-    if not saved.has(0):
+def _last_saved_pass(passes: VersionedTable, overlaps: Overlaps) -> listed.Classes | None:
+    if not passes.has(0):
         return None
-    row = saved.latest().first()
+    row = passes.latest().first()
     centres, members = (listed.means_of(groups, len(overlaps.points)) for groups in (row.centres, row.members))
     return listed.Classes(overlaps, Pass(row.pass_no, centres, members, converged=row.moved == 0))

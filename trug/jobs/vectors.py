@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trug.operators.overlaps import with_distance
 from trug.operators.summaries import local_frame
 from trug.operators.vectors import ItemVectors
 from trug.sources.basket_files import read_baskets
@@ -28,14 +29,14 @@ def answer_membership(
     spark: SparkSession, path: str, points: Sequence[str], probes: DataFrame, output: str, encoding: str = "utf-8"
 ) -> DataFrame:
     """Prepare the vectors, and add to each probe (``name``, ``point``) whether that item is ``present`` there."""
-    return prepare_vectors(spark, path, points, output, encoding).contains(probes, "point", "name")
+    return prepare_vectors(spark, path, points, output, encoding).contains(probes)
 
 
 def pair_distances(
     spark: SparkSession, path: str, points: Sequence[str], pairs: DataFrame, encoding: str = "utf-8"
 ) -> DataFrame:
     """Add to each pair (``point_a``, ``point_b``) its squared distance ``dist2``; null for unlisted points."""
-    return file_vectors(spark, path, points, encoding).overlaps().measure(pairs, "point_a", "point_b")
+    return with_distance(pairs, file_vectors(spark, path, points, encoding).overlap_table())
 
 
 def refresh_vectors(store: VectorStore, records: DataFrame) -> DataFrame:

@@ -11,12 +11,12 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trug.functions.arrays import locate, to_matrix, unpack
 from trug.functions.bits import bits_of_items
-from trug.operators.clustering.lloyd import Means, Pass, last_pass
+from trug.operators.clustering.lloyd import PLACEMENT, Means, Pass, last_pass, placements
 from trug.operators.clustering.seeding import draw_rows
 from trug.operators.summaries import cached, fetch, local_frame, sum_over_batches
 from trug.workspace import checkpointed
@@ -122,24 +122,18 @@ def describe(spark: SparkSession, centres: Means, members: Means) -> DataFrame:
     return local_frame(spark, rows, "cluster int, centre array<double>, members bigint, cost double")
 
 
-def placement(items: str, listed: Sequence, assign: Assign, means: Means) -> Column:
-    """A struct of each basket's ``cluster`` by ``assign`` and its ``dist2`` to that cluster's mean."""
+def label(baskets: DataFrame, listed: Sequence, means: Means, assign: Assign | None = None) -> DataFrame:
+    """Replace ``items`` by ``cluster``, by default the nearest of ``means``, and ``dist2`` to its mean.
+
+    This needs no shuffle, and works on a stream too.
+    """
+    assign = assign or nearest_of(means)
     ruler, sums = means.ruler, means.sums.T.astype(float)
 
-    @F.arrow_udf("cluster int, dist2 double")
+    @F.arrow_udf(PLACEMENT)
     def place(lists: pa.Array) -> pa.Array:
         vectors = as_vectors(lists, listed)
         clusters = assign(vectors)
-        distances = ruler.distances(vectors.sum(axis=1), vectors @ sums, clusters)
-        return pa.StructArray.from_arrays([clusters.astype(np.int32), distances], ["cluster", "dist2"])
-
-    return place(items)
+        return placements(clusters, ruler.distances(vectors.sum(axis=1), vectors @ sums, clusters))
 
-
-def label(baskets: DataFrame, listed: Sequence, means: Means, assign: Assign | None = None) -> DataFrame:
-    """Replace ``items`` by ``cluster``, by default the nearest of ``means``, and ``dist2`` to its mean.
-
-    This needs no shuffle, and works on a stream too.
-    """
-    placed = baskets.withColumn("items", placement("items", listed, assign or nearest_of(means), means))
-    return placed.select(*baskets.drop("items").columns, "items.*")
+    return baskets.withColumn("place", place("items")).select(*baskets.drop("items").columns, "place.*")

@@ -8,35 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trug.functions.arrays import to_matrix
-from trug.operators.clustering.lloyd import Means, last_pass
+from trug.operators.clustering.lloyd import PLACEMENT, Means, last_pass, placements
 from trug.operators.clustering.seeding import draw_rows
 from trug.operators.summaries import cached, fetch, sum_over_batches
 
 MAX_PASSES = 20
-
-
-@dataclass(frozen=True)
-class _Totals(Means):
-    """Floating-point sums vary with the order of addition, so these totals count the points that ``moved``."""
-
-    moved: int
-
-    def repeats(self, earlier: Means) -> bool:
-        return self.moved == 0
-
-
-def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Differences are squared directly: unlike a matrix product, that treats equal vectors exactly alike."""
-    return np.column_stack([np.square(vectors - centre).sum(axis=1) for centre in centres]).argmin(axis=1)
+# Distances that a matrix product puts closer than this, relatively, are measured again directly.
+CLOSE_CALL = 1e-9
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """The rows whose vector is all finite numbers and has the commonest such length (the shorter on a tie)."""
     rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     # NaN is the greatest of all doubles, and looking for an absent value gives null if an element is null.
-    bounded = (F.array_max("vector") < float("inf")) & ~F.array_contains("vector", float("-inf"))
-    finite = rows.where(bounded)
-    commonest = finite.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    finite = rows.where((F.array_max("vector") < float("inf")) & ~F.array_contains("vector", float("-inf")))
+    lengths = finite.groupBy(F.size("vector").alias("length")).count()
+    commonest = lengths.orderBy(F.desc("count"), "length").first()
     return finite.where(F.size("vector") == (commonest["length"] if commonest else 0))
 
 
@@ -46,32 +33,57 @@ def kmeans(points: DataFrame, key: str, k: int, seed: int, max_passes: int = MAX
     The vectors must be finite and equally long; see :func:`usable_vectors`. Centres start at ``k`` points
     drawn in the order of ``key``. A pass sends the centres to the tasks and gets back their totals.
     """
-    visited: list[np.ndarray] = []
-
-    def tally(centres: Means) -> Means:
-        now, before = centres.coordinates, visited.pop() if visited else None
-        visited.append(now)
-
-        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            vectors = to_matrix(batch["vector"])
-            clusters = _nearest(vectors, now)
-            moved = np.ones(len(vectors)) if before is None else clusters != _nearest(vectors, before)
-            belongs = (clusters == np.arange(k)[:, None]).astype(float)
-            total += belongs @ np.column_stack([vectors, np.ones(len(vectors)), moved])
-
-        total = sum_over_batches(kept, add, (k, now.shape[1] + 2), np.float64)
-        return _Totals(total[:, :-2], total[:, -2].astype(np.int64), int(total[:, -1].sum()))
-
     with cached(points.select(key, F.col("vector").cast("array<double>"))) as kept:
         drawn = fetch(draw_rows(kept, key, k, seed), k, "drawn rows").sort_by("cluster")
-        fit = last_pass(Means.at(to_matrix(drawn["vector"].combine_chunks())), tally, max_passes)
+        fit = last_pass(Means.at(to_matrix(drawn["vector"].combine_chunks())), _Tally(kept), max_passes)
     assigned_to, means = fit.assigned_to.coordinates, fit.centres.coordinates
 
-    @F.arrow_udf("cluster int, dist2 double")
+    @F.arrow_udf(PLACEMENT)
     def place(lists: pa.Array) -> pa.Array:
         vectors = to_matrix(lists)
         clusters = _nearest(vectors, assigned_to)
-        distances = np.square(vectors - means[clusters]).sum(axis=1)
-        return pa.StructArray.from_arrays([clusters.astype(np.int32), distances], ["cluster", "dist2"])
+        return placements(clusters, np.square(vectors - means[clusters]).sum(axis=1))
 
     return kept.select(key, place("vector").alias("place")).select(key, "place.*")
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A matrix product settles most vectors. It may treat equal rows unequally, so it settles no close call."""
+    lengths = np.square(centres).sum(axis=1)
+    scores = lengths - 2 * (vectors @ centres.T)
+    doubt = CLOSE_CALL * (np.square(vectors).sum(axis=1) + lengths.max())
+    close = (scores <= (scores.min(axis=1) + doubt)[:, None]).sum(axis=1) > 1
+    scores[close] = np.column_stack([np.square(vectors[close] - centre).sum(axis=1) for centre in centres])
+    return scores.argmin(axis=1)
+
+
+@dataclass(frozen=True)
+class _Totals(Means):
+    """Floating-point sums vary with the order of addition, so these totals count the points that ``moved``."""
+
+    moved: int
+
+    def repeats(self, earlier: Means) -> bool:
+        return self.moved == 0
+
+
+@dataclass
+class _Tally:
+    """Makes one pass per call. The ``earlier`` centres tell each point's earlier cluster, so none is stored."""
+
+    points: DataFrame
+    earlier: np.ndarray | None = None
+
+    def __call__(self, centres: Means) -> _Totals:
+        now, earlier = centres.coordinates, self.earlier
+        self.earlier = now
+
+        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            vectors = to_matrix(batch["vector"])
+            clusters = _nearest(vectors, now)
+            moved = clusters != (-1 if earlier is None else _nearest(vectors, earlier))
+            belongs = (clusters == np.arange(len(now))[:, None]).astype(float)
+            total += np.column_stack([belongs @ vectors, belongs.sum(axis=1), belongs @ moved])
+
+        total = sum_over_batches(self.points, add, (len(now), now.shape[1] + 2), np.float64)
+        return _Totals(total[:, :-2], total[:, -2].astype(np.int64), int(total[:, -1].sum()))

@@ -16,8 +16,9 @@ from trug.arguments import check_at_least
 from trug.functions.bits import bit_total
 from trug.operators.clustering.lloyd import Means, Pass, Ruler, passes
 from trug.operators.clustering.seeding import draw_positions
+from trug.operators.overlaps import Overlaps
 from trug.operators.summaries import local_frame
-from trug.operators.vectors import ItemVectors, Overlaps
+from trug.operators.vectors import ItemVectors
 
 MAX_PASSES = 100
 # Costs that agree to within this share count as equal when starts are compared.
@@ -119,28 +120,41 @@ def kmedoids(
     return local_frame(spark, rows, "point string, cluster int, centre string, dist2 bigint")
 
 
+def class_means(vectors: ItemVectors, labels: np.ndarray) -> DataFrame:
+    """The non-zero entries of each class's mean vector, found without a shuffle.
+
+    Of a ``cluster``'s ``members``, ``holders`` have a 1 at ``name``, which gives the ``coordinate``. So do
+    ``other_holders`` of the points outside it.
+    """
+    width = len(vectors.points)
+    classes = [np.flatnonzero(labels == cluster) for cluster in range(labels.max() + 1)]
+    holders = F.array(*[bit_total("bits", width, among) for among in classes])
+    members = F.get(F.lit([len(among) for among in classes]), "cluster")
+    entries = vectors.columns.select("*", F.posexplode(holders).alias("cluster", "holders"))
+    return entries.where(F.col("holders") > 0).select(
+        "cluster",
+        "name",
+        members.alias("members"),
+        "holders",
+        (F.col("holders") / members).alias("coordinate"),
+        (bit_total("bits", width) - F.col("holders")).alias("other_holders"),
+    )
+
+
 def indicator_names(vectors: ItemVectors, labels: np.ndarray, n: int) -> DataFrame:
     """The ``n`` dimensions that best set each class apart: ``cluster``, ``rank``, ``name`` and ``score``.
 
     The score is the share of the class with a 1 there, less the share of the other points. Only dimensions
     found in the class compete. Scores are ranked as exact fractions, then by name.
     """
-    width = len(vectors.points)
-    classes = [np.flatnonzero(labels == cluster) for cluster in range(labels.max() + 1)]
-    found = vectors.columns.select(
-        "name",
-        bit_total("bits", width).alias("everywhere"),
-        F.posexplode(F.array(*[bit_total("bits", width, among) for among in classes])).alias("cluster", "inside"),
-    ).where(F.col("inside") > 0)
-    members = F.get(F.lit([len(among) for among in classes]), "cluster")
-    others = F.greatest(width - members, F.lit(1))
-    lead = F.col("inside") * others - (F.col("everywhere") - F.col("inside")) * members
+    others = F.greatest(len(vectors.points) - F.col("members"), F.lit(1))
+    lead = F.col("holders") * others - F.col("other_holders") * F.col("members")
+    scored = class_means(vectors, labels).select(
+        "cluster", "name", lead.alias("lead"), (lead / (F.col("members") * others)).alias("score")
+    )
     # Spark cuts each task's rows to n per class before it shuffles them for a window filtered like this.
     rank = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("lead"), "name"))
-    ranked = found.select("cluster", "name", lead.alias("lead")).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= n).select(
-        "cluster", "rank", "name", (F.col("lead") / (members * others)).alias("score")
-    )
+    return scored.withColumn("rank", rank).where(F.col("rank") <= n).select("cluster", "rank", "name", "score")
 
 
 def class_stability(older: DataFrame, newer: DataFrame) -> DataFrame:

@@ -13,11 +13,18 @@ from functools import cached_property
 from typing import Generic, Protocol, Self, TypeVar
 
 import numpy as np
+import pyarrow as pa
 
 from trug.arguments import check_at_least
 
 # Floating-point distances that differ by less than this, relatively, are compared again as integers.
 CLOSE_CALL = 1e-12
+PLACEMENT = "cluster int, dist2 double"
+
+
+def placements(clusters: np.ndarray, distances: np.ndarray) -> pa.Array:
+    """Points' clusters and squared distances as a column of the type ``PLACEMENT``."""
+    return pa.StructArray.from_arrays([clusters.astype(np.int32), distances], ["cluster", "dist2"])
 
 
 class Centres(Protocol):

@@ -11,15 +11,11 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from trug.operators.clustering.lloyd import Ruler
 from trug.operators.skew import Spread
 from trug.operators.summaries import cached, fetch
-from trug.workspace import checkpointed, written
-
-# A point carries one number per cluster.
-MAX_CLUSTERS = 2048
+from trug.workspace import checkpointed
 
 
 def _per_cluster(template: str, clusters: int, element: str = "bigint") -> Column:
@@ -27,8 +23,9 @@ def _per_cluster(template: str, clusters: int, element: str = "bigint") -> Colum
     return F.expr(f"array({', '.join(map(template.format, range(clusters)))})").cast(f"array<{element}>")
 
 
-def _constants(values: Sequence[int]) -> Column:
-    return F.lit([float(value) for value in values]).cast("array<double>")
+def _of_cluster(values: Sequence[int]) -> Column:
+    """The value that belongs to the row's ``cluster``, as a double."""
+    return F.get(F.lit([float(value) for value in values]).cast("array<double>"), "cluster")
 
 
 @dataclass(frozen=True)
@@ -48,11 +45,11 @@ class SparseMeans:
         """Checkpoint ``table`` and take its sums."""
         table = checkpointed(table)
         squares = "coalesce(sum(cast(holders[{0}] AS decimal(18,0)) * holders[{0}]), 0)"
-        ones, norms, _ = table.agg(
+        totals = table.groupBy().agg(
             _per_cluster("coalesce(sum(holders[{0}]), 0)", len(counts)),
             _per_cluster(squares, len(counts), "decimal(38,0)"),
-            F.count("*"),
-        ).first()
+        )
+        ones, norms = totals.first()
         return cls(table, counts, ones, [int(norm) for norm in norms])
 
     @property
@@ -60,12 +57,20 @@ class SparseMeans:
         """What a task needs, besides dot products, to measure points against these means."""
         return Ruler(self.counts, self.norms)
 
-    def distance(self, cluster: Column) -> Column:
-        """The squared distance to the mean of ``cluster``, from a point's ``ones`` and ``dots``."""
-        members, norm = F.get(_constants(self.counts), cluster), F.get(_constants(self.norms), cluster)
-        scaled = members * members * F.col("ones") - 2 * members * F.get("dots", cluster) + norm
+    def members(self) -> Column:
+        """The size of the row's ``cluster``."""
+        return _of_cluster(self.counts).cast("bigint")
+
+    def distance(self) -> Column:
+        """The squared distance to the mean of the row's ``cluster``, from the point's ``ones`` and ``dots``."""
+        members, dot = _of_cluster(self.counts), F.get("dots", "cluster")
+        scaled = members * members * F.col("ones") - 2 * members * dot + _of_cluster(self.norms)
         return F.greatest(scaled / (members * members), F.lit(0.0))
 
+    def summed_distance(self) -> Column:
+        """Likewise, the sum of the squared distances to all members of the row's ``cluster``."""
+        return _of_cluster(self.counts) * F.col("ones") - 2 * F.get("dots", "cluster") + _of_cluster(self.ones)
+
     def or_else(self, kept: "SparseMeans") -> "SparseMeans":
         """These means, with those of ``kept`` for the clusters that have no members."""
         if all(self.counts):
@@ -157,60 +162,8 @@ def cluster_sizes(labels: DataFrame, clusters: int) -> list[int]:
     return [found.get(cluster, 0) for cluster in range(clusters)]
 
 
-def group_means(vectors: SparseVectors, group: str) -> DataFrame:
-    """The non-zero entries of the mean of each non-null ``group`` of points.
-
-    Columns: ``group``, ``item``, the group's ``members``, the item's ``holders`` among them, and ``coordinate``.
-    """
-    labels = vectors.points.select("id", group).dropna()
-    holders = vectors.cells_with_points(labels).groupBy(group, "item").agg(F.count("*").alias("holders"))
-    sizes = written(labels.groupBy(group).agg(F.count("*").alias("members")))
-    return Spread.of(labels, [group]).join(holders, sizes).select(
-        group, "item", "members", "holders", (F.col("holders") / F.col("members")).alias("coordinate")
-    )
-
-
-def _numbered_groups(vectors: SparseVectors, group: str) -> tuple[Column, DataFrame, SparseMeans]:
-    """The groups' names as an array, the points with their group's number as ``cluster``, and the means."""
-    sizes = fetch(vectors.points.dropna(subset=[group]).groupBy(group).count(), MAX_CLUSTERS, "clusters")
-    names = F.lit(sizes[group].to_pylist()).cast(ArrayType(vectors.points.schema[group].dataType))
-    number = F.array_position(names, F.col(group)) - 1
-    labels = vectors.points.select("id", group, number.cast("int").alias("cluster"))
-    return names, labels, vectors.means(labels.dropna(), sizes["count"].to_pylist())
-
-
-def distances_to_groups(vectors: SparseVectors, group: str) -> DataFrame:
-    """``id``, ``centre`` and ``dist2`` for every point and the mean of every non-null ``group``."""
-    names, labels, means = _numbered_groups(vectors, group)
-    pairs = vectors.measured(labels.select("id"), means).select("*", F.posexplode(names).alias("number", "centre"))
-    return pairs.select("id", "centre", means.distance(F.col("number")).alias("dist2"))
-
-
-def silhouette(vectors: SparseVectors, group: str) -> DataFrame:
-    """``id``, ``group`` and the ``silhouette`` under squared distance, for the points that have a group.
-
-    A point's summed distance to all members of a cluster follows from the cluster's totals, so points are
-    never compared in pairs. The score is null with only one cluster, and else 0 for a cluster's only member.
-    """
-    _, labels, means = _numbered_groups(vectors, group)
-    counts, ones, own = _constants(means.counts), _constants(means.ones), F.col("cluster")
-
-    def mean_distance(dot: Column, cluster: Column) -> Column:
-        summed = F.get(counts, cluster) * F.col("ones") - 2 * dot + F.get(ones, cluster)
-        return F.try_divide(summed, F.get(counts, cluster) - (cluster == own).cast("int"))
-
-    averaged = vectors.measured(labels.dropna(), means).withColumn("means", F.transform("dots", mean_distance))
-    compared = averaged.withColumns(
-        {"within": F.get("means", own), "nearest": F.array_min(F.filter("means", lambda _, number: number != own))}
-    )
-    score = F.try_divide(F.col("nearest") - F.col("within"), F.greatest("nearest", "within"))
-    return compared.select(
-        "id", group, F.when(F.col("nearest").isNotNull(), F.coalesce(score, F.lit(0.0))).alias("silhouette")
-    )
-
-
 def distances_to_own_mean(vectors: SparseVectors, labels: DataFrame, clusters: int) -> DataFrame:
     """Add to ``labels`` (``id``, ``cluster``) each point's ``dist2`` to the mean of its cluster."""
     labels = checkpointed(labels.select("id", "cluster"))
     means = vectors.means(labels, cluster_sizes(labels, clusters))
-    return vectors.measured(labels, means).select("id", "cluster", means.distance(F.col("cluster")).alias("dist2"))
+    return vectors.measured(labels, means).select("id", "cluster", means.distance().alias("dist2"))

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trug.functions.arrays import list_sizes, to_matrix
-from trug.operators.clustering.lloyd import Means, Ruler, last_pass
+from trug.operators.clustering.lloyd import PLACEMENT, Means, Ruler, last_pass, placements
 from trug.operators.clustering.seeding import draw_rows
 from trug.operators.clustering.sparse import SparseMeans, SparseVectors, cluster_sizes
 from trug.operators.gathering import attach_items
-from trug.operators.ordering import with_position
+from trug.operators.ordering import with_number
 from trug.operators.summaries import cached, fetch, sum_over_batches
 from trug.workspace import checkpointed
 
@@ -38,7 +38,7 @@ def kmeans(vectors: SparseVectors, k: int, seed: int, max_passes: int = MAX_PASS
     """Run k-means from ``k`` points drawn in ``id`` order, until no point moves or for ``max_passes``."""
     points = vectors.points.select("id")
     seeds = draw_rows(points, "id", k, seed)
-    dimensions, width = with_position(checkpointed(vectors.cells.select("item").distinct()), ["item"], "number")
+    dimensions, width = with_number(vectors.cells.select("item").distinct(), "number")
     cells = vectors.cells_with_items(dimensions).select("id", F.col("number").alias("item"))
     if k * width <= MAX_COORDINATES:
         return _with_sent_centres(attach_items(points, cells), width, seeds, k, max_passes)
@@ -62,7 +62,7 @@ def _with_joined_centres(vectors: SparseVectors, seeds: DataFrame, k: int, max_p
         return vectors.means(labels, cluster_sizes(labels, k))
 
     fit = last_pass(vectors.means(seeds, [1] * k), tally, max_passes)
-    distance = fit.members.distance(F.col("cluster")).alias("dist2")
+    distance = fit.members.distance().alias("dist2")
     assignment = checkpointed(vectors.measured(labels, fit.members).select("id", "cluster", distance))
     return Clustering(assignment, fit.number, fit.converged)
 
@@ -109,11 +109,10 @@ def _with_sent_centres(points: DataFrame, width: int, seeds: DataFrame, k: int,
         fit = last_pass(Means.at(start), tally, max_passes)
     assigned_to, means = _SentCentres.of(fit.assigned_to), _SentCentres.of(fit.centres)
 
-    @F.arrow_udf("cluster int, dist2 double")
+    @F.arrow_udf(PLACEMENT)
     def place(lists: pa.Array) -> pa.Array:
         clusters = assigned_to.ruler.nearest(assigned_to.dots(lists))
-        distances = means.ruler.distances(list_sizes(lists), means.dots(lists), clusters)
-        return pa.StructArray.from_arrays([clusters.astype(np.int32), distances], ["cluster", "dist2"])
+        return placements(clusters, means.ruler.distances(list_sizes(lists), means.dots(lists), clusters))
 
     assignment = points.select("id", place("items").alias("place")).select("id", "place.*")
     return Clustering(assignment, fit.number, fit.converged)

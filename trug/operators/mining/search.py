@@ -81,7 +81,7 @@ def search_by_joins(
         level = checkpointed(occurrences.groupBy(*by, "items").agg(freq.alias("freq")).where(frequent))
         levels.append(level)
         if len(levels) == max_size or level.isEmpty():
-            return reduce(lambda smaller, larger: smaller.union(larger), levels)
+            return reduce(DataFrame.union, levels)
         siblings = (
             spread_join(occurrences, level, [*by, "items"], "left_semi")
             .groupBy(*carried, F.slice("items", 1, len(levels) - 1).alias("prefix"))

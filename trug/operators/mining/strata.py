@@ -60,7 +60,7 @@ class Strata:
     def stack(cls, *tables: DataFrame) -> "Strata":
         """One stratum for each basket table."""
         parts = [cls.of(table, F.lit(number)).rows for number, table in enumerate(tables)]
-        return cls(reduce(lambda upper, lower: upper.union(lower), parts), len(tables), False)
+        return cls(reduce(DataFrame.union, parts), len(tables), False)
 
     def totals(self, amount: Column) -> Column:
         """Aggregate: the sum of ``amount`` in each stratum, as an array."""

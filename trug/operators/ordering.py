@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trug.arguments import check_at_least
-from trug.operators.summaries import local_frame
+from trug.operators.summaries import fetch, local_frame
 from trug.workspace import checkpointed, shuffle_partitions
 
 # Output files carry a five-digit partition number, so up to here their names sort in partition order.
-MAX_RANGES = 100_000
+MAX_PARTITIONS = 100_000
 
 
 def first_rows(frame: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
@@ -21,46 +21,47 @@ def first_rows(frame: DataFrame, order: Sequence[Column | str], n: int) -> DataF
     return first.select((F.monotonically_increasing_id() + 1).cast("int").alias("rank"), *frame.columns)
 
 
-def _in_ranges(frame: DataFrame, order: Sequence[str], weight: Column) -> tuple[DataFrame, int]:
-    """Sort into ranges. Rows get the weight of all earlier ranges and their step within their own."""
-    # Without a stated number of partitions, Spark merges small neighbouring ranges.
-    limit = [MAX_RANGES] if shuffle_partitions(frame) > MAX_RANGES else []
-    ranged = checkpointed(
-        frame.repartitionByRange(*limit, *order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_step": F.monotonically_increasing_id()})
-    )
-    ranges = sorted(ranged.groupBy("_range").agg(F.min("_step"), F.sum(weight)).collect())
-    before = [0, *accumulate(size for _, _, size in ranges)]
-    starts = local_frame(
-        frame.sparkSession,
-        [(number, first, earlier) for (number, first, _), earlier in zip(ranges, before)],
-        "_range int, _first bigint, _before bigint",
-    )
-    placed = ranged.join(F.broadcast(starts), "_range")
-    return placed.withColumn("_step", F.col("_step") - F.col("_first")), before[-1]
+def with_number(frame: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Number the rows from 0 without gaps, as they lie in their partitions, and count them."""
+    placed, count = _placed(frame, F.lit(1))
+    return placed.select((F.col("_before") + F.col("_step")).alias(name), *frame.columns), count
 
 
 def with_position(frame: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
-    """Number the rows from 0 by the unique key ``order``, and count them.
-
-    The result is still sorted: written out, its files hold the rows in order.
-    """
-    ranged, count = _in_ranges(frame, order, F.lit(1))
-    return ranged.select((F.col("_before") + F.col("_step")).alias(name), *frame.columns), count
+    """:func:`with_number` in the order of a unique key. Written out, the result's files hold the rows in order."""
+    return with_number(_sorted(frame, order), name)
 
 
 def with_offset(frame: DataFrame, order: Sequence[str], weight: str) -> DataFrame:
     """Add ``offset``: the sum of ``weight`` over all earlier rows by the unique key ``order``."""
-    ranged, _ = _in_ranges(frame, order, F.col(weight))
-    so_far = F.sum(weight).over(Window.partitionBy("_range").orderBy("_step"))
-    return ranged.select(*frame.columns, (F.col("_before") + so_far - F.col(weight)).alias("offset"))
+    placed, _ = _placed(_sorted(frame, order), F.col(weight))
+    so_far = F.sum(weight).over(Window.partitionBy("_partition").orderBy("_step"))
+    return placed.select(*frame.columns, (F.col("_before") + so_far - F.col(weight)).alias("offset"))
 
 
 def in_arrival_order(frame: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
-    """Cut all rows into consecutive batches over equal spans of a non-null number or timestamp column."""
+    """Cut all rows into consecutive batches over equal spans of a number or timestamp column."""
     check_at_least("batches", batches, 1)
     moment = F.col(arrival).cast("double")
     first, last = frame.agg(F.min(moment), F.max(moment)).first()
     span = F.width_bucket(moment, F.lit(first).cast("double"), F.lit(last).cast("double"), F.lit(batches))
+    # The last moment, and any row without a span, belongs to the last batch.
     return [frame.where(F.least(span, F.lit(batches)) == number) for number in range(1, batches + 1)]
+
+
+def _sorted(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    return frame.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _placed(frame: DataFrame, weight: Column) -> tuple[DataFrame, int]:
+    """Add each row's ``_partition``, its ``_step`` within it and the weight ``_before`` it; also the total weight."""
+    if shuffle_partitions(frame) > MAX_PARTITIONS:
+        frame = frame.coalesce(MAX_PARTITIONS)
+    place = {"_partition": F.spark_partition_id(), "_step": F.monotonically_increasing_id()}
+    rows = checkpointed(frame.withColumns(place))
+    summary = rows.groupBy("_partition").agg(F.min("_step").alias("first"), F.sum(weight).alias("weight"))
+    partitions = fetch(summary, MAX_PARTITIONS, "partitions").sort_by("_partition").to_pydict()
+    before = [0, *accumulate(partitions["weight"])]
+    starts = zip(partitions["_partition"], partitions["first"], before)
+    table = local_frame(frame.sparkSession, starts, "_partition int, _first bigint, _before bigint")
+    return rows.join(F.broadcast(table), "_partition").withColumn("_step", F.col("_step") - F.col("_first")), before[-1]

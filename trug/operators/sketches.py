@@ -1,5 +1,6 @@
 """First looks at raw records in bounded memory: one scan, and only small sketches are shuffled."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,12 @@ from pyspark.sql import functions as F
 
 from trug.arguments import check_share
 from trug.operators.vectors import point_table
+from trug.workspace import checkpointed
 
 # HyperLogLog with 2^14 registers has a relative standard error of 0.8%.
 REGISTER_BITS = 14
-MERGE_GROUPS = 64
+# The tasks' frequent-value sketches are merged into at most this many, side by side.
+SKETCHES = 64
 
 
 def estimate_distances(records: DataFrame, points: Sequence[str]) -> DataFrame:
@@ -25,9 +28,11 @@ def estimate_distances(records: DataFrame, points: Sequence[str]) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64("name"), REGISTER_BITS)
     sketches = listed.join(seen.groupBy(F.col("item").alias("point")).agg(sketch.alias("sketch")), "point", "left")
     sized = sketches.select("position", "point", "sketch", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)))
+    first = sized.toDF("position", "point_a", "sketch_a", "ones_a")
+    second = sized.toDF("later", "point_b", "sketch_b", "ones_b")
     later = F.explode(F.sequence(F.col("position") + 1, F.lit(len(points))))
-    first = sized.toDF("position", "point_a", "sketch_a", "ones_a").withColumn("position", later)
-    pairs = first.join(sized.toDF("position", "point_b", "sketch_b", "ones_b"), "position")
+    pairs = first.withColumn("later", later).join(second, "later")
+
     together = F.col("ones_a") + F.col("ones_b")
     union = F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b"))
     possible = F.greatest(F.least(union, together), "ones_a", "ones_b")
@@ -38,20 +43,19 @@ def common_values(rows: DataFrame, column: str, share: float, error: float) -> D
     """The values of ``column`` in at least ``share`` of its non-null rows, with an estimated ``row_count``.
 
     No estimate is off by more than ``error`` of those rows, and no value rarer than ``share - error`` is
-    reported. These bounds are certain, whatever the order of the rows (Misra and Gries, 1982).
+    reported, whatever the order of the rows (Misra and Gries, 1982).
     """
     check_share("share", share)
     if not 0 < error < share:
         raise ValueError(f"error must lie between 0 and the share, got {error}")
-    # A sketch is off by at most 3.5 / tracked of its rows; this keeps it within half of the allowed error.
-    tracked, reported = int(8 / error), int(1 / (share - error)) + 1
-    values = rows.where(F.col(column).isNotNull()).withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
-    partial = values.groupBy("_group").agg(
-        F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked)).alias("sketch"),
-        F.count("*").alias("rows"),
+    # A sketch misses or overstates a count by under 6 / tracked of its rows: half of the allowed error.
+    tracked = F.lit(math.ceil(12 / error))
+    sketches = checkpointed(
+        rows.where(F.col(column).isNotNull())
+        .select(F.col(column).alias("value"), (F.spark_partition_id() % SKETCHES).alias("sketch"))
+        .groupBy("sketch")
+        .agg(F.call_function("approx_top_k", "value", tracked, tracked).alias("top"), F.count("*").alias("rows"))
     )
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    summary = partial.agg(merged.alias("sketch"), F.sum("rows").alias("rows")).where(F.col("rows") > 0)
-    top = summary.select("rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(reported))))
-    common = top.where(F.col("count") >= (share - error / 2) * F.col("rows"))
-    return common.select(F.col("item").alias(column), F.col("count").alias("row_count"))
+    total = sketches.agg(F.sum("rows")).first()[0] or 0
+    counts = sketches.select(F.inline("top")).groupBy("item").agg(F.sum("count").alias("row_count"))
+    return counts.where(F.col("row_count") >= (share - error / 2) * total).withColumnRenamed("item", column)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trug.operators.summaries import fetch
 from trug.workspace import shuffle_partitions
 
 BUCKETS = 4096
@@ -30,7 +31,8 @@ class Spread:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Spread":
         """Measure ``rows``, which should be cheap to scan: a stored or checkpointed table."""
-        sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
+        counted = fetch(rows.groupBy(_bucket(keys).alias("bucket")).count(), BUCKETS, "buckets").to_pydict()
+        sizes = dict(zip(counted["bucket"], counted["count"]))
         part = sum(sizes.values()) / min(PARTS_PER_TASK * shuffle_partitions(rows), BUCKETS)
         hot = {bucket: size for bucket, size in sizes.items() if size > max(4 * part, MIN_HOT_ROWS)}
         return cls(tuple(keys), {bucket: math.ceil(size / part) for bucket, size in hot.items()})

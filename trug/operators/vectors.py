@@ -1,7 +1,6 @@
 """Items as 0/1 vectors over basket names: a short list of points with any number of dimensions.
 
-The matrix is stored by dimension, as one small row of bits per name. No vector is ever assembled in one
-place, and all that distances and clustering need from it are the points' overlap counts.
+The matrix is kept by dimension, as one small row of bits per name, so no vector is ever assembled in one place.
 """
 
 from collections.abc import Sequence
@@ -9,21 +8,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trug.functions.arrays import slices, to_matrix, unpack
+from trug.functions.arrays import to_matrix, unpack
 from trug.functions.bits import bits_of_items, bits_of_position, has_bit, union_of_bits
+from trug.operators.overlaps import MAX_POINTS, Overlaps, overlap_table
 from trug.operators.skew import spread_join
 from trug.operators.summaries import fetch, local_frame, sum_over_batches
 from trug.workspace import checkpointed
 
-# The list of points, and the square of their overlaps, go to every task. For more points than this see
-# ``trug.operators.clustering.sparse``, which holds neither in one place.
-MAX_POINTS = 2048
-# Sums of this many ones are exact in single precision.
-PRODUCT_ROWS = 8192
-
 
 def listed_points(table: DataFrame, point: str, order: str) -> list[str]:
     """The values of a short code list, in its declared ``order``."""
@@ -35,65 +29,6 @@ def point_table(spark: SparkSession, points: Sequence[str]) -> DataFrame:
     return local_frame(spark, enumerate(points), "position int, point string")
 
 
-def record_bits(records: DataFrame, points: Sequence[str]) -> DataFrame:
-    """``name`` and the one-bit set of ``item``, for the records whose item is a listed point."""
-    listed = point_table(records.sparkSession, points).withColumnRenamed("point", "item")
-    bits = bits_of_position(F.col("position"), len(points))
-    return records.join(F.broadcast(listed), "item").select("name", bits.alias("bits"))
-
-
-@dataclass(frozen=True)
-class Overlaps:
-    """``shared[a, b]`` of the ``dimensions`` have a 1 for both points; the diagonal holds the vectors' sizes."""
-
-    points: Sequence[str]
-    shared: np.ndarray
-    dimensions: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, points: Sequence[str], sign: str | None = None) -> "Overlaps":
-        """Count over rows of ``bits`` in one pass: each task multiplies its block of the matrix by itself.
-
-        ``sign`` names a column of 1 and -1, with which rows can also be taken out of the count.
-        """
-        width = len(points)
-
-        def add(total: np.ndarray, whole: pa.RecordBatch) -> None:
-            for batch in slices([whole], PRODUCT_ROWS):
-                block = np.ones((batch.num_rows, width + 1), np.float32)
-                block[:, :width] = unpack(to_matrix(batch["bits"]), width)
-                signed = block if sign is None else block * batch[sign].to_numpy().astype(np.float32)[:, None]
-                total += (block.T @ signed).astype(np.int64)
-
-        total = sum_over_batches(rows.select("bits", *filter(None, [sign])), add, (width + 1, width + 1))
-        return cls(points, total[:width, :width], int(total[width, width]))
-
-    @property
-    def distances(self) -> np.ndarray:
-        """Squared Euclidean distances: the dimensions with a 1 for exactly one of two points."""
-        ones = np.diag(self.shared)
-        return ones[:, None] + ones[None, :] - 2 * self.shared
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        """The square as rows: ``point_a``, ``point_b``, ``ones_a``, ``ones_b``, ``shared`` and ``dist2``."""
-        a, b = (axis.ravel() for axis in np.indices(self.shared.shape))
-        names, ones = pa.array(self.points, pa.string()), np.diag(self.shared)
-        columns = {"point_a": names.take(a), "point_b": names.take(b), "ones_a": ones[a], "ones_b": ones[b]}
-        measured = {"shared": self.shared[a, b], "dist2": self.distances[a, b]}
-        return spark.createDataFrame(pa.table(columns | measured))
-
-    def measure(self, pairs: DataFrame, first: str, second: str) -> DataFrame:
-        """Add ``dist2`` to pairs of points; it is null if either is not listed."""
-        known = self.table(pairs.sparkSession).select("point_a", "point_b", "dist2").toDF(first, second, "dist2")
-        return pairs.join(F.broadcast(known), [first, second], "left").select(*pairs.columns, "dist2")
-
-    def neighbours(self, spark: SparkSession) -> DataFrame:
-        """The rows of :meth:`table` for different points, with each ``point_a``'s ``rank`` of them."""
-        nearest_first = Window.partitionBy("point_a").orderBy("dist2", "point_b")
-        others = self.table(spark).where(F.col("point_a") != F.col("point_b"))
-        return others.withColumn("rank", F.row_number().over(nearest_first))
-
-
 @dataclass(frozen=True)
 class ItemVectors:
     """One vector per listed point. ``columns`` has a row per dimension: its ``name`` and the points' ``bits``.
@@ -104,30 +39,35 @@ class ItemVectors:
     points: Sequence[str]
     columns: DataFrame
 
-    @classmethod
-    def from_bits(cls, rows: DataFrame, points: Sequence[str]) -> "ItemVectors":
-        """Merge rows of ``name`` and ``bits``: a coordinate is 1 if any row of that non-null name says so."""
-        merged = rows.where(F.col("name").isNotNull()).groupBy("name")
-        return cls(points, merged.agg(union_of_bits("bits", len(points)).alias("bits")))
-
     @classmethod
     def from_baskets(cls, baskets: DataFrame, points: Sequence[str]) -> "ItemVectors":
         """Transpose baskets (``name``, ``items``). Only a name and a few words per basket are shuffled."""
-        return cls.from_bits(baskets.select("name", bits_of_items("items", points).alias("bits")), points)
+        return cls._merged(baskets.select("name", bits_of_items("items", points).alias("bits")), points)
 
     @classmethod
     def from_records(cls, records: DataFrame, points: Sequence[str]) -> "ItemVectors":
         """Build the vectors from single records (``name``, ``item``)."""
-        return cls.from_bits(record_bits(records, points), points)
+        listed = F.broadcast(point_table(records.sparkSession, points))
+        placed = records.select("name", F.col("item").alias("point")).join(listed, "point")
+        return cls._merged(placed.withColumn("bits", bits_of_position(F.col("position"), len(points))), points)
+
+    @classmethod
+    def _merged(cls, rows: DataFrame, points: Sequence[str]) -> "ItemVectors":
+        """A coordinate is 1 if any row of that non-null name says so."""
+        names = rows.where(F.col("name").isNotNull()).groupBy("name")
+        return cls(points, names.agg(union_of_bits("bits", len(points)).alias("bits")))
+
+    def checkpointed(self) -> "ItemVectors":
+        """The same vectors, computed once for several uses."""
+        return ItemVectors(self.points, checkpointed(self.columns))
 
     def overlaps(self) -> Overlaps:
-        """The overlap counts of all points."""
+        """The points' overlap counts, which are all that clustering them needs."""
         return Overlaps.of(self.columns, self.points)
 
-    def cells(self) -> DataFrame:
-        """The sparse form: ``point`` and ``name`` for every 1."""
-        listed = F.posexplode(F.lit(list(self.points)).cast("array<string>")).alias("position", "point")
-        return self.columns.select("*", listed).where(has_bit("bits", F.col("position"))).select("point", "name")
+    def overlap_table(self) -> DataFrame:
+        """The overlaps and distances of all pairs of points; see :func:`trug.operators.overlaps.overlap_table`."""
+        return overlap_table(self.columns, self.points)
 
     def ones(self) -> list[int]:
         """The number of 1s in each point's vector."""
@@ -138,9 +78,14 @@ class ItemVectors:
 
         return sum_over_batches(self.columns.select("bits"), add, (width,)).tolist()
 
+    def cells(self) -> DataFrame:
+        """The sparse form: ``point`` and ``name`` for every 1."""
+        listed = F.posexplode(F.lit(list(self.points)).cast("array<string>")).alias("position", "point")
+        return self.columns.select("*", listed).where(has_bit("bits", F.col("position"))).select("point", "name")
+
     def listing(self) -> DataFrame:
         """:meth:`cells` with each point's number of ``ones``; an all-zero point has one row with a null name."""
-        kept = ItemVectors(self.points, checkpointed(self.columns))
+        kept = self.checkpointed()
         sizes = local_frame(self.columns.sparkSession, zip(self.points, kept.ones()), "point string, ones bigint")
         filled = kept.cells().join(F.broadcast(sizes), "point")
         return filled.unionByName(sizes.where(F.col("ones") == 0), allowMissingColumns=True)
@@ -151,28 +96,9 @@ class ItemVectors:
         coordinate = has_bit("bits", F.lit(self.points.index(point) if listed else 0))
         return self.columns.where(F.lit(listed)).select("name", coordinate.cast("int").alias("coordinate"))
 
-    def contains(self, probes: DataFrame, point: str, name: str) -> DataFrame:
-        """Add ``present``: whether the probe's point has a 1 at its name. False if either is unknown."""
-        listed = point_table(probes.sparkSession, self.points).toDF("_position", point)
-        found = spread_join(probes, self.columns.select("name", "bits").toDF(name, "_bits"), [name], "left")
-        present = F.coalesce(has_bit("_bits", F.col("_position")), F.lit(False))
-        return found.join(F.broadcast(listed), point, "left").select(*probes.columns, present.alias("present"))
-
-
-def pair_interest(baskets: DataFrame, points: Sequence[str]) -> DataFrame:
-    """Score every ordered pair of different listed items, also pairs that never meet.
-
-    Columns: ``item_a``, ``item_b``, the baskets holding them (``freq_a``, ``freq_b``, ``freq_both``), the
-    ``confidence`` of a => b, and ``signed_interest``, which is negative where a makes b less likely.
-    """
-    counted = Overlaps.of(baskets.select(bits_of_items("items", points).alias("bits")), points)
-    confidence = F.try_divide("shared", "ones_a")
-    return counted.table(baskets.sparkSession).where(F.col("point_a") != F.col("point_b")).select(
-        F.col("point_a").alias("item_a"),
-        F.col("point_b").alias("item_b"),
-        F.col("ones_a").alias("freq_a"),
-        F.col("ones_b").alias("freq_b"),
-        F.col("shared").alias("freq_both"),
-        confidence.alias("confidence"),
-        (confidence - F.try_divide("ones_b", F.lit(counted.dimensions))).alias("signed_interest"),
-    )
+    def contains(self, probes: DataFrame) -> DataFrame:
+        """Add ``present``: whether the probe's ``point`` has a 1 at its ``name``. False if either is unknown."""
+        listed = F.broadcast(point_table(probes.sparkSession, self.points))
+        found = spread_join(probes, self.columns, ["name"], "left").join(listed, "point", "left")
+        present = F.coalesce(has_bit("bits", F.col("position")), F.lit(False))
+        return found.select(*probes.columns, present.alias("present"))

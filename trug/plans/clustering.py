@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trug.jobs import classes, models
-from trug.operators.clustering import baskets, dense, listed, sparse, sparse_kmeans
+from trug.operators.clustering import baskets, dense, groups, listed, sparse_kmeans
 from trug.operators.clustering.bisecting import bisecting_kmeans
 from trug.operators.clustering.sampled import sampled_centres
 from trug.operators.clustering.seeding import draw_rows
@@ -12,7 +12,7 @@ from trug.operators.vectors import ItemVectors
 from trug.plans import flora
 from trug.plans.flora import CLUSTERS, SEED, in_flora_terms
 from trug.sources.tables import read_table
-from trug.workspace import checkpointed, new_folder
+from trug.workspace import new_folder
 
 
 def init_centroids(spark: SparkSession, sf_dir: str, k: int = 3, seed: int = 124) -> DataFrame:
@@ -38,10 +38,16 @@ def kmedoids_states(spark: SparkSession, sf_dir: str, k: int = 3, seed: int = SE
     return in_flora_terms(listed.kmedoids(spark, flora.vectors(spark, sf_dir).overlaps(), k, seed))
 
 
+def class_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The mean vector of each class of states: the share of its members in which each plant grows."""
+    vectors = flora.vectors(spark, sf_dir).checkpointed()
+    labels = listed.kmeans(vectors.overlaps(), CLUSTERS, SEED).labels
+    return in_flora_terms(listed.class_means(vectors, labels).drop("other_holders"))
+
+
 def class_indicator_plants(spark: SparkSession, sf_dir: str, n: int = 10) -> DataFrame:
     """For each class of states, the plants that best set it apart from the other states."""
-    vectors = flora.vectors(spark, sf_dir)
-    vectors = ItemVectors(vectors.points, checkpointed(vectors.columns))
+    vectors = flora.vectors(spark, sf_dir).checkpointed()
     labels = listed.kmeans(vectors.overlaps(), CLUSTERS, SEED).labels
     return in_flora_terms(listed.indicator_names(vectors, labels, n))
 
@@ -99,17 +105,18 @@ def bisecting_kmeans_baskets(spark: SparkSession, sf_dir: str, k: int = CLUSTERS
 
 def centroid_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each habitat's mean vector: the share of its sites that have each plant."""
-    return sparse.group_means(flora.site_vectors(spark, sf_dir), "habitat").withColumnRenamed("item", "plant")
+    return groups.group_means(flora.site_vectors(spark, sf_dir), "habitat").withColumnRenamed("item", "plant")
 
 
 def centroid_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every site's distance to the mean of every habitat."""
-    return sparse.distances_to_groups(flora.site_vectors(spark, sf_dir), "habitat").withColumnRenamed("id", "site_id")
+    measured = groups.distances_to_groups(flora.site_vectors(spark, sf_dir), "habitat")
+    return measured.selectExpr("id AS site_id", "centre", "dist2")
 
 
 def site_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each site's plants fit the habitat that it is labelled with."""
-    return sparse.silhouette(flora.site_vectors(spark, sf_dir), "habitat").withColumnRenamed("id", "site_id")
+    return groups.silhouette(flora.site_vectors(spark, sf_dir), "habitat").withColumnRenamed("id", "site_id")
 
 
 def kmeans_sites(spark: SparkSession, sf_dir: str, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:

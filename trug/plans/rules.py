@@ -10,7 +10,7 @@ from trug.operators.mining import evaluation, rules
 from trug.operators.mining.communities import communities
 from trug.operators.mining.itemsets import frequent_itemsets
 from trug.operators.mining.matching import rule_matcher
-from trug.operators.vectors import pair_interest
+from trug.operators.overlaps import pair_interest
 from trug.plans import flora
 from trug.plans.flora import CLUSTERS, CONFIDENCE, SEED, SUPPORT, in_flora_terms
 from trug.sources.models import load_rules, save_rules

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trug.jobs.vectors import refresh_vectors
 from trug.operators.baskets import number_names
 from trug.operators.neighbours import count_neighbours
+from trug.operators.overlaps import rank_neighbours
 from trug.operators.sketches import estimate_distances
 from trug.plans import flora
 from trug.plans.flora import in_flora_terms
@@ -41,7 +42,7 @@ def state_vectors_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def state_distance_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distances between all listed states, with each state's neighbours ranked."""
-    neighbours = flora.vectors(spark, sf_dir).overlaps().neighbours(spark)
+    neighbours = rank_neighbours(flora.vectors(spark, sf_dir).overlap_table())
     return in_flora_terms(neighbours.select("point_a", "point_b", "shared", "dist2", "rank"))
 
 

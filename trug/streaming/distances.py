@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from trug.operators.summaries import cached
-from trug.operators.vectors import ItemVectors, Overlaps
+from trug.operators.overlaps import overlap_table
+from trug.operators.vectors import ItemVectors
 from trug.sources.models import VectorStore
 from trug.sources.store import VersionedTable
 from trug.streaming.job import StreamJob
+from trug.workspace import checkpointed
 
 
 class PointDistances(StreamJob):
@@ -30,15 +31,16 @@ class PointDistances(StreamJob):
 
     def _refresh(self, records: DataFrame, batch: int) -> None:
         points = self._vectors.points
-        with cached(self._vectors.news(ItemVectors.from_records(records, points), batch)) as news:
-            self._vectors.append(news, batch)
-            grown = F.coalesce(F.zip_with("bits", "stored", lambda new, old: new.bitwiseOR(old)), "bits")
-            swap = F.array(
-                F.struct(grown.alias("bits"), F.lit(1).alias("sign")),
-                F.struct(F.col("stored").alias("bits"), F.lit(-1).alias("sign")),
-            )
-            change = Overlaps.of(news.select(F.inline(swap)).dropna(), points, sign="sign")
-        entries = change.table(self.spark).where("point_a < point_b").select("point_a", "point_b", "shared", "dist2")
+        news = checkpointed(self._vectors.news(ItemVectors.from_records(records, points), batch))
+        self._vectors.append(news, batch)
+
+        grown = F.coalesce(F.zip_with("bits", "stored", lambda new, old: new.bitwiseOR(old)), "bits")
+        forms = F.array(
+            F.struct(grown.alias("bits"), F.lit(1).alias("sign")),
+            F.struct(F.col("stored").alias("bits"), F.lit(-1).alias("sign")),
+        )
+        change = overlap_table(news.select(F.inline(forms)).dropna(), points, F.col("sign"))
+        entries = change.where(F.col("point_a") < F.col("point_b")).select("point_a", "point_b", "shared", "dist2")
         if batch > 0:
             entries = entries.union(self._distances.read([batch - 1]))
         totals = [F.sum(name).alias(name) for name in ("shared", "dist2")]
