@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.brute_force import as_set
 from tests.helpers import assert_same_rows, basket_frame, tuples
-from trug.operators.mining import counting, itemsets, matching, rules, search, top_itemsets
+from trug.operators.mining import counting, itemsets, lookup, matching, rules, search, top_itemsets
 from trug.operators.mining.evaluation import cross_validate
 from trug.operators.mining.strata import Strata, Threshold, min_count, min_count_column
 from trug.operators.summaries import local_frame
@@ -43,10 +43,12 @@ def any_search(request, monkeypatch):
         monkeypatch.setattr(search, "LOOKAHEAD", 0)
 
 
-@pytest.fixture(params=["sent", "joined"])
+@pytest.fixture(params=["sent", "shuffled"])
 def any_matcher(request, monkeypatch):
-    if request.param == "joined":
-        monkeypatch.setattr(matching, "MAX_RULES", 1)
+    if request.param == "shuffled":
+        monkeypatch.setattr(matching, "MAX_SENT_RULES", 1)
+        monkeypatch.setattr(matching, "BASKETS_PER_TILE", 9)
+        monkeypatch.setattr(matching, "RULES_PER_TILE", 2)
 
 
 def test_hand_made_rules_in_order_of_interest(spark):
@@ -139,9 +141,14 @@ def test_groups_are_mined_each_on_its_own(spark, monkeypatch, max_strata):
     assert_same_rows(mined, expected)
 
 
-def test_any_set_can_be_looked_up(spark, any_search):
+@pytest.mark.parametrize("limit", [None, (lookup, "MAX_SENT_REQUESTS"), (counting, "MAX_ITEMS")])
+def test_any_set_can_be_looked_up(spark, monkeypatch, limit):
+    if limit:
+        monkeypatch.setattr(*limit, 2)
+    monkeypatch.setattr(lookup, "BASKETS_PER_TILE", 9)
+    monkeypatch.setattr(lookup, "REQUESTS_PER_TILE", 2)
     baskets, requests = random_baskets(150), [[], ["unknown", "a"], *random_baskets(30, 1)]
-    found = counting.look_up_support(basket_frame(spark, baskets), basket_frame(spark, requests))
+    found = lookup.look_up_support(basket_frame(spark, baskets), basket_frame(spark, requests))
     counts = [sum(as_set(items) <= as_set(basket) for basket in baskets) for items in requests]
     assert_same_rows(found, [(number, count, count / 150) for number, count in enumerate(counts)])
 

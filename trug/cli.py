@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from trug.functions.rendering import report_line
@@ -139,5 +140,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         arguments = vars(parser.parse_args(argv))
         arguments.pop("command")(**arguments)
-    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as refusal:
         parser.error(str(refusal))

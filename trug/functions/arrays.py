@@ -37,9 +37,10 @@ def locate(lists: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarra
 
 def pack(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     """A 0/1 matrix with ones at the given places, each of its rows packed into 64-bit words."""
-    ones = np.zeros((shape[0], word_count(shape[1]) * WORD_BITS), dtype=bool)
-    ones[rows, columns] = True
-    return np.packbits(ones, axis=1, bitorder="little").view("<u8")
+    words = np.zeros((shape[0], word_count(shape[1])), np.int64)
+    places = rows.astype(np.int64) * words.shape[1] + columns // WORD_BITS
+    np.bitwise_or.at(words.ravel(), places, np.int64(1) << (columns % WORD_BITS))
+    return words.view(np.uint64)
 
 
 def unpack(words: np.ndarray, width: int) -> np.ndarray:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trug.functions.measures import confidence
-from trug.operators.mining.counting import look_up_support
 from trug.operators.mining.itemsets import frequent_itemsets_by
+from trug.operators.mining.lookup import look_up_support
 from trug.operators.mining.matching import rule_matcher
 
 # A set that only one basket holds is no evidence, however rare its label.

@@ -1,4 +1,4 @@
-"""Exact counts of given itemsets.
+"""Counting itemsets on bitmaps.
 
 Baskets are turned sideways, into one bitmap per item, so that the baskets holding a set are the
 intersection of a few bitmaps: 64 baskets per machine instruction. Every task counts in its own baskets and
@@ -6,9 +6,10 @@ only the counts are added up. No basket is shuffled, so neither hot items nor ho
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,22 +17,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trug.functions.arrays import intersect, item_bitmaps, list_sizes, locate, slices, to_lists
-from trug.functions.baskets import item_set, smallest_subsets
-from trug.functions.measures import share
+from trug.functions.arrays import intersect, item_bitmaps, slices, to_lists
 from trug.operators.mining.strata import Strata
-from trug.operators.skew import spread_join
-from trug.operators.summaries import cached, fetch_if_small, sum_over_batches
+from trug.operators.summaries import cached, sum_over_batches
 from trug.workspace import checkpointed
 
-# What may be sent to every task. Larger requests are answered by joins instead.
+# The most items and itemsets that are sent to every task. Beyond them, callers shuffle instead.
 MAX_ITEMS = 1024
 MAX_ITEMSETS = 600_000
 
 BATCH_ROWS = 16_384
 BLOCK_BYTES = 4 * 1024 * 1024
+BLOCK_SCHEMA = "stratum bigint, weight bigint, bitmaps binary"
+# Itemsets are intersected in lots of about this many words, which fit a processor's cache.
 CACHE_WORDS = 32_768
 
+# An itemset as the ascending positions of its items in a vocabulary.
 Positions = tuple[int, ...]
 
 
@@ -60,7 +61,7 @@ class ItemCensus:
 
 @dataclass(frozen=True)
 class BitmapIndex:
-    """The baskets as ``blocks`` of item bitmaps. Itemsets are given as positions in the ``vocabulary``."""
+    """The baskets as ``blocks``, each with one bitmap per item of the ``vocabulary``."""
 
     strata: Strata
     vocabulary: pa.Array
@@ -70,9 +71,7 @@ class BitmapIndex:
     def of(cls, strata: Strata, items: pa.Array | pa.ChunkedArray) -> "BitmapIndex":
         """Index the given items, which are put in ascending order."""
         vocabulary = pc.unique(items).sort()
-        blocks = strata.rows.mapInArrow(
-            lambda batches: _blocks(batches, vocabulary), "stratum bigint, weight bigint, bitmaps binary"
-        )
+        blocks = strata.rows.mapInArrow(lambda batches: make_blocks(batches, vocabulary), BLOCK_SCHEMA)
         return cls(strata, vocabulary, blocks)
 
     @contextmanager
@@ -83,50 +82,24 @@ class BitmapIndex:
 
     def count(self, itemsets: Sequence[Positions]) -> np.ndarray:
         """One pass: the baskets that hold each itemset, as a matrix with a column per stratum."""
-        height = len(self.vocabulary) + 1
-        lengths = np.array([len(itemset) for itemset in itemsets])
-        groups = []
-        for length in np.unique(lengths):
-            numbers = np.flatnonzero(lengths == length)
-            groups.append((numbers, np.array([itemsets[n] or (height - 1,) for n in numbers], np.int32)))
-
-        def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-            for stratum, weight, data in zip(*batch.columns):
-                bitmaps = np.frombuffer(data.as_py(), "<u8").reshape(height, -1)
-                step = max(1, CACHE_WORDS // bitmaps.shape[1])
-                for numbers, positions in groups:
-                    for start in range(0, len(numbers), step):
-                        holders = intersect(bitmaps, positions[start : start + step])
-                        found = np.bitwise_count(holders).sum(axis=1, dtype=np.int64)
-                        counts[numbers[start : start + step], stratum.as_py()] += weight.as_py() * found
-
-        return sum_over_batches(self.blocks, add, (len(itemsets), self.strata.count))
+        counter = BlockCounter(itemsets, len(self.vocabulary))
+        return sum_over_batches(self.blocks, counter.add, (len(itemsets), self.strata.count))
 
     def as_frame(self, itemsets: Sequence[Positions], counts: np.ndarray) -> DataFrame:
         """Counted itemsets as rows of ``items`` and per-stratum ``freq``."""
-        positions = np.fromiter((position for itemset in itemsets for position in itemset), np.int32)
-        items = to_lists(self.vocabulary.take(positions), np.array([len(itemset) for itemset in itemsets]))
+        members = self.vocabulary.take(np.fromiter(chain.from_iterable(itemsets), np.int32))
+        items = to_lists(members, np.array([len(itemset) for itemset in itemsets]))
         freq = to_lists(np.ravel(counts).astype(np.int64), np.full(len(itemsets), self.strata.count))
         return self.blocks.sparkSession.createDataFrame(pa.table({"items": items, "freq": freq}))
 
 
-def _layers(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], pa.Array]]:
-    """Split a batch into baskets of one stratum and one weight. Weights are taken apart into powers of 2."""
-    strata, weights = batch["stratum"].to_numpy(), batch["weight"].to_numpy()
-    for stratum in np.unique(strata).tolist():
-        for power in range(int(weights.max()).bit_length()):
-            chosen = (strata == stratum) & (weights >> power & 1 == 1)
-            if chosen.any():
-                yield (stratum, 1 << power), batch["items"] if chosen.all() else batch["items"].filter(chosen)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], vocabulary: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Turn a task's baskets into blocks of bitmaps of about ``BLOCK_BYTES`` each."""
+def make_blocks(batches: Iterable[pa.RecordBatch], vocabulary: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Turn a task's baskets into blocks of about ``BLOCK_BYTES``, each for one stratum and one weight."""
     pending = defaultdict(list)
 
     def block(layer: tuple[int, int]) -> pa.RecordBatch:
-        bitmaps = np.hstack(pending.pop(layer)).tobytes()
-        return pa.record_batch({"stratum": [layer[0]], "weight": [layer[1]], "bitmaps": [bitmaps]})
+        (stratum, weight), bitmaps = layer, np.hstack(pending.pop(layer))
+        return pa.record_batch({"stratum": [stratum], "weight": [weight], "bitmaps": [bitmaps.tobytes()]})
 
     for batch in slices(batches, BATCH_ROWS):
         for layer, baskets in _layers(batch):
@@ -136,46 +109,33 @@ def _blocks(batches: Iterator[pa.RecordBatch], vocabulary: pa.Array) -> Iterator
     yield from map(block, list(pending))
 
 
-def count_itemsets(strata: Strata, itemsets: DataFrame) -> DataFrame:
-    """Add the per-stratum ``freq`` to distinct, sorted ``items``. Sets that no basket holds may be left out."""
-    wanted = fetch_if_small(itemsets, MAX_ITEMSETS)
-    if wanted is None:
-        return _count_by_join(strata, itemsets)
-    lists = wanted["items"].combine_chunks()
-    index = BitmapIndex.of(strata, lists.flatten())
-    if len(index.vocabulary) > MAX_ITEMS:
-        return _count_by_join(strata, itemsets)
-    members = iter(locate(lists, index.vocabulary)[1].tolist())
-    positions = [tuple(next(members) for _ in range(size)) for size in list_sizes(lists).tolist()]
-    return index.as_frame(positions, index.count(positions))
-
-
-def _count_by_join(strata: Strata, itemsets: DataFrame) -> DataFrame:
-    """The same bitmap intersection with Spark's own bitmaps and a join on the item; nothing is broadcast."""
-    numbered = checkpointed(strata.rows.withColumn("basket", F.monotonically_increasing_id() + 1))
-    bitmaps = (
-        numbered.select("stratum", "weight", "basket", F.explode(smallest_subsets(item_set("items"))).alias("key"))
-        .groupBy("key", "stratum", "weight", F.bitmap_bucket_number("basket").alias("block"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("basket")).alias("bitmap"))
-    )
-    keyed = itemsets.select("items", F.explode(smallest_subsets("items")).alias("key"))
-    members = checkpointed(keyed.where((F.size("key") > 0) | (F.size("items") == 0)))
-    in_blocks = (
-        spread_join(members, bitmaps, ["key"])
-        .groupBy("items", "stratum", "weight", "block")
-        .agg(F.bitmap_count(F.bitmap_and_agg("bitmap")).alias("holders"), F.count("*").alias("found"))
-        .where(F.col("found") >= F.size("items"))
-    )
-    return in_blocks.groupBy("items").agg(strata.totals(F.col("holders") * F.col("weight")).alias("freq"))
-
-
-def look_up_support(baskets: DataFrame, requests: DataFrame) -> DataFrame:
-    """Replace the ``items`` of each request by ``freq``, the baskets holding them all, and ``support``.
-
-    No threshold applies. Requests for the same set are counted once.
-    """
-    wanted = checkpointed(requests.withColumn("items", item_set("items")))
-    counted = count_itemsets(Strata.of(baskets), wanted.select("items").distinct())
-    answered = spread_join(wanted, counted, ["items"], "left").drop("items")
-    freq = F.coalesce(F.col("freq")[0], F.lit(0))
-    return answered.withColumns({"freq": freq, "support": share(freq, baskets.count())})
+def _layers(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], pa.Array]]:
+    """Split a batch by stratum and weight. A basket of weight 5 lies in the layers of weights 1 and 4."""
+    strata, weights = batch["stratum"].to_numpy(), batch["weight"].to_numpy()
+    for stratum in np.unique(strata).tolist():
+        for weight in (1 << power for power in range(int(weights.max()).bit_length())):
+            chosen = (strata == stratum) & (weights & weight != 0)
+            if chosen.any():
+                yield (stratum, weight), batch["items"] if chosen.all() else batch["items"].filter(chosen)
+
+
+class BlockCounter:
+    """Counts a fixed list of itemsets, over a vocabulary of so many ``items``, in blocks."""
+
+    def __init__(self, itemsets: Sequence[Positions], items: int):
+        self.bitmaps_per_block = items + 1
+        # The empty set asks for a block's last bitmap, in which every basket is set.
+        wanted = [itemset or (items,) for itemset in itemsets]
+        sizes = np.array([len(itemset) for itemset in wanted])
+        equally_large = [np.flatnonzero(sizes == size) for size in np.unique(sizes)]
+        self.groups = [(numbers, np.array([wanted[n] for n in numbers], np.int32)) for numbers in equally_large]
+
+    def add(self, counts: np.ndarray, blocks: pa.RecordBatch) -> None:
+        """Add the blocks' holders to ``counts``, which has a row per itemset and a column per stratum."""
+        for block in blocks.to_pylist():
+            bitmaps = np.frombuffer(block["bitmaps"], np.uint64).reshape(self.bitmaps_per_block, -1)
+            step = max(1, CACHE_WORDS // bitmaps.shape[1])
+            for numbers, positions in self.groups:
+                for lot in (slice(start, start + step) for start in range(0, len(numbers), step)):
+                    holders = np.bitwise_count(intersect(bitmaps, positions[lot])).sum(axis=1, dtype=np.int64)
+                    counts[numbers[lot], block["stratum"]] += block["weight"] * holders

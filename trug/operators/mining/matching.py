@@ -1,25 +1,30 @@
-"""Applying rules to baskets. A rule applies to a basket that holds its whole antecedent."""
+"""Applying rules to baskets. A rule applies to a basket that holds its whole antecedent.
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+Rules are tested on item bitmaps, for 64 baskets at a time. Few rules are sent to every task; more are
+shuffled to the baskets that hold their first item.
+"""
+
+from collections.abc import Iterable, Iterator
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trug.arguments import check_at_least
 from trug.functions.arrays import intersect, item_bitmaps, list_sizes, locate, slices, to_lists, unpack
-from trug.functions.baskets import holds_all, item_set, smallest_subsets
-from trug.operators.skew import spread_join
+from trug.functions.baskets import item_set, smallest_subsets
+from trug.operators.ordering import with_position
+from trug.operators.skew import cogroup_in_tiles, spread_join
 from trug.operators.summaries import fetch_if_small
 from trug.workspace import checkpointed
 
-# More rules than this are joined to the baskets instead of being sent to every task.
-MAX_RULES = 200_000
+MAX_SENT_RULES = 200_000
+BASKETS_PER_TILE = 50_000
+RULES_PER_TILE = 50_000
 # The most cells in a task's matrix of rules or items by baskets.
 MATRIX_CELLS = 1 << 24
 
@@ -40,54 +45,82 @@ class RuleMatcher(Protocol):
 
 def rule_matcher(rules: DataFrame, score: str = "confidence", only_new: bool = True) -> RuleMatcher:
     """Prepare ``rules``. With ``only_new``, a rule does not apply to a basket that has its consequent."""
-    few = fetch_if_small(rules, MAX_RULES)
-    if few is None or few.num_rows == 0:
-        return _JoinedRules(rules, score, only_new)
+    best_first = [F.desc(score), F.asc("consequent"), F.size("antecedent").asc(), F.asc("antecedent")]
+    few = fetch_if_small(rules, MAX_SENT_RULES)
+    if few is None:
+        return _ShuffledRules(with_position(rules, best_first, "_rule")[0], only_new)
     local = rules.sparkSession.createDataFrame(few, rules.schema)
-    return _BitmapRules(local.coalesce(1).sortWithinPartitions(*_precedence(score)).toArrow(), rules.schema, only_new)
-
+    return _SentRules(local.coalesce(1).sortWithinPartitions(*best_first).toArrow(), rules.schema, only_new)
 
-def _precedence(score: str) -> list[Column]:
-    return [F.desc(score), F.asc("consequent"), F.size("antecedent").asc(), F.asc("antecedent")]
 
+class _RuleBitmaps:
+    """Rules, given best first, laid out for testing: grouped by consequent, with items as bitmap numbers."""
 
-class _BitmapRules:
-    """Few rules: every task tests them all on bitmaps of its own baskets, without a shuffle."""
+    def __init__(self, rules: pa.Table, only_new: bool):
+        # The sort is stable, so each group still has its best rule first.
+        self.places = pc.sort_indices(pc.list_flatten(rules["consequent"])).to_numpy().astype(np.int64)
+        antecedents = rules["antecedent"].combine_chunks().take(self.places)
+        consequents = rules["consequent"].combine_chunks().take(self.places)
 
-    def __init__(self, ranked: pa.Table, schema: StructType, only_new: bool):
-        self.ranked = ranked.combine_chunks().to_batches()[0]
-        self.schema = schema
-        # The rules grouped by consequent. The sort is stable, so each group still has its best rule first.
-        self.ranks = pc.sort_indices(self.ranked["consequent"].flatten()).to_numpy().astype(np.int64)
-        antecedents = self.ranked["antecedent"].take(self.ranks)
-        consequents = self.ranked["consequent"].take(self.ranks)
         groups = pc.value_counts(consequents.flatten())
         self.consequents = groups.field("values")
-        self.bounds = np.concatenate([[0], np.cumsum(groups.field("counts"))])
+        ends = np.cumsum(groups.field("counts")).tolist()
+        self.groups = [slice(start, end) for start, end in zip([0, *ends], ends)]
+
         mentioned = [antecedents.flatten(), self.consequents] if only_new else [antecedents.flatten()]
         self.vocabulary = pc.unique(pa.concat_arrays(mentioned))
         self.unless = locate(consequents, self.vocabulary)[1] if only_new else None
         # Short antecedents are filled up with the bitmap in which every basket is set.
         sizes = list_sizes(antecedents)
-        filled = np.arange(max(sizes.max(), 1)) < sizes[:, None]
-        self.antecedents = np.full(filled.shape, len(self.vocabulary))
+        filled = np.arange(sizes.max(initial=1)) < sizes[:, None]
+        self.antecedents = np.full(filled.shape, len(self.vocabulary), np.int32)
         self.antecedents[filled] = locate(antecedents, self.vocabulary)[1]
 
-    def _applying(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        """Each batch with a bitmap per rule of the baskets to which it applies."""
-        for batch in slices(batches, max(64, MATRIX_CELLS // max(len(self.ranks), len(self.vocabulary)))):
+    def test(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """Each batch of baskets, with a bitmap per rule of those to which it applies."""
+        height = max(len(self.places), len(self.vocabulary), 1)
+        for batch in slices(batches, max(64, MATRIX_CELLS // height)):
             bitmaps = item_bitmaps(batch["items"], self.vocabulary)
             applying = intersect(bitmaps, self.antecedents)
             yield batch, applying if self.unless is None else applying & ~bitmaps[self.unless]
 
+    def any_rule(self, applying: np.ndarray, baskets: int) -> np.ndarray:
+        """For each basket and consequent: whether a rule applies."""
+        starts = np.array([group.start for group in self.groups], np.int64)
+        return unpack(np.bitwise_or.reduceat(applying, starts), baskets).T
+
+    def rule_counts(self, applying: np.ndarray, baskets: int) -> np.ndarray:
+        """For each basket and consequent: the number of rules that apply."""
+        counts = np.empty((len(self.groups), baskets), np.int64)
+        for number, group in enumerate(self.groups):
+            counts[number] = unpack(applying[group], baskets).sum(axis=0, dtype=np.int32)
+        return counts.T
+
+    def best_rule(self, applying: np.ndarray, baskets: int) -> np.ndarray:
+        """For each basket and consequent: the given place of the best rule that applies, or one past the last."""
+        best = np.empty((len(self.groups), baskets), np.int64)
+        for number, group in enumerate(self.groups):
+            applies = unpack(applying[group], baskets).view(bool)
+            best[number] = np.where(applies.any(axis=0), self.places[group][applies.argmax(axis=0)], len(self.places))
+        return best.T
+
+
+class _SentRules:
+    """Every task tests all rules on its own baskets, without a shuffle."""
+
+    def __init__(self, rules: pa.Table, schema: StructType, only_new: bool):
+        self.rules, self.schema, self.bitmaps = rules, schema, _RuleBitmaps(rules, only_new)
+
     def predict(self, baskets: DataFrame, count_rules: bool = False) -> DataFrame:
+        bitmaps = self.bitmaps
+
         def predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, applying in self._applying(batches):
-                chosen = unpack(np.bitwise_or.reduceat(applying, self.bounds[:-1]), batch.num_rows).T
-                predicted = to_lists(self.consequents.take(np.nonzero(chosen)[1]), chosen.sum(axis=1))
+            for batch, applying in bitmaps.test(batches):
+                chosen = bitmaps.any_rule(applying, batch.num_rows)
+                predicted = to_lists(bitmaps.consequents.take(np.nonzero(chosen)[1]), chosen.sum(axis=1))
                 answers = batch.append_column("predicted", predicted)
                 if count_rules:
-                    applied = unpack(applying, batch.num_rows).sum(axis=0, dtype=np.int64)
+                    applied = bitmaps.rule_counts(applying, batch.num_rows).sum(axis=1)
                     answers = answers.append_column("rules_applied", applied)
                 yield answers
 
@@ -96,61 +129,67 @@ class _BitmapRules:
 
     def recommend(self, baskets: DataFrame, n: int) -> DataFrame:
         check_at_least("n", n, 1)
-        no_rule = len(self.ranks)
+        bitmaps, rules = self.bitmaps, self.rules
+        schema = StructType([*StructType(list(baskets.drop("items").schema)).add("rank", "integer"), *self.schema])
 
         def recommendations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, applying in self._applying(batches):
-                best = []
-                for start, end in zip(self.bounds, self.bounds[1:]):
-                    applies = unpack(applying[start:end], batch.num_rows).view(bool)
-                    best.append(np.where(applies.any(0), self.ranks[start + applies.argmax(0)], no_rule))
-                top = np.sort(np.column_stack(best), axis=1)[:, :n]
-                rows, places = np.nonzero(top < no_rule)
-                kept, rules = batch.drop_columns("items").take(rows), self.ranked.take(top[rows, places])
-                yield pa.record_batch(
-                    [*kept.columns, pa.array(places + 1, pa.int32()), *rules.columns],
-                    names=[*kept.schema.names, "rank", *rules.schema.names],
-                )
-
-        ranked = StructType(list(baskets.drop("items").schema)).add("rank", "integer")
-        return baskets.mapInArrow(recommendations, StructType([*ranked, *self.schema]))
-
-
-@dataclass(frozen=True)
-class _JoinedRules:
-    """Any number of rules: each distinct basket is tested against the rules whose first item it holds."""
-
-    rules: DataFrame
-    score: str
-    only_new: bool
-
-    def _applying(self, baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The baskets with their item set ``_held``, and each distinct set with the rules that apply to it."""
-        keyed = checkpointed(baskets.withColumn("_held", item_set("items")))
-        offers = keyed.select("_held").distinct().withColumn("_anchor", F.explode(smallest_subsets("_held")))
-        anchored = self.rules.withColumn("_anchor", F.slice("antecedent", 1, 1))
-        applying = spread_join(checkpointed(offers), anchored, ["_anchor"]).where(holds_all("_held", "antecedent"))
-        if self.only_new:
-            applying = applying.where(~holds_all("_held", "consequent"))
-        return keyed, applying.select("_held", *self.rules.columns)
+            for batch, applying in bitmaps.test(batches):
+                top = np.sort(bitmaps.best_rule(applying, batch.num_rows), axis=1)[:, :n]
+                rows, ranks = np.nonzero(top < rules.num_rows)
+                kept, chosen = batch.drop_columns("items").take(rows), rules.take(top[rows, ranks])
+                columns = [*kept.columns, pa.array(ranks + 1, pa.int32()), *chosen.columns]
+                yield from pa.table(columns, names=schema.names).to_batches()
+
+        return baskets.mapInArrow(recommendations, schema)
+
+
+class _ShuffledRules:
+    """Each distinct basket meets the rules whose first item it holds. ``_rule`` numbers them, best first."""
+
+    def __init__(self, rules: DataFrame, only_new: bool):
+        self.rules, self.only_new = rules, only_new
+
+    def _matches(self, keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each distinct ``_held`` with a number ``_set``; and per set and consequent the best ``_rule`` of so many."""
+        sets = checkpointed(keyed.select("_held").distinct().withColumn("_set", F.monotonically_increasing_id()))
+        offers = sets.withColumnRenamed("_held", "items").withColumn("anchor", F.explode(smallest_subsets("items")))
+        anchored = self.rules.select("_rule", "antecedent", "consequent", F.slice("antecedent", 1, 1).alias("anchor"))
+        only_new = self.only_new
+
+        def match_tile(holders: pa.Table, rules: pa.Table) -> pa.Table:
+            rules = rules.sort_by("_rule")
+            bitmaps, parts = _RuleBitmaps(rules, only_new), [np.empty((3, 0), np.int64)]
+            for batch, applying in bitmaps.test(holders.to_batches()):
+                counts = bitmaps.rule_counts(applying, batch.num_rows)
+                found = np.nonzero(counts)
+                best = bitmaps.best_rule(applying, batch.num_rows)
+                parts.append([batch["_set"].to_numpy()[found[0]], best[found], counts[found]])
+            numbers, places, applied = np.hstack(parts)
+            best_rules = rules.select(["consequent", "_rule"]).take(places)
+            return best_rules.append_column("_set", pa.array(numbers)).append_column("rules_applied", pa.array(applied))
+
+        schema = StructType(list(self.rules.select("consequent", "_rule").schema))
+        tiles = cogroup_in_tiles(offers, anchored, "anchor", BASKETS_PER_TILE, RULES_PER_TILE)
+        partial = tiles.applyInArrow(match_tile, schema.add("_set", "long").add("rules_applied", "long"))
+        totals = [F.min("_rule").alias("_rule"), F.sum("rules_applied").alias("rules_applied")]
+        return sets, partial.groupBy("_set", "consequent").agg(*totals)
 
     def predict(self, baskets: DataFrame, count_rules: bool = False) -> DataFrame:
-        keyed, applying = self._applying(baskets)
-        outcomes = applying.groupBy("_held").agg(
-            F.collect_set(F.col("consequent")[0]).alias("predicted"), F.count("*").alias("rules_applied")
+        keyed = checkpointed(baskets.withColumn("_held", item_set("items")))
+        sets, matches = self._matches(keyed)
+        outcomes = matches.groupBy("_set").agg(
+            F.collect_list(F.col("consequent")[0]).alias("predicted"), F.sum("rules_applied").alias("rules_applied")
         )
-        added = [item_set("predicted").alias("predicted")]
-        if count_rules:
-            added.append(F.coalesce("rules_applied", F.lit(0)).alias("rules_applied"))
-        return spread_join(keyed, outcomes, ["_held"], "left").select(*baskets.columns, *added)
+        answered = spread_join(keyed, outcomes.join(sets, "_set"), ["_held"], "left").select(
+            *baskets.columns, item_set("predicted").alias("predicted"), "rules_applied"
+        )
+        return answered.fillna(0, "rules_applied") if count_rules else answered.drop("rules_applied")
 
     def recommend(self, baskets: DataFrame, n: int) -> DataFrame:
         check_at_least("n", n, 1)
-        keyed, applying = self._applying(baskets)
-
-        def place_within(*keys: str) -> Column:
-            return F.row_number().over(Window.partitionBy(*keys).orderBy(*_precedence(self.score)))
-
-        best = applying.withColumn("rank", place_within("_held", "consequent")).where(F.col("rank") == 1)
-        top = best.withColumn("rank", place_within("_held")).where(F.col("rank") <= n)
-        return spread_join(keyed, top, ["_held"]).select(*baskets.drop("items").columns, "rank", *self.rules.columns)
+        keyed = checkpointed(baskets.withColumn("_held", item_set("items")).drop("items"))
+        sets, matches = self._matches(keyed)
+        rank = F.row_number().over(Window.partitionBy("_set").orderBy("_rule"))
+        top = checkpointed(matches.select("_set", "_rule", rank.alias("rank")).where(F.col("rank") <= n))
+        explained = spread_join(top, self.rules, ["_rule"]).join(sets, "_set")
+        return spread_join(keyed, explained, ["_held"]).drop("_held", "_set", "_rule")

@@ -84,6 +84,8 @@ def search_by_joins(
             return reduce(DataFrame.union, levels)
         siblings = (
             spread_join(occurrences, level, [*by, "items"], "left_semi")
+            # The next level can be far larger than this one, so Spark must not merge partitions by size here.
+            .repartition(shuffle_partitions(baskets), "basket")
             .groupBy(*carried, F.slice("items", 1, len(levels) - 1).alias("prefix"))
             .agg(F.sort_array(F.collect_list(F.element_at("items", -1))).alias("endings"))
         )

@@ -27,7 +27,7 @@ def with_number(frame: DataFrame, name: str) -> tuple[DataFrame, int]:
     return placed.select((F.col("_before") + F.col("_step")).alias(name), *frame.columns), count
 
 
-def with_position(frame: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
+def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """:func:`with_number` in the order of a unique key. Written out, the result's files hold the rows in order."""
     return with_number(_sorted(frame, order), name)
 
@@ -49,7 +49,7 @@ def in_arrival_order(frame: DataFrame, arrival: str, batches: int) -> list[DataF
     return [frame.where(F.least(span, F.lit(batches)) == number) for number in range(1, batches + 1)]
 
 
-def _sorted(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sorted(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return frame.repartitionByRange(*order).sortWithinPartitions(*order)
 
 

@@ -1,14 +1,14 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and cogroups that stay balanced when one key holds a large share of the rows."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from trug.operators.summaries import fetch
-from trug.workspace import shuffle_partitions
+from trug.workspace import shuffle_partitions, written
 
 BUCKETS = 4096
 PARTS_PER_TASK = 16
@@ -68,3 +68,28 @@ def _bucket(keys: Sequence[str]) -> Column:
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``lookup`` on keys of equal type, splitting hot keys over many tasks."""
     return Spread.of(rows, keys).join(rows, lookup, how)
+
+
+def cogroup_in_tiles(
+    left: DataFrame, right: DataFrame, key: str, left_rows: int, right_rows: int
+) -> PandasCogroupedOps:
+    """Cogroup two tables of distinct rows by ``key``, with about ``left_rows`` and ``right_rows`` to a group.
+
+    A key with more rows on a side is cut into strips on that side, and each left strip is grouped with each
+    right strip. So every left row still shares exactly one group with every right row of its key.
+    """
+
+    def strips(rows: DataFrame, per_strip: int, side: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count("*") / per_strip).alias(side))
+
+    grid = written(strips(left, left_rows, "_left").join(strips(right, right_rows, "_right"), key))
+
+    def tiled(rows: DataFrame, side: str, other_side: str) -> GroupedData:
+        return (
+            spread_join(rows, grid, [key])
+            .withColumn(side, F.pmod(F.xxhash64(*rows.columns), side))
+            .withColumn(other_side, F.explode(F.sequence(F.lit(0), F.col(other_side) - 1)))
+            .groupBy(key, "_left", "_right")
+        )
+
+    return tiled(left, "_left", "_right").cogroup(tiled(right, "_right", "_left"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trug.jobs.revisions import store_itemsets, update_itemsets
 from trug.operators.gathering import gather_baskets
 from trug.operators.mining import evaluation, itemsets
-from trug.operators.mining.counting import look_up_support
+from trug.operators.mining.lookup import look_up_support
 from trug.operators.mining.top_itemsets import top_itemsets
 from trug.operators.sketches import common_values
 from trug.plans import flora

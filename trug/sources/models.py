@@ -13,7 +13,7 @@ from trug.operators.mining.rules import mine_rules
 from trug.operators.revisions import apply_revisions, winning_revisions
 from trug.operators.vectors import ItemVectors
 from trug.sources.store import MergedTable, ensure_table, pin_settings, read_record, read_settings, write_record
-from trug.workspace import checkpointed
+from trug.workspace import checkpointed, written
 
 
 def save_rules(baskets: DataFrame, folder: str, support: float, confidence: float) -> None:
@@ -77,8 +77,9 @@ class VectorStore:
         if version == 0:
             return vectors.columns.withColumn("stored", F.lit(None).cast("array<bigint>"))
         width = len(self.points)
-        stored = self._columns.read(version - 1).withColumnRenamed("bits", "stored")
-        compared = vectors.columns.join(stored, "name", "left")
+        columns = written(vectors.columns)
+        stored = self._columns.read(version - 1, keys=columns.select("name")).withColumnRenamed("bits", "stored")
+        compared = columns.join(stored, "name", "left")
         changes = compared.withColumn("bits", bits_without("bits", "stored", width))
         return changes.where(F.col("stored").isNull() | (bit_total("bits", width) > 0))
 

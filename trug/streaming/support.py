@@ -86,7 +86,8 @@ class MonthlySupport(StreamJob):
         if batch == 0:
             return seen.withColumn("gained", _and_basket(F.col("items")))
         first, last = seen.agg(F.min("month"), F.max("month")).first()
-        stored = self._baskets.read(batch - 1).where(F.col("month").between(first, last))
+        named = self._baskets.read(batch - 1, keys=seen.select("month", "name"))
+        stored = named.where(F.col("month").between(first, last))
         both = seen.join(stored.select("month", "name", F.col("items").alias("stored")), ["month", "name"], "left")
         grown = both.select(
             "month",
