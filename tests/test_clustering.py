@@ -40,9 +40,17 @@ def test_seeds_draw_the_places_of_pythons_sample():
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_drawn_rows_do_not_depend_on_partitioning(spark, partitions):
-    keys = random.Random(0).sample(range(-(2**50), 2**50), 500)
-    drawn = draw_rows(local_frame(spark, zip(keys), "key bigint").repartition(partitions), "key", 12, 9)
+@pytest.mark.parametrize(
+    ("kind", "keys"),
+    [
+        ("bigint", random.Random(0).sample(range(-(2**50), 2**50), 500)),
+        ("bigint", [-(2**63), 2**63 - 1, *range(-10_000, 10_000)]),
+        ("int", list(range(12, 0, -1))),
+        ("string", [str(number) for number in range(300)]),
+    ],
+)
+def test_drawn_rows_do_not_depend_on_partitioning(spark, partitions, kind, keys):
+    drawn = draw_rows(local_frame(spark, zip(keys), f"key {kind}").repartition(partitions), "key", 12, 9)
     assert_same_rows(drawn, enumerate(random.Random(9).sample(sorted(keys), 12)))
 
 

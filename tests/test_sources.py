@@ -64,10 +64,12 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path):
     assert store.ensure_table(spark, path, lambda: spark.range(5)).count() == 2
 
 
-def test_nothing_is_overwritten(spark, tmp_path):
+def test_foreign_files_are_neither_overwritten_nor_taken_for_a_table(spark, tmp_path):
     (tmp_path / "part-0").write_text("precious")
     with pytest.raises(FileExistsError):
         store.write_table(spark.range(1), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        store.ensure_table(spark, str(tmp_path), lambda: spark.range(1))
     assert text_of(tmp_path) == "precious"
 
 

@@ -9,6 +9,7 @@ from trug.operators.summaries import local_frame
 from trug.operators.vectors import ItemVectors
 from trug.sources.basket_files import read_baskets
 from trug.sources.models import VectorStore
+from trug.sources.store import check_unused
 
 
 def file_vectors(spark: SparkSession, path: str, points: Sequence[str], encoding: str = "utf-8") -> ItemVectors:
@@ -19,7 +20,8 @@ def file_vectors(spark: SparkSession, path: str, points: Sequence[str], encoding
 def prepare_vectors(
     spark: SparkSession, path: str, points: Sequence[str], output: str, encoding: str = "utf-8"
 ) -> ItemVectors:
-    """Store the files' vectors in ``output`` for later distance and clustering work, and return the stored."""
+    """Put the files' vectors into a new :class:`VectorStore` for later distance and clustering work."""
+    check_unused(spark, output)
     store = VectorStore(spark, output, points)
     store.add(file_vectors(spark, path, points, encoding))
     return store.read()
@@ -46,5 +48,6 @@ def refresh_vectors(store: VectorStore, records: DataFrame) -> DataFrame:
     """
     before = store.read().ones()
     store.add(ItemVectors.from_records(records, store.points))
-    rows = [(point, old, new - old, new) for point, old, new in zip(store.points, before, store.read().ones())]
+    after = store.read().ones()
+    rows = [(point, old, new - old, new) for point, old, new in zip(store.points, before, after)]
     return local_frame(records.sparkSession, rows, "point string, ones_before bigint, added bigint, ones_after bigint")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trug.functions.arrays import locate, to_matrix, unpack
+from trug.functions.baskets import distinct_items
 from trug.functions.bits import bits_of_items
 from trug.operators.clustering.lloyd import PLACEMENT, Means, Pass, last_pass, placements
 from trug.operators.clustering.seeding import draw_rows
@@ -34,9 +35,10 @@ def as_vectors(lists: pa.Array, listed: Sequence) -> np.ndarray:
     return vectors
 
 
-def centres_at(lists: Sequence[Sequence] | pa.Array, listed: Sequence) -> Means:
+def centres_at(lists: Sequence[Sequence], listed: Sequence) -> Means:
     """Centres at the vectors of the given item lists."""
-    return Means.at(as_vectors(pa.array(lists, pa.list_(pa.array(listed).type)), listed).astype(np.int64))
+    rows = [[item in held for item in listed] for held in map(set, lists)]
+    return Means.at(np.array(rows, np.int64).reshape(len(lists), len(listed)))
 
 
 def nearest_of(centres: Means) -> Assign:
@@ -97,7 +99,7 @@ class WeightedVectors:
 
 def seeded_centres(baskets: DataFrame, key: str, listed: Sequence, k: int, seed: int) -> Means:
     """Centres at ``k`` baskets drawn from the table in the order of ``key``."""
-    drawn = draw_rows(baskets, key, k, seed).select("cluster", F.array_distinct("items").alias("items"))
+    drawn = draw_rows(baskets, key, k, seed).select("cluster", distinct_items("items").alias("items"))
     return centres_at(fetch(drawn, k, "drawn rows").sort_by("cluster")["items"].to_pylist(), listed)
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trug.arguments import check_cluster_count
-from trug.operators.ordering import with_position
-from trug.operators.summaries import fetch
+from trug.operators.ordering import keys_at
 
 
 def draw_positions(points: int, k: int, seed: int) -> list[int]:
@@ -17,14 +16,7 @@ def draw_positions(points: int, k: int, seed: int) -> list[int]:
 
 
 def draw_rows(frame: DataFrame, key: str, k: int, seed: int) -> DataFrame:
-    """Draw ``k`` of the rows, taken in the order of the unique ``key``; ``cluster`` is the place in the draw.
-
-    Only the keys are sorted, and only the drawn keys leave Spark.
-    """
-    numbered, count = with_position(frame.select(key), [key], "_position")
-    positions = draw_positions(count, k, seed)
-    drawn = fetch(numbered.where(F.col("_position").isin(positions)), k, "drawn rows")
-    key_at = dict(zip(drawn["_position"].to_pylist(), drawn[key].to_pylist()))
-    keys = [key_at[position] for position in positions]
+    """Draw ``k`` of the rows, taken in the order of the unique ``key``; ``cluster`` is the place in the draw."""
+    keys = keys_at(frame, key, lambda rows: draw_positions(rows, k, seed))
     cluster = F.array_position(F.lit(keys), F.col(key)) - 1
     return frame.where(F.col(key).isin(keys)).select(cluster.cast("int").alias("cluster"), "*")

@@ -17,6 +17,7 @@ from trug.operators.skew import spread_join
 from trug.operators.summaries import fetch_if_small
 from trug.workspace import checkpointed
 
+# Every candidate carries one count per stratum. More groups than this are mined by joins.
 MAX_STRATA = 32
 
 
@@ -36,9 +37,7 @@ class StratifiedItemsets:
     baskets: list[int]
 
 
-def mine_strata(
-    strata: Strata, thresholds: Sequence[Threshold], max_size: int | None = None
-) -> StratifiedItemsets:
+def mine_strata(strata: Strata, thresholds: Sequence[Threshold], max_size: int | None = None) -> StratifiedItemsets:
     """Every itemset that passes any of the thresholds, with its exact count in every stratum.
 
     Counting on bitmaps is tried first, since it scans the baskets twice and never shuffles them. Where
@@ -55,6 +54,7 @@ def mine_strata(
             table = search_by_counting(index, test, max_size)
         if table is not None:
             return StratifiedItemsets(table, census.sizes)
+
     if strata.count == 1 and not strata.weighted and max_size is None:
         least = min(threshold.min_count(census.sizes) for threshold in thresholds)
         table = search_by_fp_growth(strata.rows, least, census.sizes[0])
@@ -92,6 +92,7 @@ def frequent_itemsets_by(
         sized = spread_join(grouped, sizes, [group])
         found = search_by_joins(sized, [group, "baskets"], F.count("*"), frequent, max_size)
         return found.select(group, "items", "freq", "baskets")
+
     names = F.lit(few[group].to_pylist())
     strata = Strata.of(grouped, F.array_position(names, F.col(group)) - 1, few.num_rows)
     thresholds = [Threshold(support, (number,), floor=floor) for number in range(strata.count)]

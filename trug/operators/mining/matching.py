@@ -26,7 +26,7 @@ MAX_SENT_RULES = 200_000
 BASKETS_PER_TILE = 50_000
 RULES_PER_TILE = 50_000
 # The most cells in a task's matrix of rules or items by baskets.
-MATRIX_CELLS = 1 << 24
+MATRIX_CELLS = 1 << 26
 
 
 class RuleMatcher(Protocol):

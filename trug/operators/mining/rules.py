@@ -12,6 +12,7 @@ from trug.operators.mining.itemsets import Itemsets, frequent_itemsets, mine_str
 from trug.operators.mining.strata import Strata, Threshold
 from trug.operators.ordering import first_rows
 
+# Beyond this size an itemset has so many subsets that it pays to avoid listing them.
 LONG_ITEMSET = 8
 
 

@@ -38,10 +38,12 @@ def search_by_counting(index: BitmapIndex, test: FrequencyTest, max_size: int |
     """
 
     def grow(itemsets: Sequence[Positions], room: int) -> list[Positions] | None:
+        """The next level's candidates, or ``None`` if there are more than ``room``."""
         if not itemsets or len(itemsets[0]) == max_size:
             return []
-        larger = list(islice(_one_larger(itemsets), max(room, 0) + 1))
-        return larger if len(larger) <= max(room, 0) else None
+        room = max(room, 0)
+        larger = list(islice(_one_larger(itemsets), room + 1))
+        return larger if len(larger) <= room else None
 
     found: dict[Positions, np.ndarray] = {}
     level = [(position,) for position in range(len(index.vocabulary))]

@@ -18,8 +18,11 @@ from trug.operators.mining.strata import Strata, Threshold
 from trug.operators.ordering import first_rows
 from trug.operators.summaries import fetch
 
+# The search begins with this many of the commonest items.
 FIRST_ITEMS = 64
 SETS_PER_PASS = 256
+# A longer search is left to the level-wise miner, which by then has a threshold to work with.
+MAX_PASSES = 40
 
 
 class _Ranking:
@@ -40,6 +43,10 @@ class _Ranking:
             self.floor = self.freq[self.best[-1]]
             self.freq = {itemset: freq for itemset, freq in self.freq.items() if freq >= self.floor}
 
+    def promise(self, itemset: Positions) -> tuple[int, int]:
+        """How soon to extend a set: the most frequent first, but the largest first until there is a floor."""
+        return (len(itemset) if len(self.best) < self.k else 0), self.freq[itemset]
+
 
 def _count(index: BitmapIndex, itemsets: set[Positions]) -> dict[Positions, int]:
     ordered = list(itemsets)
@@ -52,10 +59,10 @@ def _extensions(itemset: Positions, items: int) -> list[Positions]:
 
 
 def _find_closed(index: BitmapIndex, ranking: _Ranking) -> bool:
-    """Extend the most frequent sets by every item until none at the floor is left; false if they are too many."""
+    """Extend the most promising sets by every item until none at the floor is left; false if they are too many."""
     extended: set[Positions] = set()
     frontier: list[Positions] = [()]
-    while frontier and len(ranking.freq) <= counting.MAX_ITEMSETS:
+    for _ in range(MAX_PASSES):
         larger = {itemset: _extensions(itemset, len(index.vocabulary)) for itemset in frontier}
         counted = _count(index, set(frontier).union(*larger.values()))
         learned = {}
@@ -66,8 +73,9 @@ def _find_closed(index: BitmapIndex, ranking: _Ranking) -> bool:
             learned.update(zip(extensions if closure == itemset else _extensions(closure, len(counts)), counts))
             extended.update([itemset, closure])
         ranking.learn(learned)
-        waiting = ranking.freq.keys() - extended
-        frontier = heapq.nlargest(SETS_PER_PASS, waiting, key=ranking.freq.__getitem__)
+        frontier = heapq.nlargest(SETS_PER_PASS, ranking.freq.keys() - extended, key=ranking.promise)
+        if not frontier or len(ranking.freq) > counting.MAX_ITEMSETS:
+            break
     return not frontier
 
 

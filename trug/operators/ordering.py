@@ -1,10 +1,12 @@
 """Positions, running totals and top rows in a total order, without moving a table into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from trug.arguments import check_at_least
 from trug.operators.summaries import fetch, local_frame
@@ -12,6 +14,8 @@ from trug.workspace import checkpointed, shuffle_partitions
 
 # Output files carry a five-digit partition number, so up to here their names sort in partition order.
 MAX_PARTITIONS = 100_000
+# The bits of an integer key that one scan settles.
+RADIX_BITS = 13
 
 
 def first_rows(frame: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
@@ -39,6 +43,16 @@ def with_offset(frame: DataFrame, order: Sequence[str], weight: str) -> DataFram
     return placed.select(*frame.columns, (F.col("_before") + so_far - F.col(weight)).alias("offset"))
 
 
+def keys_at(frame: DataFrame, key: str, choose: Callable[[int], list[int]]) -> list:
+    """The values of a unique ``key`` at a few positions of its order, which ``choose`` picks given the row count."""
+    if isinstance(frame.schema[key].dataType, IntegralType):
+        return _integers_at(frame.select(F.col(key).cast("bigint").alias("key")), choose)
+    numbered, count = with_position(frame.select(F.col(key).alias("key")), ["key"], "position")
+    positions = choose(count)
+    found = fetch(numbered.where(F.col("position").isin(positions)), len(positions), "keys").to_pydict()
+    return [found["key"][found["position"].index(position)] for position in positions]
+
+
 def in_arrival_order(frame: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
     """Cut all rows into consecutive batches over equal spans of a number or timestamp column."""
     check_at_least("batches", batches, 1)
@@ -49,6 +63,25 @@ def in_arrival_order(frame: DataFrame, arrival: str, batches: int) -> list[DataF
     return [frame.where(F.least(span, F.lit(batches)) == number) for number in range(1, batches + 1)]
 
 
+def _integers_at(keys: DataFrame, choose: Callable[[int], list[int]]) -> list[int]:
+    """Select without sorting: count the keys by their leading bits, then look only at the chosen prefixes."""
+    count, lowest, highest = keys.agg(F.count("*"), F.min("key"), F.max("key")).first()
+    positions = np.array(choose(count))
+    open_bits = (highest - lowest).bit_length()
+    while True:
+        open_bits = max(open_bits - RADIX_BITS, 0)
+        prefix = F.shiftright("key", open_bits)
+        counted = keys.groupBy(prefix.alias("prefix")).count()
+        histogram = fetch(counted, (len(positions) << RADIX_BITS) + 1, "prefixes").sort_by("prefix")
+        prefixes, counts = histogram["prefix"].to_numpy(), histogram["count"].to_numpy()
+        chosen = np.searchsorted(np.cumsum(counts), positions, side="right")
+        if open_bits == 0:
+            return prefixes[chosen].tolist()
+        keys = keys.where(prefix.isin(prefixes[chosen].tolist()))
+        dropped = np.where(np.isin(prefixes, prefixes[chosen]), 0, counts)
+        positions = positions - np.cumsum(dropped)[chosen]
+
+
 def _sorted(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return frame.repartitionByRange(*order).sortWithinPartitions(*order)
 

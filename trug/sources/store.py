@@ -47,13 +47,20 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Publish ``frame`` as a new Parquet table and return the stored rows."""
-    publish(frame.sparkSession, path, frame.write.parquet)
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    publish(frame.sparkSession, path, writer.parquet)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def ensure_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table at ``path``. ``build`` is called only if no earlier run finished it."""
-    return spark.read.parquet(path) if exists(spark, path) else write_table(build(), path)
+    """The table at ``path``. ``build`` is called only if no earlier run finished it.
+
+    Anything else at that path, such as what another writer left half done, is refused.
+    """
+    if exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path)
+    check_unused(spark, path)
+    return write_table(build(), path)
 
 
 def write_record(spark: SparkSession, path: str, record: dict) -> None:

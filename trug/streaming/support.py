@@ -73,7 +73,7 @@ class MonthlySupport(StreamJob):
 
     def _count(self, records: DataFrame, batch: int) -> None:
         delay = F.unix_micros("received_at") - F.unix_micros("seen_at")
-        too_late = delay > self.max_delay // timedelta(microseconds=1)
+        too_late = F.coalesce(delay > self.max_delay // timedelta(microseconds=1), F.lit(False))
         self._late.commit(records.where(too_late), batch)
         day = F.date_from_unix_date(F.floor(F.unix_seconds("seen_at") / SECONDS_PER_DAY).cast("int"))
         timely = records.where(~too_late).withColumn("month", F.trunc(day, "month"))
