@@ -33,12 +33,8 @@ def update_itemsets(baskets: DataFrame, revisions: DataFrame, folder: str) -> Da
     """
     spark = baskets.sparkSession
     table, support = stored_itemsets(spark, folder), read_settings(spark, folder)["support"]
-    winners = checkpointed(winning_revisions(revisions).select("basket_id", "withdrawn", "items"))
-    stratum = F.when(F.col("withdrawn").isNull(), UNTOUCHED).otherwise(OUTGOING).alias("stratum")
-    existing = baskets.join(winners.drop("items"), "basket_id", "left").select("items", stratum)
-    incoming = winners.where(~F.col("withdrawn")).select("items", F.lit(INCOMING))
     before, after = Threshold(support, (UNTOUCHED, OUTGOING)), Threshold(support, (UNTOUCHED, INCOMING))
-    mined = mine_strata(Strata.of(existing.union(incoming), F.col("stratum"), 3), [before, after])
+    mined = mine_strata(_divide(baskets, revisions), [before, after])
 
     counts = mined.table.select(
         "items",
@@ -50,3 +46,12 @@ def update_itemsets(baskets: DataFrame, revisions: DataFrame, folder: str) -> Da
     changes = counts.join(table.latest(), "items", "left").select(*counts.columns, change.alias("change"))
     table.commit(counts.where(is_frequent).select("items", F.col("freq_after").alias("freq")))
     return changes
+
+
+def _divide(baskets: DataFrame, revisions: DataFrame) -> Strata:
+    """The baskets that stay, those that the revisions replace or withdraw, and those that they bring."""
+    winners = checkpointed(winning_revisions(revisions).select("basket_id", "withdrawn", "items"))
+    stratum = F.when(F.col("withdrawn").isNull(), UNTOUCHED).otherwise(OUTGOING).alias("stratum")
+    existing = baskets.join(winners.drop("items"), "basket_id", "left").select("items", stratum)
+    incoming = winners.where(~F.col("withdrawn")).select("items", F.lit(INCOMING))
+    return Strata.of(checkpointed(existing.union(incoming)), F.col("stratum"), 3)

@@ -3,6 +3,7 @@
 All leaves are tried at once, so the number of passes grows with the depth of the tree, not with its leaves.
 """
 
+import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -51,20 +52,33 @@ def _first_split(leaf: Means) -> Means:
     return halves
 
 
-def _grow(vectors: WeightedVectors, k: int, passes: int) -> tuple[Tree, dict[str, Means]]:
-    """The tree, and the totals of the vectors under each of its nodes."""
+def _try_splits(
+    vectors: WeightedVectors, tree: Tree, leaves: dict[str, Means], passes: int
+) -> tuple[Tree, dict[str, Means]]:
+    """Run 2-means within all given leaves at once: the tree with those splits, and each leaf's two halves."""
+    halves = {path: _first_split(totals) for path, totals in leaves.items()}
+    for _ in range(passes):
+        trial = Tree(tree.splits | halves)
+        found = vectors.tally(trial.route, len(trial.leaves))
+        halves = {path: found.take([trial.leaves.index(path + branch) for branch in "01"]) for path in leaves}
+    return trial, halves
+
+
+def _grow(vectors: WeightedVectors, k: int, passes: int) -> tuple[Tree, Means]:
+    """The tree, and the totals of the vectors in each of its leaves."""
     tree = Tree({})
     totals = {"": vectors.tally(tree.route, 1)}
-    while len(tree.leaves) < k and (mixed := [path for path in tree.leaves if _cost(totals[path]) > 0]):
-        halves = {path: _first_split(totals[path]) for path in mixed}
-        for _ in range(passes):
-            trial = Tree(tree.splits | halves)
-            found = vectors.tally(trial.route, len(trial.leaves))
-            halves = {path: found.take([trial.leaves.index(path + branch) for branch in "01"]) for path in mixed}
-        chosen = sorted(mixed, key=lambda path: _cost(halves[path]) - _cost(totals[path]))[: k - len(tree.leaves)]
+    while len(tree.leaves) < k:
+        mixed = {path: totals[path] for path in tree.leaves if _cost(totals[path]) > 0}
+        if not mixed:
+            break
+        trial, halves = _try_splits(vectors, tree, mixed, passes)
+        gains = {path: _cost(totals[path]) - _cost(halves[path]) for path in mixed}
+        chosen = heapq.nlargest(k - len(tree.leaves), gains, key=gains.get)
         tree = Tree(tree.splits | {path: trial.splits[path] for path in chosen})
         totals |= {f"{path}{branch}": halves[path].take([branch]) for path in chosen for branch in (0, 1)}
-    return tree, totals
+    leaves = [totals[path] for path in tree.leaves]
+    return tree, Means(np.vstack([leaf.sums for leaf in leaves]), np.hstack([leaf.counts for leaf in leaves]))
 
 
 def bisecting_kmeans(baskets: DataFrame, listed: Sequence, k: int, passes: int = PASSES_PER_LEVEL) -> DataFrame:
@@ -76,8 +90,6 @@ def bisecting_kmeans(baskets: DataFrame, listed: Sequence, k: int, passes: int =
     check_at_least("k", k, 1)
     check_at_least("passes", passes, 1)
     with WeightedVectors.of(baskets, listed).kept() as vectors:
-        tree, totals = _grow(vectors, k, passes)
-    leaves = [totals[path] for path in tree.leaves]
-    means = Means(np.vstack([leaf.sums for leaf in leaves]), np.hstack([leaf.counts for leaf in leaves]))
-    placed = label(baskets, listed, means, tree.route)
-    return placed.withColumn("cluster", F.get(F.lit(tree.leaves), "cluster")).withColumnRenamed("cluster", "leaf_path")
+        tree, means = _grow(vectors, k, passes)
+    placed = label(baskets, listed, means, tree.route).withColumnRenamed("cluster", "leaf_path")
+    return placed.withColumn("leaf_path", F.get(F.lit(tree.leaves), "leaf_path"))

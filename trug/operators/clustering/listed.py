@@ -95,9 +95,7 @@ def best_seed(runs: dict[int, Classes]) -> int:
     return min(seed for seed, cost in costs.items() if cost <= min(costs.values()) * (1 + SAME_COST))
 
 
-def kmedoids(
-    spark: SparkSession, overlaps: Overlaps, k: int, seed: int, max_passes: int = MAX_PASSES
-) -> DataFrame:
+def kmedoids(spark: SparkSession, overlaps: Overlaps, k: int, seed: int, max_passes: int = MAX_PASSES) -> DataFrame:
     """Cluster around centres that stay listed points: ``point``, ``cluster``, ``centre`` and ``dist2`` to it.
 
     A centre moves to the member with the least summed squared distance to its cluster, the earliest listed

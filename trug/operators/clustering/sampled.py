@@ -15,7 +15,6 @@ from trug.arguments import check_at_least
 from trug.functions.arrays import to_matrix, unpack
 from trug.operators.clustering.baskets import WeightedVectors, group_totals, nearest_of
 from trug.operators.clustering.lloyd import Means, last_pass
-from trug.operators.summaries import fetch
 
 SAMPLE_SIZE = 10_000
 STARTS = 8
@@ -46,6 +45,7 @@ def sampled_centres(
     width = len(listed)
 
     def refine(start: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
+        # Rows arrive in any order; sorting them makes the random draws repeatable.
         words = to_matrix(sample["bits"].combine_chunks())
         order = np.lexsort(words.T)
         vectors, weights = unpack(words[order], width).astype(float), sample["weight"].to_numpy()[order]
@@ -61,11 +61,12 @@ def sampled_centres(
         return pa.table({"start": pa.array(start), "cost": [cost], "centres": centres})
 
     sample = baskets.sample(fraction=min(1.0, sample_size / max(baskets.count(), 1)), seed=seed)
-    copies = WeightedVectors.of(sample, listed).merged().rows.withColumn(
-        "start", F.explode(F.sequence(F.lit(1), F.lit(STARTS)))
+    distinct = WeightedVectors.of(sample, listed).merged().rows
+    fits = (
+        distinct.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(STARTS))))
+        .repartitionById(STARTS, "start")
+        .groupBy("start")
+        .applyInArrow(refine, "start int, cost double, centres array<array<double>>")
     )
-    fits = copies.repartition(STARTS, "start").groupBy("start").applyInArrow(
-        refine, "start int, cost double, centres array<array<double>>"
-    )
-    best = min(fetch(fits, STARTS, "starts").to_pylist(), key=lambda fit: (fit["cost"], fit["start"]), default=None)
+    best = fits.orderBy("cost", "start").first()
     return on_grid(np.array(best["centres"]) if best else np.empty((0, width)))

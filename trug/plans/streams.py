@@ -1,9 +1,7 @@
 """The streaming jobs, each run over a whole table that is delivered in parts with a restart in between."""
 
 from datetime import timedelta
-from itertools import compress
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +73,7 @@ def stream_nearest_centroid(spark: SparkSession, sf_dir: str) -> DataFrame:
     states, zones = flora.states(spark, sf_dir), flora.zones(spark, sf_dir)
     means = holder_means(flora.baskets(spark, sf_dir), states, list(zones.values()))
     folder = new_folder(spark, "nearest-zone")
-    model = CentreModel(list(compress(zones, means.counts)), states, means.take(np.flatnonzero(means.counts)))
-    model.save(spark, f"{folder}/centres.json")
+    CentreModel(list(zones), states, means).without_empty().save(spark, f"{folder}/centres.json")
     job = NearestCentre(spark, folder, CentreModel.load(spark, f"{folder}/centres.json"))
     assigned = replay(flora.revisions(spark, sf_dir).drop("name"), "received_at", job)
     return assigned.withColumnRenamed("centre", "zone_name")

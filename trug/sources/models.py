@@ -36,6 +36,11 @@ class CentreModel:
     dimensions: Sequence
     means: Means
 
+    def without_empty(self) -> "CentreModel":
+        """The model less the centres that are the mean of no baskets."""
+        kept = np.flatnonzero(self.means.counts)
+        return CentreModel([self.names[number] for number in kept], self.dimensions, self.means.take(kept))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model as a JSON file."""
         numbers = {"sums": self.means.sums.tolist(), "counts": self.means.counts.tolist()}
