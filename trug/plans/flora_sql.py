@@ -57,6 +57,15 @@ def rules(baskets: str, support: float, confidence: float, part: str = "0") -> s
     rules AS (SELECT * FROM splits WHERE freq_both >= freq_antecedent * {confidence})"""
 
 
+def recommendations(baskets: str) -> str:
+    """A subquery: the three best consequents of the ``rules`` for each basket ``id``, with their best rules."""
+    return f"""
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY confidence DESC, item)::INT AS rank
+    FROM (SELECT id, consequent[1] AS item, confidence, antecedent FROM ({baskets}) AS basket JOIN rules ON {APPLIES}
+          QUALIFY row_number() OVER (PARTITION BY id, item ORDER BY confidence DESC, len(antecedent), antecedent) = 1)
+    QUALIFY rank <= 3"""
+
+
 def state_pairs(baskets: str) -> str:
     """Define the vectors' ``ones(state_code, plant)``, their ``sizes``, and all ordered ``pairs`` of states."""
     return f"""

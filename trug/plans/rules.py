@@ -80,6 +80,13 @@ def site_plant_rules(spark: SparkSession, sf_dir: str, support: float = 0.05) ->
     return rules.mine_rules(baskets, support, CONFIDENCE).select(*SIDES, *SCORES)
 
 
+def overlooked_plants(spark: SparkSession, sf_dir: str, support: float = 0.05, n: int = 3) -> DataFrame:
+    """For every site, the plants most likely to grow there unrecorded, with the rule behind each."""
+    baskets = gather_baskets(flora.sites(spark, sf_dir).select("id"), flora.site_records(spark, sf_dir), support)
+    suggested = rule_matcher(rules.mine_rules(baskets, support, CONFIDENCE)).recommend(baskets, n)
+    return suggested.selectExpr("id AS site_id", "rank", "consequent[0] AS plant", "confidence", "antecedent")
+
+
 def plant_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Plants grouped by chains of mutual rules between them at sites, rare plants included."""
     return communities(flora.site_records(spark, sf_dir), CONFIDENCE).withColumnRenamed("item", "plant")

@@ -1,6 +1,15 @@
 """The results of :mod:`trug.plans.rules` in DuckDB's SQL."""
 
-from trug.plans.flora_sql import APPLIES, NEWER_BASKETS, OLDER_BASKETS, RANGES, SITE_BASKETS, rules, state_pairs
+from trug.plans.flora_sql import (
+    APPLIES,
+    NEWER_BASKETS,
+    OLDER_BASKETS,
+    RANGES,
+    SITE_BASKETS,
+    recommendations,
+    rules,
+    state_pairs,
+)
 
 _STATE_RULES = rules(NEWER_BASKETS, 0.1, 0.3)
 
@@ -55,6 +64,9 @@ ZONE_RULES = f"""{rules(_ZONE_BASKETS, 0.05, 0.3)}
 SITE_PLANT_RULES = f"""{rules(SITE_BASKETS, 0.05, 0.3)}
     SELECT antecedent, consequent, freq_both, confidence, interest FROM rules"""
 
+OVERLOOKED_PLANTS = f"""{rules(SITE_BASKETS, 0.05, 0.3)}
+    SELECT id AS site_id, rank, item AS plant, confidence, antecedent FROM ({recommendations(SITE_BASKETS)})"""
+
 PLANT_COMMUNITIES = """
     WITH RECURSIVE
     cells AS (SELECT site_id, plant, count(*) OVER (PARTITION BY plant) AS freq
@@ -72,14 +84,8 @@ RULE_PREDICTIONS = f"""{_STATE_RULES}
     SELECT id AS basket_id, list_sort(list_distinct(list(consequent[1]))) AS predicted
     FROM baskets AS basket LEFT JOIN rules ON {APPLIES} GROUP BY id"""
 
-RULE_RECOMMENDATIONS = f"""{_STATE_RULES},
-    best AS (SELECT id AS probe_id, consequent[1] AS state_code, confidence, antecedent
-             FROM ({RANGES}) AS basket JOIN rules ON {APPLIES}
-             QUALIFY row_number() OVER (PARTITION BY id, consequent
-                                        ORDER BY confidence DESC, len(antecedent), antecedent) = 1)
-    SELECT probe_id, row_number() OVER (PARTITION BY probe_id ORDER BY confidence DESC, state_code)::INT AS rank,
-           state_code, confidence, antecedent
-    FROM best QUALIFY rank <= 3"""
+RULE_RECOMMENDATIONS = f"""{_STATE_RULES}
+    SELECT id AS probe_id, rank, item AS state_code, confidence, antecedent FROM ({recommendations(RANGES)})"""
 
 _BOTH_EDITIONS = f"""
     SELECT 'older' AS edition, id, items FROM ({OLDER_BASKETS})

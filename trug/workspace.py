@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +15,16 @@ def shared_root(spark: SparkSession) -> str:
     Only a session on a single machine may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="trug-")
-    if context.getCheckpointDir() is None:
+    root = root.rstrip("/")
+    if in_use is None or urlparse(root).path not in in_use:
         context.setCheckpointDir(root)
-    return root.rstrip("/")
+    return root
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
