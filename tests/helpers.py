@@ -1,8 +1,6 @@
 """Reading tables without Spark, and comparing results."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -37,19 +35,6 @@ def basket_frame(spark: SparkSession, baskets: list, partitions: int = 3) -> Dat
     return local_frame(spark, enumerate(baskets), "id bigint, items array<string>").coalesce(partitions)
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def text_of(folder: Path) -> str:
     """The text files of a folder, joined in name order."""
     return b"".join(path.read_bytes() for path in sorted(folder.rglob("part-*"))).decode()

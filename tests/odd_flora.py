@@ -114,6 +114,7 @@ class _Maker:
         }
 
 
+# Made up for the tests; the last four are deliberately corrupted or mislabelled.
 UPLOADS = [
     ("utf-8", b"a,vel\r\nb,dor,\n\nc\rd,kes"),
     (None, "\ufeff\ufeffé,vel\n\u2028,\x85\n".encode()),

@@ -8,11 +8,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, settings, tuples
+from tests.helpers import assert_same_rows, tuples
 from trug.operators import skew
 from trug.operators.components import connected_components
 from trug.operators.mining import communities
 from trug.operators.summaries import local_frame
+from trug.workspace import session_settings
 
 RECORDS = "id bigint, item string"
 
@@ -29,7 +30,7 @@ def groups_of(edges: list[tuple]) -> dict:
 def test_long_chains_and_hubs_are_joined_across_partitions(spark):
     nodes = random.Random(5).sample(range(-(2**40), 2**40), 900)
     edges = [*zip(nodes[:599], nodes[1:600]), *[(nodes[600], node) for node in nodes[601:898]], tuple(nodes[898:])]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         found = connected_components(local_frame(spark, sorted(edges * 2), "a bigint, b bigint"))
     assert_same_rows(found, [(node, min(group)) for node, group in groups_of(edges).items()])
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, read, run_sql, settings, text_of, tuples
+from tests.helpers import assert_same_rows, read, run_sql, text_of, tuples
 from trug import cli
 from trug.jobs import analysis, classes, ingest, reports, revisions, vectors
 from trug.operators.mining.itemsets import frequent_itemsets
@@ -19,6 +19,7 @@ from trug.sources.basket_files import read_numbered_baskets
 from trug.sources.models import BasketStore, VectorStore, load_rules, save_rules
 from trug.sources.store import read_settings
 from trug.sources.tables import read_table
+from trug.workspace import session_settings
 
 LINES = "p0,a,b\np1,b,a,c\np2,a,b,c\np3,c,b\np4,c,d,e\np5,d,e\np6,e,d,z\np7\n"
 POINTS = [*"abcde"]
@@ -138,7 +139,7 @@ def test_undecodable_uploads_are_quarantined_with_their_bytes(spark, odd_tables,
 
 
 def test_compiled_files_read_back_with_the_same_numbers(spark, odd_tables, out):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         compiled = ingest.compile_basket_files(flora.sightings(spark, odd_tables), "name", "item", str(out))
     again = read_numbered_baskets(spark, str(out / "files")).select("id", "name", F.concat_ws(",", "name", "items"))
     pairs = read(odd_tables, "sightings", "plant", "state_code")

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, settings, tuples
+from tests.helpers import assert_same_rows, tuples
 from trug.operators.ordering import first_rows, in_arrival_order, with_offset, with_position
 from trug.operators.sketches import common_values, estimate_distances
 from trug.operators.skew import spread_join
 from trug.operators.summaries import fetch, fetch_if_small
 from trug.plans.catalogue import QUERIES
+from trug.workspace import session_settings
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -27,7 +28,7 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, hot_key, how):
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id") % 5000)
     rows = spark.range(120_000).withColumn("key", key)
     lookup = spark.range(4000).selectExpr("id AS key", "-id AS value")
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         joined, plain = spread_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how)
         digests = [tuples(side.agg(F.count("*"), F.bit_xor(F.xxhash64(*plain.columns)))) for side in (joined, plain)]
         loads = [count for _, count in tuples(joined.groupBy(F.spark_partition_id()).count())]
@@ -37,7 +38,7 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, hot_key, how):
 
 def test_positions_and_offsets_run_on_across_partitions(spark):
     rows = spark.range(1000).select((999 - F.col("id")).alias("key"), F.lit(3).alias("size"))
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         numbered, count = with_position(rows, ["key"], "position")
         assert count == 1000 and numbered.rdd.getNumPartitions() == 8
         assert tuples(numbered) == [(key, key, 3) for key in range(1000)]
@@ -67,7 +68,7 @@ def test_baskets_are_labelled_without_a_shuffle(spark, sample_tables, capsys, na
     "name", ["centroid_distances", "site_silhouette", "range_neighbours", "approx_state_distances", "vector_dimensions"]
 )
 def test_no_plan_has_a_product_or_a_single_partition(spark, sample_tables, capsys, name):
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         plan = plan_of(QUERIES[name](spark, sample_tables), capsys)
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
 

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, settings, text_of, tuples
+from tests.helpers import assert_same_rows, text_of, tuples
 from trug import workspace
 from trug.operators.summaries import local_frame
 from trug.sources import store
 from trug.sources.basket_files import read_baskets, read_first_baskets, read_numbered_baskets, restore_files
+from trug.workspace import session_settings
 
 ARCHIVE = "file_name string, byte_offset bigint, line_text string"
 
@@ -29,7 +30,8 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, split_bytes
         lines += own
     (tmp_path / "empty").touch()
     (tmp_path / "z.gz").write_bytes(gzip.compress(b"packed,x\r\n"))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1}):
+    splitting = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1}
+    with session_settings(spark, splitting):
         assert_same_rows(read_numbered_baskets(spark, str(tmp_path)), numbered([*lines, "packed,x"]))
         assert_same_rows(read_first_baskets(spark, str(tmp_path), 200), numbered(lines[:200]))
 
@@ -48,7 +50,7 @@ def test_archived_lines_become_one_file_per_name(spark, tmp_path):
 def test_a_long_file_is_restored_in_ordered_parts(spark, tmp_path):
     lines = [f"\ufeffname {number},x" for number in range(300)]
     archive = local_frame(spark, [("long", 20 * number, line) for number, line in enumerate(lines)][::-1], ARCHIVE)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         restore_files(archive, str(tmp_path / "files"), segment_bytes=100)
     assert len(list(tmp_path.rglob("part-*"))) > 4
     assert_same_rows(read_numbered_baskets(spark, str(tmp_path / "files")), numbered(lines))

@@ -27,6 +27,7 @@ from trug.streaming.job import ON_DISK_STATE, StreamJob
 from trug.streaming.replay import replay
 from trug.streaming.rules import PairRules, RuleScoring
 from trug.streaming.support import MonthlySupport, RevisedSupport
+from trug.workspace import SHUFFLE_SETTING, session_settings
 
 MODEL = CentreModel(["x", "y", "z"], LISTED, centres_at(REGIONS, LISTED))
 MONTH = timedelta(days=30)
@@ -44,6 +45,12 @@ JOBS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(spark):
+    with session_settings(spark, {SHUFFLE_SETTING: 3}):
+        yield
+
+
 def deliver(rows: DataFrame, inbox: Path) -> DataFrame:
     """Add rows to the inbox, and return it as a stream."""
     rows.write.mode("append").parquet(str(inbox))

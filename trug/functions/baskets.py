@@ -45,11 +45,6 @@ def smallest_subsets(items: Column | str) -> Column:
     return F.concat(F.array(F.array()), F.transform(items, lambda item: F.array(item)))
 
 
-def holds_all(items: Column | str, wanted: Column | str) -> Column:
-    """Whether ``items`` contains every element of ``wanted``."""
-    return F.size(F.array_except(wanted, items)) == 0
-
-
 def items_after(items: str, place: str) -> Column:
     """The elements of ``items`` behind the zero-based ``place``."""
     return F.slice(items, F.col(place) + 2, TO_THE_END)

@@ -4,6 +4,7 @@ A tie goes to the lowest cluster, and an empty cluster keeps its centre. For 0/1
 integer sums over a member count, so results are exact and do not depend on how the data is partitioned.
 """
 
+import logging
 import math
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
@@ -17,6 +18,8 @@ import pyarrow as pa
 
 from trug.arguments import check_at_least
 
+logger = logging.getLogger(__name__)
+
 # Floating-point distances that differ by less than this, relatively, are compared again as integers.
 CLOSE_CALL = 1e-12
 PLACEMENT = "cluster int, dist2 double"
@@ -68,6 +71,7 @@ def passes(start: C | Pass[C], tally: Callable[[C], C], max_passes: int) -> Iter
     while not last.converged and last.number < max_passes:
         members = tally(last.centres)
         last = Pass(last.number + 1, last.centres, members, members.repeats(last.members))
+        logger.debug("pass %d of at most %d; converged: %s", last.number, max_passes, last.converged)
         yield last
 
 

@@ -4,6 +4,7 @@ While k times the dimensions is small enough to send to every task, a pass is on
 points. Beyond that the centres stay a table, and a pass is two joins. Both ways give the same result.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,8 @@ from trug.operators.ordering import with_number
 from trug.operators.summaries import cached, fetch, sum_over_batches
 from trug.workspace import checkpointed
 
+logger = logging.getLogger(__name__)
+
 MAX_PASSES = 20
 # The most coordinates, over all centres, that are sent to every task.
 MAX_COORDINATES = 8_000_000
@@ -42,6 +45,7 @@ def kmeans(vectors: SparseVectors, k: int, seed: int, max_passes: int = MAX_PASS
     cells = vectors.cells_with_items(dimensions).select("id", F.col("number").alias("item"))
     if k * width <= MAX_COORDINATES:
         return _with_sent_centres(attach_items(points, cells), width, seeds, k, max_passes)
+    logger.info("%d centres with %d dimensions are too large to send to every task; joining them instead", k, width)
     with SparseVectors.from_cells(points, cells).kept() as numbered:
         return _with_joined_centres(numbered, seeds, k, max_passes)
 
@@ -76,6 +80,7 @@ class _SentCentres:
 
     @classmethod
     def of(cls, means: Means) -> "_SentCentres":
+        """Lay ``means`` out for looking up by dimension."""
         return cls(means.sums.T.astype(np.min_scalar_type(means.counts.max()), order="C"), means.ruler)
 
     def dots(self, lists: pa.Array) -> np.ndarray:

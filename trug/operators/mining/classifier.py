@@ -21,9 +21,7 @@ def _assured_confidence() -> Column:
     return (hits + z**2 / 2 - spread) / (trials + z**2)
 
 
-def learn_class_rules(
-    baskets: DataFrame, label: str, support: float = 0.05, max_antecedent: int = 3
-) -> DataFrame:
+def learn_class_rules(baskets: DataFrame, label: str, support: float, max_antecedent: int = 3) -> DataFrame:
     """Rules from item sets to a ``label``, learned from the baskets that have one.
 
     Antecedents are the sets held by ``support`` of a label's baskets, so rare labels get rules too, and the

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trug.arguments import check_at_least, check_share
+from trug.functions.baskets import distinct_items
 from trug.operators.mining.itemsets import frequent_itemsets, mine_strata
 from trug.operators.mining.matching import rule_matcher
 from trug.operators.mining.rules import association_rules, rule_counts
@@ -20,9 +21,12 @@ def threshold_sweep(baskets: DataFrame, supports: Sequence[float], confidences:
     """
     for support in supports:
         check_share("support", support)
+    for confidence in confidences:
+        check_share("confidence", confidence)
     mined = frequent_itemsets(baskets, min(supports))
     rules = association_rules(mined, min(confidences)).select(F.col("freq_both").alias("freq"), "confidence")
-    found = mined.table.select("freq", F.size("items").alias("size")).unionByName(rules, True)
+    # One table of both: an itemset's row has no confidence, and a rule's row no size.
+    found = mined.table.select("freq", F.size("items").alias("size")).unionByName(rules, allowMissingColumns=True)
 
     def outcome(support: float, confidence: float) -> Column:
         frequent = F.col("freq") >= min_count(support, mined.baskets)
@@ -107,7 +111,7 @@ def prediction_accuracy(baskets: DataFrame, rules: DataFrame, items: DataFrame)
     neither. A rule predicts its consequent whether or not the basket has it.
     """
     scored = rule_matcher(rules, only_new=False).predict(baskets.select("items"))
-    held = F.coalesce(F.array_distinct("items"), F.array())
+    held = distinct_items("items")
     lists = F.array("predicted", held, F.array_intersect(held, "predicted"))
     tally = (
         scored.select(F.posexplode(lists).alias("list", "members"))

@@ -1,5 +1,6 @@
 """Frequent itemsets: the sets of items that at least a given share of all baskets hold."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from trug.operators.skew import spread_join
 from trug.operators.summaries import fetch_if_small
 from trug.workspace import checkpointed
 
+logger = logging.getLogger(__name__)
+
 # Every candidate carries one count per stratum. More groups than this are mined by joins.
 MAX_STRATA = 32
 
@@ -55,6 +58,7 @@ def mine_strata(strata: Strata, thresholds: Sequence[Threshold], max_size: int |
         if table is not None:
             return StratifiedItemsets(table, census.sizes)
 
+    logger.warning("too many items or candidates to count in place; a higher support would be much faster")
     if strata.count == 1 and not strata.weighted and max_size is None:
         least = min(threshold.min_count(census.sizes) for threshold in thresholds)
         table = search_by_fp_growth(strata.rows, least, census.sizes[0])

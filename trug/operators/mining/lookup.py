@@ -1,5 +1,6 @@
 """Exact counts of requested itemsets, frequent or not."""
 
+import logging
 from itertools import islice
 
 import numpy as np
@@ -19,6 +20,8 @@ from trug.operators.skew import cogroup_in_tiles, spread_join
 from trug.operators.summaries import fetch_if_small
 from trug.workspace import checkpointed
 
+logger = logging.getLogger(__name__)
+
 # More distinct requests than this are shuffled to their baskets instead of being sent to every task.
 MAX_SENT_REQUESTS = 200_000
 BASKETS_PER_TILE = 250_000
@@ -34,6 +37,7 @@ def look_up_support(baskets: DataFrame, requests: DataFrame) -> DataFrame:
     strata, itemsets = Strata.of(baskets), keyed.select("items").distinct()
     counted = _count_in_place(strata, itemsets)
     if counted is None:
+        logger.info("too many requests or items to send to every task; shuffling them to their baskets")
         counted = _count_by_rarest_item(strata, itemsets)
     answered = spread_join(keyed, counted, ["items"], "left").drop("items").fillna(0, "freq")
     return answered.withColumn("support", share("freq", baskets.count()))

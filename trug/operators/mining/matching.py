@@ -4,6 +4,7 @@ Rules are tested on item bitmaps, for 64 baskets at a time. Few rules are sent t
 shuffled to the baskets that hold their first item.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from typing import Protocol
 
@@ -22,6 +23,8 @@ from trug.operators.skew import cogroup_in_tiles, spread_join
 from trug.operators.summaries import fetch_if_small
 from trug.workspace import checkpointed
 
+logger = logging.getLogger(__name__)
+
 MAX_SENT_RULES = 200_000
 BASKETS_PER_TILE = 50_000
 RULES_PER_TILE = 50_000
@@ -48,6 +51,7 @@ def rule_matcher(rules: DataFrame, score: str = "confidence", only_new: bool = T
     best_first = [F.desc(score), F.asc("consequent"), F.size("antecedent").asc(), F.asc("antecedent")]
     few = fetch_if_small(rules, MAX_SENT_RULES)
     if few is None:
+        logger.info("over %d rules; shuffling them to their baskets", MAX_SENT_RULES)
         return _ShuffledRules(with_position(rules, best_first, "_rule")[0], only_new)
     local = rules.sparkSession.createDataFrame(few, rules.schema)
     return _SentRules(local.coalesce(1).sortWithinPartitions(*best_first).toArrow(), rules.schema, only_new)

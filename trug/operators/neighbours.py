@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trug.functions.arrays import word_count
 from trug.functions.bits import bits_of_items, single_bit, words_of
 from trug.operators.skew import spread_join
-from trug.workspace import checkpointed, shuffle_partitions
+from trug.workspace import checkpointed
 
 UNCHANGED = -1
 
@@ -32,8 +32,8 @@ def count_neighbours(baskets: DataFrame, listed: Sequence[str]) -> DataFrame:
     at_home = F.col("flip") == UNCHANGED
     visiting = F.when(at_home, 0).otherwise(F.col("copies"))
     visits = (
-        # The visits far outnumber the vectors, so spread these over all tasks however few they are.
-        distinct.repartition(shuffle_partitions(baskets))
+        # The visits far outnumber the vectors, so spread these over all cores however few they are.
+        distinct.repartition(baskets.sparkSession.sparkContext.defaultParallelism)
         .withColumn("flip", F.explode(F.sequence(F.lit(UNCHANGED), F.lit(width - 1))))
         .withColumns(flipped)
         .withColumn("met", F.sum(visiting).over(Window.partitionBy(*words)) - visiting)

@@ -11,7 +11,9 @@ from trug.operators.summaries import fetch
 from trug.workspace import shuffle_partitions, written
 
 BUCKETS = 4096
+# Hot buckets are cut into parts of which this many make a task's even share. A bucket is hot from HOT_PARTS parts.
 PARTS_PER_TASK = 16
+HOT_PARTS = 4
 # A bucket with fewer rows than this is no burden on a task, whatever its share.
 MIN_HOT_ROWS = 20_000
 SALT = "_salt"
@@ -34,7 +36,7 @@ class Spread:
         counted = fetch(rows.groupBy(_bucket(keys).alias("bucket")).count(), BUCKETS, "buckets").to_pydict()
         sizes = dict(zip(counted["bucket"], counted["count"]))
         part = sum(sizes.values()) / min(PARTS_PER_TASK * shuffle_partitions(rows), BUCKETS)
-        hot = {bucket: size for bucket, size in sizes.items() if size > max(4 * part, MIN_HOT_ROWS)}
+        hot = {bucket: size for bucket, size in sizes.items() if size > max(HOT_PARTS * part, MIN_HOT_ROWS)}
         return cls(tuple(keys), {bucket: math.ceil(size / part) for bucket, size in hot.items()})
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:

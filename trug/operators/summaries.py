@@ -1,6 +1,6 @@
 """Moving small summaries, such as centres or candidate counts, between Spark and the calling program.
 
-Rows of a table leave Spark only through this module, and only under a stated bound.
+Rows leave Spark only under a stated bound, so that no growth of the data can flood the caller.
 """
 
 from collections.abc import Callable, Iterable, Iterator

@@ -6,6 +6,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark drop a checkpoint once nothing uses it; long iterations make many.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -6,6 +6,7 @@ checkpoints, this needs a file system that renames atomically, and one writer pe
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 SETTINGS_FILE = "_settings.json"
 SNAPSHOT_EVERY = 16
 
@@ -58,6 +61,7 @@ def ensure_table(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     Anything else at that path, such as what another writer left half done, is refused.
     """
     if exists(spark, f"{path}/_SUCCESS"):
+        logger.info("keeping the finished table %s", path)
         return spark.read.parquet(path)
     check_unused(spark, path)
     return write_table(build(), path)

@@ -6,13 +6,14 @@ version with the batch's number and build only on earlier versions, which makes
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trug.workspace import session_settings
+
 ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,7 +44,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _unless_set(self.spark, ON_DISK_STATE if self.large_state else {}):
+        defaults = ON_DISK_STATE if self.large_state else {}
+        with session_settings(self.spark, {key: self.spark.conf.get(key, value) for key, value in defaults.items()}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -51,19 +53,6 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, the settings on which the session is silent."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def drop_redelivered(stream: DataFrame, key: str) -> DataFrame:
     """Keep one row per integer ``key``, however late its copies come; so there is no watermark.
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 
 from trug.operators.ordering import in_arrival_order
 from trug.streaming.job import StreamJob
-from trug.workspace import new_folder
+from trug.workspace import SHUFFLE_SETTING, new_folder, session_settings, shuffle_partitions
 
 DELIVERIES = 2
+MIN_PARTITIONS = 4
+ROWS_PER_PARTITION = 30_000
 
 
 def replay(table: DataFrame, arrival: str, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
@@ -15,8 +17,13 @@ def replay(table: DataFrame, arrival: str, job: StreamJob, deliveries: int = DEL
     Each delivery is a set of files in an inbox that the job reads as a stream with the table's schema. The
     job stops after every delivery and resumes from its checkpoint for the next.
     """
-    inbox = new_folder(table.sparkSession, "inbox")
+    spark = table.sparkSession
+    inbox = new_folder(spark, "inbox")
+    # Spark never merges the partitions of a stream's state, so a small table gets fewer than the session's.
+    partitions = min(shuffle_partitions(table), max(MIN_PARTITIONS, table.count() // ROWS_PER_PARTITION))
     for delivery in in_arrival_order(table, arrival, deliveries):
         delivery.write.mode("append").parquet(inbox)
-        job.catch_up(table.sparkSession.readStream.schema(table.schema).parquet(inbox))
+        with session_settings(spark, {SHUFFLE_SETTING: partitions}):
+            query = job.start(spark.readStream.schema(table.schema).parquet(inbox), availableNow=True)
+        query.awaitTermination()
     return job.result()

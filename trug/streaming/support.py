@@ -8,10 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from trug.functions.baskets import distinct_items
 from trug.functions.measures import share
-from trug.operators.summaries import cached
 from trug.sources.models import BasketStore
 from trug.sources.store import VersionedTable, upsert_table
 from trug.streaming.job import StreamJob
+from trug.workspace import written
 
 SECONDS_PER_DAY = 86_400
 
@@ -77,14 +77,15 @@ class MonthlySupport(StreamJob):
         self._late.commit(records.where(too_late), batch)
         day = F.date_from_unix_date(F.floor(F.unix_seconds("seen_at") / SECONDS_PER_DAY).cast("int"))
         timely = records.where(~too_late).withColumn("month", F.trunc(day, "month"))
-        with cached(timely.groupBy("month", "name").agg(F.collect_set("item").alias("items"))) as seen:
-            self._baskets.merge(self._changed_baskets(seen, batch), batch)
+        seen = timely.groupBy("month", "name").agg(F.collect_set("item").alias("items"))
+        self._baskets.merge(self._changed_baskets(seen, batch), batch)
         self._figures.commit(self._updated_figures(batch), batch)
 
     def _changed_baskets(self, seen: DataFrame, batch: int) -> DataFrame:
         """The baskets that grew, with all their ``items`` and those ``gained``; only their months are read."""
         if batch == 0:
             return seen.withColumn("gained", _and_basket(F.col("items")))
+        seen = written(seen)
         first, last = seen.agg(F.min("month"), F.max("month")).first()
         named = self._baskets.read(batch - 1, keys=seen.select("month", "name"))
         stored = named.where(F.col("month").between(first, last))

@@ -1,12 +1,15 @@
-"""The shared folder in which jobs keep checkpoints and intermediate files."""
+"""What jobs take from their session: the shared folder for checkpoints and intermediate files, and settings."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,4 +50,20 @@ def written(frame: DataFrame) -> DataFrame:
 
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(frame.sparkSession.conf.get(SHUFFLE_SETTING))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, changed: dict[str, str | int | bool]) -> Iterator[None]:
+    """Change settings for the length of a block. A streaming query started in the block keeps them."""
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
