@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trug.operators.clustering import baskets as basket_clustering
-from trug.operators.clustering.sampled import sampled_centres
+from trug.operators.clustering.sampled import draw_sample, sampled_centres
 from trug.operators.clustering.sparse import SparseVectors, distances_to_own_mean
 from trug.operators.gathering import attach_items, gather_baskets
 from trug.operators.mining.classifier import MIN_EXAMPLES, classify, learn_class_rules
 from trug.operators.summaries import fetch
 from trug.sources.models import CentreModel
 from trug.sources.store import write_table
+from trug.workspace import checkpointed
 
 MODEL_DIMENSIONS = 256
 CLASS_SUPPORT = 0.05
 
 
-def _projected(vectors: SparseVectors, dimensions: list) -> DataFrame:
-    return attach_items(vectors.points.select("id"), vectors.cells.where(F.col("item").isin(dimensions)))
+def _projected(points: DataFrame, cells: DataFrame, dimensions: list) -> DataFrame:
+    return attach_items(points.select("id"), cells.where(F.col("item").isin(dimensions)))
 
 
 def fit_cluster_model(
@@ -25,13 +26,15 @@ def fit_cluster_model(
 ) -> CentreModel:
     """Learn at most ``k`` centres and save them, with their dimensions, as the file ``output``.
 
-    The model knows only the commonest ``dimensions``: in a rare one all means lie near zero, so it hardly
-    bears on which centre is nearest. The model's size is thus fixed, whatever the data.
+    The model is learned from a sample of the points, and knows only their commonest ``dimensions``: in a rare
+    one all means lie near zero, so it hardly bears on which centre is nearest. Its size is thus fixed.
     """
-    holders = vectors.cells_with_points(vectors.points.select("id")).groupBy("item").count()
+    sample = checkpointed(draw_sample(vectors.points.select("id"), seed))
+    cells = checkpointed(vectors.cells.join(F.broadcast(sample), "id", "left_semi"))
+    holders = cells.groupBy("item").count()
     commonest = fetch(holders.orderBy(F.desc("count"), "item").limit(dimensions), dimensions, "dimensions")
     items = sorted(commonest["item"].to_pylist())
-    means = sampled_centres(_projected(vectors, items), items, k, seed)
+    means = sampled_centres(_projected(sample, cells, items), items, k, seed)
     model = CentreModel(range(len(means.counts)), items, means)
     model.save(vectors.points.sparkSession, output)
     return model
@@ -40,7 +43,8 @@ def fit_cluster_model(
 def apply_cluster_model(vectors: SparseVectors, path: str) -> DataFrame:
     """Label points from a saved model: ``id``, ``cluster``, and ``dist2`` to its mean over all dimensions."""
     model = CentreModel.load(vectors.points.sparkSession, path)
-    labels = basket_clustering.label(_projected(vectors, model.dimensions), model.dimensions, model.means)
+    baskets = _projected(vectors.points, vectors.cells, model.dimensions)
+    labels = basket_clustering.label(baskets, model.dimensions, model.means)
     return distances_to_own_mean(vectors, labels, len(model.names))
 
 

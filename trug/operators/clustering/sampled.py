@@ -28,6 +28,11 @@ def on_grid(coordinates: np.ndarray) -> Means:
     return Means(np.rint(coordinates * GRID).astype(np.int64), np.full(len(coordinates), GRID))
 
 
+def draw_sample(rows: DataFrame, seed: int, size: int = SAMPLE_SIZE) -> DataFrame:
+    """About ``size`` random rows, however large the table; all rows of a smaller one."""
+    return rows.sample(fraction=size / max(rows.count(), size), seed=seed)
+
+
 def _spread_out(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> Means:
     """Up to ``k`` different vectors, each drawn in proportion to its squared distance from those before."""
     chosen, gaps = [], np.full(len(vectors), vectors.shape[1] + 1.0)
@@ -60,8 +65,7 @@ def sampled_centres(
         cost = sum(fit.members.costs(fit.centres))
         return pa.table({"start": pa.array(start), "cost": [cost], "centres": centres})
 
-    sample = baskets.sample(fraction=min(1.0, sample_size / max(baskets.count(), 1)), seed=seed)
-    distinct = WeightedVectors.of(sample, listed).merged().rows
+    distinct = WeightedVectors.of(draw_sample(baskets, seed, sample_size), listed).merged().rows
     fits = (
         distinct.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(STARTS))))
         .repartitionById(STARTS, "start")
