@@ -1,6 +1,7 @@
 """Basket files, stored tables and the shared folder."""
 
 import gzip
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, text_of, tuples
 from trug import workspace
 from trug.operators.summaries import local_frame
-from trug.sources import store
+from trug.sources import basket_files, store
 from trug.sources.basket_files import read_baskets, read_first_baskets, read_numbered_baskets, restore_files
 from trug.workspace import session_settings
 
@@ -21,8 +22,9 @@ def numbered(lines: list[str]) -> list[tuple]:
     return [(number, line.split(",")[0], line.split(",")[1:]) for number, line in enumerate(lines)]
 
 
-@pytest.mark.parametrize("split_bytes", [97, 1 << 27])
-def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize(("split_bytes", "broadcast_splits"), [(97, 1000), (97, 1), (1 << 27, 1000)])
+def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, monkeypatch, split_bytes, broadcast_splits):
+    monkeypatch.setattr(basket_files, "MAX_BROADCAST_SPLITS", broadcast_splits)
     lines = []
     for name in ["a", "a b", "a!", "a+", "list-10", "list-9"]:
         own = [f"{name} {number},x,y" if number % 7 else "" for number in range(60)]
@@ -95,7 +97,7 @@ def test_versions_are_written_once_and_without_gaps(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (5,)])
 
 
-def test_upserts_survive_snapshots(spark, tmp_path, monkeypatch):
+def test_upserts_survive_snapshots_and_the_expiry_of_older_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "SNAPSHOT_EVERY", 2)
     table, expected = store.upsert_table(spark, str(tmp_path), "key"), {}
     for version in range(4):
@@ -106,6 +108,11 @@ def test_upserts_survive_snapshots(spark, tmp_path, monkeypatch):
         assert_same_rows(table.changes(version), changes)
     assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 2
 
+    for superseded in sorted(tmp_path.glob("v*"))[:2]:
+        shutil.rmtree(superseded)
+    table.merge(local_frame(spark, [("shared", 9)], "key string, value int"))
+    assert_same_rows(table.read(), (expected | {"shared": 9}).items())
+
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert workspace.new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))

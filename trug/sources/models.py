@@ -94,7 +94,7 @@ class VectorStore:
 
     def add(self, vectors: ItemVectors) -> None:
         """Set the coordinates that are 1 in ``vectors``. Unknown names become new dimensions."""
-        version = self._columns.log.version_count()
+        version = self._columns.log.next_version()
         self.append(self.news(vectors, version), version)
 
 
@@ -117,7 +117,7 @@ class BasketStore:
 
     def read(self) -> DataFrame:
         """The current baskets, with the ``revision_id`` behind each."""
-        return self._revised(self.original, self._winners.log.version_count() - 1)
+        return self._revised(self.original, self._winners.log.next_version() - 1)
 
     def changes(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The baskets that a merged batch may have changed, as they were before it and after it."""

@@ -119,10 +119,11 @@ class VersionedTable:
         self.path = path
         self._schema: StructType | None = None
 
-    def version_count(self) -> int:
-        """The number of finished versions, which is also the number of the next."""
+    def next_version(self) -> int:
+        """The number after that of the last finished version. Earlier ones may have been expired."""
         files, pattern = _locate(self.spark, f"{self.path}/v[0-9]*")
-        return len(files.globStatus(pattern) or [])
+        found = files.globStatus(pattern)  # Hadoop returns them sorted by name.
+        return int(found[len(found) - 1].getPath().getName()[1:]) + 1 if found else 0
 
     def has(self, version: int) -> bool:
         """Whether ``version`` is finished."""
@@ -130,7 +131,7 @@ class VersionedTable:
 
     def commit(self, frame: DataFrame, version: int | None = None) -> None:
         """Store ``frame`` as ``version``, by default the next. A finished version stays as it is."""
-        version = self.version_count() if version is None else version
+        version = self.next_version() if version is None else version
         if version > 0 and not self.has(version - 1):
             raise FileNotFoundError(f"{self.path} lacks the version before {version}")
         if not self.has(version):
@@ -138,7 +139,7 @@ class VersionedTable:
 
     def read(self, versions: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given versions together; by default of all."""
-        folders = [self._folder(version) for version in versions or range(self.version_count())]
+        folders = [self._folder(version) for version in versions or range(self.next_version())]
         if not folders:
             raise FileNotFoundError(f"{self.path} has no finished version")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
@@ -148,7 +149,7 @@ class VersionedTable:
 
     def latest(self) -> DataFrame:
         """The rows of the last finished version."""
-        return self.read(range(self.version_count())[-1:])
+        return self.read(range(self.next_version())[-1:])
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"
@@ -167,7 +168,7 @@ class MergedTable:
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Append ``changes``, one row per key, as ``version`` or the next. A finished version stays as it is."""
-        version = self.log.version_count() if version is None else version
+        version = self.log.next_version() if version is None else version
         rows = changes.withColumn("version", F.lit(version).cast("bigint"))
         if version > 0 and version % SNAPSHOT_EVERY == 0:
             rows = self._fold(self.log.read(range(version - SNAPSHOT_EVERY, version)).unionByName(rows))
@@ -175,7 +176,7 @@ class MergedTable:
 
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as of ``version``, by default the last; with ``keys``, only the rows that match them."""
-        version = self.log.version_count() - 1 if version is None else version
+        version = self.log.next_version() - 1 if version is None else version
         versions = range(max(version - version % SNAPSHOT_EVERY, 0), version + 1)
         rows = self.log.read(versions)
         if keys is not None:
