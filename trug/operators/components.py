@@ -15,9 +15,11 @@ from trug.operators.skew import spread_join
 from trug.workspace import checkpointed
 
 EDGE_SCHEMA = "node bigint, parent bigint"
+# The edges that a task holds in memory at once.
+HELD_EDGES = 2_000_000
 
 
-def _stars(edges: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+def stars(edges: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
     """Edges with the same connections, from each node straight to the lowest node that it can reach."""
     nodes, ends = np.unique(np.concatenate([edges["node"], edges["parent"]]), return_inverse=True)
     ends, lowest = ends.reshape(2, -1), np.arange(len(nodes))
@@ -29,9 +31,21 @@ def _stars(edges: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[below], "parent": nodes[lowest[below]]})
 
 
-def _collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if edges := list(batches):
-        yield _stars(pa.Table.from_batches(edges))
+def _collapse_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stars of edges that arrive in order of ``node``, about ``HELD_EDGES`` at a time.
+
+    The last node's edge is carried over, so that all edges of a node still meet.
+    """
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.num_rows for part in held) >= HELD_EDGES:
+            forest = stars(pa.Table.from_batches(held))
+            last = forest["node"].to_numpy() == batch["node"][-1].as_py()
+            yield forest.filter(~last)
+            held = [forest.filter(last).cast(batch.schema)]
+    if held:
+        yield stars(pa.Table.from_batches(held))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,8 +53,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(*[F.col(name).cast("bigint") for name in edges.columns]).toDF("node", "parent")
     while True:
         # Collapsing each batch before the shuffle leaves a hub with one edge per batch.
-        thinned = edges.mapInArrow(lambda batches: map(_stars, batches), EDGE_SCHEMA)
-        forest = checkpointed(thinned.repartition("node").mapInArrow(_collapse_partition, EDGE_SCHEMA))
+        thinned = edges.mapInArrow(lambda batches: map(stars, batches), EDGE_SCHEMA)
+        by_node = thinned.repartition("node").sortWithinPartitions("node")
+        forest = checkpointed(by_node.mapInArrow(_collapse_sorted, EDGE_SCHEMA))
         labels = checkpointed(
             forest.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
             .groupBy("node")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from trug.arguments import check_at_least
-from trug.operators.summaries import fetch, local_frame
+from trug.operators.summaries import constant, fetch
 from trug.workspace import checkpointed, shuffle_partitions
 
 # Output files carry a five-digit partition number, so up to here their names sort in partition order.
@@ -93,8 +93,8 @@ def _placed(frame: DataFrame, weight: Column) -> tuple[DataFrame, int]:
     place = {"_partition": F.spark_partition_id(), "_step": F.monotonically_increasing_id()}
     rows = checkpointed(frame.withColumns(place))
     summary = rows.groupBy("_partition").agg(F.min("_step").alias("first"), F.sum(weight).alias("weight"))
-    partitions = fetch(summary, MAX_PARTITIONS, "partitions").sort_by("_partition").to_pydict()
-    before = [0, *accumulate(partitions["weight"])]
-    starts = zip(partitions["_partition"], partitions["first"], before)
-    table = local_frame(frame.sparkSession, starts, "_partition int, _first bigint, _before bigint")
-    return rows.join(F.broadcast(table), "_partition").withColumn("_step", F.col("_step") - F.col("_first")), before[-1]
+    found = {partition: (first, total) for partition, first, total in summary.collect()}
+    firsts, weights = zip(*[found.get(partition, (0, 0)) for partition in range(max(found, default=0) + 1)])
+    before = [0, *accumulate(weights)]
+    own_first, own_before = (F.get(constant(values, "array<bigint>"), "_partition") for values in (firsts, before))
+    return rows.withColumns({"_before": own_before, "_step": F.col("_step") - own_first}), before[-1]

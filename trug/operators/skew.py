@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from trug.operators.summaries import fetch
 from trug.workspace import shuffle_partitions, written
 
 BUCKETS = 4096
@@ -29,15 +28,18 @@ class Spread:
 
     keys: tuple[str, ...]
     parts: dict[int, int]
+    salt_by: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Spread":
-        """Measure ``rows``, which should be cheap to scan: a stored or checkpointed table."""
-        counted = fetch(rows.groupBy(_bucket(keys).alias("bucket")).count(), BUCKETS, "buckets").to_pydict()
-        sizes = dict(zip(counted["bucket"], counted["count"]))
+    def of(cls, rows: DataFrame, keys: Sequence[str], salt_by: Sequence[str] = ()) -> "Spread":
+        """Measure ``rows``, which should be cheap to scan: a stored or checkpointed table.
+
+        The rows of a hot key are dealt to its parts by the columns ``salt_by``, or else by all their columns.
+        """
+        sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
         part = sum(sizes.values()) / min(PARTS_PER_TASK * shuffle_partitions(rows), BUCKETS)
         hot = {bucket: size for bucket, size in sizes.items() if size > max(HOT_PARTS * part, MIN_HOT_ROWS)}
-        return cls(tuple(keys), {bucket: math.ceil(size / part) for bucket, size in hot.items()})
+        return cls(tuple(keys), {bucket: math.ceil(size / part) for bucket, size in hot.items()}, tuple(salt_by))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left (outer, semi, anti) join of ``rows`` to ``lookup``."""
@@ -60,7 +62,8 @@ class Spread:
     def _salted(self, rows: DataFrame) -> DataFrame:
         if not self.parts or SALT in rows.columns:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._part_count()))
+        scatter = F.hash(F.spark_partition_id(), *(self.salt_by or rows.columns))
+        return rows.withColumn(SALT, F.pmod(scatter, self._part_count()))
 
 
 def _bucket(keys: Sequence[str]) -> Column:

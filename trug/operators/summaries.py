@@ -3,12 +3,13 @@
 Rows leave Spark only under a stated bound, so that no growth of the data can flood the caller.
 """
 
+import json
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +39,11 @@ def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def constant(value: list | tuple | dict, schema: str) -> Column:
+    """A nested Python value as one literal. Unlike ``lit``, this takes a single call however long the value is."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of a block. Lost partitions are computed again."""
