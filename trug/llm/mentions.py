@@ -54,7 +54,7 @@ def _describe(word: str) -> tuple[int, str, str, str]:
     if shape == "address":
         word = re.sub(r"\[at\]|\(at\)", "@", word)
         names = re.findall(r"[^\W\d_]{3,}", word.partition("@")[0]) or [word]
-        return SHAPES.index(shape), word, names[0], names[-1]
+        return SHAPES.index(shape), word, names[0], names[-1] if len(names) > 1 else word
     key = word if shape in ("dotted_quad", "other") else digits_of(word)
     return SHAPES.index(shape), key, key, key[-4:] if key.isdigit() else key
 

@@ -23,9 +23,9 @@ from trug.llm.training import fetch_texts, sample_rows
 
 KINDS = (*PATTERNS, "name")
 LABELS = ("none", *KINDS)
-# The log potential that makes a label certain, and the one that a shape gives the labels it does not suggest.
+# The log potential that makes a label certain, and the one that a shape gives the labels it cannot have.
 CERTAIN = 1e4
-UNLIKELY = -16.0
+IMPOSSIBLE = -1e3
 # How far, as a standard deviation, a fit may move a weight from its prior at the cost of half a nat.
 PRIOR_SPREAD = 0.5
 FIT_STEPS = 15
@@ -54,7 +54,7 @@ CUE_PRIORS = {
     "phone": {"phone": 6},
 }
 DISAGREEMENT_PRIORS = {
-    "next": {"card": 5, "phone": 5, "name": 3},
+    "next": {"card": 5, "phone": 5, "name": 4.5},
     "same": {"email": 8, "ip": 8, "card": 6, "phone": 6, "name": 8},
     "similar": {"email": 4, "card": 6, "phone": 6},
 }
@@ -81,14 +81,15 @@ class SkipChainField:
         pairs = -(costs[:, :, None] + costs[:, None, :]) * (1 - np.eye(len(LABELS), dtype=np.float32))
         email, name = LABELS.index("email"), LABELS.index("name")
         pairs[FAMILIES.index("similar"), [email, name], [name, email]] = 0
-        return cls(_table(SHAPES, SHAPE_PRIORS, UNLIKELY), _table((None, *CUES), CUE_PRIORS, 0), pairs)
+        return cls(_table(SHAPES, SHAPE_PRIORS, IMPOSSIBLE), _table((None, *CUES), CUE_PRIORS, 0), pairs)
 
     def infer(self, mentions: Mentions, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The marginals by label and mention, and the expected label pairs, given ``known`` labels (-1: unknown).
 
         Repeats share the potential of their shape, so that saying a name often is no evidence against it.
         """
-        unary = self.shapes.T.take(mentions.shape, axis=1) * mentions.share.astype(np.float32)
+        unary = self.shapes.T.take(mentions.shape, axis=1)
+        np.multiply(unary, mentions.share, out=unary, where=unary > IMPOSSIBLE / 2)
         unary += self.cues.T.take(mentions.cue, axis=1)
         unary[known[known >= 0], np.flatnonzero(known >= 0)] += CERTAIN
         return propagate(unary, self.pairs, mentions.edges)
@@ -101,7 +102,10 @@ class SkipChainField:
         return [np.transpose(shapes), np.transpose(cues), pairs]
 
     def fitted(self, mentions: Mentions, known: np.ndarray) -> "SkipChainField":
-        """Raise the likelihood of the ``known`` labels by AdaGrad, under a Gaussian prior centred on this field."""
+        """Raise the likelihood of the ``known`` labels by AdaGrad, under a Gaussian prior centred on this field.
+
+        An edge may only charge for disagreement. Any reward would add up over a word's repeats and tag it unaided.
+        """
         priors = [self.shapes, self.cues, self.pairs]
         weights, squares = [prior.copy() for prior in priors], [np.ones(prior.shape) for prior in priors]
         field = SkipChainField(*weights)
@@ -111,6 +115,8 @@ class SkipChainField:
                 gradient = observed - expected - (weight - prior) / PRIOR_SPREAD**2
                 square += gradient**2
                 weight += LEARNING_RATE * gradient / np.sqrt(square)
+            field.shapes[:, 0] = field.cues[:, 0] = 0
+            field.pairs[:] = np.minimum(field.pairs, 0) * (1 - np.eye(len(LABELS)))
         return field
 
     def tag(self, texts: pa.Array, threshold: float) -> tuple[list[Span], list[Span]]:
