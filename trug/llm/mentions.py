@@ -25,6 +25,8 @@ CUES = {
     "card": "card visa mastercard kreditkarte carte tarjeta".split(),
     "phone": "phone telephone tel fax mobile call telefon téléphone teléfono".split(),
 }
+# The cues after which a full stop does not end the sentence.
+ABBREVIATIONS = r"^(?:mr|mrs|ms|dr|prof|mme|mlle|tel)$"
 # The forms of words with a digit or an at sign; the first that fits counts.
 NUMBER_SHAPES = {
     "address": r"[^@]+(?:@|\[at\]|\(at\))[^@]+",
@@ -107,9 +109,10 @@ class Mentions:
         cue_words = pa.array([word for group in CUES.values() for word in group])
         cue_kinds = np.array([kind for kind, group in enumerate(CUES.values(), 1) for _ in group] + [0])
         cue_of = cue_kinds[pc.index_in(folded, value_set=cue_words).fill_null(-1).to_numpy()]
+        ends_sentence = matching(words.vocabulary, r"[.!?][^\pL\pN]*$") & ~matching(folded, ABBREVIATIONS)
+        cue_of[ends_sentence] = 0
         is_number = matching(cores, r"[0-9@]|\[at\]|\(at\)")
         is_mention = is_number | matching(cores, r"^\p{Lu}[\pL\pM'’-]*\p{Ll}$") & (cue_of == 0)
-        ends_sentence = matching(words.vocabulary, r"[.!?][^\pL\pN]*$") & (cue_of == 0)
 
         # Three keys per distinct word: one that its repeats share, and two that similar words share.
         described = [_describe(word) for word in folded.filter(is_number).to_pylist()]
