@@ -40,7 +40,7 @@ NUMBER_SHAPES = {
 # A capitalised word is common if its text also has it in lower case, and else opens a sentence or stands inside one.
 SHAPES = ("common_word", "opening_word", "inner_word", "card_number", *NUMBER_SHAPES, "other")
 COMMON_WORD, OPENING_WORD, INNER_WORD = range(3)
-# Edges join neighbours, repeats of a word or number, and mentions that are only similar.
+# Edges join neighbouring words or numbers, repeats of a word or number, and mentions that are only similar.
 FAMILIES = ("next", "same", "similar")
 # A cue reaches over this many plain words, as in "call me on ...".
 CUE_REACH = 3
@@ -134,7 +134,8 @@ class Mentions:
         cue[~is_number[own] & (distance > np.where(cue == 1, 1, 2))] = 0
 
         unbroken = (unopened == bare) | matching(words.vocabulary, r"[0-9]\)$")
-        before = np.flatnonzero((np.diff(places) == 1) & (np.diff(text) == 0) & unbroken[own[:-1]])
+        adjacent = (np.diff(places) == 1) & (np.diff(text) == 0)
+        before = np.flatnonzero(adjacent & unbroken[own[:-1]] & ~np.diff(is_number[own]))
         firsts, repeats = _to_first(nodes, same)
         hubs = np.delete(nodes, repeats)
         links = [(before, before + 1), (firsts, repeats), *[_to_first(hubs, key[hubs]) for key in similar]]

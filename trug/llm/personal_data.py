@@ -26,8 +26,6 @@ LABELS = ("none", *KINDS)
 # The log potential that makes a label certain, and the one that a shape gives the labels it cannot have.
 CERTAIN = 1e4
 IMPOSSIBLE = -1e3
-# How far, as a standard deviation, a fit may move a weight from its prior at the cost of half a nat.
-PRIOR_SPREAD = 0.5
 FIT_STEPS = 15
 LEARNING_RATE = 0.3
 
@@ -101,7 +99,7 @@ class SkipChainField:
         cues = [np.bincount(mentions.cue, row * (mentions.cue > 0), len(self.cues)) for row in marginals]
         return [np.transpose(shapes), np.transpose(cues), pairs]
 
-    def fitted(self, mentions: Mentions, known: np.ndarray) -> "SkipChainField":
+    def fitted(self, mentions: Mentions, known: np.ndarray, spread: float) -> "SkipChainField":
         """Raise the likelihood of the ``known`` labels by AdaGrad, under a Gaussian prior centred on this field.
 
         An edge may only charge for disagreement. Any reward would add up over a word's repeats and tag it unaided.
@@ -112,7 +110,7 @@ class SkipChainField:
         for _ in range(FIT_STEPS):
             seen, free = (field.expected_features(mentions, labels) for labels in (known, np.full_like(known, -1)))
             for weight, prior, square, observed, expected in zip(weights, priors, squares, seen, free):
-                gradient = observed - expected - (weight - prior) / PRIOR_SPREAD**2
+                gradient = observed - expected - (weight - prior) / spread**2
                 square += gradient**2
                 weight += LEARNING_RATE * gradient / np.sqrt(square)
             field.shapes[:, 0] = field.cues[:, 0] = 0
@@ -144,25 +142,30 @@ def _pattern_labels(texts: pa.Array, mentions: Mentions) -> np.ndarray:
 
 
 def fit_field(
-    documents: DataFrame, spans: str | None = None, max_documents: int = 1000, max_bytes: int = 4 << 20, seed: int = 0
+    documents: DataFrame,
+    spans: str | None = None,
+    max_documents: int = 1000,
+    max_bytes: int = 4 << 20,
+    spread: float = 0.5,
+    seed: int = 0,
 ) -> SkipChainField:
     """Fit the field on a sample of at most ``max_documents`` whole documents and ``max_bytes`` of text.
 
     ``spans`` may name a column that lists the ``kind``, ``start`` and ``end`` of all personal data in each text.
-    Without it, the patterns label what they can, and the other labels are summed over. Weights that the sample
-    says nothing about keep their priors, so an empty table gives the prior field.
+    Without it, the patterns label what they can, and the other labels are summed over. ``spread`` is the standard
+    deviation of the weights' priors. Those that the sample says nothing about stay, so an empty table changes none.
     """
     sample = sample_rows(documents.select("doc_id", "text", *filter(None, [spans])), max_documents, seed)
     sample = fetch_texts(sample, max_bytes, seed)
     mentions = Mentions.of(sample["text"])
     if spans is None:
-        return SkipChainField.prior().fitted(mentions, _pattern_labels(sample["text"], mentions))
+        return SkipChainField.prior().fitted(mentions, _pattern_labels(sample["text"], mentions), spread)
     annotated = [
         Span(row, span["start"], KINDS.index(span["kind"]), span["end"])
         for row, listed in enumerate(sample[spans].to_pylist())
         for span in listed or []
     ]
-    return SkipChainField.prior().fitted(mentions, mentions.covered(annotated))
+    return SkipChainField.prior().fitted(mentions, mentions.covered(annotated), spread)
 
 
 def find_personal_data(documents: DataFrame, field: SkipChainField, threshold: float = 0.75) -> DataFrame:
