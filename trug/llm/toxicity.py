@@ -24,13 +24,15 @@ SUFFIXES = (4, 6)
 ABSENT = 2**HASH_BITS
 # A feature marks toxicity if it is this many times as common in toxic documents, with at least this G statistic.
 MIN_LIFT = 8
-MIN_SIGNIFICANCE = 16
+MIN_SIGNIFICANCE = 13
 # Documents that share one of this many min-hashes are taken for copies, and only the first is learned from.
 COPY_HASHES = 3
 # The field is fitted by AdaGrad on batches of texts.
 BATCHES = 16
 EPOCHS = 4
-LEARNING_RATE = 1.0
+LEARNING_RATE = 3.0
+# The squared gradient that every weight starts with. It slows rare features, so that shared ones take the credit.
+INERTIA = 10.0
 
 RESULT = "score double, toxic_spans array<struct<start: bigint, end: bigint, probability: double>>"
 
@@ -80,7 +82,7 @@ class SpanTagger:
     def fit(cls, examples: list[tuple[Passage, np.ndarray]]) -> "SpanTagger":
         """Maximise the conditional likelihood of passages with a true or false tag for every word."""
         tagger = cls(np.zeros(ABSENT + 1, np.float32))
-        squares, shared_squares = np.ones_like(tagger.weights), np.ones(2)
+        squares, shared_squares = np.full_like(tagger.weights, INERTIA), np.full(2, INERTIA)
         for passage, tags in examples * EPOCHS:
             single, double = tagger.marginals(passage)
             by_word = np.bincount(passage.words.codes, tags - single, passage.features.shape[1])
@@ -98,8 +100,11 @@ class SpanTagger:
 
 
 def _summary(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """What a document's score rests on: the expected number of its toxic words, and their number per hundred."""
-    expected = np.bincount(words.texts, toxic, len(words.counts))
+    """What a document's score rests on: the mass of its toxic words, and that mass per hundred words.
+
+    The marginals are squared, so that the faint doubt about every harmless word of a long text adds up to little.
+    """
+    expected = np.bincount(words.texts, toxic**2, len(words.counts))
     density = 100 * expected / np.maximum(words.counts, 100)
     return np.stack([np.ones(len(expected)), np.log1p(expected), np.log1p(density)], axis=1)
 
@@ -173,6 +178,18 @@ def _calibrate(summaries: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _fit_sample(texts: pa.Array, classes: np.ndarray) -> ToxicityModel:
+    original = _originals(texts)
+    texts, classes = texts.filter(original), classes[original]
+    batches = [(Passage.of(texts[run]), classes[run]) for run in text_slices(texts, texts.nbytes // BATCHES + 1)]
+    marks = _toxic_features(batches)
+    tagger = SpanTagger.fit(
+        [(p, marks[p.features].any(axis=0)[p.words.codes] & (toxic[p.words.texts] == 1)) for p, toxic in batches]
+    )
+    summaries = [_summary(passage.words, tagger.marginals(passage)[0]) for passage, _ in batches]
+    return ToxicityModel(tagger, _calibrate(np.concatenate([np.empty((0, 3)), *summaries]), classes))
+
+
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, documents_per_class: int = 2000, max_bytes: int = 12 << 20, seed: int = 0
 ) -> ToxicityModel:
@@ -185,16 +202,7 @@ def fit_toxicity(
     clean, toxic = (sample_rows(labels.where(F.col("toxic") == label), documents_per_class, seed) for label in (0, 1))
     joined = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic).distinct()), "doc_id")
     sample = fetch_texts(joined.orderBy("doc_id", "text").limit(2 * documents_per_class), max_bytes, seed)
-    sample = sample.filter(_originals(sample["text"]))
-
-    texts, classes = sample["text"], sample["toxic"].to_numpy()
-    batches = [(Passage.of(texts[run]), classes[run]) for run in text_slices(texts, texts.nbytes // BATCHES + 1)]
-    marks = _toxic_features(batches)
-    tagger = SpanTagger.fit(
-        [(p, marks[p.features].any(axis=0)[p.words.codes] & (toxic[p.words.texts] == 1)) for p, toxic in batches]
-    )
-    summaries = [_summary(passage.words, tagger.marginals(passage)[0]) for passage, _ in batches]
-    return ToxicityModel(tagger, _calibrate(np.concatenate([np.empty((0, 3)), *summaries]), classes))
+    return _fit_sample(sample["text"], sample["toxic"].to_numpy())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
