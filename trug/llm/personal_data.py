@@ -27,7 +27,8 @@ LABELS = ("none", *KINDS)
 CERTAIN = 1e4
 IMPOSSIBLE = -1e3
 FIT_STEPS = 15
-LEARNING_RATE = 0.3
+# The first step of a weight, as a share of the spread of its prior.
+LEARNING_RATE = 0.6
 
 # Prior log odds against "none" by shape and by cue, and what it costs a label if a linked word has another.
 SHAPE_PRIORS = {
@@ -112,7 +113,7 @@ class SkipChainField:
             for weight, prior, square, observed, expected in zip(weights, priors, squares, seen, free):
                 gradient = observed - expected - (weight - prior) / spread**2
                 square += gradient**2
-                weight += LEARNING_RATE * gradient / np.sqrt(square)
+                weight += LEARNING_RATE * spread * gradient / np.sqrt(square)
             field.shapes[:, 0] = field.cues[:, 0] = 0
             field.pairs[:] = np.minimum(field.pairs, 0) * (1 - np.eye(len(LABELS)))
         return field
