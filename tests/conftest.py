@@ -31,14 +31,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def damaged_tables() -> str:
+    """A copy of the tables with nulls, repeated rows and repeated keys, which the data folder need not have."""
+    if not Path(given_tables("odd")).is_dir():
+        pytest.skip("the data folder has no tables named odd")
+    return given_tables("odd")
 
 
 @pytest.fixture(scope="session")

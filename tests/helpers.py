@@ -40,6 +40,11 @@ def text_of(folder: Path) -> str:
     return b"".join(path.read_bytes() for path in sorted(folder.rglob("part-*"))).decode()
 
 
+def scratch_bytes(spark: SparkSession) -> int:
+    """The size of everything in the session's shared folder."""
+    return sum(path.stat().st_size for path in Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+
 def _order(value):
     if isinstance(value, (list, tuple)):
         return True, [_order(element) for element in value]

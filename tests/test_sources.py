@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, text_of, tuples
+from tests.helpers import assert_same_rows, scratch_bytes, text_of, tuples
 from trug import workspace
 from trug.operators.summaries import local_frame
 from trug.sources import basket_files, store
@@ -49,13 +49,40 @@ def test_archived_lines_become_one_file_per_name(spark, tmp_path):
     assert [path.read_text() for path in sorted(tmp_path.rglob("part-*"))] == ["\n", "one\ntwo\n"]
 
 
-def test_a_long_file_is_restored_in_ordered_parts(spark, tmp_path):
-    lines = [f"\ufeffname {number},x" for number in range(300)]
-    archive = local_frame(spark, [("long", 20 * number, line) for number, line in enumerate(lines)][::-1], ARCHIVE)
+def test_long_files_and_long_names_are_restored_whole(spark, tmp_path):
+    names = ["n" * 100, "n" * 200, "n" * 199 + "é", "o"]
+    lines = [f"\ufeffname {number},x" for number in range(1200)]
+    rows = [(names[number // 300], 20 * (number % 300), line) for number, line in enumerate(lines)]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        restore_files(archive, str(tmp_path / "files"), segment_bytes=100)
-    assert len(list(tmp_path.rglob("part-*"))) > 4
-    assert_same_rows(read_numbered_baskets(spark, str(tmp_path / "files")), numbered(lines))
+        restore_files(local_frame(spark, rows[::-1], ARCHIVE), str(tmp_path / "my files"), segment_bytes=100)
+    assert len(list(tmp_path.rglob("part-*"))) == 4
+    assert_same_rows(read_numbered_baskets(spark, str(tmp_path / "my files")), numbered(lines))
+
+
+def test_a_ten_megabyte_file_is_one_file_and_is_numbered_without_a_copy(spark, tmp_path):
+    line = F.rpad(F.concat(F.col("id").cast("string"), F.lit(",")), 99, "x")
+    archive = spark.range(100_000).select(F.lit("big"), 100 * F.col("id"), line)
+    restore_files(archive.toDF("file_name", "byte_offset", "line_text"), str(tmp_path / "files"))
+    assert [path.stat().st_size for path in tmp_path.rglob("part-*")] == [10_000_000]
+    before = scratch_bytes(spark)
+    assert read_numbered_baskets(spark, str(tmp_path / "files")).where("name = string(id)").count() == 100_000
+    assert scratch_bytes(spark) - before < 50_000
+
+
+def test_only_own_intermediate_tables_are_released(spark, tmp_path):
+    before, kept = scratch_bytes(spark), store.write_table(spark.range(3), str(tmp_path / "table"))
+    workspace.release(workspace.checkpointed(kept), workspace.written(kept), kept)
+    assert scratch_bytes(spark) == before and kept.count() == 3
+
+
+def test_a_few_keys_read_a_small_part_of_an_ordered_table(spark, tmp_path):
+    rows = spark.range(1_000_000).selectExpr("id * 7919 % 1000000 - 500000 AS key", "id AS value")
+    stored = store.write_table(store.in_key_order(rows, "key"), str(tmp_path / "table"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = store.select_keys(local_frame(spark, [(-499_000,), (7,), (480_000,)], "key bigint"))(stored)
+        assert len(found.collect()) == 3
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
 
 
 def test_a_failed_write_publishes_nothing(spark, tmp_path):

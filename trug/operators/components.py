@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trug.operators.skew import spread_join
-from trug.workspace import checkpointed
+from trug.workspace import checkpointed, release
 
 EDGE_SCHEMA = "node bigint, parent bigint"
 # The edges that a task holds in memory at once.
@@ -51,6 +51,7 @@ def _collapse_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of integer ids: each ``node`` with an edge to another, and its lowest ``component`` id."""
     edges = edges.select(*[F.col(name).cast("bigint") for name in edges.columns]).toDF("node", "parent")
+    earlier = []
     while True:
         # Collapsing each batch before the shuffle leaves a hub with one edge per batch.
         thinned = edges.mapInArrow(lambda batches: map(stars, batches), EDGE_SCHEMA)
@@ -61,7 +62,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min("parent").alias("component"), F.max("parent").alias("highest"))
         )
+        release(*earlier)
+        earlier = [forest, labels]
         if labels.where(F.col("component") != F.col("highest")).isEmpty():
+            release(forest)
             return labels.select("node", "component")
         lifted = spread_join(forest, labels.select(F.col("node").alias("parent"), "component"), ["parent"])
         edges = lifted.select("node", F.col("component").alias("parent"))

@@ -14,7 +14,7 @@ from trug.operators.mining import counting
 from trug.operators.mining.counting import BitmapIndex, Positions
 from trug.operators.mining.strata import FrequencyTest
 from trug.operators.skew import spread_join
-from trug.workspace import checkpointed, shuffle_partitions
+from trug.workspace import checkpointed, release, shuffle_partitions
 
 # A pass also counts larger sets on speculation while it stays under this many; that is cheaper than a pass.
 LOOKAHEAD = 12_000
@@ -83,6 +83,7 @@ def search_by_joins(
         level = checkpointed(occurrences.groupBy(*by, "items").agg(freq.alias("freq")).where(frequent))
         levels.append(level)
         if len(levels) == max_size or level.isEmpty():
+            release(occurrences)
             return reduce(DataFrame.union, levels)
         siblings = (
             spread_join(occurrences, level, [*by, "items"], "left_semi")
@@ -91,8 +92,10 @@ def search_by_joins(
             .groupBy(*carried, F.slice("items", 1, len(levels) - 1).alias("prefix"))
             .agg(F.sort_array(F.collect_list(F.element_at("items", -1))).alias("endings"))
         )
-        occurrences = checkpointed(
+        extended = checkpointed(
             siblings.select("*", F.posexplode("endings").alias("place", "first"))
             .select(*carried, "prefix", "first", F.explode(items_after("endings", "place")).alias("second"))
             .select(*carried, F.concat("prefix", F.array("first", "second")).alias("items"))
         )
+        release(occurrences)
+        occurrences = extended

@@ -1,6 +1,7 @@
 """Joins and cogroups that stay balanced when one key holds a large share of the rows."""
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,8 @@ PARTS_PER_TASK = 16
 HOT_PARTS = 4
 # A bucket with fewer rows than this is no burden on a task, whatever its share.
 MIN_HOT_ROWS = 20_000
-SALT = "_salt"
+# A column name that no caller has.
+SALT = f"_salt_{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)

@@ -3,16 +3,23 @@
 Several files count as one sequence of lines, in the code point order of their paths.
 """
 
+from contextlib import closing
+from itertools import groupby
+from posixpath import dirname
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trug.functions.baskets import line_items, line_name
 from trug.operators.ordering import first_rows, with_offset
 from trug.sources.store import publish
-from trug.workspace import checkpointed
+from trug.workspace import checkpointed, locate, pinned
 
 BYTE_ORDER_MARK = "\ufeff"
 SEGMENT_BYTES = 4 * 1024 * 1024
+# The bytes of a file name that one level of folders spells out.
+NAME_BYTES_PER_FOLDER = 100
 # The low bits of a monotonically increasing id, which count the rows within a partition.
 PARTITION_ROW_BITS = 33
 # At three numbers per split and 128 MB of text per split, this covers about 250 TB.
@@ -52,9 +59,10 @@ def read_baskets(spark: SparkSession, path: str, encoding: str = "utf-8") -> Dat
 def read_numbered_baskets(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
     """Like :func:`read_baskets`, with each line's number from 0 as ``id``.
 
-    The lines are not sorted. Only a table with one row per file split is, to find where each split starts.
+    The lines are neither sorted nor copied. A first scan stores one row per file split, from which follows where
+    each split starts, and the result is a second scan.
     """
-    lines = checkpointed(_scan(spark, path, encoding))
+    lines = pinned(_scan(spark, path, encoding))
     splits = lines.groupBy("file", "split").agg(F.min("step").alias("step"), F.count("*").alias("lines"))
     splits = checkpointed(_with_plain_path(splits))
     # A task reads only a few splits, so within it a hash of the address is enough to tell them apart.
@@ -73,41 +81,68 @@ def read_first_baskets(spark: SparkSession, path: str, n: int, encoding: str = "
     return _parsed(first.withColumn("id", F.col("rank").cast("bigint") - 1), "id")
 
 
-def write_lines(lines: DataFrame, path: str, *folders: str) -> None:
-    """Publish a column of lines as UTF-8 text, each ended by a line feed.
+def _write_text(lines: DataFrame, path: str, *folders: str) -> None:
+    lines.write.partitionBy(*folders).option("maxRecordsPerFile", 0).text(path, lineSep="\n")
 
-    There is one file per partition and, if other columns are named as ``folders``, per value of those.
-    """
-    writer = lines.write.partitionBy(*folders).option("maxRecordsPerFile", 0)
-    publish(lines.sparkSession, path, lambda pending: writer.text(pending, lineSep="\n"))
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Publish a column of lines as UTF-8 text, each ended by a line feed, with one file per partition."""
+    publish(lines.sparkSession, path, lambda pending: _write_text(lines, pending))
 
 
 def write_basket_lines(lines: DataFrame, path: str) -> None:
     """Publish a column ``line`` so that :func:`read_numbered_baskets` reads it back in partition order."""
-    write_lines(_guard_first_lines(lines.select("line"), F.lit(False)), path)
+    counted = lines.select("line", (F.monotonically_increasing_id() % (1 << PARTITION_ROW_BITS)).alias("row"))
+    write_lines(counted.select(_guard_mark(F.col("line"), F.col("row") == 0)), path)
 
 
 def restore_files(lines: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
     """Turn archived lines (``file_name``, ``byte_offset``, ``line_text``) back into one text file per name.
 
-    So that no task has to write a huge file alone, one that is longer than ``segment_bytes`` may come in
-    consecutive parts. Names are spelled in hexadecimal, which keeps their order and suits any file system.
+    A file longer than ``segment_bytes`` is sorted and written by many tasks, and its parts are then joined. Names are
+    spelled in hexadecimal over nested folders, which keeps their order and suits any file system and length.
     """
+    spark, longest = lines.sparkSession, lines.agg(F.max(F.octet_length("file_name"))).first()[0] or 1
+    digits = 2 * NAME_BYTES_PER_FOLDER
+    folders = {
+        f"name{level}": F.concat(F.lit("x"), F.substring(F.hex("file_name"), first, digits))
+        for level, first in enumerate(range(1, 2 * longest, digits))
+    }
     segments = lines.withColumn("segment", F.floor(F.col("byte_offset") / segment_bytes))
-    part = F.lpad(F.spark_partition_id().cast("string"), 10, "0")
-    placed = segments.repartitionByRange("file_name", "segment").select(
-        F.concat_ws("-", F.hex("file_name"), part).alias("file"), "byte_offset", F.col("line_text").alias("line")
-    )
-    guarded = _guard_first_lines(placed.sortWithinPartitions("file", "byte_offset"), F.col("byte_offset") == 0)
-    write_lines(guarded.select("file", "line"), path, "file")
+    placed = segments.repartitionByRange("file_name", "segment").withColumns(folders)
+    line = _guard_mark(F.col("line_text"), F.col("byte_offset") == 0)
+    in_order = placed.sortWithinPartitions(*folders, "byte_offset").select(*folders, line.alias("line"))
+
+    def write(pending: str) -> None:
+        _write_text(in_order, pending, *folders)
+        made = sorted(map(unquote, spark.read.text(pending, recursiveFileLookup=True).inputFiles()))
+        for folder, group in groupby(made, dirname):
+            if len(parts := list(group)) > 1:
+                _join_parts(spark, parts, f"{folder}/part-joined.txt")
+
+    publish(spark, path, write)
 
 
-def _guard_first_lines(lines: DataFrame, opens_file: Column) -> DataFrame:
-    """Readers drop a byte order mark at the start of a file, so a first ``line`` that has one gets a second.
+def _join_parts(spark: SparkSession, parts: list[str], target: str) -> None:
+    """Put together the parts that :func:`restore_files` has just written, as one file in their place.
 
-    A file starts with each partition, and wherever ``opens_file`` holds.
+    HDFS does this by relinking their blocks. Where the file system cannot, the bytes are streamed across.
     """
-    counted = lines.withColumn("row", F.monotonically_increasing_id() % (1 << PARTITION_ROW_BITS))
-    marked = (opens_file | (F.col("row") == 0)) & F.col("line").startswith(BYTE_ORDER_MARK)
-    guarded = F.when(marked, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
-    return counted.withColumn("line", guarded).drop("row")
+    files, joined = locate(spark, target)
+    sources = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(parts))
+    for number, part in enumerate(parts):
+        sources[number] = locate(spark, part)[1]
+    relinks = files.hasPathCapability(joined, "fs.capability.paths.concat")
+    with closing(files.create(joined, False)) as output:
+        for source in () if relinks else sources:
+            with closing(files.open(source)) as stream:
+                stream.transferTo(output)
+    if relinks:
+        files.concat(joined, sources)
+    for source in sources:
+        files.delete(source, False)
+
+
+def _guard_mark(line: Column, opens_file: Column) -> Column:
+    """Readers drop a byte order mark at the start of a file, so a first line that has one gets a second."""
+    return F.when(opens_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)

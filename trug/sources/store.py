@@ -14,21 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trug.workspace import locate
+
 logger = logging.getLogger(__name__)
 
 SETTINGS_FILE = "_settings.json"
 SNAPSHOT_EVERY = 16
-
-
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system and path object for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+KEY_RANGES = 64
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
@@ -41,10 +38,10 @@ def check_unused(spark: SparkSession, path: str | None) -> None:
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Have ``write`` fill a hidden path, then move that to ``path``, which must not exist."""
     check_unused(spark, path)
-    files, target = _locate(spark, path)
+    files, target = locate(spark, path)
     pending = f"{target.getParent().toString() or '.'}/_pending-{uuid.uuid4().hex}"
     write(pending)
-    if not files.rename(_locate(spark, pending)[1], target):
+    if not files.rename(locate(spark, pending)[1], target):
         raise OSError(f"could not move {pending} to {path}")
 
 
@@ -71,7 +68,7 @@ def write_record(spark: SparkSession, path: str, record: dict) -> None:
     """Publish a small JSON file."""
 
     def write(pending: str) -> None:
-        files, location = _locate(spark, pending)
+        files, location = locate(spark, pending)
         stream = files.create(location)
         try:
             stream.write(json.dumps(record).encode())
@@ -83,7 +80,7 @@ def write_record(spark: SparkSession, path: str, record: dict) -> None:
 
 def read_record(spark: SparkSession, path: str) -> dict:
     """Read what :func:`write_record` wrote."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -111,6 +108,24 @@ def pin_settings(spark: SparkSession, folder: str, **settings) -> None:
         raise ValueError(f"{folder} holds work that was made with other settings: {', '.join(differing)}")
 
 
+def in_key_order(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` laid out so that each Parquet file, row group and page covers a narrow range of ``key``."""
+    return rows.repartitionByRange(key).sortWithinPartitions(key)
+
+
+def select_keys(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows with one of some integer ``keys`` (one column), in tables stored :func:`in_key_order`.
+
+    At most ``KEY_RANGES`` ranges that cover the keys are pushed into the scan, which skips all other pages.
+    """
+    (key,) = keys.columns
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    open_bits = ((highest or 0) - (lowest or 0)).bit_length() - KEY_RANGES.bit_length() + 2
+    ranges = keys.groupBy(F.shiftright(key, max(open_bits, 0))).agg(F.min(key), F.max(key)).collect()
+    covered = " OR ".join(f"(`{key}` >= {first} AND `{key}` <= {last})" for _, first, last in ranges) or "false"
+    return lambda rows: rows.where(covered).join(keys, key, "left_semi")
+
+
 class VersionedTable:
     """Parquet folders numbered from 0: the successive states of a table, or the batches added to it."""
 
@@ -121,7 +136,7 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """The number after that of the last finished version. Earlier ones may have been expired."""
-        files, pattern = _locate(self.spark, f"{self.path}/v[0-9]*")
+        files, pattern = locate(self.spark, f"{self.path}/v[0-9]*")
         found = files.globStatus(pattern)  # Hadoop returns them sorted by name.
         return int(found[len(found) - 1].getPath().getName()[1:]) + 1 if found else 0
 
@@ -160,11 +175,15 @@ class MergedTable:
 
     ``fold`` reduces log rows to one row per key with the same columns, among them the ``version`` that
     brought the row. Every ``SNAPSHOT_EVERY``-th version holds the whole folded table; readers start there.
+    Versions are stored in the order of ``sorted_by``, if that is given; see :func:`select_keys`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame], sorted_by: str | None = None
+    ):
         self.log = VersionedTable(spark, path)
         self._fold = fold
+        self._sorted_by = sorted_by
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Append ``changes``, one row per key, as ``version`` or the next. A finished version stays as it is."""
@@ -172,15 +191,15 @@ class MergedTable:
         rows = changes.withColumn("version", F.lit(version).cast("bigint"))
         if version > 0 and version % SNAPSHOT_EVERY == 0:
             rows = self._fold(self.log.read(range(version - SNAPSHOT_EVERY, version)).unionByName(rows))
-        self.log.commit(rows, version)
+        self.log.commit(in_key_order(rows, self._sorted_by) if self._sorted_by else rows, version)
 
-    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table as of ``version``, by default the last; with ``keys``, only the rows that match them."""
+    def read(self, version: int | None = None, among: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table as of ``version``, by default the last. ``among`` selects keys before their rows are folded."""
         version = self.log.next_version() - 1 if version is None else version
         versions = range(max(version - version % SNAPSHOT_EVERY, 0), version + 1)
         rows = self.log.read(versions)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+        if among is not None:
+            rows = among(rows)
         return (self._fold(rows) if len(versions) > 1 else rows).drop("version")
 
     def changes(self, version: int) -> DataFrame:

@@ -5,12 +5,22 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
+# The folders that this process made for intermediate tables. Only these are ever released.
+_scratch: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -38,14 +48,35 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives the loss of any executor."""
     shared_root(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    _scratch[stored] = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    return stored
 
 
 def written(frame: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as a Parquet table, whose true size Spark checks when it plans a join."""
     folder = new_folder(frame.sparkSession, "table")
     frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    _scratch[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete the files of :func:`checkpointed` or :func:`written` tables that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for frame in frames:
+        if folder := _scratch.pop(frame, None):
+            files, location = locate(frame.sparkSession, folder)
+            files.delete(location, True)
+
+
+def pinned(frame: DataFrame) -> DataFrame:
+    """``frame`` with its partitions fixed but nothing stored: every scan gives each task the same file splits."""
+    spark = frame.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(frame._jdf.javaRDD(), frame._jdf.schema()), spark)
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
