@@ -16,7 +16,6 @@ from trug.operators.clustering import baskets, dense, groups, listed, sparse, sp
 from trug.operators.clustering.bisecting import bisecting_kmeans
 from trug.operators.clustering.lloyd import Means, Ruler
 from trug.operators.clustering.online import Cluster, follow
-from trug.operators.clustering.sampled import sampled_centres
 from trug.operators.clustering.seeding import draw_positions, draw_rows
 from trug.operators.overlaps import Overlaps
 from trug.operators.summaries import local_frame
@@ -92,10 +91,9 @@ def test_distances_that_doubles_cannot_tell_apart_are_decided_exactly():
     assert Means(np.array([[n, n]]), np.array([n])).ruler.norms == [2 * n * n]
 
 
-@pytest.mark.parametrize("max_coordinates", [10**6, 0])
-@pytest.mark.parametrize("max_passes", [2, 20])
-def test_sent_and_joined_centres_give_the_same_clusters(spark, monkeypatch, max_coordinates, max_passes):
-    monkeypatch.setattr(sparse_kmeans, "MAX_COORDINATES", max_coordinates)
+@pytest.mark.parametrize(("common", "max_passes"), [(1024, 20), (3, 20), (3, 2), (0, 20)])
+def test_sent_and_joined_dimensions_give_the_same_clusters(spark, monkeypatch, common, max_passes):
+    monkeypatch.setattr(sparse_kmeans, "COMMON", common)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
     draw, items = random.Random(2), [str(number) for number in range(40)]
     sets = [draw.choices(items[: draw.choice([4, 40])], k=draw.randrange(7)) for _ in range(30)]
@@ -111,14 +109,14 @@ def test_sent_and_joined_centres_give_the_same_clusters(spark, monkeypatch, max_
 def test_points_that_are_all_zeros_can_be_clustered(spark, tmp_path):
     vectors, expected = sparse_vectors(spark, [[], [None]]), [(0, 0, 0.0), (1, 0, 0.0)]
     assert_same_rows(sparse_kmeans.kmeans(vectors, 2, 1).assignment, expected)
-    fit_cluster_model(vectors, 3, str(tmp_path / "model.json"))
-    assert_same_rows(apply_cluster_model(vectors, str(tmp_path / "model.json")), expected)
+    fit_cluster_model(vectors, 3, str(tmp_path / "model"))
+    assert_same_rows(apply_cluster_model(vectors, str(tmp_path / "model")), expected)
 
 
 def test_a_saved_model_labels_other_points(spark, tmp_path):
-    fit_cluster_model(sparse_vectors(spark, [[*"ab"], [*"xy"]] * 5), 2, str(tmp_path / "model.json"))
+    fit_cluster_model(sparse_vectors(spark, [[*"ab"], [*"xy"]] * 5), 2, str(tmp_path / "model"))
     others = sparse_vectors(spark, [["a"], ["x"], ["b", "new"]])
-    (_, a, a_gap), (_, x, x_gap), (_, b, b_gap) = sorted(tuples(apply_cluster_model(others, f"{tmp_path}/model.json")))
+    (_, a, a_gap), (_, x, x_gap), (_, b, b_gap) = sorted(tuples(apply_cluster_model(others, f"{tmp_path}/model")))
     assert a == b != x and (a_gap, x_gap, b_gap) == (0.75, 0.0, 0.75)
 
 
@@ -135,19 +133,42 @@ def test_silhouettes_of_a_single_cluster_and_of_lone_points(spark, monkeypatch,
 @pytest.mark.parametrize("distinct", [1, 3])
 def test_few_distinct_baskets_give_few_clusters(spark, distinct):
     table = basket_frame(spark, [None, ["a"], ["b", "a"]][:distinct] * 40)
-    assert len(sampled_centres(table, ["a", "b"], 10).counts) == distinct
+    with baskets.WeightedVectors.of(table, ["a", "b"]).kept() as vectors:
+        assert len(baskets.quick_centres(vectors, 10, 0).counts) == distinct
     leaves = bisecting_kmeans(table, ["a", "b"], 10).groupBy("leaf_path").agg(F.count("*"), F.max("dist2"))
     assert [leaf[1:] for leaf in tuples(leaves)] == [(40, 0.0)] * distinct
 
 
-def test_a_small_sample_finds_well_separated_centres(spark):
-    kinds = [[*"abc"], [*"def"], [*"ghi"]]
-    table = basket_frame(spark, kinds * 2000)
-    centres = sampled_centres(table, [*"abcdefghi"], 3, sample_size=100)
-    members = baskets.WeightedVectors.of(table, [*"abcdefghi"]).around(centres)
+def test_a_few_passes_find_well_separated_centres(spark):
+    table = basket_frame(spark, [[*"abc"], [*"def"], [*"ghi"]] * 2000)
+    with baskets.WeightedVectors.of(table, [*"abcdefghi"]).kept() as kept:
+        centres = baskets.quick_centres(kept, 3, 0)
+        members = kept.around(centres)
     assert members.counts.tolist() == [2000] * 3 and members.costs(centres) == [0.0] * 3
 
 
+def test_ten_remote_baskets_among_very_many_get_their_own_centre(spark):
+    states = [str(number) for number in range(68)]
+    table = spark.range(400_000).select(F.when(F.col("id") < 10, F.lit(states)).otherwise(F.lit(["0"])).alias("items"))
+    with baskets.WeightedVectors.of(table, states).kept() as vectors:
+        centres = baskets.quick_centres(vectors, 10, 123)
+        members = vectors.around(centres)
+    assert sorted(members.counts) == [10, 399_990] and members.costs(centres) == [0.0, 0.0]
+
+
+def test_weeds_that_grow_everywhere_do_not_hide_the_habitats(spark, tmp_path):
+    draw, habitats = random.Random(0), [site % 6 for site in range(600)]
+    sets = [
+        [f"weed {n}" for n in range(260) if draw.random() < 0.97]
+        + [f"{habitat} {n}" for n in range(30) if draw.random() < 0.9]
+        for habitat in habitats
+    ]
+    vectors, points = sparse_vectors(spark, sets), brute_force.matrix(sets, list(set().union(*sets)))
+    fit_cluster_model(vectors, 10, str(tmp_path / "model"), 123)
+    cost = sum(gap for _, _, gap in tuples(apply_cluster_model(vectors, str(tmp_path / "model"))))
+    assert cost <= 1.05 * sum(brute_force.own_distances(points, habitats))
+
+
 def test_online_centres_weigh_their_faded_past_against_new_baskets(spark):
     model = [Cluster(0, [1.0, 0.0], weight=4.0, baskets=4), Cluster(1, [0.0, 0.0], weight=2.0, baskets=2)]
     moved = follow(model, basket_frame(spark, [["a", "b"]] * 2), ["a", "b"], k=2, fading=0.5, seed=0)

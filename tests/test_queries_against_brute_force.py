@@ -101,6 +101,28 @@ def test_kmeans_states(spark, tables):
     assert_same_rows(reports.kmeans_states(spark, tables), expected)
 
 
+def test_kmeans_items(spark, tables):
+    ranges = defaultdict(set)
+    for plant, states in older(tables):
+        ranges[plant].update(states)
+    items = sorted(set().union(*ranges.values()))
+    points = matrix(list(ranges.values()), items).T
+    run = brute_force.kmeans(points, 10, 123, 100)
+    placed = zip(items, run.labels, brute_force.own_distances(points, run.labels))
+    assert_same_rows(reports.kmeans_items(spark, tables), [(*row, len(run.log)) for row in placed])
+
+
+def test_stored_vector_analysis(spark, tables):
+    points, codes = state_points(tables, older(tables))[0], listed(tables)
+    starts, vector = random.Random(123).sample(codes, 3), dict(zip(codes, points))
+    centre = {code: starts[label] for code, label in zip(codes, brute_force.kmeans(points, 3, 123, 1).labels)}
+    cluster, expected = dict(zip(codes, brute_force.kmeans(points, 10, 123, 100).labels)), []
+    for probe, a, b in read(tables, "distance_probes"):
+        distance = int((vector[a] != vector[b]).sum()) if a in vector and b in vector else None
+        expected.append((probe, distance, centre.get(a), centre.get(b), cluster.get(a), cluster.get(b)))
+    assert_same_rows(reports.stored_vector_analysis(spark, tables), expected)
+
+
 def test_kmeans_resume(spark, tables):
     run = brute_force.kmeans(state_points(tables, newer(tables))[0], 2, 7070, 100)
     assert_same_rows(clustering.kmeans_resume(spark, tables), [(n, *entry) for n, entry in enumerate(run.log, 1)])

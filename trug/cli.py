@@ -17,7 +17,7 @@ from trug.sources.store import write_table
 from trug.workspace import new_folder
 
 ARGUMENTS = {
-    "path": {"help": "a basket file, or a folder of them"},
+    "path": {"help": "a basket file or a folder of them; for distances and clustering, also prepared vectors"},
     "name": {"help": "a basket's name"},
     "item": {"help": "a listed item"},
     "other": {"help": "another listed item"},
@@ -30,10 +30,9 @@ ARGUMENTS = {
     "--support": {"type": float, "default": 0.1, "help": "least share of baskets (default: %(default)s)"},
     "--confidence": {"type": float, "default": 0.3, "help": "least confidence of a rule (default: %(default)s)"},
     "--points": {
-        "type": lambda file: Path(file).read_text("utf-8").split(),
-        "default": NORTH_AMERICA,
+        "type": lambda file: NORTH_AMERICA if file == "north-america" else Path(file).read_text("utf-8").split(),
         "metavar": "FILE",
-        "help": "a local file that lists the items to cluster, in order (default: North American regions)",
+        "help": "a local file that lists the items to use, in order, or 'north-america' (default: all items)",
     },
     "--encoding": {"default": "utf-8", "choices": ["utf-8", "iso-8859-1"], "help": "of the basket files"},
     "--output": {"help": "a new path at which to store the result"},
@@ -77,6 +76,11 @@ def contains(name: str, item: str, output: str | None, **arguments) -> None:
     print(answer.first()["present"])
 
 
+def prepare(folder: str, **arguments) -> None:
+    """Store the item vectors, for measuring and clustering without the basket files."""
+    vectors.prepare_vectors(build_session(), output=folder, **arguments)
+
+
 def distance(item: str, other: str, **arguments) -> None:
     """Show the squared distance between two items."""
     spark = build_session()
@@ -84,9 +88,9 @@ def distance(item: str, other: str, **arguments) -> None:
     print(vectors.pair_distances(spark, pairs=pair, **arguments).first()["dist2"])
 
 
-def centres(**arguments) -> None:
-    """Show the starting centres that a seed draws."""
-    print(*classes.starting_centres(**arguments))
+def centres(points: Sequence[str] | None, **arguments) -> None:
+    """Show the starting centres that a seed draws from a list, by default the North American regions."""
+    print(*classes.starting_centres(points or NORTH_AMERICA, **arguments))
 
 
 def first_classes(**arguments) -> None:
@@ -119,6 +123,7 @@ COMMANDS: dict[Callable[..., None], list[str]] = {
     rules: MINING,
     interests: MINING,
     contains: ["path", "name", "item", "--points", "--output", "--encoding"],
+    prepare: ["path", "folder", "--points", "--encoding"],
     distance: ["path", "item", "other", "--points", "--encoding"],
     centres: ["--points", "-k", "--seed"],
     first_classes: CLUSTERING,

@@ -21,6 +21,19 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBa
             yield batch.slice(start, rows)
 
 
+def bundles(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """The batches in lists, each of which ends with the batch that brings it to ``size`` bytes."""
+    bundle, held = [], 0
+    for batch in batches:
+        bundle.append(batch)
+        held += batch.nbytes
+        if held >= size:
+            yield bundle
+            bundle, held = [], 0
+    if bundle:
+        yield bundle
+
+
 def list_sizes(lists: pa.Array) -> np.ndarray:
     """The length of each list; 0 for a null list."""
     return pc.list_value_length(lists).fill_null(0).to_numpy()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trug.arguments import check_cluster_count, check_share
+from trug.jobs.vectors import file_items
 from trug.operators.clustering import listed
 from trug.operators.mining.itemsets import Itemsets, frequent_itemsets
 from trug.operators.mining.rules import association_rules
@@ -18,7 +19,7 @@ from trug.sources.store import ensure_table, pin_settings
 def run_analysis(
     spark: SparkSession,
     path: str,
-    points: Sequence[str],
+    points: Sequence[str] | None,
     output: str,
     support: float,
     confidence: float,
@@ -29,10 +30,13 @@ def run_analysis(
     """From basket files to the tables ``baskets``, ``itemsets``, ``rules``, ``vectors`` and ``classes``.
 
     A table appears in ``output`` only when it is complete. Run again with the same arguments, the job makes
-    just the missing ones. Returns each table's ``output_name`` and ``row_count``.
+    just the missing ones. Without ``points``, all items are clustered.
+
+    Returns each table's ``output_name`` and ``row_count``.
     """
     check_share("support", support)
     check_share("confidence", confidence)
+    points = file_items(spark, path, encoding) if points is None else points
     check_cluster_count(k, len(points))
     inputs = len(read_baskets(spark, path, encoding).inputFiles())
     settings = {"support": support, "confidence": confidence, "k": k, "seed": seed, "encoding": encoding}

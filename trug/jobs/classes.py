@@ -1,6 +1,10 @@
-"""Jobs that sort a list of items into classes by the baskets that hold them."""
+"""Jobs that sort items into classes by the baskets that hold them.
+
+Where a job takes a ``path`` and ``points``, these are as in :func:`trug.jobs.vectors.open_vectors`.
+"""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import islice
 
 import numpy as np
@@ -8,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trug.arguments import check_at_least, check_cluster_count
-from trug.jobs.vectors import file_vectors
-from trug.operators.clustering import listed
+from trug.jobs.vectors import open_vectors
+from trug.operators.clustering import listed, sparse_kmeans
 from trug.operators.clustering.lloyd import Means, Pass
-from trug.operators.clustering.seeding import draw_positions
+from trug.operators.clustering.seeding import draw_positions, draw_rows
+from trug.operators.clustering.sparse import SparseVectors
+from trug.operators.clustering.sparse_kmeans import Clustering
 from trug.operators.overlaps import Overlaps
 from trug.operators.summaries import local_frame
-from trug.operators.vectors import ItemVectors
+from trug.operators.vectors import FEW_POINTS, ItemVectors, listed_points
 from trug.sources.basket_files import write_lines
 from trug.sources.store import VersionedTable, check_unused, ensure_record, ensure_table, pin_settings, write_table
 
@@ -27,20 +33,42 @@ def starting_centres(points: Sequence[str], k: int, seed: int) -> list[str]:
     return [points[position] for position in draw_positions(len(points), k, seed)]
 
 
+def _cluster(vectors: ItemVectors | SparseVectors, k: int, seed: int, max_passes: int) -> tuple[list[str], Clustering]:
+    """The starting centres, and a run whose assignment has ``point``, ``cluster`` and ``dist2``."""
+    if isinstance(vectors, ItemVectors) and len(vectors.points) <= FEW_POINTS:
+        centres = starting_centres(vectors.points, k, seed)
+        classes = listed.kmeans(vectors.overlaps(), k, seed, max_passes)
+        rows = zip(vectors.points, classes.labels.tolist(), classes.distances().tolist())
+        placed = local_frame(vectors.columns.sparkSession, rows, "point string, cluster int, dist2 double")
+        return centres, Clustering(placed, classes.last.number, classes.last.converged)
+    sparse = vectors.sparse() if isinstance(vectors, ItemVectors) else vectors
+    seeds = draw_rows(sparse.points, "id", k, seed)
+    run = sparse_kmeans.kmeans_from(sparse, seeds, k, max_passes)
+    placed = run.assignment.join(sparse.points, "id").select("point", "cluster", "dist2")
+    return listed_points(seeds, "point", "cluster"), replace(run, assignment=placed)
+
+
 def first_classes(
-    spark: SparkSession, path: str, points: Sequence[str], k: int, seed: int, encoding: str = "utf-8"
+    spark: SparkSession, path: str, points: Sequence[str] | None, k: int, seed: int, encoding: str = "utf-8"
 ) -> DataFrame:
     """The first assignment: each non-empty ``cluster``, its starting ``centre`` and its sorted ``members``."""
-    centres = starting_centres(points, k, seed)
-    classes = listed.kmeans(file_vectors(spark, path, points, encoding).overlaps(), k, seed, max_passes=1)
-    members = listed.class_members(classes.assignment(spark))
+    centres, run = _cluster(open_vectors(spark, path, points, encoding), k, seed, max_passes=1)
+    members = listed.class_members(run.assignment)
     return members.select("cluster", F.get(F.lit(centres), "cluster").alias("centre"), "members")
 
 
+def kmeans_points(
+    spark: SparkSession, path: str, k: int, seed: int, points: Sequence[str] | None = None, encoding: str = "utf-8"
+) -> DataFrame:
+    """K-means to convergence for any number of points: ``point``, ``cluster``, ``dist2`` to its mean and ``passes``."""
+    _, run = _cluster(open_vectors(spark, path, points, encoding), k, seed, listed.MAX_PASSES)
+    return run.assignment.withColumn("passes", F.lit(run.passes))
+
+
 def kmeans_classes(
     spark: SparkSession,
     path: str,
-    points: Sequence[str],
+    points: Sequence[str] | None,
     k: int,
     seed: int,
     output: str | None = None,
@@ -50,14 +78,13 @@ def kmeans_classes(
 
     With ``output``, also writes a report of two lines per class: ``* Class i``, then the members.
     """
-    check_cluster_count(k, len(points))
     check_unused(spark, output)
-    classes = listed.kmeans(file_vectors(spark, path, points, encoding).overlaps(), k, seed)
-    members = listed.class_members(classes.assignment(spark))
+    _, run = _cluster(open_vectors(spark, path, points, encoding), k, seed, listed.MAX_PASSES)
+    members = listed.class_members(run.assignment)
     if output is not None:
         entry = F.format_string("* Class %d\n%s", "cluster", F.array_join("members", " "))
         write_lines(members.coalesce(1).sortWithinPartitions("cluster").select(entry), output)
-    return members.withColumns({"passes": F.lit(classes.last.number), "converged": F.lit(classes.last.converged)})
+    return members.withColumns({"passes": F.lit(run.passes), "converged": F.lit(run.converged)})
 
 
 def select_starts(vectors: ItemVectors, ks: Sequence[int], seeds: Sequence[int], output: str) -> DataFrame:

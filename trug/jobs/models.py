@@ -1,51 +1,27 @@
 """Learning, saving and applying models of points that are described by single records."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from trug.operators.clustering import baskets as basket_clustering
-from trug.operators.clustering.sampled import draw_sample, sampled_centres
-from trug.operators.clustering.sparse import SparseVectors, distances_to_own_mean
-from trug.operators.gathering import attach_items, gather_baskets
+from trug.operators.clustering.sparse import SparseVectors, distances_to_own_mean, nearest_means
+from trug.operators.clustering.sparse_kmeans import learn_means
+from trug.operators.gathering import gather_baskets
 from trug.operators.mining.classifier import MIN_EXAMPLES, classify, learn_class_rules
-from trug.operators.summaries import fetch
-from trug.sources.models import CentreModel
-from trug.sources.store import write_table
-from trug.workspace import checkpointed
+from trug.sources.models import load_sparse_means, save_sparse_means
+from trug.sources.store import check_unused, write_table
 
-MODEL_DIMENSIONS = 256
 CLASS_SUPPORT = 0.05
 
 
-def _projected(points: DataFrame, cells: DataFrame, dimensions: list) -> DataFrame:
-    return attach_items(points.select("id"), cells.where(F.col("item").isin(dimensions)))
-
-
-def fit_cluster_model(
-    vectors: SparseVectors, k: int, output: str, seed: int = 0, dimensions: int = MODEL_DIMENSIONS
-) -> CentreModel:
-    """Learn at most ``k`` centres and save them, with their dimensions, as the file ``output``.
-
-    The model is learned from a sample of the points, and knows only their commonest ``dimensions``: in a rare
-    one all means lie near zero, so it hardly bears on which centre is nearest. Its size is thus fixed.
-    """
-    sample = checkpointed(draw_sample(vectors.points.select("id"), seed))
-    cells = checkpointed(vectors.cells.join(F.broadcast(sample), "id", "left_semi"))
-    holders = cells.groupBy("item").count()
-    commonest = fetch(holders.orderBy(F.desc("count"), "item").limit(dimensions), dimensions, "dimensions")
-    items = sorted(commonest["item"].to_pylist())
-    means = sampled_centres(_projected(sample, cells, items), items, k, seed)
-    model = CentreModel(range(len(means.counts)), items, means)
-    model.save(vectors.points.sparkSession, output)
-    return model
+def fit_cluster_model(vectors: SparseVectors, k: int, output: str, seed: int = 0) -> None:
+    """Learn at most ``k`` centres from all points and dimensions, and save them in the new folder ``output``."""
+    check_unused(vectors.points.sparkSession, output)
+    save_sparse_means(learn_means(vectors, k, seed), output)
 
 
 def apply_cluster_model(vectors: SparseVectors, path: str) -> DataFrame:
-    """Label points from a saved model: ``id``, ``cluster``, and ``dist2`` to its mean over all dimensions."""
-    model = CentreModel.load(vectors.points.sparkSession, path)
-    baskets = _projected(vectors.points, vectors.cells, model.dimensions)
-    labels = basket_clustering.label(baskets, model.dimensions, model.means)
-    return distances_to_own_mean(vectors, labels, len(model.names))
+    """Label points from a saved model: ``id``, ``cluster``, and ``dist2`` to the mean of the points so labelled."""
+    means = load_sparse_means(vectors.points.sparkSession, path)
+    return distances_to_own_mean(vectors, nearest_means(vectors, means), len(means.counts))
 
 
 def learn_and_classify(points: DataFrame, records: DataFrame, label: str, output: str) -> DataFrame:

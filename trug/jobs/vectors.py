@@ -3,13 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trug.operators.overlaps import with_distance
+from trug.operators.clustering.sparse import SparseVectors
 from trug.operators.summaries import local_frame
-from trug.operators.vectors import ItemVectors
+from trug.operators.vectors import ItemVectors, listed_points, vectors_of_all_items
 from trug.sources.basket_files import read_baskets
 from trug.sources.models import VectorStore
-from trug.sources.store import check_unused
+from trug.sources.store import SETTINGS_FILE, check_unused, exists
+
+
+def file_items(spark: SparkSession, path: str, encoding: str = "utf-8") -> list[str]:
+    """The distinct items of basket files, in code point order."""
+    items = read_baskets(spark, path, encoding).select(F.explode("items").alias("point")).distinct()
+    return listed_points(items.withColumn("order", F.col("point")), "point", "order")
 
 
 def file_vectors(spark: SparkSession, path: str, points: Sequence[str], encoding: str = "utf-8") -> ItemVectors:
@@ -17,28 +24,50 @@ def file_vectors(spark: SparkSession, path: str, points: Sequence[str], encoding
     return ItemVectors.from_baskets(read_baskets(spark, path, encoding), points)
 
 
+def open_vectors(
+    spark: SparkSession, path: str, points: Sequence[str] | None, encoding: str = "utf-8"
+) -> ItemVectors | SparseVectors:
+    """The vectors at ``path``, which is a folder made by :func:`prepare_vectors` or else holds basket files.
+
+    Without ``points``, a store gives its own list, and files give all their items in code point order.
+    """
+    if exists(spark, f"{path}/{SETTINGS_FILE}"):
+        return VectorStore(spark, path, points).read()
+    if points is None:
+        return vectors_of_all_items(read_baskets(spark, path, encoding))
+    return file_vectors(spark, path, points, encoding)
+
+
 def prepare_vectors(
-    spark: SparkSession, path: str, points: Sequence[str], output: str, encoding: str = "utf-8"
+    spark: SparkSession, path: str, points: Sequence[str] | None, output: str, encoding: str = "utf-8"
 ) -> ItemVectors:
-    """Put the files' vectors into a new :class:`VectorStore` for later distance and clustering work."""
+    """Store the vectors of ``points``, or of all items, so that later jobs need not read the files again."""
     check_unused(spark, output)
-    store = VectorStore(spark, output, points)
-    store.add(file_vectors(spark, path, points, encoding))
+    store = VectorStore(spark, output, file_items(spark, path, encoding) if points is None else points)
+    store.add(file_vectors(spark, path, store.points, encoding))
     return store.read()
 
 
 def answer_membership(
-    spark: SparkSession, path: str, points: Sequence[str], probes: DataFrame, output: str, encoding: str = "utf-8"
+    spark: SparkSession,
+    path: str,
+    points: Sequence[str] | None,
+    probes: DataFrame,
+    output: str,
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """Prepare the vectors, and add to each probe (``name``, ``point``) whether that item is ``present`` there."""
     return prepare_vectors(spark, path, points, output, encoding).contains(probes)
 
 
 def pair_distances(
-    spark: SparkSession, path: str, points: Sequence[str], pairs: DataFrame, encoding: str = "utf-8"
+    spark: SparkSession, path: str, points: Sequence[str] | None, pairs: DataFrame, encoding: str = "utf-8"
 ) -> DataFrame:
-    """Add to each pair (``point_a``, ``point_b``) its squared distance ``dist2``; null for unlisted points."""
-    return with_distance(pairs, file_vectors(spark, path, points, encoding).overlap_table())
+    """Add to each pair (``point_a``, ``point_b``) its squared distance ``dist2``; null for unknown points.
+
+    See :func:`open_vectors` for ``path`` and ``points``.
+    """
+    return open_vectors(spark, path, points, encoding).with_distance(pairs)
 
 
 def refresh_vectors(store: VectorStore, records: DataFrame) -> DataFrame:

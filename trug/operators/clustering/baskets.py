@@ -14,15 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trug.functions.arrays import locate, to_matrix, unpack
+from trug.functions.arrays import locate, to_matrix, unpack, word_count
 from trug.functions.baskets import distinct_items
 from trug.functions.bits import bits_of_items
 from trug.operators.clustering.lloyd import PLACEMENT, Means, Pass, last_pass, placements
 from trug.operators.clustering.seeding import draw_rows
+from trug.operators.clustering.spreading import draw_by_chance, spread_centres
 from trug.operators.summaries import cached, fetch, local_frame, sum_over_batches
 from trug.workspace import checkpointed
 
 MAX_PASSES = 20
+# Distances to centres whose coordinates are multiples of 1 / GRID are exact even in floating point.
+GRID = 1 << 16
 
 # Gives each row of a 0/1 matrix its cluster.
 Assign = Callable[[np.ndarray], np.ndarray]
@@ -96,6 +99,42 @@ class WeightedVectors:
         """One pass: the totals of the vectors nearest to each centre."""
         return self.tally(nearest_of(centres), len(centres.counts)) if len(centres.counts) else centres
 
+    def draw(self, centres: Means | None, count: int, seed: int) -> Means:
+        """One pass: ``centres`` and up to ``count`` more, drawn by weight times squared distance from them."""
+        width, chance = self.width, F.col("weight")
+        if centres is not None:
+            ruler, sums = centres.ruler, centres.sums.T.astype(float)
+
+            @F.arrow_udf("double")
+            def remoteness(bits: pa.Array) -> pa.Array:
+                vectors = unpack(to_matrix(bits), width).astype(float)
+                dots = vectors @ sums
+                return pa.array(ruler.distances(vectors.sum(axis=1), dots, ruler.nearest(dots)))
+
+            chance *= remoteness("bits")
+        drawn = draw_by_chance(self.rows, "bits", chance, count, seed)
+        points = unpack(np.array(drawn, np.int64).reshape(len(drawn), word_count(width)), width).astype(np.int64)
+        return Means.at(points if centres is None else np.vstack([centres.sums, points]))
+
+    def products(self, means: Means) -> np.ndarray:
+        """The dot products of the clusters' sums with each other."""
+        return means.sums.astype(float) @ means.sums.T
+
+    def united(self, means: Means, groups: list[list[int]]) -> Means:
+        """The means of unions of clusters."""
+        return Means(*(np.array([part[group].sum(axis=0) for group in groups]) for part in (means.sums, means.counts)))
+
+
+def on_grid(coordinates: np.ndarray) -> Means:
+    """Centres at the grid points nearest to the given coordinates."""
+    return Means(np.rint(coordinates * GRID).astype(np.int64), np.full(len(coordinates), GRID))
+
+
+def quick_centres(vectors: WeightedVectors, k: int, seed: int) -> Means:
+    """``k`` good centres from a few passes over all vectors; fewer if there are fewer distinct vectors."""
+    centres = spread_centres(vectors, k, seed)
+    return on_grid(centres.coordinates if centres else np.empty((0, vectors.width)))
+
 
 def seeded_centres(baskets: DataFrame, key: str, listed: Sequence, k: int, seed: int) -> Means:
     """Centres at ``k`` baskets drawn from the table in the order of ``key``."""

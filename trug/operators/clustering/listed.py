@@ -43,10 +43,14 @@ class Classes:
         """Each point's cluster."""
         return self.last.members.sums.argmax(axis=0)
 
-    def cost(self, centres: Means | None = None) -> float:
-        """The points' summed squared distance to their class means, or to other ``centres``."""
+    def distances(self, centres: Means | None = None) -> np.ndarray:
+        """Each point's squared distance to its class mean, or to its cluster's place in other ``centres``."""
         ruler, dots = _measure(self.overlaps, centres or self.last.centres)
-        return float(ruler.distances(np.diag(self.overlaps.shared), dots, self.labels).sum())
+        return ruler.distances(np.diag(self.overlaps.shared), dots, self.labels)
+
+    def cost(self, centres: Means | None = None) -> float:
+        """The sum of the :meth:`distances`."""
+        return float(self.distances(centres).sum())
 
     def assignment(self, spark: SparkSession) -> DataFrame:
         """Each ``point`` with its ``cluster``."""

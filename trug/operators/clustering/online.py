@@ -4,10 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from trug.operators.clustering.baskets import WeightedVectors
-from trug.operators.clustering.sampled import on_grid, sampled_centres
+from trug.operators.clustering.baskets import WeightedVectors, as_vectors, nearest_of, on_grid, quick_centres
+from trug.operators.summaries import cached, sum_over_batches
 
 # A cluster with less than this share of all weight has faded away.
 FADED = 1e-6
@@ -22,25 +24,49 @@ class Cluster:
     weight: float = 0.0
     baskets: int = 0
 
-    def absorb(self, sums: np.ndarray, count: int) -> "Cluster":
-        """The weighted mean of this centre and of ``count`` new baskets with the given ``sums``."""
-        centre = (np.array(self.centre) * self.weight + sums) / (self.weight + count)
-        return Cluster(self.cluster, centre.tolist(), self.weight + count, self.baskets + count)
+    def absorb(self, sums: np.ndarray, weight: float, count: int) -> "Cluster":
+        """The weighted mean of this centre and of ``count`` new baskets with this ``weight`` and weighted ``sums``."""
+        total = self.weight + weight
+        centre = (np.array(self.centre) * self.weight + sums) / total if total > 0 else np.array(self.centre)
+        return Cluster(self.cluster, centre.tolist(), total, self.baskets + count)
+
+
+def _weighted_totals(baskets: DataFrame, listed: Sequence, model: Sequence[Cluster], weight: Column) -> np.ndarray:
+    """One pass. Per cluster: the weighted sums of its nearest baskets, then their weight and their number."""
+    nearest = nearest_of(on_grid(np.array([entry.centre for entry in model])))
+
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        vectors, weights = as_vectors(batch["items"], listed), batch["weight"].to_numpy()
+        belongs = nearest(vectors) == np.arange(len(total))[:, None]
+        total += belongs @ np.column_stack([vectors * weights[:, None], weights, np.ones(len(weights))])
+
+    weighted = baskets.select("items", weight.cast("double").alias("weight"))
+    return sum_over_batches(weighted, add, (len(model), len(listed) + 2), np.float64)
 
 
 def follow(
-    model: Sequence[Cluster], baskets: DataFrame, listed: Sequence, k: int, fading: float, seed: int
+    model: Sequence[Cluster],
+    baskets: DataFrame,
+    listed: Sequence,
+    k: int,
+    fading: float,
+    seed: int,
+    weight: Column | None = None,
 ) -> list[Cluster]:
     """Multiply the model's weights by ``fading``, then pull every centre towards its nearest ``baskets``.
 
-    Any of the ``k`` clusters that is missing or has faded away starts at a centre learned from the baskets.
+    Each basket pulls with its own ``weight``, by default 1. Any of the ``k`` clusters that is missing or has faded
+    away starts at a centre learned from all the baskets.
     """
     total = sum(entry.weight for entry in model)
     model = [replace(entry, weight=entry.weight * fading) for entry in model if entry.weight > FADED * total]
-    vacant = sorted(set(range(k)) - {entry.cluster for entry in model})
-    if vacant:
-        model += map(Cluster, vacant, sampled_centres(baskets, listed, len(vacant), seed).coordinates.tolist())
+    if vacant := sorted(set(range(k)) - {entry.cluster for entry in model}):
+        with cached(WeightedVectors.of(baskets, listed).merged().rows) as distinct:
+            starts = quick_centres(WeightedVectors(distinct, len(listed)), len(vacant), seed)
+        model += map(Cluster, vacant, starts.coordinates.tolist())
+    if not model:
+        return []
     model.sort(key=lambda entry: entry.cluster)
-    members = WeightedVectors.of(baskets, listed).around(on_grid(np.array([entry.centre for entry in model])))
-    updates = zip(model, members.sums, members.counts.tolist())
-    return [entry.absorb(sums, count) for entry, sums, count in updates if entry.weight + count > 0]
+    totals = _weighted_totals(baskets, listed, model, F.lit(1) if weight is None else weight)
+    moved = [entry.absorb(row[:-2], float(row[-2]), round(row[-1])) for entry, row in zip(model, totals)]
+    return [entry for entry in moved if entry.baskets]

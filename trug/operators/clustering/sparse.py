@@ -9,16 +9,18 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trug.functions.arrays import to_matrix
 from trug.operators.clustering.lloyd import Ruler
-from trug.operators.skew import Spread
+from trug.operators.skew import Spread, spread_join
 from trug.operators.summaries import cached, fetch
 from trug.workspace import checkpointed
 
 
-def _per_cluster(template: str, clusters: int, element: str = "bigint") -> Column:
+def per_cluster(template: str, clusters: int, element: str = "bigint") -> Column:
     """An array of the SQL expression ``template`` with each cluster number in place of ``{0}``."""
     return F.expr(f"array({', '.join(map(template.format, range(clusters)))})").cast(f"array<{element}>")
 
@@ -46,8 +48,8 @@ class SparseMeans:
         table = checkpointed(table)
         squares = "coalesce(sum(cast(holders[{0}] AS decimal(18,0)) * holders[{0}]), 0)"
         totals = table.groupBy().agg(
-            _per_cluster("coalesce(sum(holders[{0}]), 0)", len(counts)),
-            _per_cluster(squares, len(counts), "decimal(38,0)"),
+            per_cluster("coalesce(sum(holders[{0}]), 0)", len(counts)),
+            per_cluster(squares, len(counts), "decimal(38,0)"),
         )
         ones, norms = totals.first()
         return cls(table, counts, ones, [int(norm) for norm in norms])
@@ -71,21 +73,6 @@ class SparseMeans:
         """Likewise, the sum of the squared distances to all members of the row's ``cluster``."""
         return _of_cluster(self.counts) * F.col("ones") - 2 * F.get("dots", "cluster") + _of_cluster(self.ones)
 
-    def or_else(self, kept: "SparseMeans") -> "SparseMeans":
-        """These means, with those of ``kept`` for the clusters that have no members."""
-        if all(self.counts):
-            return self
-        empty = F.lit([int(count == 0) for count in self.counts])
-        carried = kept.table.withColumn("holders", F.zip_with("holders", empty, lambda held, keep: held * keep))
-        summed = _per_cluster("sum(holders[{0}])", len(self.counts)).alias("holders")
-        counts = [count or earlier for count, earlier in zip(self.counts, kept.counts)]
-        return SparseMeans.of(self.table.union(carried).groupBy("item").agg(summed), counts)
-
-    def repeats(self, earlier: "SparseMeans") -> bool:
-        """Whether the totals, and with them all assignments, are those of the pass before."""
-        alike = (self.counts, self.ones, self.norms) == (earlier.counts, earlier.ones, earlier.norms)
-        return alike and self.table.join(earlier.table, ["item", "holders"], "left_anti").isEmpty()
-
 
 @dataclass(frozen=True)
 class CellJoin:
@@ -131,15 +118,9 @@ class SparseVectors:
         """Build the vectors from records that may repeat or hold nulls. A point without any is all zeros."""
         return cls.from_cells(points, records.select("id", "item").dropna().distinct())
 
-    @contextmanager
-    def kept(self) -> Iterator["SparseVectors"]:
-        """Keep the cells on the executors, partitioned once by point and once by item, for many passes."""
-        with self.cells_with_points.kept() as with_points, self.cells_with_items.kept() as with_items:
-            yield SparseVectors(self.points, self.cells, with_points, with_items)
-
     def means(self, labels: DataFrame, counts: list[int]) -> SparseMeans:
         """The means of the clusters, with so many members each, that ``labels`` (``id``, ``cluster``) gives."""
-        holders = _per_cluster("count_if(cluster = {0})", len(counts)).alias("holders")
+        holders = per_cluster("count_if(cluster = {0})", len(counts)).alias("holders")
         labelled = self.cells_with_points(labels.select("id", "cluster"))
         return SparseMeans.of(labelled.groupBy("item").agg(holders), counts)
 
@@ -149,11 +130,30 @@ class SparseVectors:
         sums = (
             self.cells_with_items(means.table, "left")
             .groupBy("id")
-            .agg(F.count("*").alias("ones"), _per_cluster("sum(holders[{0}])", clusters).alias("dots"))
+            .agg(F.count("*").alias("ones"), per_cluster("sum(holders[{0}])", clusters).alias("dots"))
         )
-        filled = {"ones": F.coalesce("ones", F.lit(0)), "dots": _per_cluster("coalesce(dots[{0}], 0)", clusters)}
+        filled = {"ones": F.coalesce("ones", F.lit(0)), "dots": per_cluster("coalesce(dots[{0}], 0)", clusters)}
         return points.join(sums, "id", "left").withColumns(filled)
 
+    def with_distance(self, pairs: DataFrame) -> DataFrame:
+        """Add ``dist2`` to pairs (``point_a``, ``point_b``) of the points' names ``point``; null for an unknown one.
+
+        Each distinct pair is measured once, by looking up the cells of its smaller vector in those of the larger.
+        """
+        names = ["point_a", "point_b"]
+        sizes = self.points.join(self.cells.groupBy("id").count(), "id", "left")
+        sizes = checkpointed(sizes.select("point", F.struct(F.zeroifnull("count").alias("ones"), "id")))
+        ends = pairs.select(names).distinct()
+        for side in "ab":
+            ends = spread_join(checkpointed(ends), sizes.toDF(f"point_{side}", side), [f"point_{side}"])
+        ends = checkpointed(ends.withColumns({"id": F.least("a", "b")["id"], "other": F.greatest("a", "b")["id"]}))
+        probes = self.cells_with_points(ends.select("id", "other").distinct())
+        found = probes.join(self.cells.withColumnRenamed("id", "other"), ["other", "item"])
+        measured = ends.join(found.groupBy("id", "other").count(), ["id", "other"], "left").select(
+            *names, (F.col("a.ones") + F.col("b.ones") - 2 * F.zeroifnull("count")).alias("dist2")
+        )
+        return spread_join(pairs, measured, names, "left").select(*pairs.columns, "dist2")
+
 
 def cluster_sizes(labels: DataFrame, clusters: int) -> list[int]:
     """The number of rows with each ``cluster`` number."""
@@ -162,6 +162,17 @@ def cluster_sizes(labels: DataFrame, clusters: int) -> list[int]:
     return [found.get(cluster, 0) for cluster in range(clusters)]
 
 
+def nearest_means(vectors: SparseVectors, means: SparseMeans) -> DataFrame:
+    """Each point's ``id`` and nearest ``cluster``."""
+    ruler = means.ruler
+
+    @F.arrow_udf("int")
+    def nearest(dots: pa.Array) -> pa.Array:
+        return pa.array(ruler.nearest(to_matrix(dots)), pa.int32())
+
+    return vectors.measured(vectors.points.select("id"), means).select("id", nearest("dots").alias("cluster"))
+
+
 def distances_to_own_mean(vectors: SparseVectors, labels: DataFrame, clusters: int) -> DataFrame:
     """Add to ``labels`` (``id``, ``cluster``) each point's ``dist2`` to the mean of its cluster."""
     labels = checkpointed(labels.select("id", "cluster"))

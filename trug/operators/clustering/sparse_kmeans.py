@@ -1,10 +1,12 @@
-"""Seeded k-means where both the points and the sparse dimensions are very many.
+"""Exact k-means where both the points and the sparse dimensions are very many, by one plan at every size.
 
-While k times the dimensions is small enough to send to every task, a pass is one scan with no shuffle of
-points. Beyond that the centres stay a table, and a pass is two joins. Both ways give the same result.
+Dimensions are of three kinds. The few commonest hold most of the cells; only their rows of the centres are sent
+to the tasks. All dimensions that a single point holds act alike, and become one weighted dimension of that point.
+The rest meet the table of centres in a join, for which their cells stay partitioned on the executors.
 """
 
-import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,19 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trug.functions.arrays import list_sizes, to_matrix
-from trug.operators.clustering.lloyd import PLACEMENT, Means, Ruler, last_pass, placements
+from trug.operators.clustering.lloyd import PLACEMENT, Ruler, passes, placements
 from trug.operators.clustering.seeding import draw_rows
-from trug.operators.clustering.sparse import SparseMeans, SparseVectors, cluster_sizes
-from trug.operators.gathering import attach_items
-from trug.operators.ordering import with_number
-from trug.operators.summaries import cached, fetch, sum_over_batches
-from trug.workspace import checkpointed
-
-logger = logging.getLogger(__name__)
+from trug.operators.clustering.sparse import CellJoin, SparseMeans, SparseVectors, cluster_sizes, per_cluster
+from trug.operators.clustering.spreading import draw_by_chance, spread_centres
+from trug.operators.summaries import cached, constant, local_frame, sum_over_batches
+from trug.workspace import checkpointed, release, session_settings
 
 MAX_PASSES = 20
-# The most coordinates, over all centres, that are sent to every task.
-MAX_COORDINATES = 8_000_000
+# The common dimensions have the numbers below this. It is itself a dimension of weight 0 that every point holds,
+# which counts the members of the clusters.
+COMMON = 1024
+# The plan of a pass is fixed by how its tables are partitioned, so planning it again stage by stage only adds delay.
+PASS_SETTINGS = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @dataclass(frozen=True)
@@ -37,87 +39,171 @@ class Clustering:
     converged: bool
 
 
-def kmeans(vectors: SparseVectors, k: int, seed: int, max_passes: int = MAX_PASSES) -> Clustering:
-    """Run k-means from ``k`` points drawn in ``id`` order, until no point moves or for ``max_passes``."""
-    points = vectors.points.select("id")
-    seeds = draw_rows(points, "id", k, seed)
-    dimensions, width = with_number(vectors.cells.select("item").distinct(), "number")
-    cells = vectors.cells_with_items(dimensions).select("id", F.col("number").alias("item"))
-    if k * width <= MAX_COORDINATES:
-        return _with_sent_centres(attach_items(points, cells), width, seeds, k, max_passes)
-    logger.info("%d centres with %d dimensions are too large to send to every task; joining them instead", k, width)
-    with SparseVectors.from_cells(points, cells).kept() as numbered:
-        return _with_joined_centres(numbered, seeds, k, max_passes)
-
-
-def _with_joined_centres(vectors: SparseVectors, seeds: DataFrame, k: int, max_passes: int) -> Clustering:
-    labels = seeds
-
-    def tally(centres: SparseMeans) -> SparseMeans:
-        nonlocal labels
-        ruler = centres.ruler
-
-        @F.arrow_udf("int")
-        def nearest(dots: pa.Array) -> pa.Array:
-            return pa.array(ruler.nearest(to_matrix(dots)), pa.int32())
-
-        measured = vectors.measured(vectors.points.select("id"), centres)
-        labels = checkpointed(measured.select("id", nearest("dots").alias("cluster")))
-        return vectors.means(labels, cluster_sizes(labels, k))
-
-    fit = last_pass(vectors.means(seeds, [1] * k), tally, max_passes)
-    distance = fit.members.distance().alias("dist2")
-    assignment = checkpointed(vectors.measured(labels, fit.members).select("id", "cluster", distance))
-    return Clustering(assignment, fit.number, fit.converged)
-
-
 @dataclass(frozen=True)
-class _SentCentres:
-    """Means as tasks get them: ``holders`` has a row per dimension, in the narrowest type that fits."""
+class _Centres:
+    """A ``table`` of each dimension (``item``), its ``weight`` and its ``holders`` per cluster.
+
+    ``common`` repeats the holders of the common dimensions, and ``norms`` are the clusters' squared lengths.
+    """
 
-    holders: np.ndarray
-    ruler: Ruler
+    table: DataFrame
+    common: np.ndarray
+    counts: list[int]
+    norms: list[int]
 
     @classmethod
-    def of(cls, means: Means) -> "_SentCentres":
-        """Lay ``means`` out for looking up by dimension."""
-        return cls(means.sums.T.astype(np.min_scalar_type(means.counts.max()), order="C"), means.ruler)
+    def of(cls, table: DataFrame, clusters: int) -> "_Centres":
+        """Checkpoint ``table`` and fetch its summary, in which all but the common dimensions are one row."""
+        table = checkpointed(table)
+        squares = "sum(cast(holders[{0}] * weight AS decimal(18,0)) * holders[{0}])"
+        summary = table.groupBy(F.expr(f"if(item BETWEEN 0 AND {COMMON}, item, -1)")).agg(
+            per_cluster("max(holders[{0}])", clusters), per_cluster(squares, clusters, "decimal(38,0)")
+        )
+        holders, norms = np.zeros((COMMON + 2, clusters), np.int64), [0] * clusters
+        for item, own_holders, own_squares in summary.collect():
+            holders[item], norms = own_holders, [norm + int(square) for norm, square in zip(norms, own_squares)]
+        return cls(table, holders[:COMMON], holders[COMMON].tolist(), norms)
+
+    def plus(self, table: DataFrame, clusters: int) -> "_Centres":
+        """The sum of these totals and of another table, whose lists of holders may be longer."""
+        summed = per_cluster("sum(coalesce(get(holders, {0}), 0))", clusters).alias("holders")
+        both = self.table.union(table).groupBy("item")
+        return _Centres.of(both.agg(F.max("weight").alias("weight"), summed), clusters)
+
+    def or_else(self, kept: "_Centres") -> "_Centres":
+        """These means, with those of ``kept`` for the clusters that have no members."""
+        if all(self.counts):
+            return self
+        empty = F.lit([int(count == 0) for count in self.counts])
+        carried = kept.table.withColumn("holders", F.zip_with("holders", empty, lambda held, keep: held * keep))
+        return self.plus(carried, len(self.counts))
+
+    def repeats(self, earlier: "_Centres") -> bool:
+        """Whether the totals, and with them all assignments, are those of the pass before."""
+        alike = (self.counts, self.norms) == (earlier.counts, earlier.norms)
+        return alike and self.table.join(earlier.table, ["item", "holders"], "left_anti").isEmpty()
 
-    def dots(self, lists: pa.Array) -> np.ndarray:
-        """The dot products with each cluster's sums, for points given as lists of dimension numbers."""
-        sizes = list_sizes(lists)
-        starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-        dots = np.zeros((len(lists), self.holders.shape[1]), np.int64)
-        dots[sizes > 0] = np.add.reduceat(self.holders[lists.flatten().to_numpy()], starts, dtype=np.int64)
-        return dots
 
+@dataclass(frozen=True)
+class _Layout:
+    """Sparse points as the passes need them; see :class:`trug.operators.clustering.spreading.Points`.
+
+    ``points`` has ``id``, the number of ``ones`` and the ``common`` dimensions. ``cells`` (``id``, ``item``,
+    ``weight``) are partitioned by point, and the ``rare`` ones among them also by dimension.
+    """
 
-def _with_sent_centres(points: DataFrame, width: int, seeds: DataFrame, k: int, max_passes: int) -> Clustering:
-    """Each point is one row whose ``items`` are dimension numbers, so no row is longer than a centre."""
+    points: DataFrame
+    cells: CellJoin
+    rare: CellJoin
 
-    def tally(centres: Means) -> Means:
-        sent = _SentCentres.of(centres)
+    @classmethod
+    @contextmanager
+    def of(cls, vectors: SparseVectors) -> Iterator["_Layout"]:
+        """Number and fold the dimensions, and keep the three tables on the executors for a block."""
+        ids = vectors.points.select("id")
+        dimensions = checkpointed(
+            vectors.cells.groupBy("item").count().withColumn("number", F.monotonically_increasing_id() + COMMON + 1)
+        )
+        commonest = dimensions.where(F.col("count") > 1).orderBy(F.desc("count"), "item").select("number").take(COMMON)
+        places = local_frame(ids.sparkSession, enumerate(row[0] for row in commonest), "place bigint, number bigint")
+        dimensions = dimensions.join(F.broadcast(places), "number", "left").select(
+            "item", F.coalesce("place", "number").alias("number"), (F.col("count") > 1).alias("shared")
+        )
+        folded = (
+            vectors.cells_with_items(dimensions)
+            .groupBy("id", F.when(F.col("shared"), F.col("number")))
+            .agg(F.min("number").alias("item"), F.count("*").alias("weight"))
+        )
+        cells = checkpointed(folded.select("id", "item", "weight").union(ids.select("id", F.lit(COMMON), F.lit(0))))
+        item = F.col("item")
+        points = cells.groupBy("id").agg(
+            F.sum("weight").alias("ones"),
+            F.collect_list(F.when(item < COMMON, item.cast("short"))).alias("common"),
+            F.bool_or(item == COMMON).alias("registered"),
+        )
+        by_point, by_item = CellJoin(cells, "id"), CellJoin(cells.where(item > COMMON).drop("weight"), "item")
+        with (
+            session_settings(ids.sparkSession, PASS_SETTINGS),
+            cached(points.where("registered").drop("registered").sortWithinPartitions("id")) as points,
+            by_point.kept() as by_point,
+            by_item.kept() as by_item,
+        ):
+            yield cls(points, by_point, by_item)
+        release(cells)
+
+    def totals(self, labels: DataFrame, clusters: int) -> DataFrame:
+        """The table of the centres that are the means of ``labels`` (``id``, ``cluster``)."""
+        holders = per_cluster("count_if(cluster = {0})", clusters).alias("holders")
+        return self.cells(labels.select("id", "cluster")).groupBy("item").agg(F.max("weight").alias("weight"), holders)
+
+    def placed(self, centres: _Centres, labels: DataFrame | None = None) -> DataFrame:
+        """Each ``id`` with its nearest ``cluster``, or the one that ``labels`` gives it, and ``dist2`` to that."""
+        common, ruler = centres.common, Ruler(centres.counts, centres.norms)
+
+        @F.arrow_udf(PLACEMENT)
+        def place(ones: pa.Array, lists: pa.Array, rare_dots: pa.Array, given: pa.Array) -> pa.Array:
+            dots, sizes = np.zeros((len(ones), common.shape[1]), np.int64), list_sizes(lists)
+            dots[list_sizes(rare_dots) > 0] = rare_dots.flatten().to_numpy().reshape(-1, common.shape[1])
+            starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+            dots[sizes > 0] += np.add.reduceat(common[lists.flatten().to_numpy()], starts)
+            clusters = ruler.nearest(dots) if given.null_count else given.to_numpy()
+            return placements(clusters, ruler.distances(ones.to_numpy(), dots, clusters))
+
+        dots = per_cluster("sum(weight * holders[{0}])", len(centres.counts)).alias("dots")
+        points = self.points.join(self.rare(centres.table).groupBy("id").agg(dots), "id", "left")
+        points = points.join(labels, "id") if labels else points.withColumn("cluster", F.lit(None).cast("int"))
+        return points.select("id", place("ones", "common", "dots", "cluster").alias("place")).select("id", "place.*")
+
+    def around(self, centres: _Centres) -> _Centres:
+        """One pass: the totals of the points nearest to each centre."""
+        clusters = len(centres.counts)
+        return _Centres.of(self.totals(self.placed(centres), clusters), clusters)
+
+    def draw(self, centres: _Centres | None, count: int, seed: int) -> _Centres:
+        """``centres`` and up to ``count`` more at points drawn by their squared distance from them."""
+        remote = self.placed(centres) if centres else self.points.withColumn("dist2", F.lit(1))
+        drawn, first = draw_by_chance(remote, "id", F.col("dist2"), count, seed), len(centres.counts) if centres else 0
+        place = F.array_position(F.lit(drawn), F.col("id"))
+        labels = self.points.where(place > 0).withColumn("cluster", place + first - 1)
+        return (centres.plus if centres else _Centres.of)(self.totals(labels, first + len(drawn)), first + len(drawn))
+
+    def products(self, means: _Centres) -> np.ndarray:
+        """The dot products of the clusters' sums with each other."""
 
         def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            lists = batch["items"]
-            clusters = sent.ruler.nearest(sent.dots(lists))
-            np.add.at(total, (np.repeat(clusters, list_sizes(lists)), lists.flatten().to_numpy()), 1)
-            total[:, width] += np.bincount(clusters, minlength=k)
-
-        total = sum_over_batches(points, add, (k, width + 1))
-        return Means(total[:, :width], total[:, width])
-
-    start = np.zeros((k, width), np.int64)
-    with cached(points):
-        for seed in fetch(points.join(F.broadcast(seeds), "id"), k, "drawn rows").to_pylist():
-            start[seed["cluster"], seed["items"]] = 1
-        fit = last_pass(Means.at(start), tally, max_passes)
-    assigned_to, means = _SentCentres.of(fit.assigned_to), _SentCentres.of(fit.centres)
-
-    @F.arrow_udf(PLACEMENT)
-    def place(lists: pa.Array) -> pa.Array:
-        clusters = assigned_to.ruler.nearest(assigned_to.dots(lists))
-        return placements(clusters, means.ruler.distances(list_sizes(lists), means.dots(lists), clusters))
-
-    assignment = points.select("id", place("items").alias("place")).select("id", "place.*")
+            holders = to_matrix(batch["holders"]).astype(float)
+            total += (holders.T * batch["weight"].to_numpy()) @ holders
+
+        return sum_over_batches(means.table, add, (len(means.counts),) * 2, np.float64)
+
+    def united(self, means: _Centres, groups: list[list[int]]) -> _Centres:
+        """The means of unions of clusters."""
+        holders = F.array(*[sum(F.col("holders")[cluster] for cluster in group) for group in groups])
+        return _Centres.of(means.table.withColumn("holders", holders), len(groups))
+
+
+def kmeans_from(vectors: SparseVectors, seeds: DataFrame, k: int, max_passes: int = MAX_PASSES) -> Clustering:
+    """Run k-means from the ``k`` points in ``seeds`` (``id``, ``cluster``), until none moves or for ``max_passes``."""
+    with _Layout.of(vectors) as layout:
+        earlier = []
+        for fit in passes(_Centres.of(layout.totals(seeds, k), k), layout.around, max_passes):
+            release(*[table for table in earlier if table is not fit.assigned_to.table])
+            earlier = [fit.assigned_to.table, fit.members.table]
+        assignment = checkpointed(layout.placed(fit.centres, layout.placed(fit.assigned_to).drop("dist2")))
+        release(*earlier, fit.centres.table)
     return Clustering(assignment, fit.number, fit.converged)
+
+
+def kmeans(vectors: SparseVectors, k: int, seed: int, max_passes: int = MAX_PASSES) -> Clustering:
+    """Run k-means from ``k`` points drawn in ``id`` order."""
+    return kmeans_from(vectors, draw_rows(vectors.points.select("id"), "id", k, seed), k, max_passes)
+
+
+def learn_means(vectors: SparseVectors, k: int, seed: int) -> SparseMeans:
+    """The means of at most ``k`` non-empty clusters over all dimensions, from a freely chosen start."""
+    with _Layout.of(vectors) as layout:
+        centres = spread_centres(layout, k, seed)
+        labels = checkpointed(layout.placed(centres) if centres else layout.points.withColumn("cluster", F.lit(0)))
+    sizes = cluster_sizes(labels, k)
+    renumbered = F.get(constant((np.cumsum(np.sign(sizes)) - 1).tolist(), "array<int>"), "cluster")
+    return vectors.means(labels.withColumn("cluster", renumbered), [size for size in sizes if size])

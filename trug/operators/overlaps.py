@@ -12,32 +12,40 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trug.functions.arrays import slices, to_matrix, unpack, word_count
+from trug.functions.arrays import bundles, slices, to_matrix, unpack, word_count
 from trug.functions.bits import bits_of_items
-from trug.operators.summaries import fetch, local_frame
+from trug.operators.summaries import constant, fetch, local_frame
 
-# Every task holds the square of this many counts. For more points see ``trug.operators.clustering.sparse``.
-MAX_POINTS = 1024
+# A task multiplies the columns of so many points with as many others at once.
+STRIP_POINTS = 1024
+# The bytes of rows that a task collects before it goes through all pairs of strips.
+HELD_BYTES = 64 << 20
 # Sums of this many ones are exact in single precision.
 PRODUCT_ROWS = 8192
 COUNTS = ["ones_a", "ones_b", "shared", "dimensions"]
 
 
-def _count_overlaps(rows: DataFrame, width: int, sign: Column) -> DataFrame:
+def _multiply_strips(held: list[pa.RecordBatch], width: int, left: range, right: range) -> pa.RecordBatch:
+    """The ``COUNTS`` of some rows for the positions ``left`` against the positions ``right``."""
+    # A further column of ones on each side makes the product hold the sizes and the number of rows too.
+    total = np.zeros((len(left) + 1, len(right) + 1), np.int64)
+    for batch in slices(held, PRODUCT_ROWS):
+        block = unpack(to_matrix(batch["bits"]), width)
+        ones = np.ones(len(block), np.float32)
+        first, second = (np.column_stack([block[:, strip.start : strip.stop], ones]) for strip in (left, right))
+        total += ((first.T * batch["sign"].to_numpy().astype(np.float32)) @ second).astype(np.int64)
+    a, b = np.indices((len(left), len(right)), np.int32).reshape(2, -1)
+    counts = [total[a, -1], total[-1, b], total[a, b], np.full(len(a), total[-1, -1])]
+    return pa.record_batch([a + left.start, b + right.start, *counts], names=["a", "b", *COUNTS])
+
+
+def count_overlaps(rows: DataFrame, width: int, sign: Column) -> DataFrame:
     """The ``COUNTS`` for every ordered pair of positions ``a`` and ``b``."""
-    if width > MAX_POINTS:
-        raise ValueError(f"at most {MAX_POINTS} listed points are supported")
+    strips = [range(first, min(first + STRIP_POINTS, width)) for first in range(0, width, STRIP_POINTS)]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared, dimensions = np.zeros((width, width), np.int64), 0
-        for batch in slices(batches, PRODUCT_ROWS):
-            block = unpack(to_matrix(batch["bits"]), width).astype(np.float32)
-            signs = batch["sign"].to_numpy().astype(np.float32)
-            shared += ((block.T * signs) @ block).astype(np.int64)
-            dimensions += int(signs.sum())
-        a, b = np.indices(shared.shape, np.int32).reshape(2, -1)
-        counts = [shared[a, a], shared[b, b], shared[a, b], np.full(len(a), dimensions)]
-        yield pa.record_batch([a, b, *counts], names=["a", "b", *COUNTS])
+        for held in bundles(batches, HELD_BYTES):
+            yield from (_multiply_strips(held, width, left, right) for left in strips for right in strips)
 
     # A row that counts for nothing makes one task report all pairs, even if there is no other row.
     nothing = local_frame(rows.sparkSession, [([0] * word_count(width), 0)], "bits array<bigint>, sign int")
@@ -52,8 +60,8 @@ def overlap_table(rows: DataFrame, points: Sequence[str], sign: Column | None =
     Of all ``dimensions``, ``ones_a`` and ``ones_b`` have a 1 for either point, ``shared`` for both, and
     ``dist2`` for exactly one. With a ``sign`` of -1, a row is taken out of the counts instead of added.
     """
-    names = F.lit(list(points)).cast("array<string>")
-    return _count_overlaps(rows, len(points), F.lit(1) if sign is None else sign).select(
+    names = constant(list(points), "array<string>")
+    return count_overlaps(rows, len(points), F.lit(1) if sign is None else sign).select(
         F.get(names, "a").alias("point_a"),
         F.get(names, "b").alias("point_b"),
         *COUNTS,
@@ -72,7 +80,7 @@ class Overlaps:
     def of(cls, rows: DataFrame, points: Sequence[str]) -> "Overlaps":
         """Count over rows of ``bits``. The result's size depends on the list alone, not on the data."""
         width = len(points)
-        counted = fetch(_count_overlaps(rows, width, F.lit(1)).select("a", "b", "shared"), width**2, "pairs")
+        counted = fetch(count_overlaps(rows, width, F.lit(1)).select("a", "b", "shared"), width**2, "pairs")
         in_order = counted.sort_by([("a", "ascending"), ("b", "ascending")])
         return cls(points, in_order["shared"].to_numpy().reshape(width, width))
 
@@ -83,13 +91,6 @@ class Overlaps:
         return ones[:, None] + ones[None, :] - 2 * self.shared
 
 
-def with_distance(pairs: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """Add ``dist2`` from an :func:`overlap_table` to any number of pairs; it is null for an unlisted point."""
-    # The table has at most MAX_POINTS squared rows.
-    distances = F.broadcast(overlaps.select("point_a", "point_b", "dist2"))
-    return pairs.join(distances, ["point_a", "point_b"], "left").select(*pairs.columns, "dist2")
-
-
 def rank_neighbours(overlaps: DataFrame) -> DataFrame:
     """The pairs of different points in an :func:`overlap_table`, with each ``point_a``'s ``rank`` of them."""
     nearest_first = Window.partitionBy("point_a").orderBy("dist2", "point_b")

@@ -11,17 +11,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trug.functions.arrays import to_matrix, unpack
+from trug.functions.arrays import WORD_BITS, to_matrix, unpack
 from trug.functions.bits import bits_of_items, bits_of_position, has_bit, union_of_bits
-from trug.operators.overlaps import MAX_POINTS, Overlaps, overlap_table
+from trug.operators.clustering.sparse import SparseVectors
+from trug.operators.ordering import with_position
+from trug.operators.overlaps import Overlaps, overlap_table
 from trug.operators.skew import spread_join
-from trug.operators.summaries import fetch, local_frame, sum_over_batches
+from trug.operators.summaries import constant, fetch, fetch_if_small, local_frame, sum_over_batches
 from trug.workspace import checkpointed
 
+# The longest list of points that a program holds. Points that are taken from the data need no list.
+MAX_LISTED = 1_000_000
+# Up to this many points, all their overlaps are counted at once. More are measured and clustered as sparse vectors.
+FEW_POINTS = 1024
+
 
 def listed_points(table: DataFrame, point: str, order: str) -> list[str]:
     """The values of a short code list, in its declared ``order``."""
-    return fetch(table.select(point, order), MAX_POINTS, "listed points").sort_by(order)[point].to_pylist()
+    return fetch(table.select(point, order), MAX_LISTED, "listed points").sort_by(order)[point].to_pylist()
 
 
 def point_table(spark: SparkSession, points: Sequence[str]) -> DataFrame:
@@ -80,8 +87,26 @@ class ItemVectors:
 
     def cells(self) -> DataFrame:
         """The sparse form: ``point`` and ``name`` for every 1."""
-        listed = F.posexplode(F.lit(list(self.points)).cast("array<string>")).alias("position", "point")
-        return self.columns.select("*", listed).where(has_bit("bits", F.col("position"))).select("point", "name")
+        points = constant(list(self.points), "array<string>")
+        return self._positions().select(F.get(points, "position").alias("point"), "name")
+
+    def sparse(self) -> SparseVectors:
+        """The same vectors as tables. Each ``point`` has its place in the list as ``id``."""
+        points = point_table(self.columns.sparkSession, self.points).selectExpr("bigint(position) AS id", "point")
+        return SparseVectors.from_cells(points, self._positions().selectExpr("bigint(position) AS id", "name AS item"))
+
+    def _positions(self) -> DataFrame:
+        words = self.columns.select("name", F.posexplode("bits").alias("word", "bits")).where(F.col("bits") != 0)
+        ones = words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        position = (F.col("word") * WORD_BITS + F.col("bit")).alias("position")
+        return ones.where(F.bit_get("bits", "bit") == 1).select("name", position)
+
+    def with_distance(self, pairs: DataFrame) -> DataFrame:
+        """Add the squared distance ``dist2`` to pairs (``point_a``, ``point_b``); it is null for an unlisted point."""
+        if len(self.points) > FEW_POINTS:
+            return self.sparse().with_distance(pairs)
+        distances = F.broadcast(self.overlap_table().select("point_a", "point_b", "dist2"))
+        return pairs.join(distances, ["point_a", "point_b"], "left").select(*pairs.columns, "dist2")
 
     def listing(self) -> DataFrame:
         """:meth:`cells` with each point's number of ``ones``; an all-zero point has one row with a null name."""
@@ -102,3 +127,13 @@ class ItemVectors:
         found = spread_join(probes, self.columns, ["name"], "left").join(listed, "point", "left")
         present = F.coalesce(has_bit("bits", F.col("position")), F.lit(False))
         return found.select(*probes.columns, present.alias("present"))
+
+
+def vectors_of_all_items(baskets: DataFrame) -> ItemVectors | SparseVectors:
+    """A vector for every item that the baskets hold, in code point order; sparse if they are more than a few."""
+    records = baskets.select(F.explode("items").alias("point"), F.col("name").alias("item"))
+    items = checkpointed(records.select("point").dropna().distinct())
+    if (few := fetch_if_small(items, FEW_POINTS)) is not None:
+        return ItemVectors.from_baskets(baskets, sorted(few["point"].to_pylist()))
+    points, _ = with_position(items, ["point"], "id")
+    return SparseVectors.from_records(points, spread_join(records, points, ["point"]))

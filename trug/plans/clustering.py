@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from trug.jobs import classes, models
 from trug.operators.clustering import baskets, dense, groups, listed, sparse_kmeans
 from trug.operators.clustering.bisecting import bisecting_kmeans
-from trug.operators.clustering.sampled import sampled_centres
 from trug.operators.clustering.seeding import draw_rows
 from trug.operators.vectors import ItemVectors
 from trug.plans import flora
@@ -92,10 +91,10 @@ def kmeans_given_centres(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_kmeans_baskets(spark: SparkSession, sf_dir: str, k: int = CLUSTERS) -> DataFrame:
-    """Centres of the plants' ranges learned from a sample, with their exact members and cost in the whole table."""
-    ranges, states = _ranges(spark, sf_dir)
-    centres = sampled_centres(ranges, states, k, SEED)
-    return baskets.describe(spark, centres, baskets.WeightedVectors.of(ranges, states).around(centres))
+    """Centres of the plants' ranges from a few passes over all of them, with their exact members and cost."""
+    with baskets.WeightedVectors.of(*_ranges(spark, sf_dir)).kept() as vectors:
+        centres = baskets.quick_centres(vectors, k, SEED)
+        return baskets.describe(spark, centres, vectors.around(centres))
 
 
 def bisecting_kmeans_baskets(spark: SparkSession, sf_dir: str, k: int = CLUSTERS) -> DataFrame:
@@ -126,8 +125,8 @@ def kmeans_sites(spark: SparkSession, sf_dir: str, k: int = CLUSTERS, seed: int
 
 
 def site_cluster_model(spark: SparkSession, sf_dir: str, k: int = CLUSTERS) -> DataFrame:
-    """Learn and save a compact clustering of the sites, and label all sites from the saved model."""
-    sites, path = flora.site_vectors(spark, sf_dir), f"{new_folder(spark, 'site-model')}/model.json"
+    """Learn and save a clustering of the sites, and label all sites from the saved model."""
+    sites, path = flora.site_vectors(spark, sf_dir), new_folder(spark, "site-model")
     models.fit_cluster_model(sites, k, path, SEED)
     return models.apply_cluster_model(sites, path).withColumnRenamed("id", "site_id")
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trug.functions.baskets import line_items, line_name
 from trug.operators.clustering.sparse import SparseVectors
-from trug.operators.gathering import MAX_CODES
 from trug.operators.summaries import fetch
-from trug.operators.vectors import ItemVectors, listed_points
+from trug.operators.vectors import MAX_LISTED, ItemVectors, listed_points
 from trug.sources.basket_files import restore_files
 from trug.sources.tables import read_table
 from trug.workspace import new_folder
@@ -90,7 +89,7 @@ def states(spark: SparkSession, sf_dir: str) -> list[str]:
 
 def state_zones(spark: SparkSession, sf_dir: str) -> dict[str, str | None]:
     """Every named state's zone."""
-    names = fetch(read_table(spark, sf_dir, "state_names"), MAX_CODES, "named states")
+    names = fetch(read_table(spark, sf_dir, "state_names"), MAX_LISTED, "named states")
     return dict(zip(names["state_code"].to_pylist(), names["zone_name"].to_pylist()))
 
 

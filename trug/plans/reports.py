@@ -1,6 +1,7 @@
 """End-to-end jobs on the older edition's basket files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trug.functions.rendering import report_line
 from trug.jobs import analysis, classes, reports, vectors
@@ -59,6 +60,27 @@ def kmeans_states(spark: SparkSession, sf_dir: str, k: int = CLUSTERS, seed: int
     return classes.kmeans_classes(spark, files, states, k, seed, new_folder(spark, "report"))
 
 
+def kmeans_items(spark: SparkSession, sf_dir: str, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
+    """Classes of all the items that the basket files mention, with no list of them given."""
+    return classes.kmeans_points(spark, flora.basket_files(spark, sf_dir), k, seed).withColumnRenamed("point", "item")
+
+
+def stored_vector_analysis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Prepare the state vectors once, and from them alone give each requested pair its distance and its classes."""
+    store = new_folder(spark, "vectors")
+    vectors.prepare_vectors(spark, flora.basket_files(spark, sf_dir), flora.states(spark, sf_dir), store)
+    point = F.explode("members").alias("point")
+    first = classes.first_classes(spark, store, None, 3, SEED).select(point, "centre")
+    # One row per listed state.
+    placed = F.broadcast(classes.kmeans_points(spark, store, CLUSTERS, SEED).join(first, "point"))
+    pairs = read_table(spark, sf_dir, "distance_probes").toDF("probe_id", "point_a", "point_b")
+    answers = vectors.pair_distances(spark, store, None, pairs)
+    for side in "ab":
+        named = placed.select(*[F.col(name).alias(f"{name}_{side}") for name in ("point", "centre", "cluster")])
+        answers = answers.join(named, f"point_{side}", "left")
+    return answers.select("probe_id", "dist2", "centre_a", "centre_b", "cluster_a", "cluster_b")
+
+
 def full_analysis_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store baskets, itemsets, scored rules, state vectors and classes, and count the rows of each."""
     files, states = flora.basket_files(spark, sf_dir), flora.states(spark, sf_dir)

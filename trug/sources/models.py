@@ -1,6 +1,6 @@
 """Stored forms of what the operators learn or maintain: rules, centres, item vectors and revised baskets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,11 +9,21 @@ from pyspark.sql import functions as F
 
 from trug.functions.bits import bit_total, bits_without, union_of_bits
 from trug.operators.clustering.lloyd import Means
+from trug.operators.clustering.sparse import SparseMeans
 from trug.operators.mining.rules import mine_rules
 from trug.operators.revisions import apply_revisions, winning_revisions
 from trug.operators.vectors import ItemVectors
-from trug.sources.store import MergedTable, ensure_table, pin_settings, read_record, read_settings, write_record
-from trug.workspace import checkpointed, written
+from trug.sources.store import (
+    MergedTable,
+    ensure_table,
+    in_key_order,
+    pin_settings,
+    read_record,
+    read_settings,
+    select_keys,
+    write_record,
+    write_table,
+)
 
 
 def save_rules(baskets: DataFrame, folder: str, support: float, confidence: float) -> None:
@@ -54,6 +64,18 @@ class CentreModel:
         return cls(stored["names"], stored["dimensions"], Means(sums, np.array(stored["counts"], np.int64)))
 
 
+def save_sparse_means(means: SparseMeans, folder: str) -> None:
+    """Store centres of any number of dimensions: a table with a row per dimension, and each cluster's totals."""
+    write_table(means.table, f"{folder}/centres")
+    totals = {"counts": means.counts, "ones": means.ones, "norms": means.norms}
+    write_record(means.table.sparkSession, f"{folder}/totals.json", totals)
+
+
+def load_sparse_means(spark: SparkSession, folder: str) -> SparseMeans:
+    """Read what :func:`save_sparse_means` stored."""
+    return SparseMeans(spark.read.parquet(f"{folder}/centres"), **read_record(spark, f"{folder}/totals.json"))
+
+
 class VectorStore:
     """Item vectors that only ever gain 1s. The list of points is stored too, so all-zero points are kept.
 
@@ -75,40 +97,31 @@ class VectorStore:
         """The stored vectors."""
         return ItemVectors(self.points, self._columns.read())
 
-    def news(self, vectors: ItemVectors, version: int) -> DataFrame:
-        """What ``vectors`` would add as ``version``: each such ``name``, its new ``bits`` and those ``stored``."""
-        if list(vectors.points) != self.points:
-            raise ValueError("the vectors are over other points than the store")
-        if version == 0:
-            return vectors.columns.withColumn("stored", F.lit(None).cast("array<bigint>"))
-        width = len(self.points)
-        columns = written(vectors.columns)
-        stored = self._columns.read(version - 1, keys=columns.select("name")).withColumnRenamed("bits", "stored")
-        compared = columns.join(stored, "name", "left")
-        changes = compared.withColumn("bits", bits_without("bits", "stored", width))
-        return changes.where(F.col("stored").isNull() | (bit_total("bits", width) > 0))
-
-    def append(self, news: DataFrame, version: int) -> None:
-        """Store the :meth:`news` of ``version``."""
-        self._columns.merge(news.select("name", "bits"), version)
-
     def add(self, vectors: ItemVectors) -> None:
         """Set the coordinates that are 1 in ``vectors``. Unknown names become new dimensions."""
-        version = self._columns.log.next_version()
-        self.append(self.news(vectors, version), version)
+        if list(vectors.points) != self.points:
+            raise ValueError("the vectors are over other points than the store")
+        news, width = vectors.columns, len(self.points)
+        if self._columns.log.next_version() > 0:
+            compared = news.join(self._columns.read().withColumnRenamed("bits", "stored"), "name", "left")
+            changes = compared.withColumn("bits", bits_without("bits", "stored", width))
+            news = changes.where(F.col("stored").isNull() | (bit_total("bits", width) > 0)).drop("stored")
+        self._columns.merge(news)
 
 
 class BasketStore:
     """A basket table under a change feed; see :mod:`trug.operators.revisions`.
 
     The original baskets are written once. A merge appends only its batch's winners, and withdrawals are kept,
-    so that an older revision arriving later undoes nothing.
+    so that an older revision arriving later undoes nothing. Both lie in id order, so a few baskets are found
+    without reading the rest.
     """
 
     def __init__(self, folder: str, baskets: DataFrame):
         """Open the store in ``folder``. A new one starts from ``baskets``."""
-        self.original = ensure_table(baskets.sparkSession, f"{folder}/original", lambda: baskets)
-        self._winners = MergedTable(baskets.sparkSession, f"{folder}/revisions", winning_revisions)
+        spark = baskets.sparkSession
+        self.original = ensure_table(spark, f"{folder}/original", lambda: in_key_order(baskets, "basket_id"))
+        self._winners = MergedTable(spark, f"{folder}/revisions", winning_revisions, sorted_by="basket_id")
 
     def merge(self, revisions: DataFrame, version: int | None = None) -> None:
         """Merge a batch of revisions, as ``version`` if given. Until that is done, readers see none of it."""
@@ -117,15 +130,14 @@ class BasketStore:
 
     def read(self) -> DataFrame:
         """The current baskets, with the ``revision_id`` behind each."""
-        return self._revised(self.original, self._winners.log.next_version() - 1)
+        return self._as_of(self._winners.log.next_version() - 1, lambda rows: rows)
 
     def changes(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The baskets that a merged batch may have changed, as they were before it and after it."""
-        keys = self._winners.changes(version).select("basket_id")
-        named = checkpointed(self.original.join(keys, "basket_id", "left_semi"))
-        return self._revised(named, version - 1, keys), self._revised(named, version, keys)
+        named = select_keys(self._winners.changes(version).select("basket_id"))
+        return self._as_of(version - 1, named), self._winners.read(version, named).where(~F.col("withdrawn"))
 
-    def _revised(self, baskets: DataFrame, version: int, keys: DataFrame | None = None) -> DataFrame:
+    def _as_of(self, version: int, among: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if version < 0:
-            return baskets.withColumn("revision_id", F.lit(None).cast("bigint"))
-        return apply_revisions(baskets, self._winners.read(version, keys))
+            return among(self.original).withColumn("revision_id", F.lit(None).cast("bigint"))
+        return apply_revisions(among(self.original), self._winners.read(version, among))
