@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, read, tuples
+from tests.helpers import assert_same_rows, read, scratch_bytes, tuples
 from tests.odd_flora import LISTED, REGIONS
 from trug.operators.clustering.baskets import centres_at
 from trug.operators.mining.rules import mine_rules
@@ -120,6 +120,31 @@ def test_online_centres_survive_restarts(spark, odd_tables, tmp_path):
     assert_same_rows(run_with_crash(lambda: new_job("crashing"), redelivered, tmp_path / "inbox"), expected)
 
 
+@pytest.mark.parametrize("batches", [1, 2, 5])
+def test_every_basket_fades_from_its_own_arrival(spark, odd_tables, tmp_path, batches):
+    job = OnlineKMeans(spark, str(tmp_path), LISTED, 3, MONTH)
+    model = replay(flora.revisions(spark, odd_tables), "received_at", job, batches)
+    feed = read(odd_tables, "basket_revisions", "revision_id", "withdrawn", "received_at")
+    arrivals = {key: received for key, withdrawn, received in feed if not withdrawn}.values()
+    expected = sum(0.5 ** ((max(arrivals) - received) / MONTH) for received in arrivals)
+    assert model.agg(F.sum("weight")).first()[0] == pytest.approx(expected, rel=1e-5) != len(arrivals)
+
+
+@pytest.mark.parametrize("job", [MonthlySupport, PointDistances, RevisedSupport])
+def test_a_small_batch_touches_little_state_and_leaves_no_scratch(spark, sample_tables, tmp_path, job):
+    source, arguments = JOBS[job]
+    table, arguments = source(spark, sample_tables), arguments(flora.baskets(spark, sample_tables))
+    arguments = [flora.states(spark, sample_tables)] if job is PointDistances else arguments
+    running = job(spark, str(tmp_path / "job"), *arguments)
+    before = scratch_bytes(spark)
+    running.catch_up(deliver(table, tmp_path / "inbox"))
+    few = table.limit(3).withColumn("name", F.lit("new plant"))
+    query = running.start(deliver(few, tmp_path / "inbox"), availableNow=True)
+    query.awaitTermination()
+    assert all(0 < state.numRowsUpdated <= 3 for state in query.lastProgress.stateOperators)
+    assert scratch_bytes(spark) == before
+
+
 def test_records_that_come_too_late_go_to_a_side_table(spark, odd_tables, tmp_path):
     job = MonthlySupport(spark, str(tmp_path), MONTH)
     replay(flora.sightings(spark, odd_tables), "received_at", job)

@@ -14,8 +14,7 @@ from trug.operators.clustering.online import Cluster, follow
 from trug.operators.summaries import fetch, local_frame
 from trug.sources.models import CentreModel
 from trug.sources.store import VersionedTable, pin_settings
-from trug.streaming.job import StreamJob, drop_redelivered
-from trug.workspace import checkpointed
+from trug.streaming.job import StreamJob, drop_redelivered, stored_batch
 
 
 def _delivered_baskets(revisions: DataFrame, *columns: str) -> DataFrame:
@@ -56,7 +55,7 @@ class NearestCentre(StreamJob):
 class OnlineKMeans(StreamJob):
     """Lets ``k`` centres follow the baskets of a revision stream; see :mod:`trug.operators.clustering.online`.
 
-    The weight of earlier baskets halves with every ``half_life`` of ``received_at``. The model is stored after
+    A basket's weight halves with every ``half_life`` since its own ``received_at``. The model is stored after
     every batch: ``cluster``, ``centre`` over the ``listed`` items, ``weight``, ``baskets`` and the time ``as_of``.
     """
 
@@ -72,18 +71,19 @@ class OnlineKMeans(StreamJob):
         self._models = VersionedTable(spark, f"{folder}/model")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return _delivered_baskets(stream, "received_at").writeStream.foreachBatch(self._learn)
+        return _delivered_baskets(stream, "received_at").writeStream.foreachBatch(stored_batch(self._learn))
 
     def _learn(self, baskets: DataFrame, batch: int) -> None:
-        baskets = checkpointed(baskets)
         stored = fetch(self._models.read([batch - 1]), self.k, "clusters").to_pylist() if batch > 0 else []
         times = [row.pop("as_of") for row in stored]
-        newest = baskets.agg(F.max(F.unix_seconds("received_at"))).first()[0]
+        received, half_life = F.unix_micros("received_at"), self.half_life / timedelta(microseconds=1)
+        newest = baskets.agg(F.max(received)).first()[0]
         now = max(times if newest is None else [newest, *times], default=0)
-        fading = 0.5 ** ((now - min(times, default=now)) / self.half_life.total_seconds())
-        model = follow([Cluster(**row) for row in stored], baskets, self.listed, self.k, fading, seed=batch)
+        fading = 0.5 ** ((now - min(times, default=now)) / half_life)
+        weight = F.pow(0.5, F.zeroifnull(now - received) / half_life)
+        model = follow([Cluster(**row) for row in stored], baskets, self.listed, self.k, fading, batch, weight)
         rows = [(*astuple(cluster), now) for cluster in model]
         self._models.commit(local_frame(self.spark, rows, self.SCHEMA).coalesce(1), batch)
 
     def result(self) -> DataFrame:
-        return self._models.latest().withColumn("as_of", F.timestamp_seconds("as_of"))
+        return self._models.latest().withColumn("as_of", F.timestamp_micros("as_of"))

@@ -6,40 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from trug.functions.bits import bits_of_items
 from trug.operators.overlaps import overlap_table
-from trug.operators.vectors import ItemVectors
-from trug.sources.models import VectorStore
-from trug.sources.store import VersionedTable
-from trug.streaming.job import StreamJob
-from trug.workspace import checkpointed
+from trug.sources.store import VersionedTable, pin_settings
+from trug.streaming.job import StreamJob, growing_sets, stored_batch
 
 
 class PointDistances(StreamJob):
     """Fills in the vectors of ``points`` from records (``name``, ``item``), however late or repeated.
 
     Overlaps are sums over dimensions, so a batch only swaps the old for the new form of the dimensions that
-    it changed. The result has ``point_a`` below ``point_b``, ``shared`` and ``dist2``.
+    it changed, and touches no others. The result has ``point_a`` below ``point_b``, ``shared`` and ``dist2``.
     """
 
+    large_state = True
+
     def __init__(self, spark: SparkSession, folder: str, points: Sequence[str]):
         super().__init__(spark, folder)
-        self._vectors = VectorStore(spark, f"{folder}/vectors", points)
+        pin_settings(spark, folder, points=list(points))
+        self.points = list(points)
         self._distances = VersionedTable(spark, f"{folder}/distances")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select("name", "item").writeStream.foreachBatch(self._refresh)
-
-    def _refresh(self, records: DataFrame, batch: int) -> None:
-        points = self._vectors.points
-        news = checkpointed(self._vectors.news(ItemVectors.from_records(records, points), batch))
-        self._vectors.append(news, batch)
+        records = stream.where(F.col("name").isNotNull() & F.col("item").isin(self.points))
+        grown = growing_sets(records, ["name"])
+        return grown.writeStream.outputMode("update").foreachBatch(stored_batch(self._refresh))
 
-        grown = F.coalesce(F.zip_with("bits", "stored", lambda new, old: new.bitwiseOR(old)), "bits")
+    def _refresh(self, grown: DataFrame, batch: int) -> None:
         forms = F.array(
-            F.struct(grown.alias("bits"), F.lit(1).alias("sign")),
-            F.struct(F.col("stored").alias("bits"), F.lit(-1).alias("sign")),
+            F.struct("items", F.lit(1).alias("sign")),
+            F.struct(F.array_except("items", "gained").alias("items"), F.lit(-1).alias("sign")),
         )
-        change = overlap_table(news.select(F.inline(forms)).dropna(), points, F.col("sign"))
+        signed = grown.select(F.inline(forms)).withColumn("bits", bits_of_items("items", self.points))
+        change = overlap_table(signed, self.points, F.col("sign"))
         entries = change.where(F.col("point_a") < F.col("point_b")).select("point_a", "point_b", "shared", "dist2")
         if batch > 0:
             entries = entries.union(self._distances.read([batch - 1]))

@@ -5,14 +5,15 @@ version with the batch's number and build only on earlier versions, which makes
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trug.workspace import session_settings
+from trug.workspace import checkpointed, release, session_settings
 
 ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,6 +54,22 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
 
+def stored_batch(process: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that computes its batch just once for ``process``, and releases it afterwards.
+
+    Spark updates its state only when a batch is computed, so this also happens if all output exists already.
+    """
+
+    def process_stored(rows: DataFrame, batch: int) -> None:
+        rows = checkpointed(rows)
+        try:
+            process(rows, batch)
+        finally:
+            release(rows)
+
+    return process_stored
+
+
 def drop_redelivered(stream: DataFrame, key: str) -> DataFrame:
     """Keep one row per integer ``key``, however late its copies come; so there is no watermark.
 
@@ -64,3 +81,22 @@ def drop_redelivered(stream: DataFrame, key: str) -> DataFrame:
             yield batch.take(np.unique(batch[key], return_index=True)[1])
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
+def growing_sets(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """In update mode: the ``keys`` whose set of ``item`` values grew in a batch, its ``items`` and those ``gained``.
+
+    The sets are keyed Spark state, so a batch reads and writes only those that it names. An item is stamped with
+    the time of the batch that first brought it, which Spark keeps when it repeats a batch.
+    """
+    columns, now = [*keys, "item"], F.current_timestamp()
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(columns, use_threads=False).aggregate([]).to_batches()
+
+    thinned = stream.select(columns).mapInArrow(thin, stream.select(columns).schema)
+    first_seen = thinned.withColumn("since", now).dropDuplicates(columns)
+    stamped = first_seen.groupBy(*keys).agg(F.collect_list(F.struct("item", "since")).alias("cells"))
+    gained = F.filter("cells", lambda cell: cell["since"] == now)["item"]
+    return stamped.select(*keys, F.col("cells.item").alias("items"), gained.alias("gained"))

@@ -9,9 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from trug.functions.baskets import distinct_items
 from trug.functions.measures import share
 from trug.sources.models import BasketStore
-from trug.sources.store import VersionedTable, upsert_table
-from trug.streaming.job import StreamJob
-from trug.workspace import written
+from trug.sources.store import VersionedTable
+from trug.streaming.job import StreamJob, growing_sets, stored_batch
 
 SECONDS_PER_DAY = 86_400
 
@@ -25,7 +24,7 @@ class RevisedSupport(StreamJob):
     """Keeps each ``item``'s ``freq`` and ``support`` right under a stream of revisions to ``baskets``.
 
     A batch takes back the baskets that it replaces or withdraws and adds their successors; the others are
-    not counted again. See :mod:`trug.operators.revisions` for the feed.
+    neither read nor counted again. See :mod:`trug.operators.revisions` for the feed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, baskets: DataFrame):
@@ -61,46 +60,31 @@ class MonthlySupport(StreamJob):
     The result has ``month``, ``item``, ``freq``, ``baskets`` and ``support``.
     """
 
+    large_state = True
+
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta):
         super().__init__(spark, folder)
         self.max_delay = max_delay
-        self._baskets = upsert_table(spark, f"{folder}/baskets", "month", "name")
         self._figures = VersionedTable(spark, f"{folder}/figures")
         self._late = VersionedTable(spark, f"{folder}/too_late")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.dropna(subset=["name", "item", "seen_at"]).writeStream.foreachBatch(self._count)
-
-    def _count(self, records: DataFrame, batch: int) -> None:
+        records = stream.dropna(subset=["name", "item", "seen_at"])
         delay = F.unix_micros("received_at") - F.unix_micros("seen_at")
         too_late = F.coalesce(delay > self.max_delay // timedelta(microseconds=1), F.lit(False))
-        self._late.commit(records.where(too_late), batch)
         day = F.date_from_unix_date(F.floor(F.unix_seconds("seen_at") / SECONDS_PER_DAY).cast("int"))
-        timely = records.where(~too_late).withColumn("month", F.trunc(day, "month"))
-        seen = timely.groupBy("month", "name").agg(F.collect_set("item").alias("items"))
-        self._baskets.merge(self._changed_baskets(seen, batch), batch)
-        self._figures.commit(self._updated_figures(batch), batch)
-
-    def _changed_baskets(self, seen: DataFrame, batch: int) -> DataFrame:
-        """The baskets that grew, with all their ``items`` and those ``gained``; only their months are read."""
-        if batch == 0:
-            return seen.withColumn("gained", _and_basket(F.col("items")))
-        seen = written(seen)
-        first, last = seen.agg(F.min("month"), F.max("month")).first()
-        named = self._baskets.read(batch - 1, keys=seen.select("month", "name"))
-        stored = named.where(F.col("month").between(first, last))
-        both = seen.join(stored.select("month", "name", F.col("items").alias("stored")), ["month", "name"], "left")
-        grown = both.select(
-            "month",
-            "name",
-            F.coalesce(F.array_union("stored", "items"), "items").alias("items"),
-            F.coalesce(F.array_except("items", "stored"), _and_basket(F.col("items"))).alias("gained"),
-        )
-        return grown.where(F.size("gained") > 0)
-
-    def _updated_figures(self, batch: int) -> DataFrame:
-        gains = self._baskets.changes(batch).select("month", F.explode("gained").alias("item"))
-        entries = gains.withColumn("freq", F.lit(1))
+        grown = growing_sets(records.where(~too_late).withColumn("month", F.trunc(day, "month")), ["month", "name"])
+        late = records.where(too_late).select(F.struct("*").alias("late"))
+        both = grown.drop("name").unionByName(late, allowMissingColumns=True)
+        return both.writeStream.outputMode("update").foreachBatch(stored_batch(self._count))
+
+    def _count(self, rows: DataFrame, batch: int) -> None:
+        self._late.commit(rows.where(F.col("late").isNotNull()).select("late.*"), batch)
+        self._figures.commit(self._updated_figures(rows.where(F.col("late").isNull()), batch), batch)
+
+    def _updated_figures(self, grown: DataFrame, batch: int) -> DataFrame:
+        gains = F.when(F.size("gained") == F.size("items"), _and_basket(F.col("gained"))).otherwise(F.col("gained"))
+        entries = grown.select("month", F.explode(gains).alias("item"), F.lit(1).alias("freq"))
         if batch > 0:
             entries = entries.union(self._figures.read([batch - 1]).select("month", "item", "freq"))
         counts = entries.groupBy("month", "item").agg(F.sum("freq").alias("freq"))
