@@ -1,7 +1,6 @@
-"""Connected components, and the communities built on them."""
+"""Connected components, and the communities and companions of items that share baskets."""
 
 import random
-from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, tuples
-from trug.operators import skew
+from trug.operators import components, cooccurrence, skew
 from trug.operators.components import connected_components
 from trug.operators.mining import communities
+from trug.operators.mining.companions import companions
 from trug.operators.summaries import local_frame
 from trug.workspace import session_settings
 
@@ -27,23 +27,60 @@ def groups_of(edges: list[tuple]) -> dict:
     return group
 
 
-def test_long_chains_and_hubs_are_joined_across_partitions(spark):
+@pytest.mark.parametrize("held_edges", [10_000, 40])
+def test_long_chains_and_hubs_are_joined_across_partitions(spark, monkeypatch, held_edges):
+    monkeypatch.setattr(components, "HELD_EDGES", held_edges)
+    batching = {"spark.sql.execution.arrow.maxRecordsPerBatch": held_edges}
     nodes = random.Random(5).sample(range(-(2**40), 2**40), 900)
     edges = [*zip(nodes[:599], nodes[1:600]), *[(nodes[600], node) for node in nodes[601:898]], tuple(nodes[898:])]
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, **batching}):
         found = connected_components(local_frame(spark, sorted(edges * 2), "a bigint, b bigint"))
     assert_same_rows(found, [(node, min(group)) for node, group in groups_of(edges).items()])
 
 
-@pytest.mark.parametrize(("crowded", "confidence"), [(2, "0.3"), (9, "0.5"), (1000, "0.3"), (4, "1")])
-def test_communities_do_not_depend_on_which_baskets_are_deferred(spark, monkeypatch, crowded, confidence):
-    monkeypatch.setattr(communities, "CROWDED", crowded)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
-    draw, held = random.Random(crowded), defaultdict(set)
+def random_holdings(seed: int) -> dict[str, set[int]]:
+    """Items in neighbourhoods of baskets, and in three baskets that all neighbourhoods share."""
+    draw, held = random.Random(seed), {}
     for number in range(240):
         home = [0, 1, 2, *range(30 * (number % 40) + 3, 30 * (number % 40) + 27)]
         held[f"item {number}"] = set(draw.choices(home, [4] * 3 + [1] * 24, k=draw.choice([1, 2, 4, 7, 12, 25])))
-    held["twin"] = held["item 5"]
+    return held | {"twin": held["item 5"]}
+
+
+@pytest.fixture
+def small_tiles(monkeypatch):
+    for name, value in {"COMMONEST": 20, "CELLS_PER_BLOCK": 300, "HELD_PAIRS": 100, "ITEMS_PER_TILE": 30}.items():
+        monkeypatch.setattr(cooccurrence, name, value)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
+
+
+@pytest.mark.parametrize("giant", [2, 9, 1000])
+def test_companions_do_not_depend_on_which_baskets_are_giants(spark, monkeypatch, small_tiles, giant):
+    monkeypatch.setattr(cooccurrence, "GIANT", giant)
+    held, expected = random_holdings(giant), []
+    for a, own in held.items():
+        met = [b for b in held if a != b and own & held[b]]
+        ranked = sorted((-Fraction(len(own & held[b]), len(own | held[b])), b) for b in met)
+        for rank, (score, b) in enumerate(ranked[:3], 1):
+            expected.append((a, rank, b, len(own & held[b]), len(own ^ held[b]), float(-score)))
+    records = [(basket, item) for item, baskets in held.items() for basket in baskets]
+    assert_same_rows(companions(local_frame(spark, records, RECORDS), 3), expected)
+
+
+def test_crowded_baskets_yield_edges_in_proportion_to_their_items(spark):
+    def forest_size(items: int) -> int:
+        draw = random.Random(items)
+        records = [(basket, str(item)) for item in range(items) for basket in draw.sample(range(40), 8)]
+        return communities.link_forest(cooccurrence.Cooccurrence.of(local_frame(spark, records, RECORDS)), 0.3).count()
+
+    # 4,000 such items have well over a million links.
+    assert all(items - 1 <= forest_size(items) <= 10 * items for items in (2000, 4000))
+
+
+@pytest.mark.parametrize(("giant", "confidence"), [(2, "0.3"), (9, "0.5"), (1000, "0.3"), (4, "1")])
+def test_communities_do_not_depend_on_which_baskets_are_giants(spark, monkeypatch, small_tiles, giant, confidence):
+    monkeypatch.setattr(cooccurrence, "GIANT", giant)
+    held = random_holdings(giant)
     links = [
         (a, b)
         for a, b in combinations(held, 2)

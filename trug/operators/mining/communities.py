@@ -1,31 +1,42 @@
 """Communities of items that predict each other, with no support threshold to shut out rare items.
 
-Two items are linked if at least two baskets hold both and each implies the other with a given confidence.
-Finding the links is a set similarity join, which must not pair up everything in a crowded basket:
-
-* Items with exactly the same baskets are merged into one node.
-* Nodes so rare that two shared baskets suffice are grouped by pairs of their few baskets. A group's nodes
-  are all linked, so one edge per node stands in for all its pairs.
-* Every other node defers its most crowded baskets, fewer than a link needs, so that any partner is still
-  met elsewhere (prefix filtering; Bayardo, Ma and Srikant, 2007). Deferred baskets are consulted only for
-  the pairs that they could still decide.
-
-Throughout, a *cell* is a basket ``id`` with a ``node`` that it holds, the node's ``freq``, and the number of
-shared baskets that the node would ``need`` for a link.
+Two items are linked if at least two baskets hold both and each implies the other with a given confidence. Only
+connectivity matters, so each lot of pairs is reduced to a spanning forest in the task that counts it.
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trug.functions.baskets import items_after
-from trug.operators.components import connected_components
-from trug.operators.mining.strata import min_count_column
-from trug.operators.skew import Spread, spread_join
-from trug.workspace import checkpointed, written
+from trug.operators.components import EDGE_SCHEMA, connected_components, stars
+from trug.operators.cooccurrence import FREQ, NODE, Cooccurrence, reduce_over_giants
+from trug.operators.mining.strata import exact_share, min_count_column
+from trug.operators.skew import spread_join
+from trug.workspace import checkpointed
 
 MIN_SHARED = 2
-# Baskets with more nodes than this are deferred where possible.
-CROWDED = 48
+
+
+def link_forest(pairs: Cooccurrence, confidence: float) -> DataFrame:
+    """Edges (``node``, ``parent``) that connect the same items as all their links do."""
+    numerator, denominator = exact_share(confidence).as_integer_ratio()
+    exact = np.int64 if denominator < 2**20 else object
+
+    def spanning(left: np.ndarray, right: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
+        commoner = np.maximum(left[FREQ], right[FREQ]).astype(exact)
+        linked = (shared >= MIN_SHARED) & (shared.astype(exact) * denominator >= commoner * numerator)
+        return stars(pa.record_batch({"node": left[NODE, linked], "parent": right[NODE, linked]}))
+
+    edges = pairs.reduce(spanning, EDGE_SCHEMA)
+    if not pairs.has_giants:
+        return edges
+    # These items need no baskets but the giants. Those in the same giants are linked to each other, and the rarest
+    # of them has every link through giants alone that the others have.
+    within = pairs.items.where(F.bit_count("giants") >= min_count_column(confidence, F.col("freq"), MIN_SHARED))
+    rarest = within.groupBy("giants").agg(F.min(F.struct("freq", "node")).alias("rarest")).select("giants", "rarest.*")
+    alike = spread_join(within, rarest.selectExpr("giants", "node AS parent"), ["giants"]).select("node", "parent")
+    return edges.union(alike).union(reduce_over_giants(rarest, rarest, spanning, EDGE_SCHEMA))
 
 
 def communities(records: DataFrame, confidence: float) -> DataFrame:
@@ -35,92 +46,8 @@ def communities(records: DataFrame, confidence: float) -> DataFrame:
     """
     if not 0 < confidence <= 1:
         raise ValueError(f"confidence must lie above 0 and at most at 1, got {confidence}")
-    held = checkpointed(records.select("id", "item").dropna().distinct())
-    # 128 bits of hash, and the count, identify an item's set of baskets.
-    hashes = [F.bit_xor(F.xxhash64(F.lit(half), "id")).alias(half) for half in ("low", "high")]
-    basket_set = ["freq", "low", "high"]
-    counted = held.groupBy("item").agg(F.count("*").alias("freq"), *hashes).where(F.col("freq") >= MIN_SHARED)
-    items = checkpointed(counted.withColumn("node", F.monotonically_increasing_id()))
-    twins = checkpointed(_star_edges(items, basket_set))
-
-    need = min_count_column(confidence, F.col("freq"), MIN_SHARED)
-    nodes = items.join(twins, "node", "left_anti").select("item", "node", "freq", need.alias("need"))
-    cells = checkpointed(spread_join(held, nodes, ["item"]).drop("item"))
-    components = connected_components(twins.union(_rare_links(cells)).union(_counted_links(cells)))
-
-    members = checkpointed(components.join(items, "node").select("item", "component"))
+    pairs = Cooccurrence.of(records, MIN_SHARED)
+    components = connected_components(link_forest(pairs, confidence))
+    members = checkpointed(components.join(pairs.items, "node").select("item", "component"))
     named = members.groupBy("component").agg(F.min("item").alias("community"), F.count("*").alias("community_size"))
     return spread_join(members, named, ["component"]).drop("component")
-
-
-def _star_edges(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Connect the nodes that have equal ``keys``, with one edge from each to the lowest of them."""
-    groups = rows.groupBy(*keys).agg(F.min("node").alias("lowest"), F.count("*").alias("nodes"))
-    joined = spread_join(rows, groups.where(F.col("nodes") > 1), keys)
-    return joined.where(F.col("node") != F.col("lowest")).select("node", "lowest")
-
-
-def _rare_links(cells: DataFrame) -> DataFrame:
-    """Edges that connect the nodes that need only two shared baskets just as their links do."""
-    rare = cells.where(F.col("need") == MIN_SHARED)
-    basket_pairs = (
-        rare.groupBy("node")
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        .select("node", "ids", F.posexplode("ids").alias("place", "first"))
-        .select("node", "first", F.explode(items_after("ids", "place")).alias("second"))
-    )
-    return _star_edges(checkpointed(basket_pairs), ["first", "second"])
-
-
-def _counted_links(cells: DataFrame) -> DataFrame:
-    """The links whose commoner node, which decides how many shared baskets are needed, needs more than two."""
-    marked = _with_deferred(cells.where(F.col("freq") > MIN_SHARED))
-    partners = marked.withColumnsRenamed({name: f"other_{name}" for name in marked.columns if name != "id"})
-    leading = marked.where((F.col("need") > MIN_SHARED) & ~F.col("deferred"))
-    candidates = written(
-        spread_join(leading, partners.where(~F.col("other_deferred")), ["id"])
-        .where(F.col("other_freq").between(F.col("need"), F.col("freq")))
-        .where((F.col("other_freq") < F.col("freq")) | (F.col("other_node") < F.col("node")))
-        .groupBy("node", "other_node", "need", F.greatest("slack", "other_slack").alias("slack"))
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") + F.col("slack") >= F.col("need"))
-    )
-    certain = candidates.where(F.col("shared") >= F.col("need"))
-    undecided = candidates.where(F.col("shared") < F.col("need"))
-    confirmed = (
-        spread_join(marked.where("crowded").select("id", "node", "deferred"), undecided, ["node"])
-        .join(partners.where("other_crowded"), ["id", "other_node"])
-        .where(F.col("deferred") | F.col("other_deferred"))
-        .groupBy("node", "other_node", "need", "shared")
-        .count()
-        .where(F.col("shared") + F.col("count") >= F.col("need"))
-    )
-    return certain.select("node", "other_node").union(confirmed.select("node", "other_node"))
-
-
-def _with_deferred(cells: DataFrame) -> DataFrame:
-    """Mark cells as ``crowded`` and as ``deferred``, and give each node's number of deferred cells as ``slack``.
-
-    Every node defers from the largest basket down. So of the baskets that two nodes share, all that either
-    defers are deferred by one of them, and there are at most as many as the greater slack.
-    """
-    sizes = written(cells.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") > CROWDED))
-    sized = spread_join(cells, sizes, ["id"], "left")
-    # Ranking sizes instead of baskets keeps the window short even for a node that is in every basket.
-    so_far = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("size")))
-    limits = written(
-        sized.where(F.col("size").isNotNull())
-        .groupBy("node", "need", "size")
-        .count()
-        .withColumn("so_far", so_far)
-        .where(F.col("so_far") < F.greatest("need", F.lit(MIN_SHARED + 1)))
-        .groupBy("node")
-        .agg(F.min("size").alias("limit"), F.max("so_far").alias("slack"))
-    )
-    marked = Spread.of(cells, ["node"]).join(sized, limits, "left").select(
-        *cells.columns,
-        F.coalesce("slack", F.lit(0)).alias("slack"),
-        F.col("size").isNotNull().alias("crowded"),
-        F.coalesce(F.col("size") >= F.col("limit"), F.lit(False)).alias("deferred"),
-    )
-    return checkpointed(marked)

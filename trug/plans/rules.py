@@ -8,6 +8,7 @@ from trug.operators.clustering import listed
 from trug.operators.gathering import gather_baskets, roll_up
 from trug.operators.mining import evaluation, rules
 from trug.operators.mining.communities import communities
+from trug.operators.mining.companions import companions
 from trug.operators.mining.itemsets import frequent_itemsets
 from trug.operators.mining.matching import rule_matcher
 from trug.operators.overlaps import pair_interest
@@ -92,6 +93,11 @@ def plant_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
     return communities(flora.site_records(spark, sf_dir), CONFIDENCE).withColumnRenamed("item", "plant")
 
 
+def plant_companions(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
+    """For every plant, however rare, the others whose sites best match its own."""
+    return companions(flora.site_records(spark, sf_dir), n).withColumnRenamed("item", "plant")
+
+
 def rule_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every basket, the states where the rules expect the plant although it is not recorded there."""
     baskets = flora.baskets(spark, sf_dir).select("basket_id", "items")

@@ -116,3 +116,16 @@ RULE_PREDICTION_ACCURACY = f"""{rules(OLDER_BASKETS, 0.1, 0.3)},
     SELECT state_code, count(*) FILTER (said AND held) AS hits, count(*) FILTER (said AND NOT held) AS false_alarms,
            count(*) FILTER (held AND NOT said) AS misses, count(*) FILTER (NOT said AND NOT held) AS rejections
     FROM outcomes GROUP BY state_code"""
+
+PLANT_COMPANIONS = """
+    WITH cells AS (
+        SELECT site_id, plant, count(*) OVER (PARTITION BY plant) AS freq
+        FROM (SELECT DISTINCT site_id, plant FROM sightings WHERE site_id IS NOT NULL AND plant IS NOT NULL)),
+    pairs AS (
+        SELECT a.plant, b.plant AS companion, count(*) AS shared, a.freq + b.freq - 2 * count(*) AS dist2
+        FROM cells AS a JOIN cells AS b USING (site_id) WHERE a.plant <> b.plant
+        GROUP BY a.plant, b.plant, a.freq, b.freq)
+    SELECT plant,
+           row_number() OVER (PARTITION BY plant ORDER BY shared / (shared + dist2) DESC, companion)::INT AS rank,
+           companion, shared, dist2, shared / (shared + dist2) AS similarity
+    FROM pairs QUALIFY rank <= 5"""
