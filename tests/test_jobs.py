@@ -8,11 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, read, run_sql, text_of, tuples
+from tests import brute_force
+from tests.helpers import assert_same_rows, basket_frame, read, run_sql, text_of, tuples
 from trug import cli
 from trug.jobs import analysis, classes, ingest, reports, revisions, vectors
+from trug.operators import overlaps
 from trug.operators.mining.itemsets import frequent_itemsets
 from trug.operators.revisions import apply_revisions, winning_revisions
+from trug.operators.summaries import local_frame
 from trug.operators.vectors import ItemVectors
 from trug.plans import baskets_sql, flora
 from trug.sources.basket_files import read_numbered_baskets
@@ -114,6 +117,41 @@ def test_stored_vectors_keep_all_zero_points(spark, path, out):
     assert VectorStore(spark, str(out)).read().overlaps().distances.tolist() == [[0, 3, 3], [3, 0, 4], [3, 4, 0]]
 
 
+def test_stored_vectors_answer_as_the_files_do(spark, path, out):
+    def answers(source: str, points: list | None) -> list:
+        pairs = local_frame(spark, [("b", "d"), ("z", "a"), ("a", "unknown")], "point_a string, point_b string")
+        found = [job(spark, source, points, 2, 14) for job in (classes.first_classes, classes.kmeans_classes)]
+        return [sorted(tuples(rows)) for rows in [*found, vectors.pair_distances(spark, source, points, pairs)]]
+
+    expected = answers(path, [*"abcdez"])
+    assert answers(path, None) == expected
+    vectors.prepare_vectors(spark, path, None, str(out))
+    Path(path).unlink()
+    assert answers(str(out), None) == expected
+
+
+@pytest.mark.parametrize("with_list", [True, False])
+def test_two_thousand_points_are_measured_and_clustered(spark, tmp_path, with_list):
+    draw, items = random.Random(3), [f"{number:04}" for number in range(2000)]
+    lines = [[item for item in items if draw.random() < (0.9 if int(item) % 3 == n % 3 else 0.02)] for n in range(30)]
+    (tmp_path / "wide").write_text("".join(f"line {n},{','.join(line)}\n" for n, line in enumerate(lines)))
+    path, points, listed = str(tmp_path / "wide"), brute_force.matrix(lines, items).T, items if with_list else None
+
+    run = brute_force.kmeans(points, 3, 1, 100)
+    placed = zip(items, run.labels, brute_force.own_distances(points, run.labels))
+    assert_same_rows(classes.kmeans_points(spark, path, 3, 1, listed), [(*row, len(run.log)) for row in placed])
+    expected = [(items[a], items[b], int((points[a] != points[b]).sum())) for a, b in [(0, 1999), (7, 7), (1500, 3)]]
+    expected += [("0001", "unknown", None), (None, "0001", None), expected[0]]
+    pairs = local_frame(spark, [row[:2] for row in expected], "point_a string, point_b string")
+    assert_same_rows(vectors.pair_distances(spark, path, listed, pairs), expected)
+
+
+def test_overlaps_are_the_same_when_counted_in_strips(spark, path, monkeypatch):
+    expected = tuples(vectors.file_vectors(spark, path, POINTS).overlap_table())
+    monkeypatch.setattr(overlaps, "STRIP_POINTS", 2)
+    assert_same_rows(vectors.file_vectors(spark, path, POINTS).overlap_table(), expected)
+
+
 def test_a_second_refresh_adds_nothing(spark, odd_tables, out):
     store = VectorStore(spark, str(out), flora.states(spark, odd_tables))
     store.add(flora.vectors(spark, odd_tables))
@@ -177,6 +215,29 @@ def test_updated_itemsets_are_those_of_the_revised_baskets(spark, odd_tables, ou
     afresh = frequent_itemsets(apply_revisions(baskets, winning_revisions(feed)), 0.1).table
     assert {change for *_, change in tuples(changes)} == {"kept", "gained", "lost"}
     assert_same_rows(revisions.stored_itemsets(spark, str(out)).latest(), tuples(afresh))
+    assert_same_rows(revisions.update_itemsets(baskets, feed, str(out)), tuples(changes))
+    assert revisions.stored_itemsets(spark, str(out)).next_version() == 2
+
+
+@pytest.mark.parametrize(
+    ("withdrawn", "added", "expected"),
+    [
+        (1, 1, [(["a"], 50, 49, "lost"), (["b"], 49, 50, "gained")]),
+        (99, 0, [(["a"], 50, 0, "lost"), (["c"], 1, 1, "gained")]),
+    ],
+)
+def test_an_update_reads_untouched_baskets_only_when_it_must(spark, out, withdrawn, added, expected):
+    baskets = basket_frame(spark, [["a"]] * 50 + [["b"]] * 49 + [["c"]]).withColumnRenamed("id", "basket_id")
+    revisions.store_itemsets(baskets, 0.5, str(out))
+    feed = spark.range(-added, withdrawn).selectExpr(
+        "id AS basket_id",
+        "id AS revision_id",
+        "timestamp_seconds(0) AS revised_at",
+        "id >= 0 AS withdrawn",
+        "array('b') AS items",
+    )
+    readable = baskets.where("basket_id < 1") if withdrawn == 1 else baskets
+    assert_same_rows(revisions.update_itemsets(readable, feed, str(out)), expected)
 
 
 def test_saved_rules_carry_their_settings_and_are_mined_once(spark, odd_tables, out):
@@ -200,7 +261,12 @@ def test_saved_rules_carry_their_settings_and_are_mined_once(spark, odd_tables,
         ("centres -k 3 --seed 124", "oh ab mi"),
         ("first-classes {path} -k 2 --seed 14 --points {points}", "a,['a', 'd', 'e']\nb,['b', 'c']"),
         ("kmeans {path} -k 2 --seed 14 --points {points}", "0,['d', 'e']\n1,['a', 'b', 'c']"),
-        ("analyse {path} {out} --support 0.25", "baskets,8\nclasses,68\nitemsets,10\nrules,11\nvectors,0"),
+        ("distance {path} d z", "2"),
+        ("analyse {path} {out} --support 0.25 -k 2", "baskets,8\nclasses,6\nitemsets,10\nrules,11\nvectors,18"),
+        (
+            "analyse {path} {out} --support 0.25 --points north-america",
+            "baskets,8\nclasses,68\nitemsets,10\nrules,11\nvectors,0",
+        ),
     ],
 )
 def test_commands_print_their_results(spark, tmp_path, path, out, capsys, command, printed):

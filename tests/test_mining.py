@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.brute_force import as_set
 from tests.helpers import assert_same_rows, basket_frame, tuples
-from trug.operators.mining import counting, itemsets, lookup, matching, rules, search, top_itemsets
+from trug.operators.mining import classifier, counting, itemsets, lookup, matching, rules, search, top_itemsets
 from trug.operators.mining.evaluation import cross_validate
+from trug.operators.mining.sequences import frequent_sequences
 from trug.operators.mining.strata import Strata, Threshold, min_count, min_count_column
 from trug.operators.summaries import local_frame
 
@@ -141,18 +142,47 @@ def test_groups_are_mined_each_on_its_own(spark, monkeypatch, max_strata):
     assert_same_rows(mined, expected)
 
 
-@pytest.mark.parametrize("limit", [None, (lookup, "MAX_SENT_REQUESTS"), (counting, "MAX_ITEMS")])
-def test_any_set_can_be_looked_up(spark, monkeypatch, limit):
-    if limit:
-        monkeypatch.setattr(*limit, 2)
-    monkeypatch.setattr(lookup, "BASKETS_PER_TILE", 9)
-    monkeypatch.setattr(lookup, "REQUESTS_PER_TILE", 2)
+@pytest.mark.parametrize(("cells", "words"), [(10**6, 10**6), (20, 10**6), (100, 9)])
+def test_any_set_can_be_looked_up(spark, monkeypatch, cells, words):
+    monkeypatch.setattr(lookup, "CELLS_PER_BLOCK", cells)
+    monkeypatch.setattr(lookup, "HELD_WORDS", words)
     baskets, requests = random_baskets(150), [[], ["unknown", "a"], *random_baskets(30, 1)]
     found = lookup.look_up_support(basket_frame(spark, baskets), basket_frame(spark, requests))
     counts = [sum(as_set(items) <= as_set(basket) for basket in baskets) for items in requests]
     assert_same_rows(found, [(number, count, count / 150) for number, count in enumerate(counts)])
 
 
+def test_over_200_000_distinct_requests_are_counted_exactly(spark):
+    # Number n stands for the set of its bits. Of the baskets below 2 ** 12, one in 2 ** bits holds it.
+    items = F.expr("filter(sequence(0, 17), bit -> bit_get(id, bit) = 1)")
+    baskets, requests = (spark.range(size).withColumn("items", items) for size in (2**12, 210_000))
+    found = lookup.look_up_support(baskets.union(baskets), requests)
+    right = F.col("freq") == F.when(F.col("id") < 2**12, F.pow(2, 13 - F.bit_count("id"))).otherwise(0)
+    assert tuples(found.groupBy(right).count()) == [(True, 210_000)]
+
+
+@pytest.mark.parametrize("slot", ["id div 210", "id % 1000"])
+def test_clearly_frequent_sets_have_their_true_support_in_any_row_order(spark, slot):
+    items = f"array(if({slot} < 110, 'a', null), if({slot} < 89, 'b', null), if({slot} >= 21, 'c', null)) AS items"
+    found = itemsets.clearly_frequent_itemsets(spark.range(210_000).selectExpr(items), 0.1, 0.01)
+    assert_same_rows(found, [(["a"], 0.11), (["c"], 0.979)])
+
+
+def test_class_rules_grow_only_where_a_further_item_pays(spark):
+    thousand = [f"plant {number}" for number in range(1000)]
+    rows = [("rare", thousand)] * 2 + [("only x", ["x", *thousand[n::20]]) for n in range(20)] * 3
+    rows += [("only y", ["y"])] * 60 + [("both", ["x", "y"])] * 30
+    learned = classifier.learn_class_rules(local_frame(spark, rows, "kind string, items array<string>"), "kind", 0.1)
+    assert learned.where("consequent[0] = 'rare'").count() == 1001
+    assert_same_rows(learned.where("size(antecedent) > 1").drop("score"), [(["x", "y"], ["both"], 30, 30, 1.0)])
+
+
+def test_events_at_the_same_time_do_not_follow_each_other(spark):
+    rows = [(1, "a", 1), (1, "b", 1), (1, "a", 2), (1, "a", 2), (2, "b", 5), (2, "a", 6), (2, "a", 7), (3, "a", None)]
+    found = frequent_sequences(local_frame(spark, rows, "id int, item string, time int"), 1.0)
+    assert_same_rows(found, [([*pattern], 2, 1.0) for pattern in ("a", "b", "aa", "ba")])
+
+
 def best_itemsets(counts: dict, k: int, min_size: int) -> list[tuple]:
     ranked = sorted((-freq, -len(items), items) for items, freq in counts.items() if len(items) >= min_size)
     return [(rank, items, -freq) for rank, (freq, _, items) in enumerate(ranked[:k], 1)]

@@ -53,6 +53,7 @@ STATEMENTS = {
     rules.site_plant_rules: rules_sql.SITE_PLANT_RULES,
     rules.overlooked_plants: rules_sql.OVERLOOKED_PLANTS,
     rules.plant_communities: rules_sql.PLANT_COMMUNITIES,
+    rules.plant_companions: rules_sql.PLANT_COMPANIONS,
     rules.rule_predictions: rules_sql.RULE_PREDICTIONS,
     rules.rule_recommendations: rules_sql.RULE_RECOMMENDATIONS,
     rules.rule_drift: rules_sql.RULE_DRIFT,
@@ -87,3 +88,29 @@ def test_query_matches_its_sql(spark, request, fixture, query):
     assert result.columns == expected.column_names
     assert_same_rows(result, tuples(expected))
     assert expected.num_rows or fixture == "empty_tables"
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        baskets.basket_scan,
+        itemsets.itemset_support_lookup,
+        itemsets.itemsets_after_revisions,
+        rules.plant_communities,
+        rules.plant_companions,
+        rules.rule_interest,
+        streams.stream_monthly_support,
+        streams.stream_revised_support,
+        streams.stream_state_distances,
+    ],
+)
+def test_query_matches_its_sql_on_damaged_tables(spark, damaged_tables, query):
+    assert_same_rows(query(spark, damaged_tables), tuples(run_sql(damaged_tables, STATEMENTS[query])))
+
+
+@pytest.mark.parametrize("fixture", ["larger_tables", "empty_tables"])
+def test_sequences_match_their_sql(spark, request, fixture):
+    folder = request.getfixturevalue(fixture)
+    expected = tuples(run_sql(folder, itemsets_sql.SITE_PLANT_SEQUENCES))
+    assert_same_rows(itemsets.site_plant_sequences(spark, folder), expected)
+    assert expected or fixture == "empty_tables"

@@ -1,15 +1,24 @@
-"""Keeping stored frequent itemsets in step with revisions of their baskets."""
+"""Keeping stored frequent itemsets in step with revisions of their baskets, at the cost of the changes.
+
+Beside the frequent sets, the counts of the nearly frequent ones are stored (Hong, Wang and Tao, 2001). A set can be
+frequent after the revisions only if it is frequent among the untouched baskets, and then it is stored, or among
+the incoming ones (Cheung et al., 1996). So only outgoing and incoming baskets are counted, unless an unstored set
+has gained enough that its old count must be looked up.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trug.operators.mining.itemsets import frequent_itemsets, mine_strata
-from trug.operators.mining.strata import Strata, Threshold
+from trug.arguments import check_share
+from trug.operators.mining.itemsets import frequent_itemsets
+from trug.operators.mining.lookup import SupportIndex
+from trug.operators.mining.strata import min_count
 from trug.operators.revisions import winning_revisions
-from trug.sources.store import VersionedTable, pin_settings, read_settings
-from trug.workspace import checkpointed
+from trug.sources.store import VersionedTable, ensure_table, pin_settings, read_settings, select_keys
+from trug.workspace import checkpointed, release
 
-UNTOUCHED, OUTGOING, INCOMING = range(3)
+# Counts are stored down to this share of the support. So a fifth of the baskets can go before others are mined again.
+RESERVE = 0.8
 
 
 def stored_itemsets(spark: SparkSession, folder: str) -> VersionedTable:
@@ -18,40 +27,46 @@ def stored_itemsets(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def store_itemsets(baskets: DataFrame, support: float, folder: str) -> None:
-    """Mine ``baskets`` and store the itemsets as the first version, unless ``folder`` has one."""
-    pin_settings(baskets.sparkSession, folder, support=support)
-    table = stored_itemsets(baskets.sparkSession, folder)
-    if not table.has(0):
-        table.commit(frequent_itemsets(baskets, support).table)
+    """Mine ``baskets`` and store the itemsets as version 0, unless ``folder`` has it."""
+    check_share("support", support)
+    spark, total = baskets.sparkSession, baskets.count()
+    pin_settings(spark, folder, support=support, baskets=total, stored_from=min_count(RESERVE * support, total))
+    counts = ensure_table(spark, f"{folder}/counts", lambda: frequent_itemsets(baskets, RESERVE * support).table)
+    stored_itemsets(spark, folder).commit(counts.where(F.col("freq") >= min_count(support, total)), 0)
 
 
-def update_itemsets(baskets: DataFrame, revisions: DataFrame, folder: str) -> DataFrame:
-    """Bring the itemsets stored for ``baskets`` up to date with ``revisions``, and return what changed.
+def update_itemsets(baskets: DataFrame, revisions: DataFrame, folder: str, version: int = 1) -> DataFrame:
+    """Store as ``version`` the itemsets of the originally mined ``baskets`` after all ``revisions`` so far.
 
-    One row per set that was or is frequent: ``items``, the true ``freq_before`` and ``freq_after``, and the
-    ``change``: ``kept``, ``gained`` or ``lost``. Untouched baskets are counted once for both versions.
+    Returns a row per set that was or is frequent: ``items``, the true ``freq_before`` and ``freq_after``, and the
+    ``change``: ``kept``, ``gained`` or ``lost``. Repeating a call returns the same rows and stores nothing more.
     """
     spark = baskets.sparkSession
-    table, support = stored_itemsets(spark, folder), read_settings(spark, folder)["support"]
-    before, after = Threshold(support, (UNTOUCHED, OUTGOING)), Threshold(support, (UNTOUCHED, INCOMING))
-    mined = mine_strata(_divide(baskets, revisions), [before, after])
-
-    counts = mined.table.select(
-        "items",
-        (F.col("freq")[UNTOUCHED] + F.col("freq")[OUTGOING]).alias("freq_before"),
-        (F.col("freq")[UNTOUCHED] + F.col("freq")[INCOMING]).alias("freq_after"),
-    )
-    is_frequent, was_stored = F.col("freq_after") >= after.min_count(mined.baskets), F.col("freq").isNotNull()
-    change = F.when(~is_frequent, "lost").when(was_stored, "kept").otherwise("gained")
-    changes = counts.join(table.latest(), "items", "left").select(*counts.columns, change.alias("change"))
-    table.commit(counts.where(is_frequent).select("items", F.col("freq_after").alias("freq")))
-    return changes
-
-
-def _divide(baskets: DataFrame, revisions: DataFrame) -> Strata:
-    """The baskets that stay, those that the revisions replace or withdraw, and those that they bring."""
+    settings = read_settings(spark, folder)
+    support, total, stored_from = settings["support"], settings["baskets"], settings["stored_from"]
     winners = checkpointed(winning_revisions(revisions).select("basket_id", "withdrawn", "items"))
-    stratum = F.when(F.col("withdrawn").isNull(), UNTOUCHED).otherwise(OUTGOING).alias("stratum")
-    existing = baskets.join(winners.drop("items"), "basket_id", "left").select("items", stratum)
-    incoming = winners.where(~F.col("withdrawn")).select("items", F.lit(INCOMING))
-    return Strata.of(checkpointed(existing.union(incoming)), F.col("stratum"), 3)
+    outgoing = SupportIndex.of(select_keys(winners.select("basket_id"))(baskets))
+    incoming = SupportIndex.of(winners.where(~F.col("withdrawn")))
+
+    hopeful = frequent_itemsets(incoming.baskets, support, weight="weight").table
+    if min_count(support, total - outgoing.total) < stored_from:
+        hopeful = hopeful.union(frequent_itemsets(baskets.join(winners, "basket_id", "left_anti"), support).table)
+    stored = spark.read.parquet(f"{folder}/counts").withColumnRenamed("freq", "freq_before")
+    sets = checkpointed(stored.join(hopeful.select("items").distinct(), "items", "full"))
+    shifts = incoming.count(sets).union(outgoing.count(sets).withColumn("freq", -F.col("freq")))
+    shifts = shifts.groupBy("items").agg(F.sum("freq").alias("shift"))
+    sets = checkpointed(sets.join(shifts, "items", "left").fillna(0, "shift"))
+    release(winners, outgoing.baskets, incoming.baskets)
+
+    least_after = min_count(support, total - outgoing.total + incoming.total)
+    known = sets.where(F.col("freq_before").isNotNull())
+    risen = sets.where(F.col("freq_before").isNull() & (stored_from - 1 + F.col("shift") >= least_after))
+    if not risen.isEmpty():
+        counted = risen.join(SupportIndex.of(baskets).count(risen), "items", "left")
+        known = checkpointed(known.union(counted.select("items", F.zeroifnull("freq"), "shift")))
+
+    counts = known.select("items", "freq_before", (F.col("freq_before") + F.col("shift")).alias("freq_after"))
+    was_frequent, is_frequent = F.col("freq_before") >= min_count(support, total), F.col("freq_after") >= least_after
+    stored_itemsets(spark, folder).commit(counts.where(is_frequent).selectExpr("items", "freq_after AS freq"), version)
+    change = F.when(~is_frequent, "lost").when(was_frequent, "kept").otherwise("gained")
+    return counts.where(was_frequent | is_frequent).withColumn("change", change)

@@ -1,17 +1,23 @@
 """Classification by association rules (Liu, Hsu and Ma, 1998): every label comes with the rule behind it."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trug.functions.baskets import distinct_items, smallest_subsets
 from trug.functions.measures import confidence
-from trug.operators.mining.itemsets import frequent_itemsets_by
-from trug.operators.mining.lookup import look_up_support
+from trug.operators.mining.lookup import SupportIndex
 from trug.operators.mining.matching import rule_matcher
+from trug.operators.mining.strata import min_count_column
+from trug.operators.skew import spread_join
+from trug.workspace import checkpointed
 
 # A set that only one basket holds is no evidence, however rare its label.
 MIN_EXAMPLES = 2
 # The standard normal quantile for a two-sided 95% interval.
 NORMAL_QUANTILE = 1.96
+SIGNIFICANCE = 0.05
 
 
 def _assured_confidence() -> Column:
@@ -21,22 +27,78 @@ def _assured_confidence() -> Column:
     return (hits + z**2 / 2 - spread) / (trials + z**2)
 
 
+def _with_counts(rules: DataFrame, index: SupportIndex) -> DataFrame:
+    """Add ``freq_antecedent`` and ``freq_both`` to rules over the marked items and labels of ``index``."""
+    rules = checkpointed(rules.withColumn("both", F.array_append("antecedent", F.col("label"))))
+    counts = checkpointed(index.count(rules.select(F.explode(F.array("antecedent", "both")).alias("items")).distinct()))
+    for side in ("antecedent", "both"):
+        rules = rules.join(counts.toDF(side, f"freq_{side}"), side)
+    return rules.drop("both")
+
+
+def _extended(rules: DataFrame, singles: DataFrame, index: SupportIndex) -> DataFrame:
+    """Give each rule the one further item that most surely raises its confidence, if any does so significantly.
+
+    A rule is not even tried if keeping all its hits and losing all its misses could be luck, given the number of
+    items to choose from. So a rare label's few baskets yield no combinations, however much they have in common.
+    """
+    improvable = F.pow(confidence(), F.col("freq_both")) * F.col("choices") < SIGNIFICANCE
+    parents = rules.where(improvable).select("label", F.col("antecedent").alias("parent"), confidence().alias("before"))
+    options = singles.where(improvable).select("label", "least", "choices", F.col("antecedent")[0].alias("item"))
+    candidates = (
+        spread_join(parents, options, ["label"])
+        .where(~F.array_contains("parent", F.col("item")))
+        .withColumn("antecedent", F.sort_array(F.array_append("parent", F.col("item"))))
+    )
+    surest_first = Window.partitionBy("label", "parent").orderBy(_assured_confidence().desc(), "antecedent")
+    return checkpointed(
+        _with_counts(candidates, index)
+        .where((F.col("freq_both") >= F.col("least")) & (_assured_confidence() > F.col("before")))
+        .withColumn("place", F.row_number().over(surest_first))
+        .where(F.col("place") == 1)
+        .select(singles.columns)
+        .distinct()
+    )
+
+
 def learn_class_rules(baskets: DataFrame, label: str, support: float, max_antecedent: int = 3) -> DataFrame:
     """Rules from item sets to a ``label``, learned from the baskets that have one.
 
-    Antecedents are the sets held by ``support`` of a label's baskets, so rare labels get rules too, and the
-    empty set, which makes the commonest label the default. Columns: ``antecedent``, ``consequent`` (the label
-    in a list), ``freq_both``, ``freq_antecedent``, ``confidence`` and the ``score`` by which rules compete.
+    Every item in ``support`` of a label's baskets starts a rule, so rare labels get rules too, and the empty set makes
+    the commonest label the default. Rules grow an item at a time while that pays, so there are never more long rules
+    than short ones. Columns: ``antecedent``, ``consequent`` (the label in a list), ``freq_both``,
+    ``freq_antecedent``, ``confidence`` and the ``score`` by which rules compete.
     """
-    labelled = baskets.where(F.col(label).isNotNull())
-    typical = frequent_itemsets_by(labelled, label, support, MIN_EXAMPLES, max_antecedent)
-    defaults = labelled.groupBy(label).count().select(label, F.array(), "count")
-    candidates = typical.select(label, "items", F.col("freq").alias("freq_both")).union(defaults)
-    counted = look_up_support(labelled, candidates.withColumn("antecedent", F.col("items")))
-    rules = counted.select(
-        "antecedent", F.array(label).alias("consequent"), "freq_both", F.col("freq").alias("freq_antecedent")
+    # As marked text, a label is one more item of its baskets, and sorts after all the others.
+    items = F.transform(distinct_items("items"), lambda item: F.concat(F.lit("i"), item.cast("string")))
+    marked = baskets.dropna(subset=[label]).select(items, F.concat(F.lit("l"), F.col(label).cast("string")))
+    marked = checkpointed(marked.toDF("items", "label"))
+    starts = marked.select("label", F.explode(smallest_subsets("items")).alias("antecedent"))
+    starts = checkpointed(
+        starts.groupBy("label", "antecedent")
+        .agg(F.count("*").alias("freq_both"))
+        .withColumn("freq_antecedent", F.sum("freq_both").over(Window.partitionBy("antecedent")))
+    )
+    defaults = starts.where(F.size("antecedent") == 0)
+    least = defaults.select("label", min_count_column(support, F.col("freq_both"), MIN_EXAMPLES).alias("least"))
+    singles = spread_join(starts.where(F.size("antecedent") == 1), least, ["label"]).where("freq_both >= least")
+    levels = [checkpointed(singles.withColumn("choices", F.count("*").over(Window.partitionBy("label"))))]
+    index = SupportIndex.of(marked.select(F.array_append("items", F.col("label")).alias("items")))
+    while len(levels) < max_antecedent and not levels[-1].isEmpty():
+        levels.append(_extended(levels[-1], levels[0], index))
+
+    def unmarked(text: Column) -> Column:
+        return F.substr(text, F.lit(2))
+
+    rules = reduce(DataFrame.union, [level.select(defaults.columns) for level in levels], defaults).select(
+        F.sort_array(F.transform("antecedent", unmarked).cast(baskets.schema["items"].dataType.simpleString())),
+        F.array(unmarked(F.col("label")).cast(baskets.schema[label].dataType)),
+        "freq_both",
+        "freq_antecedent",
+        confidence(),
+        _assured_confidence(),
     )
-    return rules.withColumns({"confidence": confidence(), "score": _assured_confidence()})
+    return rules.toDF("antecedent", "consequent", "freq_both", "freq_antecedent", "confidence", "score")
 
 
 def classify(baskets: DataFrame, rules: DataFrame) -> DataFrame:

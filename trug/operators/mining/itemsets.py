@@ -1,7 +1,6 @@
 """Frequent itemsets: the sets of items that at least a given share of all baskets hold."""
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,10 +12,9 @@ from trug.functions.measures import share
 from trug.operators.mining import counting
 from trug.operators.mining.counting import BitmapIndex, ItemCensus
 from trug.operators.mining.search import search_by_counting, search_by_fp_growth, search_by_joins
-from trug.operators.mining.strata import FrequencyTest, Strata, Threshold, min_count_column
+from trug.operators.mining.strata import FrequencyTest, Strata, Threshold, exact_share, min_count_column
 from trug.operators.skew import spread_join
 from trug.operators.summaries import fetch_if_small
-from trug.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -110,23 +108,15 @@ def frequent_itemsets_by(
     return per_group.where(F.col("freq") >= min_count_column(support, F.col("baskets"), floor))
 
 
-def sampled_itemsets(
-    baskets: DataFrame, support: float, error: float, risk: float = 1e-12, seed: int = 0
-) -> DataFrame:
-    """Frequent ``items`` and their estimated ``support``, from a random sample whose size does not grow.
+def clearly_frequent_itemsets(baskets: DataFrame, support: float, error: float) -> DataFrame:
+    """The ``items`` that reach ``support`` with ``error`` to spare, and their ``support`` among all baskets.
 
-    By Hoeffding's inequality, any one itemset's estimate is off by more than ``error`` with a probability
-    of at most ``risk``. A table smaller than the sample is mined exactly.
+    The sets just around a threshold are the most numerous, and cost the most to decide. The allowed error is spent
+    on leaving them out, not on reading fewer baskets, so the guarantee is certain and the same at every size.
     """
-    if not (0 < error < 1 and 0 < risk < 1):
-        raise ValueError(f"error and risk must lie strictly between 0 and 1, got {error} and {risk}")
-    needed = math.log(2 / risk) / (2 * error**2)
-    # The size of a sample varies as well; aim high enough to fall short no more often than the risk allows.
-    aim = needed + 2 * math.sqrt(needed * math.log(1 / risk))
-    total = baskets.count()
-    if total > aim:
-        baskets = checkpointed(baskets.select("items").sample(fraction=aim / total, seed=seed))
-    mined = frequent_itemsets(baskets, support)
+    check_share("support", support)
+    check_share("error", error)
+    mined = frequent_itemsets(baskets, float(min(exact_share(support) + exact_share(error), 1)))
     return mined.table.select("items", share("freq", mined.baskets).alias("support"))
 
 

@@ -1,7 +1,13 @@
-"""Exact counts of requested itemsets, frequent or not."""
+"""Exact counts of requested itemsets, frequent or not, for any number of requests and items.
 
-import logging
-from itertools import islice
+Equal baskets are merged and dealt into blocks, so each is shuffled once and never copied. A task turns its block
+into bitmaps, and the distinct requests stream past it in sorted order. Neighbours then share their leading items,
+whose intersection is made once; when it is empty, all requests behind it are skipped.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,22 +16,111 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trug.functions.arrays import list_sizes, locate
-from trug.functions.baskets import item_set, smallest_subsets
+from trug.functions.arrays import WORD_BITS, list_sizes, pack, slices, to_lists
+from trug.functions.baskets import item_set
 from trug.functions.measures import share
-from trug.operators.mining import counting
-from trug.operators.mining.counting import BitmapIndex, BlockCounter, ItemCensus, Positions, make_blocks
-from trug.operators.mining.strata import Strata
-from trug.operators.skew import cogroup_in_tiles, spread_join
-from trug.operators.summaries import fetch_if_small
-from trug.workspace import checkpointed
-
-logger = logging.getLogger(__name__)
-
-# More distinct requests than this are shuffled to their baskets instead of being sent to every task.
-MAX_SENT_REQUESTS = 200_000
-BASKETS_PER_TILE = 250_000
-REQUESTS_PER_TILE = 50_000
+from trug.operators.skew import spread_join
+from trug.workspace import checkpointed, shuffle_partitions
+
+# A block holds about this many items of baskets, and is not made smaller than that just to occupy more tasks.
+CELLS_PER_BLOCK = 1_000_000
+MIN_CELLS_PER_BLOCK = 100_000
+# The words of all intersections that a task holds at once.
+HELD_WORDS = 1 << 21
+
+
+@dataclass(frozen=True)
+class _Block:
+    """For each item of a ``vocabulary``, the bit ``places`` of its baskets. All bits of a word have one ``weights``."""
+
+    vocabulary: pa.Array
+    places: pa.Array
+    everyone: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, baskets: pa.Table) -> "_Block":
+        """A basket of weight 5 gets one bit among the words of weight 1, and one among those of weight 4."""
+        weights = baskets["weight"].to_numpy()
+        layers = [np.flatnonzero(weights >> power & 1) for power in range(int(weights.max()).bit_length())]
+        words = np.array([-(-len(layer) // WORD_BITS) for layer in layers])
+        starts = WORD_BITS * (np.cumsum(words) - words)
+        bits = np.concatenate([start + np.arange(len(layer)) for start, layer in zip(starts, layers)])
+        lists = baskets["items"].combine_chunks().take(np.concatenate(layers))
+        items = lists.flatten().dictionary_encode()
+        codes = items.indices.to_numpy()
+        places = to_lists(np.repeat(bits, list_sizes(lists))[np.argsort(codes, kind="stable")], np.bincount(codes))
+        everyone = pack(np.zeros_like(bits), bits, (1, WORD_BITS * words.sum()))
+        return cls(items.dictionary, places, everyone, np.repeat(1 << np.arange(len(layers)), words))
+
+    def count(self, requests: pa.Array) -> np.ndarray:
+        """The weight of the baskets that hold each of some sorted item lists."""
+        sizes, items = list_sizes(requests), requests.flatten().dictionary_encode()
+        places = self.places.take(pc.index_in(items.dictionary, value_set=self.vocabulary))
+        holders = np.repeat(np.arange(len(places)), list_sizes(places))
+        bitmaps = pack(holders, places.flatten().to_numpy(), (len(places), WORD_BITS * len(self.weights)))
+
+        counts, codes, firsts = np.zeros(len(sizes), np.int64), items.indices.to_numpy(), np.cumsum(sizes) - sizes
+        active, prefix, intersections = np.arange(len(sizes)), np.zeros(len(sizes), np.int64), self.everyone
+        for depth in range(sizes.max() + 1):
+            held = (np.bitwise_count(intersections) @ self.weights)[prefix]
+            counts[active] = held
+            going_on = (sizes[active] > depth) & (held > 0)
+            active, prefix = active[going_on], prefix[going_on]
+            longer, prefix = np.unique(prefix * len(places) + codes[firsts[active] + depth], return_inverse=True)
+            intersections = intersections[longer // max(len(places), 1)] & bitmaps[longer % max(len(places), 1)]
+        return counts
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut batches wherever their ``section`` changes."""
+    for batch in batches:
+        sections = batch["section"].to_numpy()
+        for first, last in pairwise([*np.flatnonzero(np.diff(sections, prepend=-1)), batch.num_rows]):
+            yield int(sections[first]), batch.slice(first, last - first)
+
+
+def _count_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Section ``2 * b`` holds the baskets of block ``b``, and the next section the requests to count in it."""
+    block, block_section = None, None
+    for section, group in groupby(_runs(batches), lambda run: run[0]):
+        rows = (batch for _, batch in group)
+        if section % 2 == 0:
+            block, block_section = _Block.of(pa.Table.from_batches(rows)), section
+        elif section - 1 == block_section:
+            for requests in slices(rows, HELD_WORDS // len(block.weights) + 1):
+                counts = block.count(requests["items"])
+                yield pa.record_batch({"items": requests["items"], "freq": counts}).filter(counts > 0)
+
+
+@dataclass(frozen=True)
+class SupportIndex:
+    """Distinct ``baskets`` (``items``, ``weight``) that stand for a ``total``, and the ``blocks`` to deal them to."""
+
+    baskets: DataFrame
+    total: int
+    blocks: int
+
+    @classmethod
+    def of(cls, baskets: DataFrame) -> "SupportIndex":
+        """Merge equal baskets once, for any number of look-ups."""
+        merged = checkpointed(baskets.groupBy(item_set("items").alias("items")).agg(F.count("*").alias("weight")))
+        total, cells = (value or 0 for value in merged.agg(F.sum("weight"), F.sum(F.size("items") + 1)).first())
+        blocks = max(cells // CELLS_PER_BLOCK + 1, min(cells // MIN_CELLS_PER_BLOCK, shuffle_partitions(merged)))
+        return cls(merged, total, blocks)
+
+    def count(self, itemsets: DataFrame) -> DataFrame:
+        """The ``freq`` of those distinct, sorted ``items`` that any basket holds."""
+        dealt = self.baskets.withColumn("section", 2 * F.pmod(F.hash("items"), F.lit(self.blocks)))
+        everywhere = F.explode(F.sequence(F.lit(1), F.lit(2 * self.blocks), F.lit(2))).alias("section")
+        return (
+            dealt.unionByName(itemsets.select("items", everywhere), allowMissingColumns=True)
+            .repartitionById(min(self.blocks, shuffle_partitions(dealt)), F.shiftright("section", 1))
+            .sortWithinPartitions("section", "items")
+            .mapInArrow(_count_sections, StructType([self.baskets.schema["items"]]).add("freq", "long").toNullable())
+            .groupBy("items")
+            .agg(F.sum("freq").alias("freq"))
+        )
 
 
 def look_up_support(baskets: DataFrame, requests: DataFrame) -> DataFrame:
@@ -33,55 +128,6 @@ def look_up_support(baskets: DataFrame, requests: DataFrame) -> DataFrame:
 
     Every basket holds the empty set. Requests for the same set are counted once.
     """
-    keyed = checkpointed(requests.withColumn("items", item_set("items")))
-    strata, itemsets = Strata.of(baskets), keyed.select("items").distinct()
-    counted = _count_in_place(strata, itemsets)
-    if counted is None:
-        logger.info("too many requests or items to send to every task; shuffling them to their baskets")
-        counted = _count_by_rarest_item(strata, itemsets)
-    answered = spread_join(keyed, counted, ["items"], "left").drop("items").fillna(0, "freq")
-    return answered.withColumn("support", share("freq", baskets.count()))
-
-
-def _positions(lists: pa.Array, vocabulary: pa.Array) -> list[Positions]:
-    members = iter(locate(lists, vocabulary)[1].tolist())
-    return [tuple(islice(members, size)) for size in list_sizes(lists).tolist()]
-
-
-def _count_in_place(strata: Strata, itemsets: DataFrame) -> DataFrame | None:
-    """Send the sets to every task and scan the baskets once; ``None`` if the sets or their items are too many."""
-    few = fetch_if_small(itemsets, MAX_SENT_REQUESTS)
-    if few is None:
-        return None
-    lists = few["items"].combine_chunks()
-    index = BitmapIndex.of(strata, lists.flatten())
-    if len(index.vocabulary) > counting.MAX_ITEMS:
-        return None
-    positions = _positions(lists, index.vocabulary)
-    return index.as_frame(positions, index.count(positions)).withColumn("freq", F.col("freq")[0])
-
-
-def _count_by_rarest_item(strata: Strata, itemsets: DataFrame) -> DataFrame:
-    """Bring each set together with just the distinct baskets that hold its rarest item, and count there."""
-    members = checkpointed(itemsets.select("items", F.explode_outer("items").alias("item")))
-    rarest = F.min(F.struct("mentions", "item"))["item"]
-    anchored = checkpointed(
-        spread_join(members, ItemCensus.of(strata).mentions, ["item"], "left")
-        .groupBy("items")
-        .agg(F.array_compact(F.array(rarest)).alias("anchor"))
-    )
-    merged = strata.rows.groupBy(item_set("items").alias("items"), "stratum").agg(F.sum("weight").alias("weight"))
-    offers = checkpointed(merged).withColumn("anchor", F.explode(smallest_subsets("items")))
-
-    def count_tile(holders: pa.Table, wanted: pa.Table) -> pa.Table:
-        lists = wanted["items"].combine_chunks()
-        vocabulary = pc.unique(lists.flatten())
-        counter = BlockCounter(_positions(lists, vocabulary), len(vocabulary))
-        counts = np.zeros((len(lists), 1), np.int64)
-        for block in make_blocks(holders.to_batches(), vocabulary):
-            counter.add(counts, block)
-        return pa.table({"items": lists, "freq": counts[:, 0]})
-
-    tiles = cogroup_in_tiles(offers, anchored, "anchor", BASKETS_PER_TILE, REQUESTS_PER_TILE)
-    partial = tiles.applyInArrow(count_tile, StructType([anchored.schema["items"]]).add("freq", "long"))
-    return partial.groupBy("items").agg(F.sum("freq").alias("freq"))
+    index, keyed = SupportIndex.of(baskets), checkpointed(requests.withColumn("items", item_set("items")))
+    answered = spread_join(keyed, index.count(keyed.select("items").distinct()), ["items"], "left")
+    return answered.drop("items").fillna(0, "freq").withColumn("support", share("freq", index.total))

@@ -7,6 +7,7 @@ from trug.jobs.revisions import store_itemsets, update_itemsets
 from trug.operators.gathering import gather_baskets
 from trug.operators.mining import evaluation, itemsets
 from trug.operators.mining.lookup import look_up_support
+from trug.operators.mining.sequences import frequent_sequences
 from trug.operators.mining.top_itemsets import top_itemsets
 from trug.operators.sketches import common_values
 from trug.plans import flora
@@ -49,6 +50,12 @@ def habitat_itemsets(spark: SparkSession, sf_dir: str, support: float = 0.2, min
     return itemsets.frequent_itemsets_by(baskets, "habitat", support, min_sites).withColumnRenamed("baskets", "sites")
 
 
+def site_plant_sequences(spark: SparkSession, sf_dir: str, support: float = 0.05) -> DataFrame:
+    """The orders in which plants are often recorded, one after another, at the same site."""
+    events = read_table(spark, sf_dir, "sightings").selectExpr("site_id AS id", "plant AS item", "seen_at AS time")
+    return frequent_sequences(events, support)
+
+
 def itemsets_after_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the frequent sets, update them for the change feed, and show which were kept, gained or lost."""
     baskets, folder = flora.baskets(spark, sf_dir), new_folder(spark, "itemsets")
@@ -57,8 +64,8 @@ def itemsets_after_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_frequent_itemsets(spark: SparkSession, sf_dir: str, error: float = 0.01) -> DataFrame:
-    """The frequent sets of states from a sample, with supports that are off by at most ``error``."""
-    return itemsets.sampled_itemsets(flora.baskets(spark, sf_dir), SUPPORT, error)
+    """The frequent sets of states, without the many that lie within ``error`` of the threshold."""
+    return itemsets.clearly_frequent_itemsets(flora.baskets(spark, sf_dir), SUPPORT, error)
 
 
 def approx_common_plants(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -38,3 +38,21 @@ ITEMSETS_AFTER_REVISIONS = f"""{itemsets(_BOTH_VERSIONS, 0.1, part="version")},
 
 HABITAT_ITEMSETS = f"""{itemsets(SITE_BASKETS, 0.2, part="habitat", floor=5)}
     SELECT part AS habitat, items, freq, total AS sites FROM itemsets"""
+
+SITE_PLANT_SEQUENCES = """
+    WITH RECURSIVE
+    seen AS MATERIALIZED (
+        SELECT DISTINCT site_id, plant, seen_at FROM sightings
+        WHERE site_id IS NOT NULL AND plant IS NOT NULL AND seen_at IS NOT NULL),
+    sites AS MATERIALIZED (SELECT count(DISTINCT site_id) AS total FROM seen),
+    grown(pattern, holders) AS (
+        SELECT [plant], list({site_id: site_id, ends: ends})
+        FROM (SELECT plant, site_id, min(seen_at) AS ends FROM seen GROUP BY ALL)
+        GROUP BY plant HAVING 20 * count(*) >= (SELECT total FROM sites)
+        UNION ALL
+        SELECT list_append(pattern, plant), list({site_id: site_id, ends: ends})
+        FROM (SELECT pattern, plant, site_id, min(seen_at) AS ends
+              FROM (SELECT pattern, unnest(holders) AS holder FROM grown)
+              JOIN seen ON site_id = holder.site_id AND seen_at > holder.ends GROUP BY ALL)
+        GROUP BY pattern, plant HAVING 20 * count(*) >= (SELECT total FROM sites))
+    SELECT pattern, len(holders) AS freq, len(holders) / total AS support FROM grown, sites"""
