@@ -27,7 +27,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     empty table stays empty.
     """
     identified = identify_languages(docs.select(COLUMNS), fit_languages(docs))
-    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(COLUMNS)
+    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    return identified.where(accepted).select(COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and count the characters anew. All rows stay, and null stays null."""
-    return redact_personal_data(docs.select(COLUMNS), fit_field(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
+    redacted = redact_personal_data(docs.select(COLUMNS), fit_field(docs))
+    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
