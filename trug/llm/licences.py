@@ -41,7 +41,8 @@ def _extract_passages(files: DataFrame) -> DataFrame:
     notice = F.array_compact(F.array(F.when(_is_licence_file(), text).when(lines[0].rlike(COMMENT_LINE), header)))
     paragraphs = F.flatten(F.transform(notice, lambda whole: F.array_append(F.split(whole, PARAGRAPH_BREAK), whole)))
     licensing = F.filter(lines, lambda line: reduce(or_, map(line.contains, LICENSING_WORDS)))
-    passages = F.transform(F.concat(paragraphs, licensing), lambda part: F.regexp_replace(part, COPYRIGHT_STATEMENT, ""))
+    both = F.concat(paragraphs, licensing)
+    passages = F.transform(both, lambda passage: F.regexp_replace(passage, COPYRIGHT_STATEMENT, ""))
     return (
         files.select("doc_id", "path", F.lower(F.coalesce(text, F.lit(""))).alias("text"))
         .withColumn("lines", F.split(text, "\n"))
@@ -50,7 +51,7 @@ def _extract_passages(files: DataFrame) -> DataFrame:
 
 
 def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """A row per key and ``term`` (a word or two neighbouring words) of its ``passage``, with the damped count ``tf``."""
+    """A row per key and ``term`` (one word, or two in a row) of its ``passage``, with the damped count ``tf``."""
     words = F.col("words")
     pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
     return (

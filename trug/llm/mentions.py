@@ -116,7 +116,8 @@ class Mentions:
 
         # Three keys per distinct word: one that its repeats share, and two that similar words share.
         described = [_describe(word) for word in folded.filter(is_number).to_pylist()]
-        codes = dense_codes(pa.concat_arrays([folded, pa.array([k for row in described for k in row[1:]], pa.string())]))
+        number_keys = pa.array([key for row in described for key in row[1:]], pa.string())
+        codes = dense_codes(pa.concat_arrays([folded, number_keys]))
         keys, shapes = np.tile(codes[: len(folded)], (3, 1)), np.full(len(folded), INNER_WORD)
         keys[:, is_number], shapes[is_number] = codes[len(folded) :].reshape(-1, 3).T, [row[0] for row in described]
 
@@ -152,5 +153,6 @@ class Mentions:
         labels = np.zeros(len(self.text), np.int64)
         starts, ends = (self.text << 32) + self.start, (self.text << 32) + self.end
         for text, start, kind, end in spans:
-            labels[ends.searchsorted((text << 32) + start, "right") : starts.searchsorted((text << 32) + end)] = kind + 1
+            first, last = ends.searchsorted((text << 32) + start, "right"), starts.searchsorted((text << 32) + end)
+            labels[first:last] = kind + 1
         return labels

@@ -105,7 +105,8 @@ class Mix:
         fits = before + size * (0.5 if step == 1 else 1.0) <= missing
         steps = F.min(F.when(fits, 2**HISTOGRAM_BITS).otherwise(F.col("bucket")))
         gains = histogram.groupBy("key").agg(steps.alias("steps"), F.sum(F.when(fits, size)).alias("words"))
-        raised = {"cut_off": F.col("cut_off") + step * F.zeroifnull("steps"), "missing": missing - F.zeroifnull("words")}
+        cut_off = F.col("cut_off") + step * F.zeroifnull("steps")
+        raised = {"cut_off": cut_off, "missing": missing - F.zeroifnull("words")}
         sources = self.sources.withColumn("key", _source_key()).join(gains, "key", "left").withColumns(raised)
         return Mix(written(sources.select(self.sources.columns)), self.seed, self.spread)
 

@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trug.functions.arrays import list_sizes
 from trug.llm.chains import first_words, forward_backward, runs
 from trug.llm.columns import span_lists, text_slices, with_text_results
 from trug.llm.training import fetch_texts, sample_rows
-from trug.llm.words import Spelling, Words
+from trug.llm.words import Spelling, Words, owners
 
 HASH_BITS = 22
 PREFIXES = (3, 4, 5, 6, 7, 8)
@@ -33,6 +34,8 @@ EPOCHS = 4
 LEARNING_RATE = 3.0
 # The squared gradient that every weight starts with. It slows rare features, so that shared ones take the credit.
 INERTIA = 10.0
+# Toxic words are counted per so many words.
+STRETCH = 100
 
 RESULT = "score double, toxic_spans array<struct<start: bigint, end: bigint, probability: double>>"
 
@@ -100,13 +103,16 @@ class SpanTagger:
 
 
 def _summary(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """What a document's score rests on: the mass of its toxic words, and that mass per hundred words.
+    """What a document's score rests on: the toxic words per ``STRETCH``, at their densest and on average.
 
-    The marginals are squared, so that the faint doubt about every harmless word of a long text adds up to little.
+    Neither grows with the length of a harmless text. Marginals are squared, so that faint doubts add up to little.
     """
-    expected = np.bincount(words.texts, toxic**2, len(words.counts))
-    density = 100 * expected / np.maximum(words.counts, 100)
-    return np.stack([np.ones(len(expected)), np.log1p(expected), np.log1p(density)], axis=1)
+    running, ends = np.insert(np.cumsum(toxic**2), 0, 0), np.cumsum(words.counts)
+    since = np.maximum(np.arange(1, len(running)) - STRETCH, (ends - words.counts)[words.texts])
+    densest = np.zeros(len(ends))
+    np.maximum.at(densest, words.texts, running[1:] - running[since])
+    average = (running[ends] - running[ends - words.counts]) * STRETCH / np.maximum(words.counts, STRETCH)
+    return np.stack([np.ones(len(ends)), np.log1p(densest), np.log1p(average)], axis=1)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -178,31 +184,48 @@ def _calibrate(summaries: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _fit_sample(texts: pa.Array, classes: np.ndarray) -> ToxicityModel:
-    original = _originals(texts)
-    texts, classes = texts.filter(original), classes[original]
-    batches = [(Passage.of(texts[run]), classes[run]) for run in text_slices(texts, texts.nbytes // BATCHES + 1)]
-    marks = _toxic_features(batches)
-    tagger = SpanTagger.fit(
-        [(p, marks[p.features].any(axis=0)[p.words.codes] & (toxic[p.words.texts] == 1)) for p, toxic in batches]
-    )
-    summaries = [_summary(passage.words, tagger.marginals(passage)[0]) for passage, _ in batches]
-    return ToxicityModel(tagger, _calibrate(np.concatenate([np.empty((0, 3)), *summaries]), classes))
+def _annotated(words: Words, spans: pa.Array) -> np.ndarray:
+    """Which words overlap one of the spans that are listed for their text."""
+    everything, listed = np.arange(len(words.codes)), spans.flatten()
+    starts, ends = ((words.texts << 32) + offsets for offsets in words.offsets(everything, everything))
+    start, end = ((owners(list_sizes(spans)) << 32) + listed.field(name).to_numpy() for name in ("start", "end"))
+    opened, closed = ends.searchsorted(start, "right"), starts.searchsorted(end)
+    return np.sort(opened).searchsorted(everything, "right") > np.sort(closed).searchsorted(everything, "right")
+
+
+def _fit_sample(sample: pa.RecordBatch, spans: str | None) -> ToxicityModel:
+    sample = sample.filter(_originals(sample["text"]))
+    parts = [sample[run] for run in text_slices(sample["text"], sample["text"].nbytes // BATCHES + 1)]
+    batches = [(Passage.of(part["text"]), part["toxic"].to_numpy()) for part in parts]
+    if spans is None:
+        marks = _toxic_features(batches)
+        tags = [marks[p.features].any(axis=0)[p.words.codes] & (toxic[p.words.texts] == 1) for p, toxic in batches]
+    else:
+        tags = [_annotated(passage.words, part[spans]) for (passage, _), part in zip(batches, parts)]
+    tagger = SpanTagger.fit([(passage, own) for (passage, _), own in zip(batches, tags)])
+    summaries = [np.empty((0, 3)), *[_summary(passage.words, tagger.marginals(passage)[0]) for passage, _ in batches]]
+    return ToxicityModel(tagger, _calibrate(np.concatenate(summaries), sample["toxic"].to_numpy()))
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, documents_per_class: int = 2000, max_bytes: int = 12 << 20, seed: int = 0
+    documents: DataFrame,
+    labels: DataFrame,
+    spans: str | None = None,
+    documents_per_class: int = 2000,
+    max_bytes: int = 12 << 20,
+    seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
-    The fit uses a sample of at most ``documents_per_class`` whole documents of each class and ``max_bytes`` of text.
+    ``spans`` may name a column of ``labels`` that lists the ``start`` and ``end`` of each text's toxic words. The fit
+    uses a sample of at most ``documents_per_class`` whole documents of each class and ``max_bytes`` of text.
     Null ids and labels are ignored. Without examples of both classes, the model finds nothing toxic.
     """
-    labels = labels.select("doc_id", F.col("toxic").cast("int"))
+    labels = labels.select("doc_id", F.col("toxic").cast("int"), *filter(None, [spans]))
     clean, toxic = (sample_rows(labels.where(F.col("toxic") == label), documents_per_class, seed) for label in (0, 1))
     joined = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic).distinct()), "doc_id")
-    sample = fetch_texts(joined.orderBy("doc_id", "text").limit(2 * documents_per_class), max_bytes, seed)
-    return _fit_sample(sample["text"], sample["toxic"].to_numpy())
+    sample = joined.orderBy("doc_id", "text").limit(2 * documents_per_class)
+    return _fit_sample(fetch_texts(sample, max_bytes, seed), spans)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
