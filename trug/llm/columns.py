@@ -49,6 +49,7 @@ def with_text_results(
             for run in text_slices(texts, slice_bytes):
                 found = analyse(texts[run])
                 yield pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in fields], fields=fields)
+            pa.default_memory_pool().release_unused()
 
     # Marked so that the optimizer does not copy the call into a later filter on its results.
     name, call = unused_name(), analyse_texts.asNondeterministic()(whole_text())

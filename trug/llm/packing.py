@@ -6,7 +6,6 @@ packs pools of its own documents, so neither text nor tokens are ever shuffled o
 
 from collections.abc import Iterable, Iterator
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,9 @@ SEQUENCE_SCHEMA = (
     "pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
 )
 
+# A document's id and its token ids.
+_Document = tuple[int | None, np.ndarray]
+
 
 class OpenWindows:
     """Windows by their remaining capacity. A segment tree over the capacities counts the windows in each range."""
@@ -74,51 +76,45 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
     return windows, offsets
 
 
-class _Tokenized(NamedTuple):
-    """Documents with the ``sizes`` of their token ``ids``, which follow each other."""
-
-    doc_ids: pa.Array
-    sizes: np.ndarray
-    ids: np.ndarray
-
-
-def _tokenize(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[_Tokenized]:
+def _tokenize(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[_Document]:
     for batch in batches:
         for run in text_slices(batch["text"]):
             ids, sizes = encoder.encode(batch["text"][run])
-            yield _Tokenized(batch["doc_id"][run], sizes + 1, np.insert(ids, np.cumsum(sizes), end_id))
+            ended = np.insert(ids, np.cumsum(sizes), end_id)
+            yield from zip(batch["doc_id"][run].to_pylist(), np.split(ended, np.cumsum(sizes + 1)[:-1]))
+        pa.default_memory_pool().release_unused()
 
 
-def _pools(parts: Iterator[_Tokenized], pool_tokens: int) -> Iterator[_Tokenized]:
-    for first in parts:
-        pool = [first]
-        while sum(len(part.ids) for part in pool) < pool_tokens and (more := next(parts, None)):
-            pool.append(more)
-        doc_ids, sizes, ids = zip(*pool)
-        yield _Tokenized(pa.concat_arrays(doc_ids), np.concatenate(sizes, dtype=np.int64), np.concatenate(ids))
+def _next_pool(documents: Iterator[_Document], pool_tokens: int) -> list[_Document]:
+    pool = []
+    while pool_tokens > 0 and (document := next(documents, None)):
+        pool.append(document)
+        pool_tokens -= len(document[1])
+    return pool
 
 
-def _pack(pool: _Tokenized, window: int) -> Iterator[pa.RecordBatch]:
-    cuts = -(-pool.sizes // window)
+def _pack(pool: list[_Document], window: int) -> Iterator[pa.RecordBatch]:
+    doc_ids, sizes = pa.array([doc_id for doc_id, _ in pool], pa.int64()), np.array([len(ids) for _, ids in pool])
+    contents = [ids[start : start + window] for _, ids in pool for start in range(0, len(ids), window)]
+    cuts = -(-sizes // window)
     document = owners(cuts)
     starts = window * (np.arange(len(document)) - (np.cumsum(cuts) - cuts)[document])
-    lengths = np.minimum(pool.sizes[document] - starts, window)
-    origins = (np.cumsum(pool.sizes) - pool.sizes)[document] + starts
+    lengths = np.minimum(sizes[document] - starts, window)
     sequences, offsets = best_fit_decreasing(lengths, window)
 
     order = np.lexsort((offsets, sequences))
     for pieces in np.split(order, 1 + np.flatnonzero(np.diff(sequences[order] // SEQUENCES_PER_BATCH))):
         sequence, length = sequences[pieces] % SEQUENCES_PER_BATCH, lengths[pieces]
         tokens = np.bincount(sequence, length).astype(np.int64)
-        ids = np.concatenate([pool.ids[at : at + size] for at, size in zip(origins[pieces], length)], dtype=ID_TYPE)
+        ids = np.concatenate([contents[piece] for piece in pieces], dtype=ID_TYPE)
         bounds = np.insert(np.cumsum(tokens * ID_TYPE.itemsize), 0, 0).astype(np.int32)
         described = span_lists(
             sequence,
             len(tokens),
-            doc_id=pool.doc_ids.take(document[pieces]),
+            doc_id=doc_ids.take(document[pieces]),
             start=starts[pieces],
             length=length,
-            doc_tokens=pool.sizes[document[pieces]],
+            doc_tokens=sizes[document[pieces]],
             offset=offsets[pieces],
         )
         packed = pa.Array.from_buffers(pa.binary(), len(tokens), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
@@ -141,13 +137,17 @@ def pack_documents(
     their input order, an empty table gives no rows, and other columns are ignored.
     """
     check_at_least("window", window, 1)
+    check_at_least("pool_windows", pool_windows, 1)
     # As a broadcast value, the encoder keeps the words that it has met from one task of a worker to the next.
     encoder = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder.value.setdefault("encoder", Encoder(encoder.value["definition"]))
-        for pool in _pools(_tokenize(batches, own, end_id), pool_windows * window):
+        tokenized = _tokenize(batches, own, end_id)
+        while pool := _next_pool(tokenized, pool_windows * window):
             yield from _pack(pool, window)
+            # Otherwise this pool would stay in memory while the next one fills.
+            pool.clear()
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     padded = F.rpad("ids", window * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))

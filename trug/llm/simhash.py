@@ -117,7 +117,9 @@ def near_duplicates(
     identified = documents.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
     printed = written(with_fingerprint(identified, shingle_words).drop("text"))
     distinct = written(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    components = connected_components(link_fingerprints(distinct, max_distance, shard_size, spanning=True))
+    # Stored, because a task that ran both the search and the components would need two Python workers at once.
+    links = written(link_fingerprints(distinct, max_distance, shard_size, spanning=True))
+    components = connected_components(links)
     classes = distinct.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )

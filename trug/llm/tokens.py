@@ -1,7 +1,7 @@
 """Turning texts into token ids inside tasks."""
 
 from functools import cached_property
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,8 @@ from trug.llm.words import Words
 # The words whose ids a worker remembers, and how many new ones are given to the tokenizer as one sequence.
 REMEMBERED_WORDS = 2_000_000
 WORDS_PER_CALL = 256
+# Remembered words are gathered into parts of at least this many.
+WORDS_PER_PART = 30_000
 # A tokenizer that encodes this like its single words in a row is taken to ignore white space.
 SPACING_PROBE = " It's  a\ttest,\r\nof 12 (wörds) .\n\nend "
 
@@ -27,8 +29,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._remembered: list[pa.RecordBatch] = []
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -44,28 +45,37 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number that each text has."""
         if not self._ignores_spacing:
-            ids = pa.array(map(self._encode_text, texts.to_pylist()), self._ids.type)
+            ids = pa.array(map(self._encode_text, texts.to_pylist()), pa.list_(pa.uint32()))
             return ids.flatten().to_numpy(), list_sizes(ids)
         words = Words.of(texts)
-        ids = self._word_ids(words.vocabulary.cast(pa.large_string()))
+        ids = self._word_ids(words.vocabulary)
         return ids.take(words.codes).flatten().to_numpy(), words.totals(list_sizes(ids))
 
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: tuple[str, ...]) -> pa.Array:
+    def _encode_words(self, words: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return to_lists(np.array(encoding.ids, np.uint32), sizes)
 
     def _word_ids(self, vocabulary: pa.Array) -> pa.Array:
         """The ids of distinct words. The first ``REMEMBERED_WORDS`` that a worker meets are kept."""
-        found = pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(vocabulary), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new_words = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, batched(new_words.to_pylist(), WORDS_PER_CALL))])
-        if len(self._words) < REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places)
+        known = pa.chunked_array([part["word"] for part in self._remembered], vocabulary.type)
+        found = pc.index_in(known, value_set=vocabulary).fill_null(-1).to_numpy()
+        wanted = np.split(found >= 0, np.cumsum([part.num_rows for part in self._remembered], dtype=int))
+        ids = [part["ids"].filter(own) for part, own in zip(self._remembered, wanted)]
+
+        found = found[found >= 0]
+        missing = np.delete(np.arange(len(vocabulary)), found)
+        words = vocabulary.take(missing)
+        calls = [words[first : first + WORDS_PER_CALL] for first in range(0, len(words) + 1, WORDS_PER_CALL)]
+        ids.append(pa.concat_arrays([self._encode_words(call.to_pylist()) for call in calls]))
+        if len(known) < REMEMBERED_WORDS:
+            self._remember(pa.record_batch({"word": words, "ids": ids[-1]}))
+        return pa.concat_arrays(ids).take(np.argsort(np.append(found, missing)))
+
+    def _remember(self, part: pa.RecordBatch) -> None:
+        if self._remembered and self._remembered[-1].num_rows < WORDS_PER_PART:
+            part = pa.concat_batches([self._remembered.pop(), part])
+        self._remembered.append(part)
