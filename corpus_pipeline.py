@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. Its
 result is stored as Parquet in the session's shared folder, so the loss of an executor repeats at most one stage.
+
+In all stages, texts are read whole however long they are, extra columns are dropped, an empty table stays empty, and
+ties are settled as the stage's operator says.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +13,6 @@ from pyspark.sql import functions as F
 from trug.llm import queries
 from trug.llm.language import UNDETERMINED, fit_languages, identify_languages
 from trug.llm.mixing import measure_documents
-from trug.llm.packing import piece_ids
 from trug.llm.personal_data import fit_field, redact_personal_data
 from trug.llm.simhash import drop_near_duplicates
 from trug.workspace import written
@@ -23,8 +25,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Keep the documents that are mostly in one of the languages that the corpus is labelled with.
 
     Texts that are null or have no letter go, and so does everything if no ``lang`` is known. A null ``lang`` alone
-    rejects nothing, and repeated rows share their fate. Here and in later stages, extra columns are dropped and an
-    empty table stays empty.
+    rejects nothing, and repeated rows share their fate.
     """
     identified = identify_languages(docs.select(COLUMNS), fit_languages(docs))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -52,8 +53,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is packed, repeated or not, and a null or empty text is just the end id.
     """
-    pieces = queries.training_sequences(docs).select("sequence_id", "ids", F.inline("pieces"))
-    return pieces.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", piece_ids().alias("ids"))
+    return queries.training_pieces(docs)
 
 
 STAGES = [

@@ -3,5 +3,7 @@
 Documents are rows with an integer ``doc_id`` and a ``text``. A *word* is a run of characters other than space and
 the controls from tab to carriage return. Offsets count code points from 0, and an end is exclusive.
 
+Every operator reads its texts whole, however long they are; a task's memory grows only with its longest text.
+
 Nothing else in the library depends on this package.
 """

@@ -64,6 +64,7 @@ class Mix:
     """A planned mix. ``sources`` has ``source``, ``source_size``, ``target``, whole ``epochs`` and a ``cut_off``.
 
     A document is taken ``epochs`` times, and once more if its draw under ``seed`` lies below the cut-off.
+    Documents of a source that was not measured are left out.
     """
 
     sources: DataFrame

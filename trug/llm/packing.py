@@ -9,7 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trug.arguments import check_at_least
@@ -159,7 +159,8 @@ def pack_documents(
     )
 
 
-def piece_ids() -> Column:
-    """The part of a sequence's ``ids`` that a piece's ``offset`` and ``length`` name."""
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """Packed sequences as one row per piece, with its ``sequence_id`` and its own part of the sequence's ``ids``."""
     first, size = (F.col(name).cast("int") * ID_TYPE.itemsize for name in ("offset", "length"))
-    return F.substring("ids", first + 1, size)
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
+    return pieces.withColumn("ids", F.substring("ids", first + 1, size))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trug.llm.language import fit_languages, identify_languages
 from trug.llm.mixing import Mix, cyclic_weights, measure_documents, plan_mix
-from trug.llm.packing import pack_documents, piece_ids
+from trug.llm.packing import pack_documents, sequence_pieces
 from trug.llm.personal_data import find_personal_data, fit_field
 from trug.llm.personal_patterns import PATTERNS
 from trug.llm.quality import assess_quality
@@ -41,10 +41,12 @@ def training_mix(sizes: DataFrame) -> Mix:
     return plan_mix(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS), MIX_SHARE, MAX_EPOCHS)
 
 
-def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents packed with the tokenizer above, from the given folder or that in ``TOKENIZER_DIR``."""
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed documents piece by piece, with the tokenizer from the given folder or that in ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(documents, tokenizer_file, WINDOW, END_ID)
+    pieces = sequence_pieces(pack_documents(documents, tokenizer_file, WINDOW, END_ID))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -124,6 +126,4 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum of its ids there."""
-    pieces = training_sequences(read_documents(spark, sf_dir)).select("sequence_id", "ids", F.inline("pieces"))
-    checksum = F.crc32(piece_ids()).alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return training_pieces(read_documents(spark, sf_dir)).drop("ids")

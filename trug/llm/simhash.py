@@ -16,12 +16,14 @@ from trug.llm.vantage import ShardForest, near_pairs
 from trug.llm.words import Words, owners
 from trug.operators.components import EDGE_SCHEMA, connected_components, stars
 from trug.operators.skew import spread_join
-from trug.workspace import shuffle_partitions, written
+from trug.workspace import release, shuffle_partitions, written
 
 HASH_SEED = 42
 # The top of the trees is grown from this many fingerprints per shard, and no shard is planned smaller than this.
 SAMPLE_PER_SHARD = 32
 MIN_SHARD_SIZE = 512
+# The sample never exceeds this. Beyond some hundred billion distinct fingerprints, the shards grow instead.
+MAX_SAMPLE = 4_000_000
 # The pairs that a shard collects before it reduces them to a spanning forest.
 PAIR_BUFFER = 1 << 20
 
@@ -67,9 +69,9 @@ def _shard_forest(prints: DataFrame, max_distance: int, shard_size: int) -> Shar
     """Plan shards of at most about ``shard_size`` fingerprints, and enough of them to use all tasks."""
     count = prints.count()
     size = max(min(shard_size, count // shuffle_partitions(prints)), MIN_SHARD_SIZE)
-    every = size // SAMPLE_PER_SHARD
+    every = max(size // SAMPLE_PER_SHARD, count // MAX_SAMPLE + 1)
     sample = prints.select("fingerprint").where(F.pmod(F.xxhash64("fingerprint"), F.lit(every)) == 0)
-    return ShardForest.grow(np.sort(_unsigned(sample.toArrow())), SAMPLE_PER_SHARD, max_distance)
+    return ShardForest.grow(np.sort(_unsigned(sample.limit(MAX_SAMPLE).toArrow())), SAMPLE_PER_SHARD, max_distance)
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int, shard_size: int, spanning: bool = False) -> DataFrame:
@@ -107,8 +109,8 @@ def near_duplicates(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the lowest id that a chain of links reaches.
 
-    Fingerprints link if they differ in at most ``max_distance`` bits. The search is exact, and equal fingerprints
-    enter it once, however many documents share them.
+    Whole texts of any length are fingerprinted, and a tied bit is 0. Fingerprints link if they differ in at most
+    ``max_distance`` bits. The search is exact, and equal fingerprints enter it once, however many share them.
 
     Texts without words, null included, share fingerprint zero. Rows without an id are left out. Repeated rows are
     returned as often as they occur. An empty table gives
@@ -120,6 +122,7 @@ def near_duplicates(
     # Stored, because a task that ran both the search and the components would need two Python workers at once.
     links = written(link_fingerprints(distinct, max_distance, shard_size, spanning=True))
     components = connected_components(links)
+    release(links)
     classes = distinct.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
