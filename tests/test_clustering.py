@@ -94,6 +94,7 @@ def test_distances_that_doubles_cannot_tell_apart_are_decided_exactly():
 @pytest.mark.parametrize(("common", "max_passes"), [(1024, 20), (3, 20), (3, 2), (0, 20)])
 def test_sent_and_joined_dimensions_give_the_same_clusters(spark, monkeypatch, common, max_passes):
     monkeypatch.setattr(sparse_kmeans, "COMMON", common)
+    monkeypatch.setattr(sparse_kmeans, "MIN_PARTITION_CELLS", 100)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
     draw, items = random.Random(2), [str(number) for number in range(40)]
     sets = [draw.choices(items[: draw.choice([4, 40])], k=draw.randrange(7)) for _ in range(30)]

@@ -20,7 +20,7 @@ from trug.operators.clustering.seeding import draw_rows
 from trug.operators.clustering.sparse import CellJoin, SparseMeans, SparseVectors, cluster_sizes, per_cluster
 from trug.operators.clustering.spreading import draw_by_chance, spread_centres
 from trug.operators.summaries import cached, constant, local_frame, sum_over_batches
-from trug.workspace import checkpointed, release, session_settings
+from trug.workspace import SHUFFLE_SETTING, checkpointed, release, session_settings
 
 MAX_PASSES = 20
 # The common dimensions have the numbers below this. It is itself a dimension of weight 0 that every point holds,
@@ -28,6 +28,8 @@ MAX_PASSES = 20
 COMMON = 1024
 # The plan of a pass is fixed by how its tables are partitioned, so planning it again stage by stage only adds delay.
 PASS_SETTINGS = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+# Spark then merges no small partitions, so the passes use no more of them than have this many cells each.
+MIN_PARTITION_CELLS = 100_000
 
 
 @dataclass(frozen=True)
@@ -122,8 +124,9 @@ class _Layout:
             F.bool_or(item == COMMON).alias("registered"),
         )
         by_point, by_item = CellJoin(cells, "id"), CellJoin(cells.where(item > COMMON).drop("weight"), "item")
+        partitions = min(shuffle_partitions(cells), cells.count() // MIN_PARTITION_CELLS + 1)
         with (
-            session_settings(ids.sparkSession, PASS_SETTINGS),
+            session_settings(ids.sparkSession, PASS_SETTINGS | {SHUFFLE_SETTING: partitions}),
             cached(points.where("registered").drop("registered").sortWithinPartitions("id")) as points,
             by_point.kept() as by_point,
             by_item.kept() as by_item,
