@@ -20,7 +20,7 @@ from trug.operators.clustering.seeding import draw_rows
 from trug.operators.clustering.sparse import CellJoin, SparseMeans, SparseVectors, cluster_sizes, per_cluster
 from trug.operators.clustering.spreading import draw_by_chance, spread_centres
 from trug.operators.summaries import cached, constant, local_frame, sum_over_batches
-from trug.workspace import SHUFFLE_SETTING, checkpointed, release, session_settings
+from trug.workspace import SHUFFLE_SETTING, checkpointed, release, session_settings, shuffle_partitions
 
 MAX_PASSES = 20
 # The common dimensions have the numbers below this. It is itself a dimension of weight 0 that every point holds,

@@ -13,6 +13,19 @@ from trug.workspace import checkpointed
 CANDIDATES = "node bigint, other bigint, shared bigint, either bigint"
 
 
+def _leading(nodes: np.ndarray, others: np.ndarray, similarity: np.ndarray, n: int) -> np.ndarray:
+    """Which pairs are among the ``n`` best of their node. Picking each node's best ``n`` times beats sorting them."""
+    group = pa.array(nodes).dictionary_encode().indices.to_numpy().astype(np.int64)
+    groups, left = group.max(initial=0) + 1, similarity.copy()
+    for _ in range(n):
+        highest, first = np.zeros(groups), np.full(groups, np.iinfo(np.int64).max)
+        np.maximum.at(highest, group, left)
+        tied = np.flatnonzero(left == highest[group])
+        np.minimum.at(first, group[tied], others[tied])
+        left[tied[others[tied] == first[group[tied]]]] = -1
+    return left < 0
+
+
 def companions(records: DataFrame, n: int) -> DataFrame:
     """From ``records`` (basket ``id``, ``item``): each ``item``'s ``n`` most similar items that share a basket with it.
 
@@ -24,9 +37,8 @@ def companions(records: DataFrame, n: int) -> DataFrame:
     def best(left: np.ndarray, right: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
         node, other = np.append(left[NODE], right[NODE]), np.append(right[NODE], left[NODE])
         shared, either = np.tile(shared, 2), np.tile(left[FREQ] + right[FREQ] - shared, 2)
-        order = np.lexsort((other, -shared / either, node))
-        kept = order[np.arange(len(order)) - np.searchsorted(node[order], node[order]) < n]
-        return pa.record_batch({"node": node, "other": other, "shared": shared, "either": either}).take(kept)
+        kept = _leading(node, other, shared / either, n)
+        return pa.record_batch({"node": node, "other": other, "shared": shared, "either": either}).filter(kept)
 
     pairs = Cooccurrence.of(records)
     candidates = pairs.reduce(best, CANDIDATES)
