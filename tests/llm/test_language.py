@@ -36,6 +36,10 @@ def test_the_penalty_ignores_a_stray_word_but_not_another_script(model):
     assert [[span["lang"] for span in own] for own in spans] == [["aa"], ["aa", "ru", "aa"]]
 
 
+def test_a_word_has_the_script_of_most_of_its_letters(model):
+    assert model.identify(pa.array(["the-простониколя"]), 12.0)["lang_pred"].to_pylist() == ["ru"]
+
+
 def test_an_unknown_script_ties_all_languages(model):
     found = model.identify(pa.array(["αβγ δεζ"]), 12.0)
     assert (found["lang_pred"].to_pylist(), found["score"].tolist()) == (["aa"], [0.25])

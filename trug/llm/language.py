@@ -4,6 +4,7 @@ A word's script rules out the languages that are not written in it. The others s
 n-grams, and a Viterbi pass with a penalty for switching turns these scores into spans of one language each.
 """
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from trug.llm.chains import first_words, runs, viterbi
 from trug.llm.columns import SLICE_BYTES, span_lists, text_slices, whole_text, with_text_results
 from trug.llm.training import DRAW_BITS, draw
-from trug.llm.words import SPACE, Spelling, Words
+from trug.llm.words import SPACE, Spelling, Words, owners
 from trug.operators.summaries import fetch, sum_over_batches
 
 UNDETERMINED = "und"
@@ -55,14 +56,19 @@ SCRIPTS = len(SCRIPT_RANGES) + 1
 RESULT = "lang_pred string, score double, lang_spans array<struct<start: bigint, end: bigint, lang: string>>"
 
 
-def _scripts(spelling: Spelling) -> np.ndarray:
-    """The script of each word's first letter."""
-    initials = spelling.points[spelling.starts]
-    scripts = np.full(len(initials), SCRIPTS - 1)
+def _script_table() -> np.ndarray:
+    table = np.full(sys.maxunicode + 1, SCRIPTS - 1, np.uint8)
     for script, ranges in enumerate(SCRIPT_RANGES.values()):
         for low, high in ranges:
-            scripts[(low <= initials) & (initials <= high)] = script
-    return scripts
+            table[low : high + 1] = script
+    return table
+
+
+def _scripts(spelling: Spelling) -> np.ndarray:
+    """The script of most of each word's letters. Where a script needs no spaces, a word may be a whole sentence."""
+    letters = _script_table()[spelling.points[spelling.points != SPACE]]
+    keys = owners(spelling.ends - spelling.starts) * SCRIPTS + letters
+    return np.bincount(keys, minlength=len(spelling.starts) * SCRIPTS).reshape(-1, SCRIPTS).argmax(axis=1)
 
 
 def _ngrams(spelling: Spelling, order: int) -> tuple[np.ndarray, np.ndarray]:
