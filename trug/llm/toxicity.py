@@ -23,9 +23,9 @@ PREFIXES = (3, 4, 5, 6, 7, 8)
 SUFFIXES = (4, 6)
 # The bucket of an affix that a word is too short to have. Its weight stays zero.
 ABSENT = 2**HASH_BITS
-# A feature marks toxicity if it is this many times as common in toxic documents, with at least this G statistic.
-MIN_LIFT = 8
-MIN_SIGNIFICANCE = 13
+# A feature marks toxicity if toxic documents use it this many times as often, with at least this G statistic.
+MIN_LIFT = 16
+MIN_SIGNIFICANCE = 22
 # Documents that share one of this many min-hashes are taken for copies, and only the first is learned from.
 COPY_HASHES = 3
 # The field is fitted by AdaGrad on batches of texts.
@@ -62,10 +62,10 @@ class Passage:
         ]
         return cls(words, np.stack(rows))
 
-    def holders(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every distinct pair of a text and a feature of one of its words."""
-        pairs = np.sort(self.words.texts * (ABSENT + 1) + self.features[:, self.words.codes], axis=None)
-        return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], ABSENT + 1)
+    def uses(self) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the features of every word that is spelled unlike the earlier ones of its text."""
+        _, firsts = np.unique(self.words.texts * (ABSENT + 1) + self.features[0, self.words.codes], return_index=True)
+        return self.words.texts[firsts], self.features[:, self.words.codes[firsts]]
 
 
 @dataclass
@@ -156,19 +156,23 @@ def _originals(texts: pa.Array) -> np.ndarray:
 
 
 def _toxic_features(batches: list[tuple[Passage, np.ndarray]]) -> np.ndarray:
-    """Which feature buckets mark toxic documents, by a likelihood-ratio test on document frequencies."""
-    holders, sizes = np.zeros((2, ABSENT + 1), np.int32), np.zeros(2)
+    """Which feature buckets mark two or more toxic documents, by a likelihood-ratio test on their uses.
+
+    A word counts once per document, so repeating it proves nothing, but each further form of a stem does.
+    """
+    uses, sizes, toxic_holders = np.zeros((2, ABSENT + 1), np.int32), np.zeros(2), np.zeros(ABSENT + 1, np.int32)
     for passage, labels in batches:
-        text, bucket = passage.holders()
-        np.add.at(holders.ravel(), labels[text] * (ABSENT + 1) + bucket, np.int32(1))
-        sizes += np.bincount(labels, minlength=2)
-    seen = np.flatnonzero(holders[1, :ABSENT] > 1)
-    observed = np.stack([holders[:, seen], sizes[:, None] - holders[:, seen]])
-    expected = observed.sum(axis=1, keepdims=True) * sizes[:, None] / max(sizes.sum(), 1)
-    statistic = 2 * np.sum(observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9)), axis=(0, 1))
-    lifted = holders[1, seen] * sizes[0] >= MIN_LIFT * holders[0, seen] * sizes[1]
+        text, features = passage.uses()
+        np.add.at(uses.ravel(), (labels[text] * (ABSENT + 1) + features).ravel(), np.int32(1))
+        sizes += np.bincount(labels[text], minlength=2)
+        held = pa.array((text * (ABSENT + 1) + features)[:, labels[text] == 1].ravel()).unique().to_numpy()
+        np.add.at(toxic_holders, held % (ABSENT + 1), np.int32(1))
+    seen = np.flatnonzero(toxic_holders[:ABSENT] > 1)
+    observed = uses[:, seen]
+    expected = observed.sum(axis=0) * sizes[:, None] / max(sizes.sum(), 1)
+    statistic = 2 * np.sum(observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9)), axis=0)
     marks = np.zeros(ABSENT + 1, bool)
-    marks[seen] = lifted & (statistic >= MIN_SIGNIFICANCE)
+    marks[seen] = (observed[1] * sizes[0] >= MIN_LIFT * observed[0] * sizes[1]) & (statistic >= MIN_SIGNIFICANCE)
     return marks
 
 
