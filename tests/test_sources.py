@@ -72,6 +72,8 @@ def test_a_ten_megabyte_file_is_one_file_and_is_numbered_without_a_copy(spark, t
 def test_only_own_intermediate_tables_are_released(spark, tmp_path):
     before, kept = scratch_bytes(spark), store.write_table(spark.range(3), str(tmp_path / "table"))
     workspace.release(workspace.checkpointed(kept), workspace.written(kept), kept)
+    with workspace.temporary_tables():
+        kept = store.write_table(workspace.written(workspace.checkpointed(kept)), str(tmp_path / "result"))
     assert scratch_bytes(spark) == before and kept.count() == 3
 
 

@@ -14,7 +14,7 @@ from trug.plans.catalogue import QUERIES
 from trug.session import build_session
 from trug.sources.regions import NORTH_AMERICA
 from trug.sources.store import write_table
-from trug.workspace import new_folder
+from trug.workspace import new_folder, temporary_tables
 
 ARGUMENTS = {
     "path": {"help": "a basket file or a folder of them; for distances and clustering, also prepared vectors"},
@@ -144,6 +144,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             own.add_argument(name, **ARGUMENTS[name])
     try:
         arguments = vars(parser.parse_args(argv))
-        arguments.pop("command")(**arguments)
+        with temporary_tables():
+            arguments.pop("command")(**arguments)
     except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as refusal:
         parser.error(str(refusal))

@@ -14,6 +14,7 @@ from trug.operators.baskets import compile_lines, validate_lines
 from trug.sources.basket_files import read_numbered_baskets, write_basket_lines, write_lines
 from trug.sources.store import ensure_table, exists
 from trug.sources.uploads import decode_uploads, undecodable_uploads
+from trug.workspace import temporary_tables
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,8 @@ class Intake:
 
 def load_baskets(spark: SparkSession, path: str, output: str, encoding: str = "utf-8") -> DataFrame:
     """Store basket files as a table of ``id bigint`` (the line number), ``name`` and ``items``."""
-    return ensure_table(spark, output, lambda: read_numbered_baskets(spark, path, encoding))
+    with temporary_tables():
+        return ensure_table(spark, output, lambda: read_numbered_baskets(spark, path, encoding))
 
 
 def load_validated(

@@ -8,6 +8,7 @@ from trug.operators.gathering import gather_baskets
 from trug.operators.mining.classifier import MIN_EXAMPLES, classify, learn_class_rules
 from trug.sources.models import load_sparse_means, save_sparse_means
 from trug.sources.store import check_unused, write_table
+from trug.workspace import temporary_tables
 
 CLASS_SUPPORT = 0.05
 
@@ -15,7 +16,8 @@ CLASS_SUPPORT = 0.05
 def fit_cluster_model(vectors: SparseVectors, k: int, output: str, seed: int = 0) -> None:
     """Learn at most ``k`` centres from all points and dimensions, and save them in the new folder ``output``."""
     check_unused(vectors.points.sparkSession, output)
-    save_sparse_means(learn_means(vectors, k, seed), output)
+    with temporary_tables():
+        save_sparse_means(learn_means(vectors, k, seed), output)
 
 
 def apply_cluster_model(vectors: SparseVectors, path: str) -> DataFrame:
@@ -31,5 +33,6 @@ def learn_and_classify(points: DataFrame, records: DataFrame, label: str, output
     ``id``, the ``predicted`` label, and the ``antecedent`` and ``confidence`` of the rule behind it.
     """
     baskets = gather_baskets(points, records, CLASS_SUPPORT, label, MIN_EXAMPLES, across_groups=True)
-    rules = write_table(learn_class_rules(baskets, label, CLASS_SUPPORT), output)
+    with temporary_tables():
+        rules = write_table(learn_class_rules(baskets, label, CLASS_SUPPORT), output)
     return classify(baskets.select("id", "items"), rules)

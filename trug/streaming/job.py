@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trug.workspace import checkpointed, release, session_settings
+from trug.workspace import checkpointed, session_settings, temporary_tables
 
 ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -61,11 +61,8 @@ def stored_batch(process: Callable[[DataFrame, int], None]) -> Callable[[DataFra
     """
 
     def process_stored(rows: DataFrame, batch: int) -> None:
-        rows = checkpointed(rows)
-        try:
-            process(rows, batch)
-        finally:
-            release(rows)
+        with temporary_tables():
+            process(checkpointed(rows), batch)
 
     return process_stored
 

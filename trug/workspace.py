@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 from weakref import WeakKeyDictionary
 
@@ -14,6 +15,8 @@ SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 # The folders that this process made for intermediate tables. Only these are ever released.
 _scratch: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The tables made so far in this thread's innermost :func:`temporary_tables` block.
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary")
 
 
 def locate(spark: SparkSession, path: str):
@@ -45,21 +48,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _registered(stored: DataFrame, folder: str) -> DataFrame:
+    _scratch[stored] = folder
+    _temporary.get([]).append(stored)
+    return stored
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives the loss of any executor."""
     shared_root(frame.sparkSession)
     stored = frame.checkpoint()
-    _scratch[stored] = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-    return stored
+    return _registered(stored, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
 
 
 def written(frame: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as a Parquet table, whose true size Spark checks when it plans a join."""
     folder = new_folder(frame.sparkSession, "table")
     frame.write.parquet(folder)
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(folder)
-    _scratch[stored] = folder
-    return stored
+    return _registered(frame.sparkSession.read.schema(frame.schema).parquet(folder), folder)
 
 
 def release(*frames: DataFrame) -> None:
@@ -73,6 +79,17 @@ def release(*frames: DataFrame) -> None:
             files.delete(location, True)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Release all intermediate tables that a block makes. The block must store its results elsewhere."""
+    token = _temporary.set(made := [])
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        release(*made)
+
+
 def pinned(frame: DataFrame) -> DataFrame:
     """``frame`` with its partitions fixed but nothing stored: every scan gives each task the same file splits."""
     spark = frame.sparkSession
