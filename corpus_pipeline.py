@@ -1,12 +1,14 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. Its
-result is stored as Parquet in the session's shared folder, so the loss of an executor repeats at most one stage.
+result is stored as Parquet in a shared folder, so the loss of an executor repeats at most one stage.
 
 In all stages, texts are read whole however long they are, extra columns are dropped, an empty table stays empty, and
 ties are settled as the stage's operator says.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from trug.llm.language import UNDETERMINED, fit_languages, identify_languages
 from trug.llm.mixing import measure_documents
 from trug.llm.personal_data import fit_field, redact_personal_data
 from trug.llm.simhash import drop_near_duplicates
-from trug.workspace import written
+from trug.sources.store import ensure_table, pin_settings
+from trug.workspace import new_folder, temporary_tables
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
@@ -65,9 +68,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to the table ``documents`` in ``sf_dir``, and return the stored result of the last."""
-    docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all ``STAGES`` to the table ``documents`` in ``sf_dir``, and return the stored result of the last.
+
+    The results go to ``output``, by default a new part of the session's shared folder. Run again with the same
+    ``output``, a stopped pipeline goes on after its last finished stage.
+    """
+    docs, output = queries.read_documents(spark, sf_dir), output or new_folder(spark, "corpus")
+    pin_settings(spark, output, input=sf_dir)
+    for name, stage in STAGES:
+        with temporary_tables():
+            docs = ensure_table(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir))
     return docs

@@ -6,18 +6,21 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.helpers import tuples
+from tests.helpers import assert_same_rows, scratch_bytes, tuples
 from tests.llm.corpus import LONG_ID, documents, odd_rows, table, with_clashes, words_of
 from trug.llm.queries import read_documents
-from trug.workspace import written
 
 ALL_IDS = Counter(key for key, *_ in odd_rows())
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, sample_tables, monkeypatch):
-    stored = []
-    monkeypatch.setattr(corpus_pipeline, "written", lambda frame: stored.append(written(frame)) or stored[-1])
-    pieces = tuples(corpus_pipeline.run(spark, sample_tables))
+def test_each_stage_works_on_what_the_one_before_kept(spark, sample_tables, tmp_path):
+    scratch = scratch_bytes(spark)
+    pieces = tuples(corpus_pipeline.run(spark, sample_tables, str(tmp_path)))
+    files = set(tmp_path.rglob("part-*"))
+    assert_same_rows(corpus_pipeline.run(spark, sample_tables, str(tmp_path)), pieces)
+    assert set(tmp_path.rglob("part-*")) == files and scratch_bytes(spark) == scratch
+
+    stored = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES]
     given = read_documents(spark, sample_tables)
     assert all(frame.dtypes == given.dtypes for frame in stored[:4])
     original, identified, unique, redacted, mixed = map(tuples, [given, *stored[:4]])
