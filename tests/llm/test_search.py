@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, read, tuples
+from tests.helpers import assert_same_rows, read, run_sql, tuples
 from tests.llm.corpus import with_clashes
-from trug.llm import queries, search
+from trug.llm import queries, queries_sql, search
 from trug.operators.summaries import local_frame
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -52,6 +52,16 @@ def test_bounds_keep_queries_away_from_most_rings(spark, monkeypatch):
     assert index.rings.num_rows > 30 and sum(visits) < 2 * 2000
 
 
+def test_a_query_that_needs_every_ring_travels_once_per_shard(spark, monkeypatch):
+    vectors = dict(enumerate(np.random.default_rng(0).integers(-99, 100, (1000, 32)).tolist()))
+    frame, visits, cogroup = local_frame(spark, vectors.items(), VECTORS), [], search.cogroup_in_tiles
+    monkeypatch.setattr(search, "cogroup_in_tiles", lambda *given: visits.append(given[1].count()) or cogroup(*given))
+    index = search.PivotIndex.build(frame, vectors_per_pivot=20)
+    asked = frame.where("vec_id % 50 = 0").withColumnRenamed("vec_id", "query_id")
+    assert_same_rows(index.search(asked, 5, skip_own=True), best(vectors, dict(tuples(asked)), 5))
+    assert index.rings.num_rows > 50 and sum(visits) <= 20 * 8
+
+
 def test_odd_vectors(spark):
     usable = {1: [1.0, -0.3], 2: [1.0, -0.3], 3: [], 4: [0.5], 5: [0.0, 1.0, 9.0]}
     unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (None, [1.0])]
@@ -68,4 +78,6 @@ def test_the_neighbours_of_the_embeddings(spark, larger_tables):
     rows = read(larger_tables, "embeddings", "vec_id", "embedding")
     vectors = {key: [math.floor(256 * x) for x in vector] for key, vector in rows}
     asked = {key: vector for key, vector in vectors.items() if key % 50 == 0}
-    assert_same_rows(queries.nearest_embeddings(spark, larger_tables), best(vectors, asked, 5))
+    found = tuples(queries.nearest_embeddings(spark, larger_tables))
+    assert_same_rows(found, best(vectors, asked, 5))
+    assert_same_rows(found, tuples(run_sql(larger_tables, queries_sql.NEAREST_EMBEDDINGS)))

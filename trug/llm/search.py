@@ -8,7 +8,7 @@ once that bound rules out anything better than its k-th result (Jagadish et al.,
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +18,25 @@ from pyspark.sql import functions as F
 from trug.arguments import check_at_least
 from trug.functions.arrays import list_sizes, slices
 from trug.operators.skew import cogroup_in_tiles
-from trug.operators.summaries import fetch
-from trug.workspace import written
+from trug.operators.summaries import constant, fetch
+from trug.workspace import release, shuffle_partitions, written
 
 MAX_PIVOTS = 1024
 SAMPLE_PER_PIVOT = 32
-# A pivot's distances, at most 2, are cut into this many rings, which are the units that queries are sent to.
+# A pivot's distances, at most 2, are cut into this many rings, which are the units that a bound rules out.
 RINGS = 8
-# A task meets so many vectors of a ring with so many queries, and scores them in annuli of so many vectors.
-TILE_VECTORS = 16_384
+# A task meets at most so many vectors, with so many components in all, with so many queries.
+TILE_VECTORS = 65_536
+TILE_COMPONENTS = 1 << 22
 TILE_QUERIES = 4096
+# The vectors that are scored at once, and the distances from queries to pivots that are held at once.
 ANNULUS = 256
+HELD_DISTANCES = 1 << 16
 # Bounds are relaxed by this much, which exceeds all rounding errors on the unit sphere.
 SLACK = 1e-6
 
 HITS = "query_id bigint, vec_id bigint, score bigint"
+NO_FLOOR = np.iinfo(np.int64).min
 
 
 def quantized(embedding: str, scale: int) -> Column:
@@ -98,44 +102,79 @@ class Sphere:
             ring = distances.argmin(axis=1) * RINGS + np.minimum(distance * RINGS // 2, RINGS - 1).astype(np.int64)
             yield batch.append_column("distance", pa.array(distance)).append_column("ring", pa.array(ring))
 
-    def locate(self, queries: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The queries' distances to the given pivots, and the score that each would have at distance zero."""
+    def aim(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The queries as points on the sphere, and the score that each would have at distance zero."""
         lengths = np.linalg.norm(queries.astype(float), axis=1)
         if lengths.max(initial=0) * self.reach >= 2**63:
             raise ValueError("the vectors are too long for their inner products to fit in 64 bits")
-        directions = np.pad(queries / np.maximum(lengths, 1)[:, None], [(0, 0), (0, 1)])
-        return _distances(directions, self.pivots[pivots]), lengths * self.reach
+        return np.pad(queries / np.maximum(lengths, 1)[:, None], [(0, 0), (0, 1)]), lengths * self.reach
 
     def search_tile(self, members: pa.Table, queries: pa.Table, k: int, skip_own: bool) -> pa.Table:
-        """Each query's best ``k`` among some vectors of one ring, as far as they reach its ``floor``."""
-        best = np.empty((3, 0), np.int64)
-        query_ids = queries["query_id"].to_numpy()
-        if members.num_rows and queries.num_rows:
-            members = members.sort_by("distance")
-            ids, keys = members["vec_id"].to_numpy(), members["distance"].to_numpy()
-            asked = _matrix(queries["vector"], self.width)
-            distances, peaks = self.locate(asked, members["ring"].to_numpy()[:1] // RINGS)
-            # Doubles multiply much faster, and are exact while every partial sum stays below 2 ** 53.
-            exact = float if peaks.max() < 2**52 else np.int64
-            asked, stored = asked.astype(exact), _matrix(members["vector"], self.width).astype(exact)
-            floors = queries["floor"].fill_null(np.iinfo(np.int64).min).to_numpy().copy()
-
-            starts = range(0, len(ids), ANNULUS)
-            home = np.minimum(np.searchsorted(keys, distances[:, 0]), len(ids) - 1) // ANNULUS * ANNULUS
-            widening = [(start, home <= start) for start in starts] + [(start, home > start) for start in starts[::-1]]
-            for start, reached in widening:
-                part = slice(start, start + ANNULUS)
-                ceilings = _ceilings(distances[:, 0], peaks, keys[part][0], keys[part][-1])
-                active = np.flatnonzero(reached & (ceilings >= floors))
-                scores = (asked[active] @ stored[part].T).astype(np.int64)
-                wanted = scores >= floors[active, None]
-                if scores.shape[1] > k + 1:
-                    wanted &= scores >= np.partition(scores, -k - 1, axis=1)[:, -k - 1, None]
-                if skip_own:
-                    wanted &= query_ids[active, None] != ids[part]
-                rows, columns = np.nonzero(wanted)
-                best = _keep_best(np.hstack([best, [active[rows], ids[part][columns], scores[wanted]]]), floors, k)
-        return pa.table({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]})
+        """Each query's best ``k`` among some vectors, as far as they reach its ``floor``.
+
+        A query searches the ring that it was sent for first, so that its floor is high when it meets the others.
+        """
+        asked, first_rings = _matrix(queries["vector"], self.width), queries["ring"].to_numpy()
+        floors = queries["floor"].fill_null(NO_FLOOR).to_numpy().copy()
+        directions, peaks = self.aim(asked)
+        # Doubles multiply much faster, and are exact while every partial sum stays below 2 ** 53.
+        asked = asked.astype(float if peaks.max(initial=0) < 2**52 else np.int64)
+        search = _TileSearch(queries["query_id"].to_numpy(), asked, peaks, floors, k, skip_own)
+
+        members = members.sort_by([("ring", "ascending"), ("distance", "ascending")])
+        rings = list(zip(*np.unique(members["ring"].to_numpy(), return_index=True, return_counts=True)))
+        for comes_first in (True, False):
+            for ring, start, size in rings:
+                if len(rows := np.flatnonzero((first_rings == ring) == comes_first)):
+                    distances = _distances(directions[rows], self.pivots[[ring // RINGS]])[:, 0]
+                    search.widen(rows, distances, members.slice(start, size))
+        return search.hits()
+
+
+@dataclass
+class _TileSearch:
+    """Queries in a task: their ``ids``, ``vectors``, highest possible scores, and the ``floors`` that a hit must reach.
+
+    ``best`` has a column of query position, vector id and score for every hit so far.
+    """
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    peaks: np.ndarray
+    floors: np.ndarray
+    k: int
+    skip_own: bool
+    best: np.ndarray = field(default_factory=lambda: np.empty((3, 0), np.int64))
+
+    def widen(self, rows: np.ndarray, distances: np.ndarray, ring: pa.Table) -> None:
+        """Search a sorted ring for some queries: outwards from their ``distances`` to its pivot, then inwards."""
+        ids, keys = ring["vec_id"].to_numpy(), ring["distance"].to_numpy()
+        stored = _matrix(ring["vector"], self.vectors.shape[1]).astype(self.vectors.dtype)
+        starts = range(0, len(ids), ANNULUS)
+        home = np.minimum(np.searchsorted(keys, distances), len(ids) - 1) // ANNULUS * ANNULUS
+        widening = [(start, home <= start) for start in starts] + [(start, home > start) for start in starts[::-1]]
+        for start, reached in widening:
+            part = slice(start, start + ANNULUS)
+            ceilings = _ceilings(distances, self.peaks[rows], keys[part][0], keys[part][-1])
+            self._score(rows[reached & (ceilings >= self.floors[rows])], ids[part], stored[part])
+
+    def hits(self) -> pa.Table:
+        """The hits so far, with the columns of ``HITS``."""
+        return pa.table({"query_id": self.ids[self.best[0]], "vec_id": self.best[1], "score": self.best[2]})
+
+    def _score(self, rows: np.ndarray, ids: np.ndarray, stored: np.ndarray) -> None:
+        scores = self.vectors[rows] @ stored.T
+        gaining = scores.max(axis=1) >= self.floors[rows]
+        if not gaining.any():
+            return
+        rows, scores = rows[gaining], scores[gaining].astype(np.int64)
+        wanted = scores >= self.floors[rows, None]
+        if len(ids) > self.k + 1:
+            wanted &= scores >= np.partition(scores, -self.k - 1, axis=1)[:, -self.k - 1, None]
+        if self.skip_own:
+            wanted &= self.ids[rows, None] != ids
+        query, vector = np.nonzero(wanted)
+        self.best = _keep_best(np.hstack([self.best, [rows[query], ids[vector], scores[wanted]]]), self.floors, self.k)
 
 
 def _ceilings(distances: np.ndarray, peaks: np.ndarray, inner: np.ndarray, outer: np.ndarray) -> np.ndarray:
@@ -152,6 +191,10 @@ def _keep_best(hits: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
     return hits[:, ranks < k]
 
 
+def _tile_vectors(width: int) -> int:
+    return min(TILE_VECTORS, TILE_COMPONENTS // max(width, 1) + 1)
+
+
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -159,7 +202,10 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """All vectors as stored ``entries`` with their keys, and the ``inner`` and ``outer`` radius of all ``rings``."""
+    """All vectors as stored ``entries`` with their keys, and the ``inner`` and ``outer`` radius of all ``rings``.
+
+    Small rings share a ``shard``, so that a query which needs many of them travels only once.
+    """
 
     sphere: Sphere
     entries: DataFrame
@@ -183,14 +229,19 @@ class PivotIndex:
 
         schema = "vec_id bigint, vector array<bigint>, distance double, ring bigint"
         entries = written(vectors.mapInArrow(sphere.keyed, schema))
-        radii = entries.groupBy("ring").agg(F.min("distance").alias("inner"), F.max("distance").alias("outer"))
-        return cls(sphere, entries, fetch(radii, MAX_PIVOTS * RINGS, "rings").sort_by("ring"))
+        release(vectors)
+        radii = F.min("distance").alias("inner"), F.max("distance").alias("outer"), F.count("*").alias("size")
+        rings = fetch(entries.groupBy("ring").agg(*radii), MAX_PIVOTS * RINGS, "rings").sort_by("ring")
+        sizes = rings["size"].to_numpy()
+        # A shard overruns by its last ring, so it is planned for less than a tile, and small enough to use all tasks.
+        shard_size = min(_tile_vectors(sphere.width) * 3 // 4, count // shuffle_partitions(entries)) + 1
+        return cls(sphere, entries, rings.append_column("shard", pa.array((np.cumsum(sizes) - sizes) // shard_size)))
 
     def search(self, queries: DataFrame, k: int, skip_own: bool = False) -> DataFrame:
         """For rows of ``query_id`` and ``vector``, the ``k`` highest inner products: ``rank``, ``vec_id``, ``score``.
 
-        Each query first searches its home ring. It is then sent to just those other rings in which the triangle
-        inequality still allows its k-th score. Neither queries nor vectors are broadcast or collected.
+        Each query first searches the shard of its nearest ring. It is then sent to just those other shards with a ring
+        in which the triangle inequality still allows its k-th score. Neither queries nor vectors are collected.
 
         Ties go to the lower id, and a query gets fewer rows if there are fewer candidates. With ``skip_own``, the
         vector with the query's id is no candidate. Odd queries are treated as :meth:`build` treats odd vectors, and
@@ -205,21 +256,28 @@ class PivotIndex:
         return _ranked(at_home.drop("rank").unionByName(elsewhere), k)
 
     def _visit(self, queries: DataFrame, k: int, skip_own: bool, home: bool) -> DataFrame:
-        """Search each query's home ring, or all the other rings that could hold a score from its ``floor`` up."""
+        """Search each query's home shard, or all the other shards that could hold a score from its ``floor`` up."""
         sphere = self.sphere
-        rings, inner, outer = (self.rings[name].to_numpy() for name in ("ring", "inner", "outer"))
+        rings, inner, outer, shards = (self.rings[name].to_numpy() for name in ("ring", "inner", "outer", "shard"))
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, TILE_VECTORS // len(rings)) if len(rings) else ():
-                distances, peaks = sphere.locate(_matrix(batch["vector"], sphere.width), rings // RINGS)
+            for batch in slices(batches, HELD_DISTANCES // len(rings)) if len(rings) else ():
+                directions, peaks = sphere.aim(_matrix(batch["vector"], sphere.width))
+                distances = _distances(directions, sphere.pivots)[:, rings // RINGS]
                 remoteness = distances + np.maximum(np.maximum(inner - distances, distances - outer), 0)
-                chosen = np.arange(len(rings)) == remoteness.argmin(axis=1)[:, None]
+                chosen = shards == shards[remoteness.argmin(axis=1), None]
                 if not home:
-                    floors = batch["floor"].fill_null(np.iinfo(np.int64).min).to_numpy()
+                    floors = batch["floor"].fill_null(NO_FLOOR).to_numpy()
                     chosen = ~chosen & (_ceilings(distances, peaks[:, None], inner, outer) >= floors[:, None])
-                rows, columns = np.nonzero(chosen)
-                yield batch.take(rows).append_column("ring", pa.array(rings[columns]))
-
-        visits = written(queries.mapInArrow(route, "query_id bigint, vector array<bigint>, floor bigint, ring bigint"))
-        tiles = cogroup_in_tiles(self.entries, visits, "ring", TILE_VECTORS, TILE_QUERIES)
+                rows, columns = np.array(np.nonzero(chosen))[:, np.argsort(remoteness[chosen], kind="stable")]
+                _, nearest = np.unique(rows * (shards[-1] + 1) + shards[columns], return_index=True)
+                sent = batch.take(rows[nearest]).append_column("ring", pa.array(rings[columns[nearest]]))
+                yield sent.append_column("shard", pa.array(shards[columns[nearest]]))
+
+        schema = "query_id bigint, vector array<bigint>, floor bigint, ring bigint, shard bigint"
+        visits = written(queries.mapInArrow(route, schema))
+        shard_of = np.zeros(len(sphere.pivots) * RINGS, np.int64)
+        shard_of[rings] = shards
+        entries = self.entries.withColumn("shard", F.get(constant(shard_of.tolist(), "array<bigint>"), "ring"))
+        tiles = cogroup_in_tiles(entries, visits, "shard", _tile_vectors(sphere.width), TILE_QUERIES)
         return tiles.applyInArrow(lambda members, asked: sphere.search_tile(members, asked, k, skip_own), HITS)
