@@ -7,7 +7,7 @@ In all stages, texts are read whole however long they are, extra columns are dro
 ties are settled as the stage's operator says.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +47,12 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row as often as the training mix takes it: not at all, once or twice. Null is a source too."""
-    return queries.training_mix(measure_documents(docs)).sample(docs.select(COLUMNS))
+    """Return each row as often as the training mix takes it: not at all, once or twice. Null is a source too.
+
+    The rows come epoch by epoch, because copies that lie side by side would be packed into the same sequence.
+    """
+    mix = queries.training_mix(measure_documents(docs))
+    return reduce(DataFrame.union, [mix.epoch(docs.select(COLUMNS), number) for number in range(queries.MAX_EPOCHS)])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

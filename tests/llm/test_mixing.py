@@ -77,6 +77,7 @@ def test_odd_rows(spark, rows):
     sampled = mix.sample(odd)
     assert sampled.columns == odd.columns
     assert_same_rows(sampled.select("doc_id", "copies"), [(row[0], "mine") for row in planned for _ in range(row[-1])])
+    assert_same_rows(mix.epoch(odd, 0).union(mix.epoch(odd, 1)), tuples(sampled))
 
 
 def test_the_mix_of_the_corpus(spark, larger_tables):

@@ -34,6 +34,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample_tables, tmp_
     assert set(mixed) <= set(redacted) and after == pytest.approx(1.5 * before, rel=0.05)
     assert Counter(piece[0] for piece in pieces if piece[1] == 0) == Counter(row[0] for row in mixed)
     assert all(len(piece[-1]) == 4 * piece[2] for piece in pieces)
+    assert len({(piece[0], piece[5]) for piece in pieces}) == len(pieces), "a sequence holds a document twice"
 
 
 @pytest.mark.parametrize(

@@ -82,6 +82,14 @@ class Mix:
         (joined, plan), copy = self._joined(documents), unused_name()
         return joined.withColumn(copy, F.explode(F.array_repeat(F.lit(0), self._copies(plan)))).drop(plan, copy)
 
+    def epoch(self, documents: DataFrame, number: int) -> DataFrame:
+        """The rows that are taken more than ``number`` times, once each. Epochs from 0 on add up to :meth:`sample`.
+
+        Each epoch costs a scan, but no shuffle is needed to keep the copies of a document apart.
+        """
+        joined, plan = self._joined(documents)
+        return joined.where(self._copies(plan) > number).drop(plan)
+
     def _copies(self, plan: str) -> Column:
         return (F.col(plan)["epochs"] + (draw(self.seed) < F.col(plan)["cut_off"]).cast("int")).cast("int")
 
