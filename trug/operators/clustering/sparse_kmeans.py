@@ -5,13 +5,14 @@ to the tasks. All dimensions that a single point holds act alike, and become one
 The rest meet the table of centres in a join, for which their cells stay partitioned on the executors.
 """
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trug.functions.arrays import list_sizes, to_matrix
@@ -26,8 +27,14 @@ MAX_PASSES = 20
 # The common dimensions have the numbers below this. It is itself a dimension of weight 0 that every point holds,
 # which counts the members of the clusters.
 COMMON = 1024
-# The plan of a pass is fixed by how its tables are partitioned, so planning it again stage by stage only adds delay.
-PASS_SETTINGS = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+# The plan of a pass is fixed by how its tables are partitioned, so searching for a better one only adds delay.
+PASS_SETTINGS = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.constraintPropagation.enabled": False,
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": False,
+    "spark.sql.ui.explainMode": "simple",
+}
 # Spark then merges no small partitions, so the passes use no more of them than have this many cells each.
 MIN_PARTITION_CELLS = 100_000
 
@@ -55,16 +62,16 @@ class _Centres:
 
     @classmethod
     def of(cls, table: DataFrame, clusters: int) -> "_Centres":
-        """Checkpoint ``table`` and fetch its summary, in which all but the common dimensions are one row."""
-        table = checkpointed(table)
-        squares = "sum(cast(holders[{0}] * weight AS decimal(18,0)) * holders[{0}])"
-        summary = table.groupBy(F.expr(f"if(item BETWEEN 0 AND {COMMON}, item, -1)")).agg(
-            per_cluster("max(holders[{0}])", clusters), per_cluster(squares, clusters, "decimal(38,0)")
-        )
-        holders, norms = np.zeros((COMMON + 2, clusters), np.int64), [0] * clusters
-        for item, own_holders, own_squares in summary.collect():
-            holders[item], norms = own_holders, [norm + int(square) for norm, square in zip(norms, own_squares)]
-        return cls(table, holders[:COMMON], holders[COMMON].tolist(), norms)
+        """Checkpoint ``table``. The tasks that write it also report the norms and the common dimensions' rows."""
+        squares = "coalesce(sum(cast(holders[{0}] * weight AS decimal(18,0)) * holders[{0}]), 0)"
+        norms = per_cluster(squares, clusters, "decimal(38,0)").alias("norms")
+        common = F.expr(f"collect_list(if(item BETWEEN 0 AND {COMMON}, struct(item, holders), NULL))").alias("common")
+        summary = Observation()
+        table = checkpointed(table.observe(summary, F.to_json(F.struct(norms, common)).alias("json")))
+        reported, holders = json.loads(summary.get["json"]), np.zeros((COMMON + 1, clusters), np.int64)
+        for row in reported["common"]:
+            holders[row["item"]] = row["holders"]
+        return cls(table, holders[:COMMON], holders[COMMON].tolist(), reported["norms"])
 
     def plus(self, table: DataFrame, clusters: int) -> "_Centres":
         """The sum of these totals and of another table, whose lists of holders may be longer."""
