@@ -18,6 +18,8 @@ from trug.workspace import checkpointed, release, shuffle_partitions
 
 # A pass also counts larger sets on speculation while it stays under this many; that is cheaper than a pass.
 LOOKAHEAD = 12_000
+# The sets of one basket and prefix that a task extends together. A wide basket is thus shared among many tasks.
+STRIP = 64
 
 
 def _one_larger(itemsets: Sequence[Positions]) -> Iterator[Positions]:
@@ -85,17 +87,23 @@ def search_by_joins(
         if len(levels) == max_size or level.isEmpty():
             release(occurrences)
             return reduce(DataFrame.union, levels)
-        siblings = (
-            spread_join(occurrences, level, [*by, "items"], "left_semi")
-            # The next level can be far larger than this one, so Spark must not merge partitions by size here.
-            .repartition(shuffle_partitions(baskets), "basket")
-            .groupBy(*carried, F.slice("items", 1, len(levels) - 1).alias("prefix"))
-            .agg(F.sort_array(F.collect_list(F.element_at("items", -1))).alias("endings"))
-        )
-        extended = checkpointed(
-            siblings.select("*", F.posexplode("endings").alias("place", "first"))
-            .select(*carried, "prefix", "first", F.explode(items_after("endings", "place")).alias("second"))
-            .select(*carried, F.concat("prefix", F.array("first", "second")).alias("items"))
-        )
+        extended = checkpointed(_extended(spread_join(occurrences, level, [*by, "items"], "left_semi"), len(levels)))
         release(occurrences)
         occurrences = extended
+
+
+def _extended(occurrences: DataFrame, size: int) -> DataFrame:
+    """The unions of every two sorted sets of ``size`` ``items`` in one ``basket`` that differ only in the last."""
+    carried = [name for name in occurrences.columns if name != "items"]
+    return (
+        occurrences.groupBy(*carried, F.slice("items", 1, size - 1).alias("prefix"))
+        .agg(F.sort_array(F.collect_list(F.element_at("items", -1))).alias("endings"))
+        .where(F.size("endings") > 1)
+        .withColumn("done", F.explode(F.sequence(F.lit(-1), F.size("endings") - 3, F.lit(STRIP))))
+        .withColumn("endings", items_after("endings", "done"))
+        # The next level can be far larger than this one, so Spark must not merge partitions by size here.
+        .repartition(shuffle_partitions(occurrences), "basket", "prefix", "done")
+        .select("*", F.posexplode(F.slice("endings", 1, STRIP)).alias("place", "first"))
+        .select(*carried, "prefix", "first", F.explode(items_after("endings", "place")).alias("second"))
+        .select(*carried, F.concat("prefix", F.array("first", "second")).alias("items"))
+    )
