@@ -88,6 +88,18 @@ def test_odd_rows(spark):
     assert_same_rows(kept.select("doc_id", "node"), [(key, "mine") for key in (1, 3, 6, 7, 20, 22, 23, 24, LONG_ID)])
 
 
+def test_the_texts_of_unique_ids_are_not_shuffled(spark):
+    kept = simhash.drop_near_duplicates(documents(spark, ["a b c", "A b c", "x y z"]))
+    assert_same_rows(kept.select("doc_id"), [(0,), (2,)])
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_row_kept_for_a_repeated_id_does_not_depend_on_the_order(spark):
+    rows = [(1, "a b c", "web"), (1, "a b c", "books"), (2, "x y z", "books"), (2, "x y z", "web"), (3, "x y z", "a")]
+    kept = simhash.drop_near_duplicates(local_frame(spark, rows, "doc_id int, text string, row string"))
+    assert_same_rows(kept, [(1, "a b c", "books"), (2, "x y z", "books")])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()
 

@@ -15,7 +15,7 @@ from trug.llm.columns import with_text_results
 from trug.llm.vantage import ShardForest, near_pairs
 from trug.llm.words import Words, owners
 from trug.operators.components import EDGE_SCHEMA, connected_components, stars
-from trug.operators.skew import spread_join
+from trug.operators.skew import Spread, spread_join
 from trug.workspace import release, shuffle_partitions, written
 
 HASH_SEED = 42
@@ -113,8 +113,7 @@ def near_duplicates(
     ``max_distance`` bits. The search is exact, and equal fingerprints enter it once, however many share them.
 
     Texts without words, null included, share fingerprint zero. Rows without an id are left out. Repeated rows are
-    returned as often as they occur. An empty table gives
-    no rows, and other columns are ignored.
+    returned as often as they occur. An empty table gives no rows, and other columns are ignored.
     """
     identified = documents.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
     printed = written(with_fingerprint(identified, shingle_words).drop("text"))
@@ -130,7 +129,22 @@ def near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep, with all its columns, one row of the lowest ``doc_id`` in each group of :func:`near_duplicates`."""
-    groups = near_duplicates(documents, shingle_words, max_distance)
-    leaders = written(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
-    return documents.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns)
+    """Keep, with all its columns, one row of the lowest ``doc_id`` in each group of :func:`near_duplicates`.
+
+    The texts are joined only to the stored ids that go or repeat. Where Spark finds these small enough to broadcast,
+    no text of a unique id is shuffled. Of several rows with a kept id, that with the lowest JSON form stays.
+    """
+    doc_id, leads = F.col("doc_id"), F.col("leads")
+    verdicts = (
+        near_duplicates(documents, shingle_words, max_distance)
+        .groupBy(doc_id.cast(documents.schema["doc_id"].dataType).alias("doc_id"))
+        .agg(F.bool_or(doc_id == F.col("component_id")).alias("leads"), F.count("*").alias("rows"))
+    )
+    exceptions = written(verdicts.where(~leads | (F.col("rows") > 1)).select(doc_id, leads))
+    identified = documents.where(doc_id.isNotNull())
+    spread = Spread.of(identified, ["doc_id"], salt_by=["doc_id"])
+    unique = spread.join(identified, exceptions, "left_anti").select(*documents.columns)
+    if exceptions.where(leads).isEmpty():
+        return unique
+    repeated, row = spread.join(identified, exceptions.where(leads), "left_semi"), F.struct(*documents.columns)
+    return unique.union(repeated.groupBy(doc_id).agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*"))
