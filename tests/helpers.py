@@ -45,6 +45,14 @@ def scratch_bytes(spark: SparkSession) -> int:
     return sum(path.stat().st_size for path in Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Make a local session forget all shuffle outputs and cached blocks, as the loss of every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for number in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(number, True)
+
+
 def _order(value):
     if isinstance(value, (list, tuple)):
         return True, [_order(element) for element in value]
