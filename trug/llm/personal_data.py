@@ -19,7 +19,7 @@ from trug.llm.chains import runs
 from trug.llm.columns import span_lists, unused_name, with_text_results
 from trug.llm.mentions import COMMON_WORD, CUES, FAMILIES, INNER_WORD, OPENING_WORD, SHAPES, Mentions
 from trug.llm.personal_patterns import PATTERNS, Span, pattern_spans
-from trug.llm.training import fetch_texts, sample_rows
+from trug.llm.training import fetch_texts, thin_rows
 
 KINDS = (*PATTERNS, "name")
 LABELS = ("none", *KINDS)
@@ -156,8 +156,8 @@ def fit_field(
     Without it, the patterns label what they can, and the other labels are summed over. ``spread`` is the standard
     deviation of the weights' priors. Those that the sample says nothing about stay, so an empty table changes none.
     """
-    sample = sample_rows(documents.select("doc_id", "text", *filter(None, [spans])), max_documents, seed)
-    sample = fetch_texts(sample, max_bytes, seed)
+    sample = thin_rows(documents.select("doc_id", "text", *filter(None, [spans])), max_documents, seed)
+    sample = fetch_texts(sample, max_documents, max_bytes, seed)
     mentions = Mentions.of(sample["text"])
     if spans is None:
         return SkipChainField.prior().fitted(mentions, _pattern_labels(sample["text"], mentions), spread)

@@ -228,8 +228,7 @@ def fit_toxicity(
     labels = labels.select("doc_id", F.col("toxic").cast("int"), *filter(None, [spans]))
     clean, toxic = (sample_rows(labels.where(F.col("toxic") == label), documents_per_class, seed) for label in (0, 1))
     joined = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic).distinct()), "doc_id")
-    sample = joined.orderBy("doc_id", "text").limit(2 * documents_per_class)
-    return _fit_sample(fetch_texts(sample, max_bytes, seed), spans)
+    return _fit_sample(fetch_texts(joined, 2 * documents_per_class, max_bytes, seed), spans)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -1,10 +1,12 @@
 """Bounded, repeatable samples of labelled rows for fitting the classifiers."""
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trug.llm.columns import whole_text
+from trug.llm.columns import unused_name, whole_text
+from trug.workspace import release, written
 
 DRAW_BITS = 24
 
@@ -14,16 +16,29 @@ def draw(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint")), 64 - DRAW_BITS)
 
 
-def sample_rows(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """About ``max_rows`` rows and never more, drawn by ``doc_id``. All of them if there are no more."""
-    share = max_rows / max(rows.count(), 1)
-    return rows.where(draw(seed) < share * 2**DRAW_BITS).orderBy(draw(seed), "doc_id").limit(max_rows)
+def thin_rows(rows: DataFrame, expected_rows: int, seed: int) -> DataFrame:
+    """About ``expected_rows`` rows, drawn by ``doc_id``. All of them if there are no more."""
+    share = expected_rows / max(rows.count(), 1)
+    return rows.where(draw(seed) < share * 2**DRAW_BITS)
 
 
-def fetch_texts(sample: DataFrame, max_bytes: int, seed: int) -> pa.RecordBatch:
-    """As many whole rows of a bounded sample as ``max_bytes`` of text allow, in a seeded order."""
-    sample = sample.withColumn("text", whole_text()).where(F.octet_length("text") <= max_bytes // 4)
-    earlier = Window.orderBy(draw(seed + 1), *sample.columns).rowsBetween(Window.unboundedPreceding, 0)
-    fitting = sample.withColumn("bytes", F.sum(F.octet_length("text")).over(earlier)).where(F.col("bytes") <= max_bytes)
-    table = fitting.drop("bytes").toArrow()
+def sample_rows(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """Like :func:`thin_rows`, but never more than ``max_rows``. These meet in one task, so they should hold no text."""
+    return thin_rows(rows, max_rows, seed).orderBy(draw(seed), "doc_id").limit(max_rows)
+
+
+def fetch_texts(sample: DataFrame, max_rows: int, max_bytes: int, seed: int) -> pa.RecordBatch:
+    """As many distinct whole rows as ``max_rows`` and ``max_bytes`` of text allow, in a seeded order.
+
+    The rows are chosen by their sizes alone, so texts that do not fit are never gathered anywhere. A text of over a
+    quarter of ``max_bytes`` would crowd out the others, and is passed over.
+    """
+    turn, size = unused_name(), F.zeroifnull(F.octet_length("text"))
+    usable = sample.where(size <= max_bytes // 4).withColumn("text", whole_text())
+    order = F.shiftleft(draw(seed + 1), 32) + F.pmod(F.xxhash64(*sample.columns), F.lit(2**32))
+    stored = written(usable.withColumn(turn, order).dropDuplicates([turn]))
+    turns, sizes = (part.to_numpy() for part in stored.select(turn, size).orderBy(turn).limit(max_rows).toArrow())
+    last = int(turns[np.cumsum(sizes) <= max_bytes].max(initial=-1))
+    table = stored.where(F.col(turn) <= last).toArrow().sort_by(turn).drop_columns(turn)
+    release(stored)
     return pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
