@@ -37,7 +37,8 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
             for name, group in templates.items()
             for own in group
         ]
-        expected.append((number, max(cosines)[1], round(max(cosines)[0], 9)))
+        similarity, licence = max(cosines)
+        expected.append((number, licence, round(similarity, 9), [licence]))
     notices = local_frame(spark, [(n, [text]) for n, text in enumerate(texts)], "notice int, passages array<string>")
     assert_same_rows(match_notices(notices, templates, 0.01), expected)
 
@@ -52,6 +53,32 @@ def test_every_template_is_recognised_as_a_wrapped_header(spark):
     assert_same_rows(scanned.select("doc_id", "licence"), [row[:2] for row in rows])
 
 
+def test_a_header_may_be_any_opening_comment_or_docstring(spark):
+    grant = textwrap.fill(TEMPLATES["MIT"][-1], 60)
+    blocks = [("/*", "*/"), ("\ufeff/*", ""), ('<?xml version="1.0"?>\n<!--', "-->"), ("(*", "*)"), ("{-", "-}")]
+    blocks += [("#!/usr/bin/env python\r\n" + quote * 3, quote * 3) for quote in "\"'"]
+    blocks.append(("// generated\n" * 50_000 + "\n/*", "*/"))
+    cases = [(f"{opening}\n{grant}\n{closing}\nx = 1", "MIT") for opening, closing in blocks]
+    cases.append((f"/* A sample of legal prose. */\nsample = `{grant}`", None))
+    files = local_frame(spark, [(number, "r/file", text) for number, (text, _) in enumerate(cases)], FILES)
+    assert_same_rows(scan_licences(files).select("doc_id", "licence"), enumerate(licence for _, licence in cases))
+
+
+def test_all_stated_licences_are_listed_and_inherited(spark):
+    tree = [
+        ("r/LICENSE-MIT", TEMPLATES["MIT"][-1], ["MIT"]),
+        ("r/LICENSE-APACHE", TEMPLATES["Apache-2.0"][-1], ["Apache-2.0"]),
+        ("r/src/a.rs", "fn main() {}", ["Apache-2.0", "MIT"]),
+        ("r/b.py", f"# {TEMPLATES['MIT'][-1]}\nx = 1\n# Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"]),
+        ("r/c.c", textwrap.indent(textwrap.fill(TEMPLATES["GPL-3.0"][-1], 70), "// "), ["GPL-3.0"]),
+        ("r/vendor/LICENSE", "Ask us first.", ["NOASSERTION"]),
+        ("r/vendor/d.py", "x = 1", ["NOASSERTION"]),
+        ("other/e.py", "x = 1", None),
+    ]
+    scanned = scan_licences(local_frame(spark, [(n, *row[:2]) for n, row in enumerate(tree)], FILES))
+    assert_same_rows(scanned.select("path", "licences"), [(path, licences) for path, _, licences in tree])
+
+
 def test_files_inherit_from_the_nearest_licence_file(spark):
     bsd = f"Copyright 2020 Example Ltd.\nAll rights reserved.\n\n{TEMPLATES['BSD-3-Clause'][-1]}"
     tree = [

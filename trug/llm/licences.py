@@ -19,11 +19,17 @@ from trug.workspace import written
 UNRECOGNISED = "NOASSERTION"
 LICENCE_FILE = r"(?i)(?:^|/)(?:un)?(?:licen[cs]e|copying)(?:[-_][^/.]*)?(?:\.(?:txt|md|rst|lesser))?$"
 LICENSING_WORDS = ("licen", "rights reserved", "public domain")
-COMMENT_LINE = r"^\s*(?:#|//|/\*|\*|--|;|%|<!--|$)"
+# A header is the comments and docstrings that a file opens with. A block that is never closed runs to the end.
+BLOCK_MARKS = {r"/\*": r"\*/", "<!--": "-->", r"\(\*": r"\*\)", r"\{-": r"-\}", '"{3}': '"{3}', "'{3}": "'{3}"}
+BLOCK_COMMENT = "|".join(rf"{opening}.*?(?:{closing}|\z)" for opening, closing in BLOCK_MARKS.items())
+LINE_COMMENT = r"(?:#|//|\*|--|;|%|<\?)[^\n]*+"
+HEADER = rf"(?s)\A\uFEFF?(?:\s*+(?:{BLOCK_COMMENT}|{LINE_COMMENT}))*+"
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 # Who holds the copyright says nothing about the licence, so the statement is cut out up to the end of its sentence.
 COPYRIGHT_STATEMENT = r"copyright (?:\(c\)|©|[0-9]{4})[^\n]*?(?=\. |all rights|\n|$)"
 TERM = r"[0-9]++(?:\.[0-9]++)?|[\p{L}\p{N}]+"
+# A passage this similar to a template states that licence, even where another passage of the file matches better.
+VERBATIM = 0.9
 
 
 def _is_licence_file() -> Column:
@@ -35,19 +41,14 @@ def _extract_passages(files: DataFrame) -> DataFrame:
 
     These are its leading comments, or all of a licence file, as a whole and by paragraph; and every line on licensing.
     """
-    text, lines = F.col("text"), F.col("lines")
-    commented = F.array_append(F.transform(lines, lambda line: line.rlike(COMMENT_LINE)), False)
-    header = F.array_join(F.slice(lines, 1, F.array_position(commented, False).cast("int") - 1), "\n")
-    notice = F.array_compact(F.array(F.when(_is_licence_file(), text).when(lines[0].rlike(COMMENT_LINE), header)))
+    text = F.col("text")
+    notice = F.array_remove(F.array(F.when(_is_licence_file(), text).otherwise(F.regexp_extract(text, HEADER, 0))), "")
     paragraphs = F.flatten(F.transform(notice, lambda whole: F.array_append(F.split(whole, PARAGRAPH_BREAK), whole)))
-    licensing = F.filter(lines, lambda line: reduce(or_, map(line.contains, LICENSING_WORDS)))
+    licensing = F.filter(F.split(text, "\n"), lambda line: reduce(or_, map(line.contains, LICENSING_WORDS)))
     both = F.concat(paragraphs, licensing)
     passages = F.transform(both, lambda passage: F.regexp_replace(passage, COPYRIGHT_STATEMENT, ""))
-    return (
-        files.select("doc_id", "path", F.lower(F.coalesce(text, F.lit(""))).alias("text"))
-        .withColumn("lines", F.split(text, "\n"))
-        .select("doc_id", "path", F.array_distinct(passages).alias("passages"))
-    )
+    lowered = files.select("doc_id", "path", F.lower(F.coalesce(text, F.lit(""))).alias("text"))
+    return lowered.select("doc_id", "path", F.array_distinct(passages).alias("passages"))
 
 
 def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -82,7 +83,8 @@ def match_notices(notices: DataFrame, templates: Mapping[str, Sequence[str]], mi
     """The ``licence`` and ``similarity`` of each distinct ``notice`` of which one of the ``passages`` matches.
 
     A passage matches its most similar template. Among passages, the one that shares most with its template wins, so
-    a full grant outweighs "all rights reserved" above it. Ties go to the first licence name.
+    a full grant outweighs "all rights reserved" above it. Ties go to the first licence name. The sorted ``licences``
+    are the winner and all others that a passage states almost verbatim.
     """
     passage = ["notice", "number"]
     terms = _term_frequencies(notices.select("notice", F.posexplode("passages").alias("number", "passage")), passage)
@@ -93,6 +95,8 @@ def match_notices(notices: DataFrame, templates: Mapping[str, Sequence[str]], mi
     own_unit = F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(*passage)))
     similarity = F.col("similarity")
     match = F.struct((-F.round(similarity * F.col("length"), 6)).alias("rank"), "licence", similarity)
+    stated = F.collect_set(F.when(F.col("match.similarity") >= VERBATIM, F.col("match.licence")))
+    licences = F.sort_array(F.array_union("stated", F.array("best.licence")))
     return (
         weighted.withColumn("own_unit", own_unit)
         .select(*passage, "own_unit", F.inline("postings"))
@@ -102,19 +106,24 @@ def match_notices(notices: DataFrame, templates: Mapping[str, Sequence[str]], mi
         .groupBy(*passage)
         .agg(F.min_by(match, F.struct(-similarity, "licence", "template")).alias("match"))
         .groupBy("notice")
-        .agg(F.min("match").alias("match"))
-        .select("notice", "match.licence", "match.similarity")
+        .agg(F.min("match").alias("best"), stated.alias("stated"))
+        .select("notice", "best.licence", "best.similarity", licences.alias("licences"))
     )
 
 
 def _nearest_licences(files: DataFrame) -> DataFrame:
     """Each ``directory`` of ``files`` with what it has ``inherited`` from the closest licence file at or above it."""
-    declared = F.struct((-F.zeroifnull("similarity")).alias("rank"), "path", "licence", "similarity")
-    licensed = files.where("is_licence_file").groupBy(F.col("directory").alias("ancestor"))
+    best = F.min(F.struct((-F.zeroifnull("similarity")).alias("rank"), "path", "licence", "similarity"))
+    licensed = (
+        files.where("is_licence_file")
+        .withColumn("stated", F.explode("licences"))
+        .groupBy(F.col("directory").alias("ancestor"))
+        .agg(best.withField("licences", F.sort_array(F.collect_set("stated"))).alias("declared"))
+    )
     depths = F.explode(F.sequence(F.lit(0), F.size("directory"))).alias("depth")
     ancestors = written(files.select("directory").dropna().distinct()).select("directory", depths)
     ancestors = ancestors.withColumn("ancestor", F.slice("directory", 1, F.col("depth")))
-    candidates = spread_join(ancestors, licensed.agg(F.min(declared).alias("declared")), ["ancestor"])
+    candidates = spread_join(ancestors, licensed, ["ancestor"])
     return candidates.groupBy("directory").agg(F.max_by("declared", "depth").alias("inherited"))
 
 
@@ -124,8 +133,9 @@ def scan_licences(
     """Per row of ``doc_id``, ``path`` and ``text``: id, path, ``licence``, ``similarity``, ``origin``, ``declared_in``.
 
     Paths are separated by slashes and begin with their repository. ``origin`` is ``own`` or ``inherited``, and
-    ``declared_in`` is the path that states the licence. All four are null where none applies. Of several licence
-    files in a directory, the most similar counts, and then the first path.
+    ``declared_in`` is the path that states the licence. Of several licence files in a directory, the most similar
+    counts, and then the first path. A last column lists all ``licences`` that the file, or the licence files of that
+    directory, state; filter on it to honour each of them. All five are null where no licence applies.
 
     A null or empty text declares nothing. A file with a null path inherits nothing. Null ids stay null, repeated rows
     are returned as often as they occur, an empty table gives no rows, and other columns are ignored.
@@ -140,14 +150,16 @@ def scan_licences(
     described = {
         "is_licence_file": _is_licence_file(),
         "licence": F.coalesce("licence", F.when(_is_licence_file(), UNRECOGNISED)),
+        "licences": F.coalesce("licences", F.when(_is_licence_file(), F.lit([UNRECOGNISED]))),
         "directory": F.slice(steps, 1, F.array_size(steps) - 1),
     }
     own = spread_join(extracted.drop("passages"), matches, ["notice"], "left").drop("notice")
     own = written(own.withColumns(described))
 
     declares = F.col("licence").isNotNull()
-    licence, similarity, path = (
-        F.when(declares, F.col(name)).otherwise(F.col("inherited")[name]) for name in ("licence", "similarity", "path")
+    licence, similarity, path, licences = (
+        F.when(declares, F.col(name)).otherwise(F.col("inherited")[name])
+        for name in ("licence", "similarity", "path", "licences")
     )
     return spread_join(own, _nearest_licences(own), ["directory"], "left").select(
         "doc_id",
@@ -156,4 +168,5 @@ def scan_licences(
         similarity.alias("similarity"),
         F.when(declares, "own").when(F.col("inherited").isNotNull(), "inherited").alias("origin"),
         path.alias("declared_in"),
+        licences.alias("licences"),
     )
