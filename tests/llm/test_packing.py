@@ -43,7 +43,7 @@ def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, name):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     encoder = tokens.Encoder(tokenizer.to_str())
-    parts = [*"aZİΣé'1.😀\x00\x1c\x85   \t\n", "'s", "word", "<|endoftext|>"]
+    parts = [*"aZİΣé'1.😀\x00\x1c\x85   \t\n", "'s", "word", "<|endoftext|>", tokens.SEPARATOR]
 
     @settings(max_examples=150, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(st.sampled_from(parts), max_size=15).map("".join), min_size=1, max_size=4))

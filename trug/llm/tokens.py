@@ -1,7 +1,6 @@
 """Turning texts into token ids inside tasks."""
 
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,8 @@ from trug.llm.words import Words
 # The words whose ids a worker remembers, and how many new ones are given to the tokenizer as one sequence.
 REMEMBERED_WORDS = 2_000_000
 WORDS_PER_CALL = 256
+# A rare word of a single id, which marks where each word of such a sequence ends.
+SEPARATOR = "^"
 # Remembered words are gathered into parts of at least this many.
 WORDS_PER_PART = 30_000
 # A tokenizer that encodes this like its single words in a row is taken to ignore white space.
@@ -39,25 +40,33 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _ignores_spacing(self) -> bool:
-        return self._encode_text(SPACING_PROBE) == [*chain.from_iterable(map(self._encode_text, SPACING_PROBE.split()))]
+    def _separator(self) -> int | None:
+        """The id of ``SEPARATOR``, or ``None`` if this tokenizer cannot work word by word."""
+        ids, by_word = self._encode_text(SEPARATOR), self._encode_each(SPACING_PROBE.split()).flatten().to_pylist()
+        return ids[0] if len(ids) == 1 and self._encode_text(SPACING_PROBE) == by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number that each text has."""
-        if not self._ignores_spacing:
-            ids = pa.array(map(self._encode_text, texts.to_pylist()), pa.list_(pa.uint32()))
+        if self._separator is None:
+            ids = self._encode_each(texts.to_pylist())
             return ids.flatten().to_numpy(), list_sizes(ids)
         words = Words.of(texts)
         ids = self._word_ids(words.vocabulary)
         return ids.take(words.codes).flatten().to_numpy(), words.totals(list_sizes(ids))
 
     def _encode_text(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        return pa.array(map(self._encode_text, texts), pa.list_(pa.uint32()))
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return to_lists(np.array(encoding.ids, np.uint32), sizes)
+        """The ids of each word from a single call, unless one of the words itself yields the separator's id."""
+        ids = np.array(self._encode_text(f" {SEPARATOR} ".join([*words, ""])), np.uint32)
+        ends = np.flatnonzero(ids == self._separator)
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return to_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
     def _word_ids(self, vocabulary: pa.Array) -> pa.Array:
         """The ids of distinct words. The first ``REMEMBERED_WORDS`` that a worker meets are kept."""
