@@ -7,13 +7,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # The text that a task analyses at once. Its working arrays take about twenty times as much.
 SLICE_BYTES = 2 << 20
+# The text that Spark hands a task at once. The executor and the worker each hold copies of it outside the heap.
+BATCH_BYTES = 8_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to ``BATCH_BYTES``, unless the session has a limit of its own. No text is ever split.
+
+    The setting stays, because Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def whole_text() -> Column:
@@ -40,6 +52,7 @@ def with_text_results(
 
     Columns of the same names are replaced; all others, and all rows, stay as they are.
     """
+    use_small_batches(documents.sparkSession)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trug.arguments import check_at_least
-from trug.llm.columns import span_lists, text_slices, whole_text
+from trug.llm.columns import span_lists, text_slices, use_small_batches, whole_text
 from trug.llm.tokens import Encoder
 from trug.llm.words import owners
 
@@ -138,6 +138,7 @@ def pack_documents(
     """
     check_at_least("window", window, 1)
     check_at_least("pool_windows", pool_windows, 1)
+    use_small_batches(documents.sparkSession)
     # As a broadcast value, the encoder keeps the words that it has met from one task of a worker to the next.
     encoder = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
