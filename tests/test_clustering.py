@@ -131,6 +131,22 @@ def test_silhouettes_of_a_single_cluster_and_of_lone_points(spark, monkeypatch,
     assert_same_rows(two_clusters, [(0, "x", 0.0), (1, "y", -1.0), (2, "y", 0.0)])
 
 
+@pytest.mark.parametrize("kinds", [0, 70])
+def test_distances_to_no_groups_and_to_more_than_a_block(spark, monkeypatch, kinds):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
+    draw, items = random.Random(3), [*"abcdefghij"]
+    sets = [draw.sample(items, draw.randrange(4)) for _ in range(150)]
+    labels = [str(number % kinds) if number < 2 * kinds else None for number in range(len(sets))]
+    points = brute_force.matrix(sets, items).astype(float)
+    members = {kind: points[np.array(labels) == kind] for kind in filter(None, labels)}
+    expected = [
+        (number, label, kind, np.sum((point - own.mean(axis=0)) ** 2), np.sum((point - own) ** 2), len(own))
+        for number, (point, label) in enumerate(zip(points, labels))
+        for kind, own in members.items()
+    ]
+    assert_same_rows(groups.distances_to_groups(sparse_vectors(spark, sets, labels), "kind"), expected)
+
+
 @pytest.mark.parametrize("distinct", [1, 3])
 def test_few_distinct_baskets_give_few_clusters(spark, distinct):
     table = basket_frame(spark, [None, ["a"], ["b", "a"]][:distinct] * 40)

@@ -1,17 +1,14 @@
 """Sparse points that come already grouped, as by a label: the groups' means, and how well the points fit."""
 
-from functools import reduce
-from itertools import batched
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from trug.operators.clustering.sparse import SparseVectors
-from trug.operators.skew import Spread
+from trug.operators.clustering.sparse import SparseVectors, per_cluster
+from trug.operators.ordering import with_number
+from trug.operators.skew import Spread, spread_join
 from trug.workspace import written
 
-# A point carries one number for each group of a block. More groups are measured block by block.
+# A row carries one number for each group of a block, and a point or dimension has a row per block.
 GROUPS_PER_BLOCK = 64
 
 
@@ -32,26 +29,46 @@ def distances_to_groups(vectors: SparseVectors, group: str) -> DataFrame:
 
     ``dist2`` is the point's squared distance to that group's mean, and ``summed`` the sum of its squared
     distances to all its ``members``. Both follow from the group's totals, so no two points are ever compared.
+    The groups stay in a table, and the cells are joined twice however many groups there are.
     """
-    sizes = vectors.points.dropna(subset=[group]).groupBy(group).agg(F.count("*").alias("members"))
-    blocks = [_measure_block(vectors, group, block) for block in batched(sizes.toLocalIterator(), GROUPS_PER_BLOCK)]
-    return reduce(DataFrame.union, blocks or [_measure_block(vectors, group, ())])
+    points = vectors.points.select("id", group)
+    labels = points.dropna().withColumnRenamed(group, "centre")
+    centres, count = with_number(labels.groupBy("centre").agg(F.count("*").alias("members")), "number")
+    width, number = min(max(count, 1), GROUPS_PER_BLOCK), F.col("number")
+    centres = centres.withColumns({"block": F.floor(number / width), "cluster": (number % width).cast("int")})
 
+    labelled = vectors.cells_with_points(spread_join(labels, centres, ["centre"]).select("id", "block", "cluster"))
+    holders = per_cluster("count_if(cluster = {0})", width).alias("holders")
+    totals = written(labelled.groupBy("item", "block").agg(holders))
+    dots = per_cluster("sum(holders[{0}])", width).alias("dots")
+    blocks = points.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit((count - 1) // width))))
+    measured = blocks.join(vectors.cells.groupBy("id").agg(F.count("*").alias("ones")), "id", "left").join(
+        vectors.cells_with_items(totals).groupBy("id", "block").agg(dots), ["id", "block"], "left"
+    )
+    pairs = Spread.of(blocks, ["block"], salt_by=["id"]).join(measured, _block_summaries(centres, totals))
 
-def _measure_block(vectors: SparseVectors, group: str, block: tuple[Row, ...]) -> DataFrame:
-    points = vectors.points.select("id", group)
-    names = F.lit([row[group] for row in block]).cast(ArrayType(points.schema[group].dataType))
-    labels = points.withColumn("cluster", F.array_position(names, F.col(group)) - 1).where(F.col("cluster") >= 0)
-    means = vectors.means(labels, [row["members"] for row in block])
-    pairs = vectors.measured(points, means).select("*", F.posexplode(names).alias("cluster", "centre"))
-    return pairs.select(
+    members, ones, dot = F.col("members").cast("double"), F.zeroifnull("ones"), F.zeroifnull(F.get("dots", "cluster"))
+    scaled = members * members * ones - 2 * members * dot + F.zeroifnull("norm")
+    return pairs.select("*", F.inline("centres")).select(
         "id",
         group,
         "centre",
-        means.distance().alias("dist2"),
-        means.summed_distance().alias("summed"),
-        means.members().alias("members"),
+        F.greatest(scaled / (members * members), F.lit(0.0)).alias("dist2"),
+        (members * ones - 2 * dot + F.zeroifnull("cells")).alias("summed"),
+        "members",
+    )
+
+
+def _block_summaries(centres: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per ``block``, its ``centres``, each with the ``cells`` of its members and the squared ``norm`` of their sum."""
+    held = F.col("held")
+    sums = (
+        totals.select("block", F.posexplode("holders").alias("cluster", "held"))
+        .groupBy("block", "cluster")
+        .agg(F.sum(held).alias("cells"), F.sum(held.cast("decimal(18,0)") * held).cast("double").alias("norm"))
     )
+    summaries = F.collect_list(F.struct("cluster", "centre", "members", "cells", "norm")).alias("centres")
+    return written(centres.join(sums, ["block", "cluster"], "left").groupBy("block").agg(summaries))
 
 
 def silhouette(vectors: SparseVectors, group: str) -> DataFrame:

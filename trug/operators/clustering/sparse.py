@@ -34,12 +34,11 @@ def _of_cluster(values: Sequence[int]) -> Column:
 class SparseMeans:
     """Means as a ``table`` of each ``item`` and its ``holders`` per cluster, over the clusters' ``counts``.
 
-    ``ones`` and ``norms`` are each cluster's sum of holders and of their squares.
+    ``norms`` are each cluster's sum of squared holders.
     """
 
     table: DataFrame
     counts: list[int]
-    ones: list[int]
     norms: list[int]
 
     @classmethod
@@ -47,32 +46,20 @@ class SparseMeans:
         """Checkpoint ``table`` and take its sums."""
         table = checkpointed(table)
         squares = "coalesce(sum(cast(holders[{0}] AS decimal(18,0)) * holders[{0}]), 0)"
-        totals = table.groupBy().agg(
-            per_cluster("coalesce(sum(holders[{0}]), 0)", len(counts)),
-            per_cluster(squares, len(counts), "decimal(38,0)"),
-        )
-        ones, norms = totals.first()
-        return cls(table, counts, ones, [int(norm) for norm in norms])
+        (norms,) = table.groupBy().agg(per_cluster(squares, len(counts), "decimal(38,0)")).first()
+        return cls(table, counts, [int(norm) for norm in norms])
 
     @property
     def ruler(self) -> Ruler:
         """What a task needs, besides dot products, to measure points against these means."""
         return Ruler(self.counts, self.norms)
 
-    def members(self) -> Column:
-        """The size of the row's ``cluster``."""
-        return _of_cluster(self.counts).cast("bigint")
-
     def distance(self) -> Column:
         """The squared distance to the mean of the row's ``cluster``, from the point's ``ones`` and ``dots``."""
         members, dot = _of_cluster(self.counts), F.get("dots", "cluster")
         scaled = members * members * F.col("ones") - 2 * members * dot + _of_cluster(self.norms)
         return F.greatest(scaled / (members * members), F.lit(0.0))
 
-    def summed_distance(self) -> Column:
-        """Likewise, the sum of the squared distances to all members of the row's ``cluster``."""
-        return _of_cluster(self.counts) * F.col("ones") - 2 * F.get("dots", "cluster") + _of_cluster(self.ones)
-
 
 @dataclass(frozen=True)
 class CellJoin:

@@ -67,13 +67,14 @@ class CentreModel:
 def save_sparse_means(means: SparseMeans, folder: str) -> None:
     """Store centres of any number of dimensions: a table with a row per dimension, and each cluster's totals."""
     write_table(means.table, f"{folder}/centres")
-    totals = {"counts": means.counts, "ones": means.ones, "norms": means.norms}
+    totals = {"counts": means.counts, "norms": means.norms}
     write_record(means.table.sparkSession, f"{folder}/totals.json", totals)
 
 
 def load_sparse_means(spark: SparkSession, folder: str) -> SparseMeans:
     """Read what :func:`save_sparse_means` stored."""
-    return SparseMeans(spark.read.parquet(f"{folder}/centres"), **read_record(spark, f"{folder}/totals.json"))
+    totals = read_record(spark, f"{folder}/totals.json")
+    return SparseMeans(spark.read.parquet(f"{folder}/centres"), totals["counts"], totals["norms"])
 
 
 class VectorStore:
