@@ -1,6 +1,9 @@
 """Reading tables without Spark, and comparing results."""
 
+import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -53,6 +56,26 @@ def lose_executor_data(spark: SparkSession) -> None:
         environment.blockManager().master().removeRdd(number, True)
 
 
+@contextmanager
+def result_sizes(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
+    """A list that ends up with the bytes that each task of a block handed back, from an event log in ``folder``."""
+    context, jvm, sizes = spark._jsc.sc(), spark._jvm, []
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield sizes
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    sizes.extend(event["Task Metrics"]["Result Size"] for event in events if "Task Metrics" in event)
+
+
 def _order(value):
     if isinstance(value, (list, tuple)):
         return True, [_order(element) for element in value]

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, basket_frame, tuples
+from tests.helpers import assert_same_rows, basket_frame, result_sizes, tuples
 from trug.jobs.models import apply_cluster_model, fit_cluster_model
 from trug.operators import skew
 from trug.operators.clustering import baskets, dense, groups, listed, sparse, sparse_kmeans
@@ -107,6 +107,23 @@ def test_sent_and_joined_dimensions_give_the_same_clusters(spark, monkeypatch, c
     assert_same_rows(fit.assignment, zip(range(61), run.labels, brute_force.own_distances(points, run.labels)))
 
 
+def test_the_tasks_of_a_sparse_pass_hand_back_little(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sparse_kmeans, "MIN_PARTITION_CELLS", 10)
+    draw, items = random.Random(4), [str(number) for number in range(30)]
+    sets = [draw.sample(items, 5) for _ in range(60)]
+    vectors, points = sparse_vectors(spark, sets), brute_force.matrix(sets, items)
+    with result_sizes(spark, tmp_path) as sizes:
+        fit = sparse_kmeans.kmeans(vectors, 10, 1, 2)
+    assert max(sizes) < 30_000
+    labels = brute_force.kmeans(points, 10, 1, 2).labels
+    assert_same_rows(fit.assignment, zip(range(60), labels, brute_force.own_distances(points, labels)))
+
+
+def test_sparse_passes_fill_their_partitions_before_they_add_more():
+    sizes = [0, 250_000, 2_000_000, 20_000_000, 10**10]
+    assert [sparse_kmeans._partition_count(cells, 12, 500) for cells in sizes] == [1, 3, 12, 24, 500]
+
+
 def test_points_that_are_all_zeros_can_be_clustered(spark, tmp_path):
     vectors, expected = sparse_vectors(spark, [[], [None]]), [(0, 0, 0.0), (1, 0, 0.0)]
     assert_same_rows(sparse_kmeans.kmeans(vectors, 2, 1).assignment, expected)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trug.functions.arrays import list_sizes, to_matrix
@@ -37,6 +37,14 @@ PASS_SETTINGS = {
 }
 # Spark then merges no small partitions, so the passes use no more of them than have this many cells each.
 MIN_PARTITION_CELLS = 100_000
+# Every task of every pass reports back, so a core gets a further partition only for this many cells.
+FULL_PARTITION_CELLS = 1_000_000
+
+
+def _partition_count(cells: int, cores: int, most: int) -> int:
+    """The partitions of a pass: enough to keep the ``cores`` busy, and then only as many as keep each one small."""
+    per_core = cells // (cores * FULL_PARTITION_CELLS) + 1
+    return min(cells // MIN_PARTITION_CELLS + 1, cores * per_core, most)
 
 
 @dataclass(frozen=True)
@@ -62,13 +70,16 @@ class _Centres:
 
     @classmethod
     def of(cls, table: DataFrame, clusters: int) -> "_Centres":
-        """Checkpoint ``table``. The tasks that write it also report the norms and the common dimensions' rows."""
+        """Checkpoint ``table``, and fetch the norms and the common dimensions' rows as one row of bounded size.
+
+        Observing the write would spare a job, but each of its tasks would send back a copy of the whole aggregation.
+        """
         squares = "coalesce(sum(cast(holders[{0}] * weight AS decimal(18,0)) * holders[{0}]), 0)"
         norms = per_cluster(squares, clusters, "decimal(38,0)").alias("norms")
         common = F.expr(f"collect_list(if(item BETWEEN 0 AND {COMMON}, struct(item, holders), NULL))").alias("common")
-        summary = Observation()
-        table = checkpointed(table.observe(summary, F.to_json(F.struct(norms, common)).alias("json")))
-        reported, holders = json.loads(summary.get["json"]), np.zeros((COMMON + 1, clusters), np.int64)
+        table = checkpointed(table)
+        [(summary,)] = table.agg(F.to_json(F.struct(norms, common)).alias("json")).collect()
+        reported, holders = json.loads(summary), np.zeros((COMMON + 1, clusters), np.int64)
         for row in reported["common"]:
             holders[row["item"]] = row["holders"]
         return cls(table, holders[:COMMON], holders[COMMON].tolist(), reported["norms"])
@@ -131,7 +142,8 @@ class _Layout:
             F.bool_or(item == COMMON).alias("registered"),
         )
         by_point, by_item = CellJoin(cells, "id"), CellJoin(cells.where(item > COMMON).drop("weight"), "item")
-        partitions = min(shuffle_partitions(cells), cells.count() // MIN_PARTITION_CELLS + 1)
+        cores = ids.sparkSession.sparkContext.defaultParallelism
+        partitions = _partition_count(cells.count(), cores, shuffle_partitions(cells))
         with (
             session_settings(ids.sparkSession, PASS_SETTINGS | {SHUFFLE_SETTING: partitions}),
             cached(points.where("registered").drop("registered").sortWithinPartitions("id")) as points,
