@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, tuples
@@ -67,6 +68,39 @@ def test_companions_do_not_depend_on_which_baskets_are_giants(spark, monkeypatch
     assert_same_rows(companions(local_frame(spark, records, RECORDS), 3), expected)
 
 
+def best_matches(held: dict[str, set[int]], n: int) -> list[tuple]:
+    """Each item's ``n`` companions, by comparing it with all others."""
+    matches = []
+    for a, own in held.items():
+        met = [(b, len(own & other), len(own ^ other)) for b, other in held.items() if a != b and own & other]
+        ranked = sorted((-Fraction(shared, shared + apart), b, shared, apart) for b, shared, apart in met)
+        matches += [(a, rank, *match, float(-score)) for rank, (score, *match) in enumerate(ranked[:n], 1)]
+    return matches
+
+
+def test_common_items_do_not_swell_the_tiles(spark, monkeypatch, small_tiles):
+    draw, loads, apply = random.Random(1), [], GroupedData.applyInArrow
+    held = {f"common {number}": set(draw.sample(range(300), 280)) for number in range(20)}
+    held |= {f"rare {number}": set(draw.sample(range(300), 12)) for number in range(400)}
+
+    def weighed(tiles: GroupedData, *arguments):
+        loads.extend(load for *_, load in tuples(tiles.agg(F.sum(F.size("left") + F.size("right")))))
+        return apply(tiles, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", weighed)
+    records = [(basket, item) for item, baskets in held.items() for basket in baskets]
+    assert_same_rows(companions(local_frame(spark, records, RECORDS), 3), best_matches(held, 3))
+    assert max(loads) <= 2 * cooccurrence.CELLS_PER_BLOCK
+
+
+def test_every_pair_is_counted_in_full_across_batches(spark, small_tiles):
+    held = random_holdings(3)
+    records = local_frame(spark, [(basket, item) for item, baskets in held.items() for basket in baskets], RECORDS)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        found = companions(records, len(held))
+    assert_same_rows(found, best_matches(held, len(held)))
+
+
 def test_crowded_baskets_yield_edges_in_proportion_to_their_items(spark):
     def forest_size(items: int) -> int:
         draw = random.Random(items)

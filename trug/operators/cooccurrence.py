@@ -5,18 +5,21 @@ blocks, so a tile can count all of its pairs in full and pass on only what the c
 at most the input times the number of blocks in a basket. Two kinds of skew are taken out first:
 
 * The few *giant* baskets become one bit each in their items' rows, and join no tile.
-* The pairs among the few *commonest* items, which would crowd their tile, are added up as products of bit matrices.
+* The few *commonest* items, which would crowd their tiles, become one bit each in their baskets' rows. The pairs among
+  them are products of bit matrices, and every other item adds up the bits of its baskets as they stream past.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trug.functions.arrays import WORD_BITS, list_sizes
+from trug.functions.arrays import WORD_BITS, list_sizes, slices, to_matrix, unpack
 from trug.functions.bits import bits_of_position, single_bit, union_of_bits
 from trug.operators.ordering import with_position
 from trug.operators.overlaps import count_overlaps
@@ -29,44 +32,89 @@ GIANT = 2048
 COMMONEST = 128
 CELLS_PER_BLOCK = 1_000_000
 # The pairs that a task spells out at once, and the items that meet at once for the sake of the giants alone.
-HELD_PAIRS = 1_000_000
+HELD_PAIRS = 100_000
 ITEMS_PER_TILE = 16_384
+# The cells whose baskets' bits a task unpacks at once.
+HELD_CELLS = 5000
 
 # An item travels as these three numbers. ``node`` is its position in item order, and ``giants`` are its giants' bits.
 FIELDS = ["node", "freq", "giants"]
 NODE, FREQ, GIANTS = range(3)
 
-# Takes the ``FIELDS`` of both sides, one row each, and the baskets that each pair shares; returns the rows to keep.
-Keep = Callable[[np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
+# Some pairs: the ``FIELDS`` of the left and of the right items, one row each, and the baskets that each pair shares.
+Lot = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Takes lots one after another, and yields the rows to keep as it goes.
+Keep = Callable[[Iterator[Lot]], Iterator[pa.RecordBatch]]
 
 
-def _fields(items: pa.StructArray | pa.Table) -> np.ndarray:
-    columns = items.flatten() if isinstance(items, pa.StructArray) else items.select(FIELDS).columns
-    return np.array([column.to_numpy() for column in columns], np.int64).reshape(len(FIELDS), -1)
+def _fields(items: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.array([items[name].to_numpy() for name in FIELDS], np.int64).reshape(len(FIELDS), -1)
 
 
-def _with_giants(left: np.ndarray, right: np.ndarray, shared: np.ndarray | int, keep: Keep) -> pa.RecordBatch:
-    return keep(left, right, shared + np.bitwise_count((left[GIANTS] & right[GIANTS]).view(np.uint64)).astype(np.int64))
+def _with_giants(left: np.ndarray, right: np.ndarray, shared: np.ndarray | int) -> Lot:
+    return left, right, shared + np.bitwise_count((left[GIANTS] & right[GIANTS]).view(np.uint64)).astype(np.int64)
 
 
-def _count_tile(tile: pa.Table, keep: Keep) -> Iterator[pa.RecordBatch]:
-    """Count a tile's pairs for a few left items at a time. Each row holds one basket's ``left`` and ``right`` items."""
-    lefts, rights = tile["left"].combine_chunks(), tile["right"].combine_chunks()
-    left, right, sizes = _fields(lefts.flatten()), _fields(rights.flatten()), list_sizes(rights)
-    order = np.argsort(left[NODE], kind="stable")
-    left, basket = left[:, order], np.repeat(np.arange(len(lefts)), list_sizes(lefts))[order]
-    _, left_firsts, left_codes = np.unique(left[NODE], return_index=True, return_inverse=True)
-    _, right_firsts, right_codes = np.unique(right[NODE], return_index=True, return_inverse=True)
-    partners, offsets = sizes[basket].astype(np.int64), (np.cumsum(sizes) - sizes)[basket]
-    lots = (np.cumsum(partners) - partners)[left_firsts] // HELD_PAIRS
-    for cells in np.split(np.arange(len(basket)), left_firsts[1:][np.diff(lots) > 0]):
-        counts = partners[cells]
-        others = np.repeat(offsets[cells] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        keys = np.repeat(left_codes[cells], counts) * len(right_firsts) + right_codes[others]
+@dataclass(frozen=True)
+class _Side:
+    """One block's part of a tile: its distinct ``items``, and their ``codes`` in baskets of the given ``sizes``."""
+
+    items: np.ndarray
+    codes: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, baskets: pa.ChunkedArray) -> "_Side":
+        """From a list of items per basket. Codes ascend with the nodes."""
+        cells = pa.Table.from_struct_array(pc.list_flatten(baskets))
+        _, firsts, codes = np.unique(cells["node"].to_numpy(), return_index=True, return_inverse=True)
+        return cls(_fields(cells.take(firsts)), codes, list_sizes(baskets))
+
+
+def _pair_up(left: _Side, right: _Side, wanted: np.ufunc | None, held_pairs: int) -> Iterator[Lot]:
+    """Count the pairs for a few left items at a time. Within one block, ``wanted`` chooses them by their codes."""
+    order = np.argsort(left.codes, kind="stable")
+    codes, basket = left.codes[order], np.repeat(np.arange(len(left.sizes)), left.sizes)[order]
+    partners, starts = right.sizes[basket], np.cumsum(right.sizes) - right.sizes
+    firsts = np.flatnonzero(np.diff(codes, prepend=-1))
+    lots = (np.cumsum(partners) - partners)[firsts] // held_pairs
+    for first, end in pairwise([0, *firsts[1:][np.diff(lots) > 0], len(codes)]):
+        counts = partners[first:end]
+        others = np.repeat(starts[basket[first:end]] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        keys = np.repeat(codes[first:end], counts) * right.items.shape[1] + right.codes[others]
         keys, shared = np.unique(keys, return_counts=True)
-        a, b = left_firsts[keys // len(right_firsts)], right_firsts[keys % len(right_firsts)]
-        once = (left[NODE, a] < right[NODE, b]) | (tile["left_block"][0] != tile["right_block"][0])
-        yield _with_giants(left[:, a[once]], right[:, b[once]], shared[once], keep)
+        a, b = np.divmod(keys, right.items.shape[1])
+        chosen = wanted(a, b) if wanted else slice(None)
+        yield _with_giants(left.items[:, a[chosen]], right.items[:, b[chosen]], shared[chosen])
+
+
+def _count_tile(batches: Iterator[pa.RecordBatch], both_ways: bool, held_pairs: int) -> Iterator[Lot]:
+    """Count a tile's pairs. Each row holds one basket's ``left`` and ``right`` items."""
+    tile = pa.Table.from_batches(batches)
+    left = _Side.of(tile["left"])
+    if tile["left_block"][0] == tile["right_block"][0]:
+        return _pair_up(left, left, np.not_equal if both_ways else np.less, held_pairs)
+    right = _Side.of(tile["right"])
+    lots = _pair_up(left, right, None, held_pairs)
+    return chain(lots, _pair_up(right, left, None, held_pairs)) if both_ways else lots
+
+
+def _sum_bits(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From cells in order of ``node``: a few items at a time, and for each how many of its cells have each bit.
+
+    The last item's sums are carried over, so that an item may have any number of cells.
+    """
+    last, carried = np.zeros((len(FIELDS), 0), np.int64), np.zeros((0, width), np.int64)
+    for batch in slices(batches, HELD_CELLS):
+        cells = np.hstack([last, _fields(batch)])
+        _, firsts, codes = np.unique(cells[NODE], return_index=True, return_inverse=True)
+        rows, places = np.nonzero(unpack(to_matrix(batch["bits"]), width))
+        sums = np.bincount(codes[rows + len(carried)] * width + places, minlength=len(firsts) * width)
+        sums = sums.reshape(-1, width)
+        sums[: len(carried)] += carried
+        yield cells[:, firsts[:-1]], sums[:-1]
+        last, carried = cells[:, -1:], sums[-1:]
+    yield last, carried
 
 
 @dataclass(frozen=True)
@@ -88,36 +136,56 @@ class Cooccurrence:
         items, _ = with_position(counted.where(F.col("freq") >= min_freq), ["item"], "node")
         return cls(items, cells.where(bit == 0), bool(giants))
 
-    def reduce(self, keep: Keep, schema: str) -> DataFrame:
-        """Show ``keep`` every unordered pair of items that share a basket other than a giant, once and in lots."""
+    def reduce(self, keep: Keep, schema: str, both_ways: bool = False) -> DataFrame:
+        """Show ``keep`` every unordered pair of items that share a basket other than a giant, once and in lots.
+
+        With ``both_ways``, each pair is shown once in either order.
+        """
         ranked = self.items.orderBy(F.desc("freq"), "node").select(FIELDS).take(COMMONEST)
         commonest = np.array(ranked, np.int64).reshape(-1, len(FIELDS)).T
         place = F.array_position(constant(commonest[NODE].tolist(), "array<bigint>"), F.col("node")).cast("int") - 1
         total = self.items.agg(F.sum("freq")).first()[0] or 0
         blocks = max(total // CELLS_PER_BLOCK, int((2 * shuffle_partitions(self.cells)) ** 0.5))
-        # The commonest items make up block -1, whose tile with itself is left to the matrix products.
+        # The commonest items make up block -1, which has bits instead of a list and joins no tile.
         block = F.when(F.col("place") >= 0, -1).otherwise(F.pmod(F.xxhash64("node"), F.lit(blocks)))
+        listed = F.when(F.col("place") < 0, F.struct(*FIELDS))
         pieces = checkpointed(
             spread_join(self.cells, self.items.withColumn("place", place), ["item"])
             .withColumn("bits", bits_of_position(F.col("place"), COMMONEST))
             .groupBy("id", block.alias("block"))
-            .agg(F.collect_list(F.struct(*FIELDS)).alias("items"), union_of_bits("bits", COMMONEST).alias("bits"))
+            .agg(F.collect_list(listed).alias("items"), union_of_bits("bits", COMMONEST).alias("bits"))
         )
 
         def among_commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for a, b, shared in ([column.to_numpy() for column in batch.columns] for batch in batches):
-                yield _with_giants(commonest[:, a], commonest[:, b], shared, keep)
-
-        products = count_overlaps(pieces.where(F.col("block") < 0), COMMONEST, F.lit(1))
-        common_pairs = products.where("a < b AND shared > 0").select("a", "b", "shared")
-        left, right = (pieces.drop("bits").toDF("id", f"{side}_block", side) for side in ("left", "right"))
+            counted = ([column.to_numpy() for column in batch.columns] for batch in batches)
+            yield from keep(_with_giants(commonest[:, a], commonest[:, b], shared) for a, b, shared in counted)
+
+        def with_commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[Lot]:
+            for items, sums in _sum_bits(batches, commonest.shape[1]):
+                a, b = np.nonzero(sums)
+                rarer, commoner, shared = _with_giants(items[:, a], commonest[:, b], sums[a, b])
+                yield rarer, commoner, shared
+                if both_ways:
+                    yield commoner, rarer, shared
+
+        def within_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from keep(_count_tile(batches, both_ways, HELD_PAIRS))
+
+        bits, lists = pieces.where("block < 0").select("id", "bits"), pieces.where("block >= 0").drop("bits")
+        products = count_overlaps(bits, COMMONEST, F.lit(1)).where("a != b" if both_ways else "a < b")
+        common_pairs = products.where("shared > 0").select("a", "b", "shared")
+        cells = lists.join(bits, "id").select(F.inline("items"), "bits")
+        by_node = cells.repartition("node").sortWithinPartitions("node")
+        left, right = (lists.toDF("id", f"{side}_block", side) for side in ("left", "right"))
         return (
-            left.join(right.where(F.col("right_block") >= 0), "id")
-            .where(F.col("left_block") <= F.col("right_block"))
+            left.join(right, "id")
+            .where("left_block < right_block OR (left_block = right_block AND size(left) > 1)")
+            .drop("id")
             # A tile's work is not in proportion to its bytes, so Spark must not merge these partitions by size.
             .repartition(shuffle_partitions(pieces), "left_block", "right_block")
             .groupBy("left_block", "right_block")
-            .applyInArrow(lambda tile: pa.Table.from_batches(_count_tile(tile, keep)), schema)
+            .applyInArrow(within_tile, schema)
+            .union(by_node.mapInArrow(lambda batches: keep(with_commonest(batches)), schema))
             .union(common_pairs.mapInArrow(among_commonest, schema))
         )
 
@@ -128,19 +196,18 @@ def reduce_over_giants(left: DataFrame, right: DataFrame, keep: Keep, schema: st
     Items in the same giants are interchangeable here, so callers pass a few representatives of them as ``right``.
     """
 
-    def meet(lefts: pa.Table, rights: pa.Table) -> pa.Table:
-        ours, theirs, kept = _fields(lefts), _fields(rights), []
+    def meet(lefts: pa.Table, rights: pa.Table) -> Iterator[Lot]:
+        ours, theirs = _fields(lefts), _fields(rights)
         # A pair meets in each giant that it shares, and counts in the first.
         earlier = (1 << (lefts or rights)["giant"][0].as_py()) - 1
         for part in np.array_split(ours, ours.shape[1] * theirs.shape[1] // HELD_PAIRS + 1, axis=1):
             first_here = part[GIANTS, :, None] & theirs[GIANTS] & earlier == 0
             a, b = np.nonzero(first_here & (part[NODE, :, None] != theirs[NODE]))
-            kept.append(_with_giants(part[:, a], theirs[:, b], 0, keep))
-        return pa.Table.from_batches(kept)
+            yield _with_giants(part[:, a], theirs[:, b], 0)
 
     def by_giant(items: DataFrame) -> DataFrame:
         giants = items.select(*FIELDS, F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))).alias("giant"))
         return written(giants.where((F.col("giants") != 0) & (F.bit_get("giants", "giant") == 1)))
 
     tiles = cogroup_in_tiles(by_giant(left), by_giant(right), "giant", ITEMS_PER_TILE, ITEMS_PER_TILE)
-    return tiles.applyInArrow(meet, schema)
+    return tiles.applyInArrow(lambda lefts, rights: pa.Table.from_batches(keep(meet(lefts, rights))), schema)

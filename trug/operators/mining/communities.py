@@ -4,18 +4,24 @@ Two items are linked if at least two baskets hold both and each implies the othe
 connectivity matters, so each lot of pairs is reduced to a spanning forest in the task that counts it.
 """
 
+from collections.abc import Iterator
+from itertools import starmap
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trug.functions.arrays import bundles
 from trug.operators.components import EDGE_SCHEMA, connected_components, stars
-from trug.operators.cooccurrence import FREQ, NODE, Cooccurrence, reduce_over_giants
+from trug.operators.cooccurrence import FREQ, NODE, Cooccurrence, Lot, reduce_over_giants
 from trug.operators.mining.strata import exact_share, min_count_column
 from trug.operators.skew import spread_join
 from trug.workspace import checkpointed
 
 MIN_SHARED = 2
+# The bytes of forests that a task collects before it unites them into one.
+HELD_BYTES = 2 << 20
 
 
 def link_forest(pairs: Cooccurrence, confidence: float) -> DataFrame:
@@ -23,11 +29,15 @@ def link_forest(pairs: Cooccurrence, confidence: float) -> DataFrame:
     numerator, denominator = exact_share(confidence).as_integer_ratio()
     exact = np.int64 if denominator < 2**20 else object
 
-    def spanning(left: np.ndarray, right: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
+    def forest(left: np.ndarray, right: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
         commoner = np.maximum(left[FREQ], right[FREQ]).astype(exact)
         linked = (shared >= MIN_SHARED) & (shared.astype(exact) * denominator >= commoner * numerator)
         return stars(pa.record_batch({"node": left[NODE, linked], "parent": right[NODE, linked]}))
 
+    def spanning(lots: Iterator[Lot]) -> Iterator[pa.RecordBatch]:
+        for forests in bundles(starmap(forest, lots), HELD_BYTES):
+            yield stars(pa.Table.from_batches(forests))
+
     edges = pairs.reduce(spanning, EDGE_SCHEMA)
     if not pairs.has_giants:
         return edges

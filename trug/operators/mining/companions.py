@@ -1,12 +1,14 @@
 """For every item, however rare, the other items whose baskets best match its own."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trug.arguments import check_at_least
-from trug.operators.cooccurrence import FREQ, NODE, Cooccurrence, reduce_over_giants
+from trug.operators.cooccurrence import FREQ, NODE, Cooccurrence, Lot, reduce_over_giants
 from trug.operators.skew import spread_join
 from trug.workspace import checkpointed
 
@@ -34,14 +36,14 @@ def companions(records: DataFrame, n: int) -> DataFrame:
     """
     check_at_least("n", n, 1)
 
-    def best(left: np.ndarray, right: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
-        node, other = np.append(left[NODE], right[NODE]), np.append(right[NODE], left[NODE])
-        shared, either = np.tile(shared, 2), np.tile(left[FREQ] + right[FREQ] - shared, 2)
-        kept = _leading(node, other, shared / either, n)
-        return pa.record_batch({"node": node, "other": other, "shared": shared, "either": either}).filter(kept)
+    def best(lots: Iterator[Lot]) -> Iterator[pa.RecordBatch]:
+        for left, right, shared in lots:
+            node, other, either = left[NODE], right[NODE], left[FREQ] + right[FREQ] - shared
+            kept = _leading(node, other, shared / either, n)
+            yield pa.record_batch({"node": node, "other": other, "shared": shared, "either": either}).filter(kept)
 
     pairs = Cooccurrence.of(records)
-    candidates = pairs.reduce(best, CANDIDATES)
+    candidates = pairs.reduce(best, CANDIDATES, both_ways=True)
     if pairs.has_giants:
         # Of the items in the same giants, the rarest are the best companions for anyone who shares only those.
         rarest_first = F.row_number().over(Window.partitionBy("giants").orderBy("freq", "node"))
