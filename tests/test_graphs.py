@@ -1,6 +1,7 @@
 """Connected components, and the communities and companions of items that share baskets."""
 
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 
@@ -101,6 +102,41 @@ def test_every_pair_is_counted_in_full_across_batches(spark, small_tiles):
     assert_same_rows(found, best_matches(held, len(held)))
 
 
+@pytest.fixture
+def reduced(monkeypatch) -> list:
+    """A list that collects the tables which ``Cooccurrence.reduce`` returns."""
+    tables, reduce = [], cooccurrence.Cooccurrence.reduce
+
+    def noted(*arguments, **options):
+        tables.append(reduce(*arguments, **options))
+        return tables[-1]
+
+    monkeypatch.setattr(cooccurrence.Cooccurrence, "reduce", noted)
+    return tables
+
+
+def test_neither_hopeless_pairs_nor_stored_baskets_are_shuffled(spark, small_tiles, reduced, capsys):
+    draw = random.Random(2)
+    held = {f"item {number}": set(draw.sample(range(150), draw.randrange(1, 8))) for number in range(1000)}
+    records = local_frame(spark, [(basket, item) for item, baskets in held.items() for basket in baskets], RECORDS)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_rows(companions(records, 2), best_matches(held, 2))
+        reduced[0].explain()
+    pairs = 2 * sum(bool(a & b) for a, b in combinations(held.values(), 2))
+    assert reduced[0].count() < pairs / 8
+    assert not re.search(r"Exchange hashpartitioning\(id#", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("commonest", [1, 128])
+def test_companions_among_ties_nulls_repeats_and_the_empty_name(spark, monkeypatch, commonest):
+    monkeypatch.setattr(cooccurrence, "COMMONEST", commonest)
+    held = {item: {1} for item in ["", *"abcde"]} | {"f": {1, 2}, "g": {1, 2, 3}, "h": {3}, "alone": {4}}
+    records = [(basket, item) for item, baskets in held.items() for basket in baskets]
+    table = local_frame(spark, [*records, *records[::2], (None, "a"), (None, "z"), (1, None), (None, None)], RECORDS)
+    assert_same_rows(companions(table, 2), best_matches(held, 2))
+    assert_same_rows(companions(table.where("id IS NULL"), 2), [])
+
+
 def test_crowded_baskets_yield_edges_in_proportion_to_their_items(spark):
     def forest_size(items: int) -> int:
         draw = random.Random(items)

Shuffle less in plant_companions

Symptom: plant_companions wrote 412 MB of shuffle and read 442 MB for 58 MB of sightings.
Evidence: Rows moved that did not need to: 86 MB were 5.8 million candidate pairs for 1.6 million results, and 107 MB moved every cell by plant name, then by site and block, then by site for each join.
Fix: Keep those rows where they are. Sites are stored partitioned once, the 128 commonest plants skip the join by name, and a task drops pairs that a site's rarest plants already beat. With giant sites, merging and ranking share one shuffle. plant_communities uses the same layout; its cost was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1047 -> 1219 s, shuffle 6.21 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 373 -> 319 MB; at 6 GB of input CPU 7717 -> 5615 s, shuffle 56.22 -> 40.22 GB, spill 2.25 -> 0.21 GB, read 1.34 -> 1.34 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 1476 -> 1040 MB; with hot keys, at 1 GB of input CPU 1290 -> 1068 s, shuffle 7.42 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 772 -> 570 MB.

@@ -7,6 +7,10 @@ at most the input times the number of blocks in a basket. Two kinds of skew are
 * The few *giant* baskets become one bit each in their items' rows, and join no tile.
 * The few *commonest* items, which would crowd their tiles, become one bit each in their baskets' rows. The pairs among
   them are products of bit matrices, and every other item adds up the bits of its baskets as they stream past.
+
+Where only each item's ``n`` most similar items are wanted, a basket also carries a ``cutoff``: the frequency that its
+``n + 1`` rarest items do not exceed. Each of its items shares it with ``n`` others that rare, which rules out weaker
+pairs in the task that counts them.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +20,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trug.functions.arrays import WORD_BITS, list_sizes, slices, to_matrix, unpack
@@ -25,7 +29,7 @@ from trug.operators.ordering import with_position
 from trug.operators.overlaps import count_overlaps
 from trug.operators.skew import cogroup_in_tiles, spread_join
 from trug.operators.summaries import constant
-from trug.workspace import checkpointed, shuffle_partitions, written
+from trug.workspace import checkpointed, checkpointed_by, shuffle_partitions, written
 
 # The largest baskets with more items than this, at most a word of them, are giants.
 GIANT = 2048
@@ -55,20 +59,48 @@ def _with_giants(left: np.ndarray, right: np.ndarray, shared: np.ndarray | int)
     return left, right, shared + np.bitwise_count((left[GIANTS] & right[GIANTS]).view(np.uint64)).astype(np.int64)
 
 
+def _cutoff(closest: int | None) -> Column:
+    """The cutoff of a cell's basket; null if the basket has too few items, or if all pairs are wanted."""
+    if closest is None:
+        return F.lit(None).cast("bigint")
+    basket = Window.partitionBy("id").orderBy("freq").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.nth_value("freq", closest + 1).over(basket)
+
+
+def _cutoffs(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return rows["cutoff"].cast(pa.float64()).fill_null(np.inf).to_numpy()
+
+
+def _lowest(cutoffs: np.ndarray, codes: np.ndarray, items: int) -> np.ndarray:
+    """For each item, the lowest of the ``cutoffs`` of its cells."""
+    lowest = np.full(items, np.inf)
+    np.minimum.at(lowest, codes, cutoffs)
+    return lowest
+
+
+def _contenders(lot: Lot, cutoffs: np.ndarray) -> Lot:
+    """The pairs that are at least as similar as the left item is to one of frequency ``cutoffs`` that it meets once."""
+    left, right, shared = lot
+    kept = shared / (left[FREQ] + right[FREQ] - shared) >= 1 / (left[FREQ] + cutoffs - 1)
+    return lot if kept.all() else (left[:, kept], right[:, kept], shared[kept])
+
+
 @dataclass(frozen=True)
 class _Side:
-    """One block's part of a tile: its distinct ``items``, and their ``codes`` in baskets of the given ``sizes``."""
+    """One block's part of a tile: its distinct ``items``, their ``cutoffs``, and ``codes`` in baskets of ``sizes``."""
 
     items: np.ndarray
+    cutoffs: np.ndarray
     codes: np.ndarray
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, baskets: pa.ChunkedArray) -> "_Side":
-        """From a list of items per basket. Codes ascend with the nodes."""
+    def of(cls, baskets: pa.ChunkedArray, cutoffs: np.ndarray) -> "_Side":
+        """From a list of items and a cutoff per basket. Codes ascend with the nodes."""
         cells = pa.Table.from_struct_array(pc.list_flatten(baskets))
         _, firsts, codes = np.unique(cells["node"].to_numpy(), return_index=True, return_inverse=True)
-        return cls(_fields(cells.take(firsts)), codes, list_sizes(baskets))
+        sizes = list_sizes(baskets)
+        return cls(_fields(cells.take(firsts)), _lowest(np.repeat(cutoffs, sizes), codes, len(firsts)), codes, sizes)
 
 
 def _pair_up(left: _Side, right: _Side, wanted: np.ufunc | None, held_pairs: int) -> Iterator[Lot]:
@@ -85,26 +117,27 @@ def _pair_up(left: _Side, right: _Side, wanted: np.ufunc | None, held_pairs: int
         keys, shared = np.unique(keys, return_counts=True)
         a, b = np.divmod(keys, right.items.shape[1])
         chosen = wanted(a, b) if wanted else slice(None)
-        yield _with_giants(left.items[:, a[chosen]], right.items[:, b[chosen]], shared[chosen])
+        a, b, shared = a[chosen], b[chosen], shared[chosen]
+        yield _contenders(_with_giants(left.items[:, a], right.items[:, b], shared), left.cutoffs[a])
 
 
 def _count_tile(batches: Iterator[pa.RecordBatch], both_ways: bool, held_pairs: int) -> Iterator[Lot]:
     """Count a tile's pairs. Each row holds one basket's ``left`` and ``right`` items."""
     tile = pa.Table.from_batches(batches)
-    left = _Side.of(tile["left"])
+    left = _Side.of(tile["left"], _cutoffs(tile))
     if tile["left_block"][0] == tile["right_block"][0]:
         return _pair_up(left, left, np.not_equal if both_ways else np.less, held_pairs)
-    right = _Side.of(tile["right"])
+    right = _Side.of(tile["right"], _cutoffs(tile))
     lots = _pair_up(left, right, None, held_pairs)
     return chain(lots, _pair_up(right, left, None, held_pairs)) if both_ways else lots
 
 
-def _sum_bits(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From cells in order of ``node``: a few items at a time, and for each how many of its cells have each bit.
+def _sum_bits(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """From cells in order of ``node``: a few items at a time, their cutoffs, and how many of their cells have each bit.
 
     The last item's sums are carried over, so that an item may have any number of cells.
     """
-    last, carried = np.zeros((len(FIELDS), 0), np.int64), np.zeros((0, width), np.int64)
+    last, cutoffs, carried = np.zeros((len(FIELDS), 0), np.int64), np.zeros(0), np.zeros((0, width), np.int64)
     for batch in slices(batches, HELD_CELLS):
         cells = np.hstack([last, _fields(batch)])
         _, firsts, codes = np.unique(cells[NODE], return_index=True, return_inverse=True)
@@ -112,9 +145,10 @@ def _sum_bits(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[n
         sums = np.bincount(codes[rows + len(carried)] * width + places, minlength=len(firsts) * width)
         sums = sums.reshape(-1, width)
         sums[: len(carried)] += carried
-        yield cells[:, firsts[:-1]], sums[:-1]
-        last, carried = cells[:, -1:], sums[-1:]
-    yield last, carried
+        cutoffs = _lowest(np.append(cutoffs, _cutoffs(batch)), codes, len(firsts))
+        yield cells[:, firsts[:-1]], cutoffs[:-1], sums[:-1]
+        last, cutoffs, carried = cells[:, -1:], cutoffs[-1:], sums[-1:]
+    yield last, cutoffs, carried
 
 
 @dataclass(frozen=True)
@@ -136,53 +170,72 @@ class Cooccurrence:
         items, _ = with_position(counted.where(F.col("freq") >= min_freq), ["item"], "node")
         return cls(items, cells.where(bit == 0), bool(giants))
 
-    def reduce(self, keep: Keep, schema: str, both_ways: bool = False) -> DataFrame:
+    def _baskets(self, places: DataFrame, blocks: int, closest: int | None) -> tuple[DataFrame, DataFrame]:
+        """Each basket's ``bits`` for the commonest items' ``places``, and its other ``items`` per ``block``.
+
+        Both tables are stored by ``id``, so they join each other and themselves without a shuffle.
+        """
+        # At most COMMONEST rows, which keep the cells of these items out of the shuffle by name.
+        places = F.broadcast(checkpointed(places))
+        # Spark has sized the cells' partitions by their bytes. It would shuffle a table of a single partition anew.
+        partitions = max(self.cells.rdd.getNumPartitions(), 2)
+        bits = (
+            self.cells.join(places, "item")
+            .repartition(partitions, "id")
+            .withColumn("bits", bits_of_position(F.col("place"), COMMONEST))
+            .groupBy("id")
+            .agg(union_of_bits("bits", COMMONEST).alias("bits"))
+        )
+        lists = (
+            spread_join(self.cells.join(places, "item", "left_anti"), self.items, ["item"])
+            .repartition(partitions, "id")
+            .withColumn("cutoff", _cutoff(closest))
+            .groupBy("id", "cutoff", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int").alias("block"))
+            .agg(F.collect_list(F.struct(*FIELDS)).alias("items"))
+        )
+        return checkpointed_by(bits, "id", partitions=partitions), checkpointed_by(lists, "id", partitions=partitions)
+
+    def reduce(self, keep: Keep, schema: str, both_ways: bool = False, closest: int | None = None) -> DataFrame:
         """Show ``keep`` every unordered pair of items that share a basket other than a giant, once and in lots.
 
-        With ``both_ways``, each pair is shown once in either order.
+        With ``both_ways``, each pair is shown once in either order. With ``closest``, a pair may be left out if at
+        least so many other items have a higher Jaccard similarity to its left item.
         """
         ranked = self.items.orderBy(F.desc("freq"), "node").select(FIELDS).take(COMMONEST)
         commonest = np.array(ranked, np.int64).reshape(-1, len(FIELDS)).T
         place = F.array_position(constant(commonest[NODE].tolist(), "array<bigint>"), F.col("node")).cast("int") - 1
         total = self.items.agg(F.sum("freq")).first()[0] or 0
         blocks = max(total // CELLS_PER_BLOCK, int((2 * shuffle_partitions(self.cells)) ** 0.5))
-        # The commonest items make up block -1, which has bits instead of a list and joins no tile.
-        block = F.when(F.col("place") >= 0, -1).otherwise(F.pmod(F.xxhash64("node"), F.lit(blocks)))
-        listed = F.when(F.col("place") < 0, F.struct(*FIELDS))
-        pieces = checkpointed(
-            spread_join(self.cells, self.items.withColumn("place", place), ["item"])
-            .withColumn("bits", bits_of_position(F.col("place"), COMMONEST))
-            .groupBy("id", block.alias("block"))
-            .agg(F.collect_list(listed).alias("items"), union_of_bits("bits", COMMONEST).alias("bits"))
-        )
+        places = self.items.select("item", place.alias("place")).where("place >= 0")
+        bits, lists = self._baskets(places, blocks, closest)
 
         def among_commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counted = ([column.to_numpy() for column in batch.columns] for batch in batches)
             yield from keep(_with_giants(commonest[:, a], commonest[:, b], shared) for a, b, shared in counted)
 
         def with_commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[Lot]:
-            for items, sums in _sum_bits(batches, commonest.shape[1]):
+            for items, cutoffs, sums in _sum_bits(batches, commonest.shape[1]):
                 a, b = np.nonzero(sums)
                 rarer, commoner, shared = _with_giants(items[:, a], commonest[:, b], sums[a, b])
-                yield rarer, commoner, shared
+                yield _contenders((rarer, commoner, shared), cutoffs[a])
                 if both_ways:
                     yield commoner, rarer, shared
 
         def within_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from keep(_count_tile(batches, both_ways, HELD_PAIRS))
 
-        bits, lists = pieces.where("block < 0").select("id", "bits"), pieces.where("block >= 0").drop("bits")
         products = count_overlaps(bits, COMMONEST, F.lit(1)).where("a != b" if both_ways else "a < b")
         common_pairs = products.where("shared > 0").select("a", "b", "shared")
-        cells = lists.join(bits, "id").select(F.inline("items"), "bits")
+        cells = lists.join(bits, "id").select(F.inline("items"), "cutoff", "bits")
         by_node = cells.repartition("node").sortWithinPartitions("node")
-        left, right = (lists.toDF("id", f"{side}_block", side) for side in ("left", "right"))
+        left = lists.toDF("id", "cutoff", "left_block", "left")
+        right = lists.drop("cutoff").toDF("id", "right_block", "right")
         return (
             left.join(right, "id")
             .where("left_block < right_block OR (left_block = right_block AND size(left) > 1)")
             .drop("id")
             # A tile's work is not in proportion to its bytes, so Spark must not merge these partitions by size.
-            .repartition(shuffle_partitions(pieces), "left_block", "right_block")
+            .repartition(shuffle_partitions(lists), "left_block", "right_block")
             .groupBy("left_block", "right_block")
             .applyInArrow(within_tile, schema)
             .union(by_node.mapInArrow(lambda batches: keep(with_commonest(batches)), schema))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trug.arguments import check_at_least
 from trug.operators.cooccurrence import FREQ, NODE, Cooccurrence, Lot, reduce_over_giants
 from trug.operators.skew import spread_join
-from trug.workspace import checkpointed
+from trug.workspace import checkpointed, checkpointed_by
 
 CANDIDATES = "node bigint, other bigint, shared bigint, either bigint"
 
@@ -42,18 +42,20 @@ def companions(records: DataFrame, n: int) -> DataFrame:
             kept = _leading(node, other, shared / either, n)
             yield pa.record_batch({"node": node, "other": other, "shared": shared, "either": either}).filter(kept)
 
+    similarity = F.col("shared") / F.col("either")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(similarity.desc(), "other"))
     pairs = Cooccurrence.of(records)
-    candidates = pairs.reduce(best, CANDIDATES, both_ways=True)
+    candidates = pairs.reduce(best, CANDIDATES, both_ways=True, closest=n)
     if pairs.has_giants:
         # Of the items in the same giants, the rarest are the best companions for anyone who shares only those.
         rarest_first = F.row_number().over(Window.partitionBy("giants").orderBy("freq", "node"))
         rarest = pairs.items.where(F.col("giants") != 0).withColumn("place", rarest_first).where(f"place <= {n + 1}")
         both = candidates.union(reduce_over_giants(pairs.items, rarest, best, CANDIDATES))
+        # A pair comes at most twice, so 2n rows hold the best n, and merging and ranking them share one shuffle.
+        both = both.withColumn("rank", rank).where(F.col("rank") <= 2 * n)
         candidates = both.groupBy("node", "other").agg(F.max("shared").alias("shared"), F.min("either").alias("either"))
 
-    similarity = F.col("shared") / F.col("either")
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(similarity.desc(), "other"))
-    names = pairs.items.select("node", "item")
+    names = checkpointed_by(pairs.items.select("node", "item"), "node")
     ranked = checkpointed(candidates.withColumn("rank", rank).where(F.col("rank") <= n).join(names, "node"))
     return spread_join(ranked, names.toDF("other", "companion"), ["other"]).select(
         "item",

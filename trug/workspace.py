@@ -61,6 +61,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return _registered(stored, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
 
 
+def checkpointed_by(frame: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
+    """Like :func:`checkpointed`, but partitioned and sorted by ``keys``: joining or grouping on them moves no row."""
+    arranged = frame.repartition(partitions or shuffle_partitions(frame), *keys).sortWithinPartitions(*keys)
+    # The checkpoint of an adaptive plan forgets how its rows are partitioned.
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        return checkpointed(arranged)
+
+
 def written(frame: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as a Parquet table, whose true size Spark checks when it plans a join."""
     folder = new_folder(frame.sparkSession, "table")
