@@ -57,9 +57,9 @@ def lose_executor_data(spark: SparkSession) -> None:
 
 
 @contextmanager
-def result_sizes(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
-    """A list that ends up with the bytes that each task of a block handed back, from an event log in ``folder``."""
-    context, jvm, sizes = spark._jsc.sc(), spark._jvm, []
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that ends up with the metrics of each task of a block, from an event log in ``folder``."""
+    context, jvm, metrics = spark._jsc.sc(), spark._jvm, []
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
         "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
@@ -67,13 +67,22 @@ def result_sizes(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
     log.start()
     context.addSparkListener(log)
     try:
-        yield sizes
+        yield metrics
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "events").read_bytes().splitlines())
-    sizes.extend(event["Task Metrics"]["Result Size"] for event in events if "Task Metrics" in event)
+    metrics.extend(event["Task Metrics"] for event in events if "Task Metrics" in event)
+
+
+@contextmanager
+def result_sizes(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
+    """A list that ends up with the bytes that each task of a block handed back."""
+    sizes = []
+    with task_metrics(spark, folder) as tasks:
+        yield sizes
+    sizes.extend(task["Result Size"] for task in tasks)
 
 
 def _order(value):

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import as_set
-from tests.helpers import assert_same_rows, basket_frame, tuples
+from tests.helpers import assert_same_rows, basket_frame, task_metrics, tuples
+from trug.operators import skew
 from trug.operators.mining import classifier, counting, itemsets, lookup, matching, rules, search, top_itemsets
 from trug.operators.mining.evaluation import cross_validate
 from trug.operators.mining.sequences import frequent_sequences
 from trug.operators.mining.strata import Strata, Threshold, min_count, min_count_column
 from trug.operators.summaries import local_frame
+from trug.workspace import session_settings
 
 HAND_MADE = [list(items) for items in ["ab", "bac", "abc", "cb", "cde", "de", "edz", ""]]
 
@@ -183,6 +185,41 @@ def test_events_at_the_same_time_do_not_follow_each_other(spark):
     assert_same_rows(found, [([*pattern], 2, 1.0) for pattern in ("a", "b", "aa", "ba")])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [10 << 20, -1])
+def test_sequences_among_nulls_repeats_and_one_long_history(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
+    draw, rows, counts = random.Random(4), [], Counter()
+    for key, length in enumerate([12] + [4] * 19):
+        history = sorted((draw.randrange(6), draw.choice(["", "a", "a", "B"])) for _ in range(length))
+        parts = [dict(part) for size in range(1, length + 1) for part in combinations(history, size)]
+        counts.update({tuple(part.values()) for part in parts})
+        rows += [(key, item, time) for time, item in history]
+    ignored = [(None, "a", 1), (20, None, 1), (21, "a", None)]
+    events = local_frame(spark, rows + rows[::3] + ignored, "id int, item string, time int")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        found, nothing = frequent_sequences(events, 0.2), frequent_sequences(events.where("id >= 20"), 0.2)
+    assert_same_rows(found, [([*pattern], freq, freq / 20) for pattern, freq in counts.items() if freq >= 4])
+    assert_same_rows(nothing, [])
+
+
+def test_sequences_take_two_scans_and_store_no_infrequent_match(spark, tmp_path):
+    # Each of 200 histories has the same 20 items in an order of its own, so no pair is held by nearly all.
+    draw, scanned = random.Random(0), spark.sparkContext.accumulator(0)
+    rows = [(key, item, time) for key in range(200) for time, item in enumerate(draw.sample(range(20), 20))]
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    events = local_frame(spark, rows, "id int, item int, time int")
+    with task_metrics(spark, tmp_path) as tasks:
+        found = frequent_sequences(events.mapInArrow(counted, events.schema), 0.9)
+    assert_same_rows(found, [([item], 200, 1.0) for item in range(20)])
+    assert scanned.value == 2 * len(rows)
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < 2 * len(rows)
+
+
 def best_itemsets(counts: dict, k: int, min_size: int) -> list[tuple]:
     ranked = sorted((-freq, -len(items), items) for items, freq in counts.items() if len(items) >= min_size)
     return [(rank, items, -freq) for rank, (freq, _, items) in enumerate(ranked[:k], 1)]

Stop rereading candidate matches in site_plant_sequences

Symptom: site_plant_sequences read 57.5 million rows in 79 stages for 2.6 million sightings.
Evidence: It stored 14 million candidate matches, most of them infrequent, and read them three times: to count, to look for hot keys and to filter. It also scanned the sightings four times.
Fix: Count extensions against each plant's last sighting at a site, and store ends, partitioned by site, only for frequent patterns. One scan counts both sites and plants, and no scan looks for hot keys when Spark will broadcast the lookup.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 858 -> 702 s, shuffle 1.63 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.93 GB, longest task 4 -> 10 s, peak JVM execution memory of a task 252 -> 336 MB; at 6 GB of input CPU 3027 -> 2164 s, shuffle 9.97 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 20.79 -> 11.52 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 453 -> 570 MB; with hot keys, at 1 GB of input CPU 912 -> 869 s, shuffle 2.91 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.71 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,8 +1,9 @@
 """Frequent sequential patterns: items that follow each other in time in many histories.
 
 A history holds a pattern exactly if its earliest possible match exists, so the time at which that match ends is all
-that a longer pattern needs to know (pseudo-projection; Pei et al., 2001). Patterns grow an item at a time, by joining
-these ends to the later events. No history is ever gathered, and no pattern leaves Spark.
+that a longer pattern needs to know (pseudo-projection; Pei et al., 2001). Patterns grow an item at a time. An item
+extends a match if its last event comes after the match's end, so all extensions are counted without storing them, and
+only the frequent ones get new ends from the later events. No history is ever gathered, and no pattern leaves Spark.
 """
 
 from functools import reduce
@@ -15,7 +16,16 @@ from trug.functions.measures import share
 from trug.operators.mining.strata import min_count
 from trug.operators.skew import Spread, spread_join
 from trug.operators.summaries import cached
-from trug.workspace import release, written
+from trug.workspace import checkpointed_by, release, written
+
+
+def _extended(ends: DataFrame, patterns: DataFrame, by_history: DataFrame, spread: Spread) -> DataFrame:
+    """The ends of the ``patterns``, each of which adds the item ``code`` to a ``parent`` with the given ``ends``."""
+    steps = patterns.select("parent", "code", "number")
+    events, ends = by_history.join(steps, "code", "left_semi"), ends.join(steps, "parent", "left_semi")
+    later = spread.join(events, ends).where(F.col("time") > F.col("end"))
+    matches = spread_join(later, steps, ["parent", "code"], known_size=True)
+    return checkpointed_by(matches.groupBy("id", F.col("number").alias("parent")).agg(F.min("time").alias("end")), "id")
 
 
 def frequent_sequences(events: DataFrame, support: float) -> DataFrame:
@@ -26,27 +36,33 @@ def frequent_sequences(events: DataFrame, support: float) -> DataFrame:
     """
     check_share("support", support)
     events = events.select("id", "item", "time").dropna()
-    histories = events.select("id").distinct().count()
+    # The rollup's total, which has no item, counts all histories in the same scan.
+    holders = written(events.rollup("item").agg(F.count_distinct("id").alias("freq")))
+    histories = holders.where("item IS NULL").agg(F.max("freq")).first()[0] or 0
     frequent, number = F.col("freq") >= min_count(support, histories), F.monotonically_increasing_id().alias("number")
 
-    holders = events.groupBy("item").agg(F.count_distinct("id").alias("freq")).where(frequent)
-    items = written(holders.select("item", "freq", number))
+    items = written(holders.dropna().where(frequent).select("item", "freq", number))
     names = items.select("item", F.col("number").alias("code"))
-    coded = written(spread_join(events, names, ["item"]).drop("item").distinct())
+    coded = written(spread_join(events, names, ["item"], known_size=True).drop("item").distinct())
     levels = [items.select(F.array("item").alias("pattern"), "freq", "number")]
-    ends = matches = coded.groupBy("id", F.col("code").alias("parent")).agg(F.min("time").alias("end"))
 
     spread = Spread.of(coded, ["id"])
     with cached(spread.arranged(coded)) as by_history:
-        while not levels[-1].isEmpty():
-            later, earlier_matches = spread.join(by_history, ends).where(F.col("time") > F.col("end")), matches
-            matches = written(later.groupBy("id", "parent", "code").agg(F.min("time").alias("end")))
-            release(earlier_matches)
-            grown = matches.groupBy("parent", "code").agg(F.count("*").alias("freq")).where(frequent)
+        # Only a filled cache tells Spark how its rows are partitioned.
+        by_history.count()
+        spans = by_history.groupBy("id", "code").agg(F.min("time").alias("end"), F.max("time").alias("last"))
+        spans = checkpointed_by(spans, "id")
+        ends, lasts = spans.selectExpr("id", "code AS parent", "end"), spans.drop("end")
+        while True:
+            followed = ends.join(lasts, "id").where(F.col("last") > F.col("end"))
+            grown = followed.groupBy("parent", "code").agg(F.count("*").alias("freq")).where(frequent)
             grown = grown.join(levels[-1].selectExpr("number AS parent", "pattern"), "parent").join(names, "code")
             pattern = F.array_append("pattern", F.col("item")).alias("pattern")
             levels.append(written(grown.select(pattern, "freq", number, "parent", "code")))
-            ends = spread_join(matches, levels[-1], ["parent", "code"]).selectExpr("id", "number AS parent", "end")
-    release(matches, coded)
+            if levels[-1].isEmpty():
+                break
+            earlier_ends, ends = ends, _extended(ends, levels[-1], by_history, spread)
+            release(earlier_ends)
+    release(ends, spans, coded, holders)
     found = reduce(DataFrame.union, [level.select("pattern", "freq") for level in levels])
     return found.withColumn("support", share("freq", histories))

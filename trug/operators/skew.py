@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from trug.workspace import shuffle_partitions, written
+from trug.workspace import fits_broadcast, shuffle_partitions, written
 
 BUCKETS = 4096
 # Hot buckets are cut into parts of which this many make a task's even share. A bucket is hot from HOT_PARTS parts.
@@ -72,8 +72,15 @@ def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``lookup`` on keys of equal type, splitting hot keys over many tasks."""
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", known_size: bool = False
+) -> DataFrame:
+    """Join ``rows`` to ``lookup`` on keys of equal type, splitting hot keys over many tasks.
+
+    A stored ``lookup`` has a ``known_size``. If Spark will broadcast it, the rows are not scanned for hot keys first.
+    """
+    if known_size and fits_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
     return Spread.of(rows, keys).join(rows, lookup, how)
 
 

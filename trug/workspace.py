@@ -109,6 +109,12 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(SHUFFLE_SETTING))
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark takes ``frame`` to be so small that a join sends it to the tasks of the other side."""
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, changed: dict[str, str | int | bool]) -> Iterator[None]:
     """Change settings for the length of a block. A streaming query started in the block keeps them."""
