@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, basket_frame, result_sizes, tuples
+from tests.helpers import assert_same_rows, basket_frame, result_sizes, task_metrics, tuples
 from trug.jobs.models import apply_cluster_model, fit_cluster_model
 from trug.operators import skew
 from trug.operators.clustering import baskets, dense, groups, listed, sparse, sparse_kmeans
@@ -19,6 +19,7 @@ from trug.operators.clustering.online import Cluster, follow
 from trug.operators.clustering.seeding import draw_positions, draw_rows
 from trug.operators.overlaps import Overlaps
 from trug.operators.summaries import local_frame
+from trug.workspace import session_settings
 
 HAND_MADE = brute_force.matrix([[*items] for items in ["ab", "bac", "abc", "cb", "cde", "de", "edz", ""]], "abcde").T
 
@@ -164,6 +165,40 @@ def test_distances_to_no_groups_and_to_more_than_a_block(spark, monkeypatch, kin
     assert_same_rows(groups.distances_to_groups(sparse_vectors(spark, sets, labels), "kind"), expected)
 
 
+@pytest.mark.parametrize(("block", "hot_rows"), [(64, 20_000), (1, 0)])
+def test_groups_with_repeated_null_and_unknown_points(spark, monkeypatch, block, hot_rows):
+    monkeypatch.setattr(groups, "GROUPS_PER_BLOCK", block)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", hot_rows)
+    held = {0: {"a", ""}, 1: {"a", "b"}, 2: {"c"}, 3: {"a", "its own"}, 4: set(), 9: {"a", "z"}, None: set()}
+    points = [(0, "x"), (0, "x"), (1, "x"), (1, ""), (2, ""), (3, None), (4, ""), (4, None), (None, "x")]
+    records = [(key, item) for key, items in held.items() for item in items] * 2 + [(None, "a"), (2, None)]
+    vectors = sparse.SparseVectors.from_records(
+        local_frame(spark, points, "id bigint, kind string"), local_frame(spark, records, "id bigint, item string")
+    )
+    members = {"x": [0, 0, 1], "": [1, 2, 4]}
+    summed = [
+        (key, kind, centre, sum(len(held[key] ^ held[other]) for other in own), 3)
+        for key, kind in points
+        for centre, own in members.items()
+    ]
+    scores = [(0, "x", 4 / 7), (1, "x", -1 / 6), (1, "", -7 / 15), (2, "", 1 / 3), (4, "", 1 / 4), (None, "x", -2 / 3)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_rows(groups.distances_to_groups(vectors, "kind").drop("dist2"), summed)
+        assert_same_rows(groups.silhouette(vectors, "kind"), scores)
+
+
+@pytest.mark.parametrize("hot_rows", [20_000, 0])
+def test_silhouettes_shuffle_the_cells_twice_and_their_totals_never(spark, monkeypatch, tmp_path, hot_rows):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", hot_rows)
+    monkeypatch.setattr(skew, "BUCKETS", 256)
+    # Each of 500 points has one item in common with all others, and 19 of its own.
+    cells = spark.range(0, 10_000, 1, 1).selectExpr("id % 500 AS id", "if(id < 500, 0, id) AS item")
+    vectors = sparse.SparseVectors.from_cells(spark.range(500).withColumn("kind", F.col("id") % 2), cells)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), task_metrics(spark, tmp_path) as tasks:
+        assert_same_rows(groups.silhouette(vectors, "kind"), [(key, key % 2, 0.0) for key in range(500)])
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 3 * 10_000
+
+
 @pytest.mark.parametrize("distinct", [1, 3])
 def test_few_distinct_baskets_give_few_clusters(spark, distinct):
     table = basket_frame(spark, [None, ["a"], ["b", "a"]][:distinct] * 40)

@@ -1,9 +1,11 @@
 """Sparse points that come already grouped, as by a label: the groups' means, and how well the points fit."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trug.operators.clustering.sparse import SparseVectors, per_cluster
+from trug.operators.clustering.sparse import CellJoin, SparseVectors, per_cluster
 from trug.operators.ordering import with_number
 from trug.operators.skew import Spread, spread_join
 from trug.workspace import written
@@ -35,17 +37,21 @@ def distances_to_groups(vectors: SparseVectors, group: str) -> DataFrame:
     labels = points.dropna().withColumnRenamed(group, "centre")
     centres, count = with_number(labels.groupBy("centre").agg(F.count("*").alias("members")), "number")
     width, number = min(max(count, 1), GROUPS_PER_BLOCK), F.col("number")
-    centres = centres.withColumns({"block": F.floor(number / width), "cluster": (number % width).cast("int")})
+    centres = written(centres.withColumns({"block": F.floor(number / width), "cluster": (number % width).cast("int")}))
 
-    labelled = vectors.cells_with_points(spread_join(labels, centres, ["centre"]).select("id", "block", "cluster"))
-    holders = per_cluster("count_if(cluster = {0})", width).alias("holders")
-    totals = written(labelled.groupBy("item", "block").agg(holders))
+    # The cells are shuffled by item once, both to add up the totals and to meet them again.
+    by_item = vectors.cells_with_items.spread
+    labelled = by_item.stored(vectors.cells_with_points(_places(points.toDF("id", "centre"), centres)))
+    totals = by_item.totals(labelled, ["block"], per_cluster("count_if(cluster = {0})", width).alias("holders"))
+    cells_with_items = CellJoin(labelled.where("measured").drop("block"), "item", by_item)
     dots = per_cluster("sum(holders[{0}])", width).alias("dots")
+    sums = cells_with_items(totals).groupBy("id", "block").agg(F.count("*").alias("ones"), dots)
     blocks = points.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit((count - 1) // width))))
-    measured = blocks.join(vectors.cells.groupBy("id").agg(F.count("*").alias("ones")), "id", "left").join(
-        vectors.cells_with_items(totals).groupBy("id", "block").agg(dots), ["id", "block"], "left"
-    )
-    pairs = Spread.of(blocks, ["block"], salt_by=["id"]).join(measured, _block_summaries(centres, totals))
+    measured = blocks.join(sums, ["id", "block"], "left")
+    if count > width:
+        # Only a point's own block is sure to have totals for all of its items.
+        measured = measured.withColumn("ones", F.max("ones").over(Window.partitionBy("id")))
+    pairs = Spread.of(blocks, ["block"], salt_by=["id"]).join(measured, _block_summaries(centres, by_item.once(totals)))
 
     members, ones, dot = F.col("members").cast("double"), F.zeroifnull("ones"), F.zeroifnull(F.get("dots", "cluster"))
     scaled = members * members * ones - 2 * members * dot + F.zeroifnull("norm")
@@ -59,6 +65,16 @@ def distances_to_groups(vectors: SparseVectors, group: str) -> DataFrame:
     )
 
 
+def _places(labels: DataFrame, centres: DataFrame) -> DataFrame:
+    """The ``block`` and ``cluster`` of each point's ``centre``; without one, block 0 and no cluster.
+
+    An ``id`` that is repeated is a member each time, but only one of its rows is to be ``measured``.
+    """
+    first = F.row_number().over(Window.partitionBy("id").orderBy("number")) == 1
+    placed = spread_join(labels, centres, ["centre"], "left", known_size=True)
+    return placed.select("id", F.zeroifnull("block").alias("block"), "cluster", first.alias("measured"))
+
+
 def _block_summaries(centres: DataFrame, totals: DataFrame) -> DataFrame:
     """Per ``block``, its ``centres``, each with the ``cells`` of its members and the squared ``norm`` of their sum."""
     held = F.col("held")
@@ -78,8 +94,7 @@ def silhouette(vectors: SparseVectors, group: str) -> DataFrame:
     """
     at_home = F.col("centre") == F.col(group)
     compared = (
-        distances_to_groups(vectors, group)
-        .dropna(subset=[group])
+        distances_to_groups(replace(vectors, points=vectors.points.dropna(subset=[group])), group)
         .groupBy("id", group)
         .agg(
             F.min(F.when(at_home, F.try_divide("summed", F.col("members") - 1))).alias("within"),

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from trug.workspace import fits_broadcast, shuffle_partitions, written
+from trug.workspace import checkpointed_by, fits_broadcast, shuffle_partitions, written
 
 BUCKETS = 4096
 # Hot buckets are cut into parts of which this many make a task's even share. A bucket is hot from HOT_PARTS parts.
@@ -45,15 +45,33 @@ class Spread:
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left (outer, semi, anti) join of ``rows`` to ``lookup``."""
-        if self.parts:
-            lookup = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._part_count() - 1)))
-        return self._salted(rows).join(lookup, self._join_keys(), how).drop(SALT)
+        return self._salted(rows).join(self._copied(lookup), self._join_keys(), how).drop(SALT)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """``rows`` laid out as :meth:`join` needs them. Once cached, they are never shuffled or sorted again."""
         keys = self._join_keys()
         return self._salted(rows).repartition(shuffle_partitions(rows), *keys).sortWithinPartitions(*keys)
 
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` laid out as by :meth:`arranged`, and checkpointed."""
+        return checkpointed_by(self._salted(rows), *self._join_keys())
+
+    def totals(self, rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Aggregate :meth:`stored` rows per key and ``by``, into a lookup that they :meth:`join` without a shuffle.
+
+        Only the totals of hot keys move between tasks. Each part of such a key gets a copy; see :meth:`once`.
+        """
+        if not self.parts:
+            return self.stored(rows.groupBy(*self.keys, *by).agg(*aggregates))
+        hot = self._part_count() > 1
+        whole = rows.where(~hot).groupBy(*self._join_keys(), *by).agg(*aggregates)
+        merged = rows.where(hot).groupBy(*self.keys, *by).agg(*aggregates)
+        return self.stored(whole.unionByName(self.arranged(self._copied(merged))))
+
+    def once(self, totals: DataFrame) -> DataFrame:
+        """:meth:`totals` without the copies."""
+        return totals.where(F.col(SALT) == 0).drop(SALT) if self.parts else totals
+
     def _join_keys(self) -> list[str]:
         return [*self.keys, SALT] if self.parts else list(self.keys)
 
@@ -61,6 +79,11 @@ class Spread:
         parts = F.create_map(*[F.lit(number) for entry in self.parts.items() for number in entry])
         return F.coalesce(F.try_element_at(parts, _bucket(self.keys)), F.lit(1))
 
+    def _copied(self, lookup: DataFrame) -> DataFrame:
+        if not self.parts or SALT in lookup.columns:
+            return lookup
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._part_count() - 1)))
+
     def _salted(self, rows: DataFrame) -> DataFrame:
         if not self.parts or SALT in rows.columns:
             return rows
